@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -37,6 +37,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*names, *[F.col(name).isNull() for name in names])
+
+
 def seeded_hash(seed: int, *keys: Column | str) -> Column:
     """A pseudo-random 64-bit number that depends on the keys alone.
 

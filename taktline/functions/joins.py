@@ -5,20 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.frames import layout_sample, literal_frame, shuffle_partitions
 
+# Spark estimates sizes from compressed files, which grow up to about this many times in memory.
+_DECOMPRESSION = 20
 _SAMPLES_PER_PARTITION = 200
 # A key is hot if it would fill half of an average shuffle partition by itself.
 _SAMPLES_PER_SLICE = _SAMPLES_PER_PARTITION // 2
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows stay within ``spark.sql.autoBroadcastJoinThreshold`` once decompressed."""
+    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return stored_bytes * _DECOMPRESSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
@@ -41,14 +43,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, to a table with few rows per key.
 
-    A table that Spark will broadcast needs no care. Otherwise the rows of each hot key, null
+    A table that is small enough is broadcast. Otherwise the rows of each hot key, null
     included, are dealt into slices by ``row_id``, and only that key's table rows are repeated
     for every slice. ``sample_from`` is a cheaper frame with the same keys as ``rows``, such as
     the raw table behind them. ``how`` is left, inner, left_semi or left_anti.
     """
     on = list(on)
     if fits_broadcast(table):
-        return rows.join(table, on, how)
+        return rows.join(F.broadcast(table), on, how)
     hot_keys = _hot_keys(rows if sample_from is None else sample_from, on)
     if not hot_keys:
         return rows.join(table, on, how)
@@ -56,7 +58,7 @@ def lookup(
     slices = F.broadcast(literal_frame(rows.sparkSession, hot_keys, "_hash long, _slices long"))
     n_slices = F.coalesce("_slices", F.lit(1))
 
-    def with_slice(side: DataFrame, number) -> DataFrame:
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
         marked = side.withColumn("_hash", F.xxhash64(*on)).join(slices, "_hash", "left")
         return marked.withColumn("_slice", number).drop("_hash", "_slices")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from taktline.functions.columns import as_column, or_zero
+from taktline.functions.columns import as_column, is_true, or_zero
 from taktline.functions.frames import layout_sample, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -142,22 +142,27 @@ def _sort_key(order: Order) -> Column:
 
 
 def _with_key_ranges(rows: DataFrame, order: Order, sample_from: DataFrame | None) -> DataFrame:
-    """Add the number of each row's key range. There are at most about ``_MAX_RANGES``."""
-    key = _sort_key(order)
-    keys = (rows if sample_from is None else sample_from).select(key.alias("key"))
-    n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+    """Add the number of each row's key range. There are at most about ``_MAX_RANGES``.
+
+    The number is found by binary search, one bit per projection, which stays in generated code.
+    """
+    keys = (rows if sample_from is None else sample_from).select(_sort_key(order).alias("_key"))
+    cuts, cuts_type = _cuts(keys), ArrayType(keys.schema["_key"].dataType)
+    ranged = rows.withColumns({"_key": _sort_key(order), _RANGE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        # As JSON, the cuts that decide a bit enter the plan as one constant instead of thousands.
+        listed = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        deciding = F.from_json(F.lit(f"[{listed}]"), cuts_type)
+        is_past = is_true(F.get(deciding, F.col(_RANGE)) <= F.col("_key"))
+        ranged = ranged.withColumn(_RANGE, 2 * F.col(_RANGE) + is_past.cast("int"))
+    return ranged.drop("_key")
+
+
+def _cuts(keys: DataFrame) -> list[str]:
+    """Ascending keys, as JSON, that divide all keys into ranges of about equal size."""
+    n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_RANGES)
+    sample = layout_sample(keys, n_ranges * _SAMPLES_PER_RANGE)
     picked = F.filter(
-        F.sort_array(F.collect_list("key")), lambda _, place: place % _SAMPLES_PER_RANGE == 0
+        F.sort_array(F.collect_list("_key")), lambda _, place: place % _SAMPLES_PER_RANGE == 0
     )
-    sample = layout_sample(keys, n_ranges * _SAMPLES_PER_RANGE)
-    # As JSON, the cuts enter the plan as one constant instead of thousands of literals.
-    cuts_json, n_cuts = sample.agg(F.to_json(picked), F.size(picked)).first()
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(cuts, passed + step - 1) <= F.col("_key")
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(n_cuts, 1).bit_length()))]
-    binary_search = F.aggregate(F.lit(steps), F.lit(0), advance)
-    return rows.withColumn("_key", key).withColumn(_RANGE, binary_search).drop("_key")
+    return sample.agg(F.transform(picked, lambda key: F.to_json(key))).first()[0]

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.columns import or_zero
+from taktline.functions.columns import fingerprint, or_zero
 from taktline.functions.dates import calendar_day
-from taktline.functions.exact import exact_sum
+from taktline.functions.exact import exact_sum, wide
 from taktline.functions.frames import union_all
 from taktline.settings import Calendar
 from taktline.sources.plant import Plant
@@ -28,6 +28,12 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "n_rows") -> DataF
     return union_all([listed, *counted]).groupBy("table_name").agg(F.count("is_row").alias(column))
 
 
+def checksum(rows: DataFrame) -> DataFrame:
+    """One row: the row count and a sum of row hashes, neither of which depends on the order."""
+    total = F.sum(wide(fingerprint(rows.columns)))
+    return rows.agg(F.count("*").alias("n_rows"), total.alias("checksum"))
+
+
 def control_totals(plant: Plant) -> DataFrame:
     """One row of totals over the distinct rows of all facts, valid or not."""
     n_rows = F.count("*")

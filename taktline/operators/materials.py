@@ -15,7 +15,7 @@ from taktline.functions.exact import (
     scaled_factor,
     unscaled,
 )
-from taktline.functions.frames import literal_frame, union_all
+from taktline.functions.frames import literal_frame, shuffle_partitions, union_all
 from taktline.functions.joins import broadcast_if_small
 from taktline.functions.ordering import running_totals
 from taktline.operators.dimensions import is_electric
@@ -137,7 +137,9 @@ def usage_differences(plant: Plant) -> DataFrame:
     Plan and bookings are stacked and added up together, which replaces a full outer join.
     Only the few differences are then checked against the list of cars.
     """
-    planned = plant.units.join(plant.bom, TRIM_KEY).select("unit_id", "part_id", "quantity_required")
+    # Partitions are sized for the cars unless their number is stated, but will hold their lines.
+    cars = plant.units.repartition(shuffle_partitions(plant.spark), "unit_id")
+    planned = cars.join(plant.bom, TRIM_KEY).select("unit_id", "part_id", "quantity_required")
     booked = plant.usage.select("unit_id", "part_id", "quantity_used", "total_cost")
     plan, booking = F.col("planned_quantity"), F.col("booked_quantity")
     finding = (

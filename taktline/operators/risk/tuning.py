@@ -18,7 +18,7 @@ from taktline.sources.plant import Plant
 
 FACTORS = ("skill_level", "shift_name", "station_type", "downtime_occurred")
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-8
 _MAX_SWEEPS = 1_000
 _MAX_CELLS = 1_000_000
 
@@ -61,25 +61,22 @@ def _risk_profiles(plant: Plant) -> DataFrame:
         .agg(F.count("*").alias("times"))
         .groupBy("unit_id")
         .agg(F.collect_list(F.struct("multiplier", "times")).alias("profile"))
-        .select("profile")
     )
 
 
 def _yield_tangents(cars: DataFrame, rates: Sequence[float], cap: float) -> list[tuple]:
     """The expected yield and its slope at each base rate."""
-
-    def log_chance_and_slope(rate: float) -> Column:
-        def add(total: Column, entry: Column) -> Column:
-            chance = F.least(entry.multiplier * rate, F.lit(cap))
-            slope = F.when(chance < cap, -entry.multiplier / (1 - chance)).otherwise(0.0)
-            return F.array(total[0] + entry.times * F.log1p(-chance), total[1] + entry.times * slope)
-
-        return F.aggregate("profile", F.lit([0.0, 0.0]), add)
-
-    logs = cars.select(*[log_chance_and_slope(r).alias(f"at_{n}") for n, r in enumerate(rates)])
-    pairs = [F.col(name) for name in logs.columns]
-    means = [F.struct(F.avg(F.exp(pair[0])), F.avg(F.exp(pair[0]) * pair[1])) for pair in pairs]
-    return list(logs.agg(*means).first())
+    times, factor = F.col("times"), F.col("multiplier")
+    per_car, overall = [], []
+    for number, rate in enumerate(rates):
+        risk = F.least(factor * rate, F.lit(cap))
+        chance = F.exp(F.sum(times * F.log1p(-risk)))
+        relative_slope = F.sum(F.when(risk < cap, -times * factor / (1 - risk)).otherwise(0.0))
+        per_car += [chance.alias(f"chance{number}"), (chance * relative_slope).alias(f"slope{number}")]
+        overall.append(F.struct(F.avg(f"chance{number}"), F.avg(f"slope{number}")))
+    # A car's entries come from one row, so they are added up before anything is shuffled.
+    entries = cars.select("unit_id", F.inline("profile"))
+    return list(entries.groupBy("unit_id").agg(*per_car).agg(*overall).first())
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import fingerprint
 from taktline.functions.dates import calendar_day
 from taktline.functions.joins import lookup
 from taktline.operators.constraints import Rule, describe_broken, row_rules
@@ -52,21 +53,16 @@ def screen(
     return _reject_repeated_keys(rows, table)
 
 
-def _fingerprint(table: TableSpec) -> Column:
-    """A hash of a whole row. The hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(*table.columns, *[F.col(name).isNull() for name in table.columns])
-
-
 def _has_conflicts(raw: DataFrame, table: TableSpec) -> bool:
     """Whether any primary key stands on rows that differ."""
-    prints = raw.select(table.key, _fingerprint(table).alias("print")).groupBy(table.key)
+    prints = raw.select(table.key, fingerprint(table.columns).alias("print")).groupBy(table.key)
     keys = prints.agg((F.min("print") != F.max("print")).alias("is_contested"))
     return bool(keys.agg(F.bool_or("is_contested")).first()[0])
 
 
 def _reject_repeated_keys(rows: DataFrame, table: TableSpec) -> DataFrame:
     # Rows that are already rejected compete with nobody, however many share a key such as null.
-    set_apart = F.when(F.col(REASON).isNotNull(), _fingerprint(table))
+    set_apart = F.when(F.col(REASON).isNotNull(), fingerprint(table.columns))
     places, rules = {}, []
     for number, key in enumerate(table.unique_keys):
         rivals = Window.partitionBy(*key, set_apart).orderBy(*table.columns)

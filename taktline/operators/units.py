@@ -93,9 +93,15 @@ def finalize(plant: Plant) -> DataFrame:
     other_cents = scaled("total_material_cost") + scaled("total_rework_cost")
     exact_total = wide(other_cents) * LABOR_PER_CENT + F.col(EXACT_LABOR)
     total = unscaled(rounded_quotient(exact_total, LABOR_PER_CENT, half_even=True))
-    is_final = F.col("total_cost").isNotNull() & F.col("production_end_date_id").isNotNull()
+    start_day = calendar_day("production_start_date_id", plant.settings.calendar)
+    is_final = (
+        F.col(EXACT_LABOR).isNotNull()
+        & F.col("total_material_cost").isNotNull()
+        & F.col("start_day").isNotNull()
+    )
     return (
-        plant.units.join(labor_rollup(plant), "unit_id", "left")
+        plant.units.withColumn("start_day", start_day)
+        .join(labor_rollup(plant), "unit_id", "left")
         .join(material_rollup(plant), "unit_id", "left")
         .join(quality_rollup(plant), "unit_id", "left")
         .fillna({"total_rework_cost": 0.0, "final_qc_status": "Pass"})
@@ -186,8 +192,8 @@ def outcome_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _end_day(settings: Settings) -> Column:
     """The start day plus one day for each begun shift after the first, within the calendar."""
-    calendar, shift = settings.calendar, settings.line.shift_minutes * 100
-    start = calendar_day("production_start_date_id", calendar)
+    shift = settings.line.shift_minutes * 100
     further_shifts = whole_quotient(scaled("total_actual_cycle_time_minutes") - 1, shift)
-    days_left = F.datediff(F.lit(calendar.last_day), start)
-    return F.date_add(start, F.least(F.greatest(further_shifts, F.lit(0)), days_left).cast("int"))
+    days_left = F.datediff(F.lit(settings.calendar.last_day), "start_day")
+    further_days = F.least(F.greatest(further_shifts, F.lit(0)), days_left)
+    return F.date_add("start_day", further_days.cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from taktline.operators import costs, defects, labor, oee, units
 from taktline.operators.dimensions import calendar_days
 from taktline.sources.plant import Plant
-from taktline.sources.schema import DATES, PLANT_TABLES
+from taktline.sources.schema import DATES, PLANT_TABLES, UNITS
 
 VIEW_NAMES = (
     "vw_unit_summary",
@@ -33,14 +33,15 @@ def reporting_views(plant: Plant, finalized: DataFrame) -> dict[str, DataFrame]:
 
 
 def register_catalog(plant: Plant) -> dict[str, DataFrame]:
-    """Make the tables, calendar, finalized cars and views available to SQL, and return them.
+    """Make the tables, the calendar and the views available to SQL, and return them.
 
-    The names are temporary views of the session. Facts appear without their copies.
+    The names are temporary views of the session. Facts appear without their copies, and the
+    table of cars also has their measures, which are computed only if a statement uses them.
     """
     finalized = units.finalize(plant)
     catalog = {table.name: plant.distinct(table) for table in PLANT_TABLES}
     catalog[DATES.name] = calendar_days(plant)
-    catalog[FINALIZED_UNITS] = finalized.drop(units.EXACT_LABOR)
+    catalog[UNITS.name] = finalized.drop(units.EXACT_LABOR)
     catalog |= reporting_views(plant, finalized)
     for name, rows in catalog.items():
         rows.createOrReplaceTempView(name)

@@ -15,6 +15,7 @@ from taktline.operators import constraints, controls, defects, views
 from taktline.operators.dimensions import calendar_days
 from taktline.operators.screening import screen
 from taktline.settings import DEFAULTS, Settings
+from taktline.sources.csv_tables import write_csv
 from taktline.sources.plant import Plant
 from taktline.sources.schema import DATES, PLANT_TABLES, TableSpec, foreign_keys
 from taktline.sources.tables import Mode, Version
@@ -123,6 +124,26 @@ def table_row_counts(spark: SparkSession, source: str, settings: Settings = DEFA
     return controls.row_counts({table.name: plant.raw(table) for table in PLANT_TABLES})
 
 
+def csv_table_export(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write every table as CSV to the folder ``tables``, which can itself serve as a source.
+
+    Returns each table's rows as read back under its declared schema, and whether a checksum
+    over all their values equals that of the source.
+    """
+    plant, folder = Plant(spark, source, settings), Workspace(spark, output).tables
+    exported = Plant(spark, folder.path, settings)
+
+    def export(spec: TableSpec) -> tuple[str, int, bool]:
+        write_csv(plant.raw(spec), (folder / f"{spec.name}.csv").path)
+        sent, received = (controls.checksum(side.raw(spec)).first() for side in (plant, exported))
+        return spec.name, received.n_rows, sent == received
+
+    results = run_together(spark, [partial(export, spec) for spec in PLANT_TABLES])
+    return literal_frame(spark, results, "table_name string, n_rows long, is_identical boolean")
+
+
 def production_control_totals(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -14,15 +14,16 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # Spark reads a bare empty field as null under any null marker. With the default marker it would
 # read a quoted empty field as null too, so the marker is set to a Unicode noncharacter.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a CSV dataset. Null is an empty field, and empty text a pair of quotes."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, *, overwrite: bool = True) -> None:
+    """Write a CSV dataset. Null is an empty field, and empty text a pair of quotes."""
+    rows.write.options(**_DIALECT).csv(path, mode="overwrite" if overwrite else "error")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -47,22 +48,24 @@ def read_csv_table(spark: SparkSession, path: str, table: TableSpec) -> DataFram
         raw = F.col(field.name)
         message = F.concat(F.lit(f"unreadable {table.name}.{field.name}: "), raw)
         failure = F.when(raw != "", F.raise_error(message))
-        return F.coalesce(parse_text(raw, field.dataType), failure)
+        return F.coalesce(parse_text(raw, field.dataType, exponents=True), failure)
 
     return text.select(*[column(field).alias(field.name) for field in table.schema])
 
 
-def parse_text(text: Column, data_type: T.DataType) -> Column:
+def parse_text(text: Column, data_type: T.DataType, *, exponents: bool = False) -> Column:
     """A field as a value of the given type; null if it is unreadable or too large.
 
     Numbers are plain digits with an optional minus. Integers may end in ``.0``, which is how
-    spreadsheet and dataframe tools write an id column that has gaps.
+    spreadsheet and dataframe tools write an id column that has gaps. With ``exponents``, doubles
+    may be written like ``1.5E7`` too.
     """
     if isinstance(data_type, T.IntegralType):
         digits = F.substring_index(text, ".", 1)
         return F.when(text.rlike(r"\A-?[0-9]+(\.0)?\z"), digits.try_cast(data_type))
     if isinstance(data_type, T.DoubleType):
         number = text.try_cast(data_type)
-        is_plain = text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")
-        return F.when(is_plain & (F.abs(number) < float("inf")), number)
+        exponent = "([eE][-+]?[0-9]+)?" if exponents else ""
+        is_number = text.rlike(rf"\A-?[0-9]+(\.[0-9]+)?{exponent}\z")
+        return F.when(is_number & (F.abs(number) < float("inf")), number)
     return text.try_cast(data_type)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.settings import DEFAULTS, Settings
-from taktline.sources import schema
+from taktline.sources import normalized, schema
 from taktline.sources.csv_tables import read_csv_table
 from taktline.sources.deliveries import read_delivery_folder
 from taktline.sources.folders import Location
@@ -77,16 +78,32 @@ class Plant:
         return self._inputs[table]
 
     def _open(self, table: TableSpec) -> _Input:
-        """Find ``<name>.parquet``, ``<name>.csv`` or a warehouse table ``<name>`` in the folder."""
+        """Open a folder of delivered files, a warehouse table or a raw table, whichever is there."""
         if self.folder is None:
             raise LookupError(f"the plant has no table {table.name}")
-        spark, folder = self.spark, Location(self.spark, str(self.folder))
-        if (parquet := folder / f"{table.name}.parquet").exists():
-            return _Input(spark.read.schema(table.schema).parquet(parquet.path), table.is_fact)
-        if (csv := folder / f"{table.name}.csv").exists():
-            return _Input(read_csv_table(spark, csv.path, table), table.is_fact)
-        if not (bare := folder / table.name).exists():
-            raise FileNotFoundError(f"{folder.path} has no table {table.name}")
-        if table == schema.DELIVERED_FILES:
-            return _Input(read_delivery_folder(spark, bare.path), has_copies=False)
-        return _Input(Table(bare, [table.key]).read().select(*table.columns), has_copies=False)
+        folder = Location(self.spark, str(self.folder))
+        subfolder = folder / table.name
+        if table == schema.DELIVERED_FILES and subfolder.exists():
+            return _Input(read_delivery_folder(self.spark, subfolder.path), has_copies=False)
+        if subfolder.exists():
+            loaded = Table(subfolder, [table.key]).read()
+            return _Input(loaded.select(*table.columns), has_copies=False)
+        if _raw_file(folder, normalized.MODELS):
+            flat = normalized.flattened(table, partial(_read_raw, folder), self.settings.calendar)
+            return _Input(flat, table.is_fact)
+        return _Input(_read_raw(folder, table), table.is_fact)
+
+
+def _raw_file(folder: Location, table: TableSpec) -> Location | None:
+    """``<name>.parquet`` or ``<name>.csv``, each of which may be a file or a folder of files."""
+    candidates = (folder / f"{table.name}.{suffix}" for suffix in ("parquet", "csv"))
+    return next((file for file in candidates if file.exists()), None)
+
+
+def _read_raw(folder: Location, table: TableSpec) -> DataFrame:
+    file = _raw_file(folder, table)
+    if file is None:
+        raise FileNotFoundError(f"{folder.path} has no table {table.name}")
+    if file.path.endswith(".csv"):
+        return read_csv_table(folder.spark, file.path, table)
+    return folder.spark.read.schema(table.schema).parquet(file.path)

@@ -34,6 +34,7 @@ class Workspace:
         self.warehouse = self.root / "warehouse"
         self.reports = self.root / "reports"
         self.export = self.root / "export"
+        self.tables = self.root / "tables"
         self.models = self.root / "models"
         self.progress = self.root / "progress"
 

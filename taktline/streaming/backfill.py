@@ -90,7 +90,7 @@ def replay(monitor: Monitor, plant: Plant, workspace: Workspace) -> Table:
     days = union_all(plant.raw(spec).select(day.alias("day")) for spec in monitor.feeds)
     first, last = days.agg(or_zero(F.min("day")), or_zero(F.max("day"))).first()
     n_deliveries = plant.settings.monitoring.backfill_deliveries
-    delivery = whole_quotient((day - first) * n_deliveries, last - first + 1)
+    delivery = whole_quotient(or_zero(day - first) * n_deliveries, last - first + 1)
     for number in range(n_deliveries):
         for spec in monitor.feeds:
             folder = feed.folder / spec.name / f"backfill-{number}-of-{n_deliveries}"

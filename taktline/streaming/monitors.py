@@ -110,7 +110,8 @@ def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitor
 
     Both sides have an ``event_time`` and no copies. They may be streams or tables.
     """
-    limit = F.expr(f"INTERVAL '{monitoring.match_hours}' HOUR")
+    # An INTERVAL literal would be added in local days, which daylight saving time stretches.
+    limit = F.make_interval(hours=F.lit(monitoring.match_hours))
     found, done = F.col("defect.event_time"), F.col("operation.event_time")
     same_operation = F.col("defect.operation_id") == F.col("operation.operation_id")
     in_time = (done >= found - limit) & (done <= found + limit)
@@ -155,3 +156,10 @@ DOWNTIME_PERIODS = Monitor(
 )
 RISK_ALERTS = Monitor("live_risk_alert", (OPERATIONS,), lambda plant: plant.operations, _alert_rows)
 DEFECT_MATCH = Monitor("live_defect_match", (OPERATIONS, DEFECTS), _matched_streams)
+
+MONITORS = {
+    monitor.name: monitor
+    for monitor in (
+        OPERATION_INGEST, OEE_DAILY, UNIT_PROGRESS, DOWNTIME_PERIODS, RISK_ALERTS, DEFECT_MATCH,
+    )
+}
