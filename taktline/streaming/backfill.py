@@ -111,5 +111,5 @@ def settle_defects(matches: Table, feed: Feed, settings: Settings) -> None:
     waiting = materialize(waiting.join(matches.read(), DEFECTS.key, "left_anti"))
     operations = stored_for(waiting, feed.history(OPERATIONS), OPERATIONS.key)
     sides = (waiting, operations.dropDuplicates([OPERATIONS.key]))
-    timed = [rows.withColumn("event_time", monitors.event_time()) for rows in sides]
+    timed = [monitors.with_event_time(rows) for rows in sides]
     matches.append(monitors.match_defects(*timed, settings.monitoring))

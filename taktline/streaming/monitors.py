@@ -22,6 +22,8 @@ from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS
 from taktline.sources.tables import REASON
 from taktline.streaming.runner import Monitor
 
+_MICROS_PER_SECOND = 1_000_000
+
 
 def _screened_operations(plant: Plant) -> DataFrame:
     rules = row_rules(OPERATIONS) + calendar_rules(OPERATIONS, plant.settings.calendar)
@@ -99,33 +101,40 @@ def _alert_rows(operations: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def event_time() -> Column:
-    """``received_at`` as an instant, which watermarks need, free of any time zone's jumps."""
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """Add ``received_at`` in ``micros`` and as the instant ``event_time``, which watermarks need.
+
+    Neither is affected by the session's time zone.
+    """
     since_epoch = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+    micros = (since_epoch.cast("decimal(18, 6)") * _MICROS_PER_SECOND).cast("long")
+    return rows.withColumn("micros", micros).withColumn("event_time", F.timestamp_micros("micros"))
 
 
 def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitoring) -> DataFrame:
     """Each defect with its operation, if that arrived close enough before or after it.
 
-    Both sides have an ``event_time`` and no copies. They may be streams or tables.
+    Both sides come from :func:`with_event_time` and have no copies. They may be streams or tables.
     """
-    # An INTERVAL literal would be added in local days, which daylight saving time stretches.
-    limit = F.make_interval(hours=F.lit(monitoring.match_hours))
-    found, done = F.col("defect.event_time"), F.col("operation.event_time")
     same_operation = F.col("defect.operation_id") == F.col("operation.operation_id")
-    in_time = (done >= found - limit) & (done <= found + limit)
+    lag = F.col("defect.micros") - F.col("operation.micros")
+    in_time = F.abs(lag) <= monitoring.match_hours * 3600 * _MICROS_PER_SECOND
+    # This range only tells Spark when state may expire. Intervals are added in local time, so it
+    # leaves room for a change to or from daylight saving time.
+    reach = F.expr(f"INTERVAL '{monitoring.match_hours + 2}' HOUR")
+    found, done = F.col("defect.event_time"), F.col("operation.event_time")
+    in_reach = (done >= found - reach) & (done <= found + reach)
     return (
         defects.alias("defect")
-        .join(operations.alias("operation"), same_operation & in_time, "left")
+        .join(operations.alias("operation"), same_operation & in_reach & in_time, "left")
         .select(
             "defect_id",
             "defect.operation_id",
-            done.isNotNull().alias("is_matched"),
+            lag.isNotNull().alias("is_matched"),
             "worker_id",
             "shift_name",
             DOWNTIME,
-            ((F.unix_micros(found) - F.unix_micros(done)) / 1_000_000).alias("lag_seconds"),
+            (lag / _MICROS_PER_SECOND).alias("lag_seconds"),
         )
     )
 
@@ -135,8 +144,7 @@ def _matched_streams(plant: Plant) -> DataFrame:
 
     def arrivals(table: TableSpec) -> DataFrame:
         return (
-            plant.raw(table)
-            .withColumn("event_time", event_time())
+            with_event_time(plant.raw(table))
             .withWatermark("event_time", f"{monitoring.disorder_hours} hours")
             .dropDuplicates([table.key, "event_time"])
         )

@@ -11,14 +11,16 @@ from taktline.sources.folders import Location
 
 
 @contextmanager
-def stopped_before(*fragments: str) -> Iterator[None]:
-    """Expect the block to fail as it is about to write a marker whose path has these fragments."""
+def stopped_at(*fragments: str, after_writing: bool = False) -> Iterator[None]:
+    """Make the block fail at the first marker file whose path has all of these fragments."""
     write_text = Location.write_text
 
     def failing(location: Location, text: str = "") -> None:
-        if all(fragment in location.path for fragment in fragments):
+        is_chosen = all(fragment in location.path for fragment in fragments)
+        if after_writing or not is_chosen:
+            write_text(location, text)
+        if is_chosen:
             raise RuntimeError("stopped on purpose")
-        write_text(location, text)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "write_text", failing)

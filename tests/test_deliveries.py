@@ -14,7 +14,7 @@ from taktline.sources.schema import ACTUAL, DEFECTS, DELIVERED_FILES, DOWNTIME,
 from taktline.sources.tables import REASON
 from tests.comparison import assert_same, connect, stated
 from tests.factory import csv_text, delivery, messy_plant, row, three_cars, values
-from tests.stops import stopped_before
+from tests.stops import stopped_at
 
 HEADER = f"unit_id,terminal,operation_id,{ACTUAL},date_id"
 MALFORMED = (None, None, None, None, True)
@@ -124,7 +124,7 @@ def assert_appended_once(spark, log, output):
 @pytest.mark.parametrize("table", ["operation_load_log", OPERATIONS.name])
 def test_files_are_appended_whole_and_once_despite_a_stop(spark, source_of, output, table):
     source = source_of(plant_with([file for files in APPENDED_FILES.values() for file in files]))
-    with stopped_before(f"/{table}/", "-append/_PUBLISHED"):
+    with stopped_at(f"/{table}/", "-append/_PUBLISHED"):
         deliveries.warehouse_append(spark, source, output)
     for _ in range(2):
         assert_appended_once(spark, deliveries.warehouse_append(spark, source, output), output)
@@ -170,7 +170,7 @@ def test_stopped_merge_leaves_the_loaded_warehouse_readable(spark, source_of, ou
     files = [delivery(1, OPERATIONS, [operation(1, actual=99), operation(7)])]
     source = source_of(three_cars() | {DELIVERED_FILES: files})
     warehouse_load(spark, source, output)
-    with stopped_before("-upsert/_PUBLISHED"):
+    with stopped_at("-upsert/_PUBLISHED"):
         deliveries.operation_corrections_merge(spark, source, output)
     assert_same(Plant(spark, f"{output}/warehouse").operations, Plant(spark, source).operations)
     deliveries.operation_corrections_merge(spark, source, output)
@@ -203,7 +203,7 @@ def test_defect_that_moves_twice_updates_each_car_on_its_way(spark, source_of, o
 
 @pytest.mark.parametrize("table", ["finalized_unit", DEFECTS.name])
 def test_refinalizing_resumes_after_a_stop(spark, messy_source, output, table):
-    with stopped_before(f"/{table}/", "-upsert/_PUBLISHED"):
+    with stopped_at(f"/{table}/", "-upsert/_PUBLISHED"):
         deliveries.unit_refinalize(spark, messy_source, output)
     changes = deliveries.unit_refinalize(spark, messy_source, output)
     assert not changes.isEmpty()

@@ -28,7 +28,7 @@ from taktline.sources.schema import (
 from taktline.sources.tables import REASON
 from tests.comparison import assert_same, connect, stated
 from tests.factory import row, three_cars, values
-from tests.stops import stopped_before
+from tests.stops import stopped_at
 
 
 def csv_records(folder: Path) -> list[list[str]]:
@@ -150,7 +150,7 @@ def test_rebuild_reports_on_the_loaded_rows_only(spark, rebuilt, source_of):
 def test_rebuild_resumes_where_it_stopped(spark, small_source, rebuilt, output):
     stops = [("/finalized_unit/",), ("/vw_oee_daily/",), ("/rebuild/", "/reports"), ("/export",)]
     for fragments in stops:
-        with stopped_before(*fragments):
+        with stopped_at(*fragments):
             dashboard.full_rebuild(spark, small_source, output)
     assert_same(dashboard.full_rebuild(spark, small_source, output), rebuilt[1])
     for dataset in Path(rebuilt[0], "export").iterdir():
@@ -161,7 +161,7 @@ def test_rebuild_resumes_where_it_stopped(spark, small_source, rebuilt, output):
 
 
 def test_rebuild_starts_over_with_other_settings_and_after_its_end(spark, three_car_source, output):
-    with stopped_before("/rebuild/", "/views"):
+    with stopped_at("/rebuild/", "/views"):
         dashboard.full_rebuild(spark, three_car_source, output)
     unpaid = DEFAULTS.override(costing={"labor_burden": 0}, training={"n_trees": 5})
     for train_models in (False, True):
