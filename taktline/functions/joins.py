@@ -37,7 +37,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     *,
-    row_id: str,
+    row_id: Column | str,
     sample_from: DataFrame | None = None,
     how: str = "left",
 ) -> DataFrame:

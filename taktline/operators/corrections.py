@@ -15,20 +15,19 @@ from taktline.sources.tables import REASON
 
 
 def file_verdicts(
-    files: DataFrame, lines: DataFrame, malformed: DataFrame, stored: DataFrame, plant: Plant
+    files: DataFrame, lines: DataFrame, malformed: DataFrame, plant: Plant
 ) -> DataFrame:
     """For each of the operation ``files``, whether it may be appended whole, or else why not.
 
     ``lines`` and ``malformed`` are the readable and unreadable lines of all files delivered so
-    far, and ``stored`` is the operation table. The status is the first that applies of empty,
-    malformed, invalid, duplicate, orphan and loaded.
+    far. The status is the first that applies of empty, malformed, invalid, duplicate, orphan
+    and loaded.
     """
-    own_lines = lines.join(files, "file_id", "left_semi")
-    checked, is_orphan = own_lines, F.lit(False)
+    checked, is_orphan = lines_of(files, lines), F.lit(False)
     for parent in (STATIONS, WORKERS, UNITS):
         flag = f"has_{parent.key}"
         known = plant.distinct(parent).select(parent.key, F.lit(True).alias(flag))
-        checked = lookup(checked, known, [parent.key], row_id="line_no", sample_from=lines)
+        checked = lookup(checked, known, [parent.key], row_id=_line_id(), sample_from=lines)
         is_orphan |= F.col(flag).isNull()
 
     # A file repeats no id exactly if it is the first to bring as many new ids as it has lines.
@@ -46,7 +45,7 @@ def file_verdicts(
             malformed.select(
                 "file_id", F.lit(True).alias("is_line"), F.lit(True).alias("is_malformed")
             ),
-            not_yet_stored(first_bringers, stored, "operation_id").select(
+            not_yet_stored(first_bringers, plant.operations, "operation_id").select(
                 "file_id", F.lit(True).alias("is_new_id")
             ),
         ]
@@ -69,6 +68,11 @@ def file_verdicts(
     )
 
 
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the lines that belong to the files, one of which may hold a large share of them."""
+    return lookup(lines, files.select("file_id"), ["file_id"], row_id=_line_id(), how="left_semi")
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key the much larger table ``stored`` lacks."""
     return rows.join(stored_for(rows, stored.select(key), key), key, "left_anti")
@@ -80,7 +84,7 @@ def stored_for(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     An outer join from the few rows would shuffle the whole table. In this direction Spark can
     broadcast the keys while they are few, and the table is only scanned.
     """
-    return stored.join(rows.select(key), key, "left_semi")
+    return stored.join(rows.select(key).distinct(), key, "left_semi")
 
 
 def with_rule_violations(lines: DataFrame, table: TableSpec) -> DataFrame:
@@ -114,6 +118,13 @@ def corrected_rows(lines: DataFrame, stored: DataFrame, table: TableSpec) -> Dat
     )
 
 
+def touched_serials(lines: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
+    """The cars that some corrections name, and those that their rows name now or did at first."""
+    replaced = stored_for(lines, with_provenance(stored, table), table.key)
+    earlier = replaced.select(F.explode(F.array("unit_id", "original.unit_id")).alias("unit_id"))
+    return lines.select("unit_id").union(earlier)
+
+
 def with_provenance(stored: DataFrame, table: TableSpec) -> DataFrame:
     """Stored rows with the columns that corrections add, also if there has been none yet."""
     if "source_file_id" in stored.columns:
@@ -131,3 +142,7 @@ def merge_action(table: TableSpec) -> Column:
         .when(F.col("original").eqNullSafe(F.struct(*table.data_columns)), "unchanged")
         .otherwise("updated")
     )
+
+
+def _line_id() -> Column:
+    return F.struct("file_id", "line_no")

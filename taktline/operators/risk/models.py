@@ -120,6 +120,7 @@ class Forest:
             maxDepth=training.max_depth,
             maxBins=_SPLIT_CANDIDATES,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=training.seed,
         )
         return cls(patterns.encoder, estimator.fit(_with_vector(laid_out, patterns.encoder.columns)))

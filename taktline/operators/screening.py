@@ -25,13 +25,26 @@ def calendar_rules(table: TableSpec, calendar: Calendar) -> list[Rule]:
     ]
 
 
+def may_have_conflicts(raw: DataFrame, table: TableSpec) -> bool:
+    """Whether rows that differ may share a unique key.
+
+    Settling that shuffles whole rows once more. For a fact table, whose only key is its id, this
+    narrow check usually proves it needless.
+    """
+    if not table.is_fact:
+        return True
+    prints = raw.select(table.key, fingerprint(table.columns).alias("print")).groupBy(table.key)
+    keys = prints.agg((F.min("print") != F.max("print")).alias("is_contested"))
+    return bool(keys.agg(F.bool_or("is_contested")).first()[0])
+
+
 def screen(
     raw: DataFrame, table: TableSpec, parents: Mapping[TableSpec, DataFrame], calendar: Calendar
 ) -> DataFrame:
-    """The distinct rows of a table, with a rejection reason on those that may not be loaded.
+    """The distinct rows of a table, with a reason on those that break a rule or a foreign key.
 
     ``parents`` are the rows already accepted into other tables, so a rejection passes down to
-    the children. Of otherwise valid rows that share a unique key, the lowest is accepted.
+    the children.
     """
     rows = raw.distinct()
     rules = row_rules(table) + calendar_rules(table, calendar)
@@ -45,22 +58,11 @@ def screen(
         rows = lookup(rows, known, [key.column], row_id=table.key, sample_from=raw)
         is_orphan = F.col(key.column).isNotNull() & F.col(flag).isNull()
         rules.append(Rule(key.column, "foreign_key", is_orphan))
-    rows = rows.select(*table.columns, describe_broken(rules).alias(REASON))
-
-    # Ranking shuffles whole rows once more, which a narrow check spares a fact table.
-    if table.is_fact and not _has_conflicts(raw, table):
-        return rows
-    return _reject_repeated_keys(rows, table)
-
-
-def _has_conflicts(raw: DataFrame, table: TableSpec) -> bool:
-    """Whether any primary key stands on rows that differ."""
-    prints = raw.select(table.key, fingerprint(table.columns).alias("print")).groupBy(table.key)
-    keys = prints.agg((F.min("print") != F.max("print")).alias("is_contested"))
-    return bool(keys.agg(F.bool_or("is_contested")).first()[0])
+    return rows.select(*table.columns, describe_broken(rules).alias(REASON))
 
 
-def _reject_repeated_keys(rows: DataFrame, table: TableSpec) -> DataFrame:
+def settle_conflicts(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Of screened rows that are valid but share a unique key, reject all but the lowest."""
     # Rows that are already rejected compete with nobody, however many share a key such as null.
     set_apart = F.when(F.col(REASON).isNotNull(), fingerprint(table.columns))
     places, rules = {}, []

@@ -49,8 +49,9 @@ def rate_correlations(rates: DataFrame) -> DataFrame:
     for name in ("reliability_score", "complexity_score"):
         pair = (F.col(name), F.col("defect_rate_per_1000_installs"))
         x, y = (F.when(pair[0].isNotNull() & pair[1].isNotNull(), side) for side in pair)
-        # The built-in corr fails on a constant side in ANSI mode.
-        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        # On a constant side, the built-in corr fails or divides by floating-point noise.
+        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        correlation = F.when(both_vary, F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)))
         rows.append(
             F.struct(
                 F.lit(name).alias("driver"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from taktline.functions.exact import (
     whole_quotient,
     wide,
 )
+from taktline.functions.joins import lookup
 from taktline.operators.orders import OPTIONS
 from taktline.settings import Settings
 from taktline.sources.plant import Plant
-from taktline.sources.schema import ACTUAL, DOWNTIME, UNITS
+from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS, USAGE
 
 MEASURES = (
     "total_actual_labor_hours",
@@ -118,6 +121,14 @@ def finalize(plant: Plant) -> DataFrame:
     )
 
 
+def narrowed_to(plant: Plant, serials: DataFrame) -> Plant:
+    """The plant with only the cars, operations, defects and usage of some distinct serials."""
+    for spec in (UNITS, OPERATIONS, DEFECTS, USAGE):
+        select = partial(lookup, table=serials, on=["unit_id"], row_id=spec.key, how="left_semi")
+        plant = plant.narrowed(spec, select)
+    return plant
+
+
 def finished_cars(plant: Plant, finalized: DataFrame) -> DataFrame:
     """The final cars of known trims, with model, options, dates, measures and exact labor."""
     calendar = plant.settings.calendar

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.frames import union_all
-from taktline.functions.joins import lookup
 from taktline.functions.parallel import run_together
 from taktline.operators import corrections, units
 from taktline.operators.views import FINALIZED_UNITS
@@ -22,7 +21,7 @@ from taktline.settings import DEFAULTS, Settings
 from taktline.sources.deliveries import parse_deliveries
 from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
-from taktline.sources.schema import DEFECTS, DELIVERED_FILES, OPERATIONS, UNITS, USAGE, TableSpec
+from taktline.sources.schema import DEFECTS, DELIVERED_FILES, OPERATIONS, TableSpec
 from taktline.sources.tables import Mode, Table, Version
 from taktline.sources.workspace import Workspace
 
@@ -56,17 +55,20 @@ def warehouse_append(
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
     staging, target = run_together(
         spark,
-        [partial(_stage_new_files, plant, workspace), partial(_stored, plant, workspace, OPERATIONS)],
+        [
+            partial(_stage_new_files, plant, workspace),
+            partial(_stored, plant, workspace, OPERATIONS),
+        ],
     )
-    lines, stored = staging.read(), target.read()
+    lines, plant = staging.read(), workspace.overlay(plant)
     log = workspace.table("operation_load_log", "file_id")
     files = _files_for(plant, OPERATIONS).select("file_id")
     undecided = files.join(log.read(), "file_id", "left_anti") if log.exists() else files
-    log.append(corrections.file_verdicts(undecided, lines, staging.quarantine(), stored, plant))
+    log.append(corrections.file_verdicts(undecided, lines, staging.quarantine(), plant))
 
     loaded = log.read().filter(F.col("status") == "loaded")
-    rows = lines.join(loaded, "file_id", "left_semi").select(*OPERATIONS.columns)
-    target.append(corrections.not_yet_stored(rows, stored, OPERATIONS.key))
+    rows = corrections.lines_of(loaded, lines).select(*OPERATIONS.columns)
+    target.append(corrections.not_yet_stored(rows, plant.operations, OPERATIONS.key))
     return log.read()
 
 
@@ -105,17 +107,13 @@ def unit_refinalize(
     merges = run_together(
         spark, [partial(_prepare_merge, plant, workspace, spec) for spec in (OPERATIONS, DEFECTS)]
     )
-    finalized = workspace.table(FINALIZED_UNITS, "unit_id")
+    plant, finalized = workspace.overlay(plant), workspace.table(FINALIZED_UNITS, "unit_id")
     if not finalized.exists():
-        before = plant.with_tables({merge.spec: merge.table.read() for merge in merges}, unique=True)
-        finalized.replace(units.finalize(before))
+        finalized.replace(units.finalize(plant))
 
     touched = materialize(union_all(merge.touched_serials() for merge in merges).distinct())
-    after = plant.with_tables({merge.spec: merge.merged() for merge in merges}, unique=True)
-    for spec in (UNITS, OPERATIONS, DEFECTS, USAGE):
-        of_touched = partial(lookup, table=touched, on=["unit_id"], row_id=spec.key, how="left_semi")
-        after = after.narrowed(spec, of_touched)
-    renewed = materialize(units.finalize(after))
+    merged = plant.with_tables({merge.spec: merge.merged() for merge in merges}, unique=True)
+    renewed = materialize(units.finalize(units.narrowed_to(merged, touched)))
 
     changes = workspace.table("unit_change", "unit_id")
     previous = corrections.stored_for(touched, finalized.read(), "unit_id")
@@ -140,8 +138,7 @@ class _Merge:
         return self.table.read(self.pending)
 
     def touched_serials(self) -> DataFrame:
-        replaced = corrections.stored_for(self.lines, self.table.read(), self.spec.key)
-        return union_all(rows.select("unit_id") for rows in (self.lines, replaced))
+        return corrections.touched_serials(self.lines, self.table.read(), self.spec)
 
     def publish(self) -> DataFrame:
         self.pending.publish()

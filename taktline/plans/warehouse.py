@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from graphlib import TopologicalSorter
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.frames import literal_frame
 from taktline.functions.parallel import run_together
-from taktline.operators import constraints, controls, defects, views
+from taktline.operators import constraints, controls, defects, screening, views
 from taktline.operators.dimensions import calendar_days
-from taktline.operators.screening import screen
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.csv_tables import write_csv
 from taktline.sources.plant import Plant
@@ -52,35 +51,26 @@ def warehouse_load(
     Returns each table's raw, repeated, rejected and loaded rows.
     """
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    staged: list[Version] = []
-    accepted: dict[TableSpec, DataFrame] = {}
+    staged = _stage_tables(plant, workspace)
 
-    def stage(spec: TableSpec) -> tuple[str, int, int, int, int]:
-        table, raw = workspace.plant_table(spec), plant.raw(spec)
-        version = table.stage(screen(raw, spec, accepted, settings.calendar), Mode.REPLACE)
-        staged.append(version)
-        accepted[spec] = table.read(version)
-        frames = (raw, table.quarantine(version), accepted[spec])
-        n_rows, n_rejected, n_loaded = run_together(spark, [rows.count for rows in frames])
+    def count(spec: TableSpec) -> tuple[str, int, int, int, int]:
+        table, version = workspace.plant_table(spec), staged[spec]
+        frames = (plant.raw(spec), table.quarantine(version), table.read(version))
+        n_rows, n_rejected, n_loaded = (rows.count() for rows in frames)
         return spec.name, n_rows, n_rows - n_rejected - n_loaded, n_rejected, n_loaded
 
-    counts = []
-    for generation in _parents_first():
-        counts += run_together(spark, [partial(stage, spec) for spec in generation])
+    counts = run_together(spark, [partial(count, spec) for spec in PLANT_TABLES])
     rejections = [f"{n_rejected} in {name}" for name, _, _, n_rejected, _ in counts if n_rejected]
     if strict and rejections:
         raise ConstraintViolation(f"rows break the constraints: {', '.join(rejections)}")
 
-    staged.append(workspace.plant_table(DATES).stage(calendar_days(plant), Mode.REPLACE))
-    for version in staged:
+    workspace.plant_table(DATES).replace(calendar_days(plant))
+    for version in staged.values():
         version.publish()
-    summary = literal_frame(
-        spark,
-        counts,
-        "table_name string, n_rows long, n_repeated long, n_rejected long, n_loaded long",
-    )
-    listing = literal_frame(spark, [[name] for name in workspace.table_names()], "table_name string")
-    top_parts = defects.top_parts(plant.with_tables(accepted, unique=True))
+    columns = "table_name string, n_rows long, n_repeated long, n_rejected long, n_loaded long"
+    summary = literal_frame(spark, counts, columns)
+    listing = literal_frame(spark, zip(workspace.table_names()), "table_name string")
+    top_parts = defects.top_parts(workspace.overlay(plant))
     workspace.save_reports(
         Report("warehouse_load", summary, ["table_name"]),
         Report("warehouse_tables", listing, ["table_name"]),
@@ -166,11 +156,26 @@ def warehouse_sql_query(
     return spark.sql(sql)
 
 
-def _parents_first() -> Iterator[tuple[TableSpec, ...]]:
-    """The tables in groups, each of which points only to tables of earlier groups."""
-    parents = {table: {key.parent for key in foreign_keys(table)} - {DATES} for table in PLANT_TABLES}
-    sorter = TopologicalSorter(parents)
-    sorter.prepare()
-    while generation := sorter.get_ready():
-        yield generation
-        sorter.done(*generation)
+def _stage_tables(plant: Plant, workspace: Workspace) -> dict[TableSpec, Version]:
+    """Screen and write all tables, parents first and independent ones at the same time."""
+    checks = [partial(screening.may_have_conflicts, plant.raw(spec), spec) for spec in PLANT_TABLES]
+    contested = set(compress(PLANT_TABLES, run_together(plant.spark, checks)))
+    staged: dict[TableSpec, Version] = {}
+    accepted: dict[TableSpec, DataFrame] = {}
+
+    def stage(spec: TableSpec) -> None:
+        rows = screening.screen(plant.raw(spec), spec, accepted, plant.settings.calendar)
+        if spec in contested:
+            rows = screening.settle_conflicts(rows, spec)
+        table = workspace.plant_table(spec)
+        staged[spec] = table.stage(rows, Mode.REPLACE)
+        accepted[spec] = table.read(staged[spec])
+
+    order = TopologicalSorter(
+        {spec: {key.parent for key in foreign_keys(spec)} - {DATES} for spec in PLANT_TABLES}
+    )
+    order.prepare()
+    while ready := order.get_ready():
+        run_together(plant.spark, [partial(stage, spec) for spec in ready])
+        order.done(*ready)
+    return staged

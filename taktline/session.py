@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def create_session(
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("taktline").config(map={**_TUNING, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Lend a session those of the options that its user has not set, for the length of a block."""
+    missing = [name for name in options if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

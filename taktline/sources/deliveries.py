@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.frames import shuffle_partitions
 from taktline.sources.csv_tables import parse_text
 from taktline.sources.schema import COLUMN_DEFAULTS, TableSpec
 from taktline.sources.tables import REASON
@@ -74,7 +73,6 @@ def parse_deliveries(files: DataFrame, table: TableSpec) -> DataFrame:
 
 def _numbered_lines(files: DataFrame, names: list[str]) -> DataFrame:
     """Data lines, spread evenly over the cluster, with the place of each column in the header."""
-    partitions = shuffle_partitions(files.sparkSession)
     header = F.transform(_split_fields(F.col("lines")[0]), _unquote)
     places = {f"place_{name}": F.array_position("header", name).cast("int") for name in names}
     described = (
@@ -87,7 +85,7 @@ def _numbered_lines(files: DataFrame, names: list[str]) -> DataFrame:
         .filter((F.col("index") > 0) & (F.col("line") != ""))
         .withColumn("line_no", F.col("index") + 1)
         .drop("lines", "header", "index")
-        .repartition(partitions, "file_id", "line_no")
+        .repartition("file_id", "line_no")
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from taktline.functions.parallel import run_together
 from taktline.sources.csv_tables import read_csv, write_csv
 from taktline.sources.folders import Location, new_shared_folder
-from taktline.sources.schema import TableSpec
+from taktline.sources.plant import Plant
+from taktline.sources.schema import PLANT_TABLES, TableSpec
 from taktline.sources.tables import Table
 
 
@@ -46,6 +47,12 @@ class Workspace:
         """The warehouse's version of one of the plant's tables."""
         return self.table(spec.name, spec.key)
 
+    def overlay(self, plant: Plant) -> Plant:
+        """The plant with each table that the warehouse holds in place of the source's."""
+        tables = {spec: self.plant_table(spec) for spec in PLANT_TABLES}
+        held = {spec: table.read() for spec, table in tables.items() if table.exists()}
+        return plant.with_tables(held, unique=True)
+
     def table_names(self) -> list[str]:
         """The published tables, by name."""
         return [name for name in self.warehouse.children() if self.table(name).exists()]

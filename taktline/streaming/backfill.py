@@ -15,6 +15,7 @@ from taktline.functions.exact import whole_quotient
 from taktline.functions.frames import union_all
 from taktline.operators.controls import arrival_summary
 from taktline.operators.corrections import stored_for
+from taktline.session import default_options
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
@@ -24,6 +25,9 @@ from taktline.sources.workspace import Workspace
 from taktline.streaming import monitors
 from taktline.streaming.runner import Feed, Monitor
 
+# An empty batch would only expire state, which the next delivery does anyway.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def stream_operation_ingest(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
@@ -97,7 +101,8 @@ def replay(monitor: Monitor, plant: Plant, workspace: Workspace) -> Table:
             # Writing a half-written delivery again only makes copies, which monitors ignore.
             if not (folder / "_SUCCESS").exists():
                 plant.raw(spec).filter(delivery == number).write.parquet(folder.path, mode="append")
-        monitor.start(plant, feed, workspace).awaitTermination()
+        with default_options(plant.spark, _NO_EMPTY_BATCHES):
+            monitor.start(plant, feed, workspace).awaitTermination()
     return monitor.table(workspace)
 
 

@@ -6,7 +6,7 @@ no watermark. The exception is the defect match, whose time limit lets old state
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import or_zero
@@ -116,7 +116,11 @@ def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitor
 
     Both sides come from :func:`with_event_time` and have no copies. They may be streams or tables.
     """
-    same_operation = F.col("defect.operation_id") == F.col("operation.operation_id")
+    named = F.col("defect.operation_id")
+    # Defects that name no operation are spread by their own id, and are reported at once.
+    same_operation = named.isNotNull() & (
+        F.coalesce(named, "defect_id") == F.col("operation.operation_id")
+    )
     lag = F.col("defect.micros") - F.col("operation.micros")
     in_time = F.abs(lag) <= monitoring.match_hours * 3600 * _MICROS_PER_SECOND
     # This range only tells Spark when state may expire. Intervals are added in local time, so it
@@ -154,10 +158,14 @@ def _matched_streams(plant: Plant) -> DataFrame:
 
 OPERATION_INGEST = Monitor("live_operation", (OPERATIONS,), _screened_operations)
 OEE_DAILY = Monitor(
-    "live_oee_daily", (OPERATIONS, DEFECTS), oee.daily_totals, _oee_rows, ("station_id", "full_date")
+    "live_oee_daily",
+    (OPERATIONS, DEFECTS),
+    oee.daily_totals,
+    _oee_rows,
+    key=("station_id", "full_date"),
 )
 UNIT_PROGRESS = Monitor(
-    "live_unit_progress", (OPERATIONS,), _visits_per_car, _progress_rows, ("unit_id",)
+    "live_unit_progress", (OPERATIONS,), _visits_per_car, _progress_rows, key=("unit_id",)
 )
 DOWNTIME_PERIODS = Monitor(
     "live_downtime_period", (OPERATIONS,), _sliding_periods, key=("station_id", "period_start")

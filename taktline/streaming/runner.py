@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from taktline.session import default_options
 from taktline.sources.folders import Location
 from taktline.sources.plant import Plant
 from taktline.sources.schema import TableSpec
@@ -100,18 +100,5 @@ class Monitor:
         )
         # Partitions of state are never coalesced, so Spark's default of 200 suits no cluster.
         cores = str(plant.spark.sparkContext.defaultParallelism)
-        with _unless_set(plant.spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": cores}):
+        with default_options(plant.spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": cores}):
             return writer.start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the options that it lacks. A query copies them when it starts."""
-    missing = [name for name in options if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
