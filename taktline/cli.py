@@ -16,8 +16,8 @@ from taktline.sources.csv_tables import write_csv
 from taktline.sources.folders import Location
 from taktline.sources.plant import Plant
 from taktline.sources.workspace import Workspace
+from taktline.streaming.feeds import Feed
 from taktline.streaming.monitors import MONITORS
-from taktline.streaming.runner import Feed
 
 # The options that a command gets if its function has a parameter of that name.
 _OPTIONS = {

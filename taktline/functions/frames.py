@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
+def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, object]]) -> DataFrame:
+    """Aggregate all rows in one pass into a fixed list of rows, even if there is no input.
+
+    Each mapping describes one result row by its constants and aggregates.
+    """
+    structs = [
+        F.struct(*[F.lit(value).alias(name) for name, value in result.items()])
+        for result in results
+    ]
+    return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
+
+
+def across_summary(*order: Column | str) -> WindowSpec:
+    """A window over all rows of master data, or of a summary that does not grow with the facts.
+
+    It runs in one task. For ordered work on facts, see :mod:`taktline.functions.ordering`.
+    """
+    return Window.orderBy(*order) if order else Window.partitionBy()
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, whose size Spark knows and which needs no Python worker."""
     struct, rows = StructType.fromDDL(schema), list(rows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from taktline.functions.columns import as_column, is_true, or_zero
-from taktline.functions.frames import layout_sample, shuffle_partitions
+from taktline.functions.frames import across_summary, layout_sample, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -49,7 +49,7 @@ def running_totals(
     With ``grand_totals``, a column ``all_<name>`` holds the sum over all rows as well.
     """
     ranged = _with_key_ranges(rows, order, sample_from)
-    ranges = Window.orderBy(_RANGE)
+    ranges = across_summary(_RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = {f"_before_{name}": or_zero(F.sum(name).over(earlier)) for name in amounts}
@@ -91,7 +91,7 @@ def with_previous(
     summary = (
         ranged.groupBy(_RANGE)
         .agg(F.max_by(values, _sort_key(order)).alias("_last"))
-        .select(_RANGE, F.lag("_last").over(Window.orderBy(_RANGE)).alias("_carried"))
+        .select(_RANGE, F.lag("_last").over(across_summary(_RANGE)).alias("_carried"))
     )
     return (
         ranged.withColumn(name, F.lag(values).over(Window.partitionBy(_RANGE).orderBy(*order)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from taktline.functions.columns import or_zero
-from taktline.functions.frames import literal_frame, union_all
+from taktline.functions.frames import aggregate_to_rows, literal_frame, union_all
 from taktline.operators.dimensions import calendar_days
 from taktline.sources import schema
 from taktline.sources.plant import Plant
@@ -28,8 +28,9 @@ class Rule:
     is_broken: Column
 
     @property
-    def identity(self) -> list[Column]:
-        return [F.lit(self.column).alias("column_name"), F.lit(self.name).alias("rule_name")]
+    def label(self) -> Column:
+        column, name = F.lit(self.column), F.lit(self.name)
+        return F.struct(column.alias("column_name"), name.alias("rule_name"))
 
 
 def row_rules(table: TableSpec) -> list[Rule]:
@@ -59,7 +60,7 @@ def describe_broken(rules: Iterable[Rule]) -> Column:
 def offending_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Each row once for every rule that it breaks, with ``column_name`` and ``rule_name``."""
     rules = row_rules(table)
-    broken = F.array(*[F.when(rule.is_broken, F.struct(*rule.identity)) for rule in rules])
+    broken = F.array(*[F.when(rule.is_broken, rule.label) for rule in rules])
     breaks_any = reduce(or_, [rule.is_broken for rule in rules])
     return rows.filter(breaks_any).select(F.inline(F.array_compact(broken)), "*")
 
@@ -86,11 +87,15 @@ def violation_counts(plant: Plant) -> DataFrame:
 
     def counts(table: TableSpec) -> DataFrame:
         tallies = [
-            F.struct(*rule.identity, F.count_if(rule.is_broken).alias("n_violations"))
+            {
+                "table_name": table.name,
+                "column_name": rule.column,
+                "rule_name": rule.name,
+                "n_violations": F.count_if(rule.is_broken),
+            }
             for rule in row_rules(table)
         ]
-        totals = plant.raw(table).agg(F.array(*tallies).alias("tallies"))
-        return totals.select(F.lit(table.name).alias("table_name"), F.inline("tallies"))
+        return aggregate_to_rows(plant.raw(table), tallies)
 
     return union_all(counts(table) for table in PLANT_TABLES)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.dates import MONTH, calendar_day, day_attributes
 from taktline.functions.exact import exact_sum, rounded_ratio
+from taktline.functions.frames import across_summary
 from taktline.operators.context import labeled_operations
 from taktline.operators.scope import on_the_line
 from taktline.sources.plant import Plant
@@ -57,7 +58,7 @@ def pareto(defects: DataFrame) -> DataFrame:
 
     Defects without a part are left out, and the part that crosses 80% is not flagged.
     """
-    ranked = Window.orderBy(*pareto_order())
+    ranked = across_summary(*pareto_order())
     so_far = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     all_parts = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = rounded_ratio(100 * F.col("cum_defects"), "all_defects", 1, half_even=True)

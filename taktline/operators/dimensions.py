@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import mapped
@@ -15,6 +15,7 @@ from taktline.functions.exact import (
     unscaled,
     whole_quotient,
 )
+from taktline.functions.frames import across_summary
 from taktline.sources.plant import Plant
 from taktline.sources.schema import STANDARD
 
@@ -41,7 +42,7 @@ def trim_prices(plant: Plant) -> DataFrame:
     )
     ladder = models.select("*", F.posexplode(F.lit(list(premiums))).alias("level", "trim_name"))
     return ladder.select(
-        F.row_number().over(Window.orderBy("model_id", "level")).cast("long").alias("ladder_id"),
+        F.row_number().over(across_summary("model_id", "level")).cast("long").alias("ladder_id"),
         "model_id",
         "model_name",
         "trim_name",

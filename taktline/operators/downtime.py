@@ -32,9 +32,8 @@ def color_sequence(plant: Plant) -> DataFrame:
     station would put a twentieth of all operations into one task, so the sequence is cut into
     key ranges instead.
     """
-    visits = with_car(plant.operations.dropna(subset="station_id"), plant, "color_name", how="inner")
     sequence = with_previous(
-        visits,
+        with_car(plant.operations.dropna(subset="station_id"), plant, "color_name", how="inner"),
         ["station_id", "unit_id", "operation_id"],
         ["station_id", "color_name"],
         "before",
@@ -70,7 +69,7 @@ def stoppage_risk(plant: Plant) -> DataFrame:
     Paint stations stop for color changes. Elsewhere the worker's skill and the shift decide.
     """
     rule = plant.settings.downtime
-    changes = color_sequence(_paint_shop(plant)).filter("color_changed")
+    changes = color_sequence(_paint_shop(plant)).select("operation_id", "color_changed")
     is_painting = F.col("station_type") == _PAINTING
     paint_chance = F.when(F.col("color_changed"), rule.color_change_probability).otherwise(
         rule.same_color_probability
@@ -81,7 +80,7 @@ def stoppage_risk(plant: Plant) -> DataFrame:
     minutes = F.when(is_painting, rule.changeover_minutes).otherwise(rule.stop_minutes)
     reason = F.when(is_painting, "Changeover").when(~is_painting, "Machine Failure")
     return (
-        plant.operations.join(changes.select("operation_id", "color_changed"), "operation_id", "left")
+        plant.operations.join(changes.filter("color_changed"), "operation_id", "left")
         .transform(with_workplace, plant)
         .select(
             "operation_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import is_true, mapped
@@ -19,6 +19,7 @@ from taktline.functions.exact import (
     unscaled,
     wide,
 )
+from taktline.functions.frames import across_summary
 from taktline.operators.scope import STATION, on_the_line
 from taktline.sources.plant import Plant
 from taktline.sources.schema import ACTUAL, DOWNTIME, STANDARD
@@ -53,7 +54,8 @@ def station_summary(days: DataFrame) -> DataFrame:
             exact_sum("total_downtime_minutes").alias("total_downtime_minutes"),
             F.sum("n_downtime_events").alias("total_downtime_events"),
         )
-        .withColumns({"variance_minutes": unscaled(actual - standard), "variance_pct": percent_over})
+        .withColumn("variance_minutes", unscaled(actual - standard))
+        .withColumn("variance_pct", percent_over)
         .transform(_flag_bottlenecks)
     )
 
@@ -133,7 +135,7 @@ def _flag_bottlenecks(stations: DataFrame) -> DataFrame:
     The comparison is squared and made in whole numbers, so a station that lies exactly on the
     limit is never flagged by a rounding error.
     """
-    tenths, all_stations = scaled("variance_pct", 1), Window.partitionBy()
+    tenths, all_stations = scaled("variance_pct", 1), across_summary()
     statistics = {
         "_n": F.count(tenths).over(all_stations),
         "_sum": F.sum(wide(tenths)).over(all_stations),

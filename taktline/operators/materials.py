@@ -15,7 +15,7 @@ from taktline.functions.exact import (
     scaled_factor,
     unscaled,
 )
-from taktline.functions.frames import literal_frame, shuffle_partitions, union_all
+from taktline.functions.frames import across_summary, literal_frame, shuffle_partitions, union_all
 from taktline.functions.joins import broadcast_if_small
 from taktline.functions.ordering import running_totals
 from taktline.operators.dimensions import is_electric
@@ -69,7 +69,7 @@ def draft_bom(plant: Plant) -> DataFrame:
         quotas.join(picks, shelf)
         .filter(F.col("slot") <= F.col("quota"))
         .select(
-            F.row_number().over(Window.orderBy(*line_key)).cast("long").alias("bom_id"),
+            F.row_number().over(across_summary(*line_key)).cast("long").alias("bom_id"),
             *line_key,
             "part_id",
             F.lit(1).alias("quantity_required"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import is_true, or_zero
@@ -15,7 +15,7 @@ from taktline.functions.exact import (
     unscaled,
     wide,
 )
-from taktline.functions.frames import union_all
+from taktline.functions.frames import across_summary, union_all
 from taktline.operators.scope import STATION, on_the_line
 from taktline.sources.plant import Plant
 from taktline.sources.schema import ACTUAL, DOWNTIME, STANDARD
@@ -108,8 +108,8 @@ def station_ranking(days: DataFrame, target: float) -> DataFrame:
     stations = days.groupBy("station_id", "station_name").agg(
         *_means("oee"), F.sum(scaled("oee", _PLACES)).alias("total"), F.count("oee").alias("n_days")
     )
-    line_total, line_days = (F.sum(name).over(Window.partitionBy()) for name in ("total", "n_days"))
-    rank = F.rank().over(Window.orderBy(F.desc("avg_oee")))
+    line_total, line_days = (F.sum(name).over(across_summary()) for name in ("total", "n_days"))
+    rank = F.rank().over(across_summary(F.desc("avg_oee")))
     return stations.select(
         "station_id",
         "station_name",

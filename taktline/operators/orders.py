@@ -15,7 +15,7 @@ from taktline.functions.exact import (
     whole_quotient,
     wide,
 )
-from taktline.functions.frames import expand
+from taktline.functions.frames import across_summary, expand
 from taktline.functions.ordering import running_totals
 from taktline.operators.dimensions import is_electric
 from taktline.sources.plant import Plant
@@ -50,7 +50,7 @@ def split_into_lots(targets: DataFrame, lot_size: int) -> DataFrame:
     The numbers follow from a running total over the days, so the lots are never sorted.
     """
     n_lots = whole_quotient(F.col("daily_target") + lot_size - 1, lot_size)
-    earlier_days = Window.orderBy("order_date_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = across_summary("order_date_id").rowsBetween(Window.unboundedPreceding, -1)
     days = targets.withColumn("lots_before", or_zero(F.sum(n_lots).over(earlier_days)))
     remaining = F.col("daily_target") - (F.col("lot_no") - 1) * lot_size
     return expand(days, n_lots, "lot_no").select(

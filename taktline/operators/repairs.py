@@ -16,6 +16,7 @@ from taktline.functions.exact import (
     unscaled,
     wide,
 )
+from taktline.functions.frames import aggregate_to_rows
 from taktline.sources.plant import Plant
 from taktline.sources.schema import RANGES
 
@@ -60,16 +61,16 @@ def resolution_mix(plant: Plant) -> DataFrame:
         for resolution, chance in chances.items():
             n_resolved = F.count_if(has_severity & (F.col("resolution") == resolution))
             rows.append(
-                F.struct(
-                    F.lit(severity).alias("severity"),
-                    F.lit(resolution).alias("resolution"),
-                    F.lit(float(chance)).alias("probability"),
-                    n_severity.alias("n_severity"),
-                    (n_severity * float(chance)).alias("expected_defects"),
-                    n_resolved.alias("actual_defects"),
-                )
+                {
+                    "severity": severity,
+                    "resolution": resolution,
+                    "probability": float(chance),
+                    "n_severity": n_severity,
+                    "expected_defects": n_severity * float(chance),
+                    "actual_defects": n_resolved,
+                }
             )
-    return plant.defects.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_to_rows(plant.defects, rows)
 
 
 def standard_costs(plant: Plant) -> DataFrame:

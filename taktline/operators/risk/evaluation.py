@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import Operand, as_column
 from taktline.functions.exact import rounded_ratio
-from taktline.functions.frames import literal_frame
+from taktline.functions.frames import across_summary, literal_frame
 from taktline.functions.ordering import running_totals
 from taktline.operators.risk.features import LABEL, Patterns
 from taktline.operators.risk.models import RISK, Forest, Unfitted
@@ -78,7 +78,7 @@ def held_out_metrics(name: str, scored_test: DataFrame, patterns: Patterns) -> D
         F.lit(name).alias("model"),
         F.lit(patterns.n_train).cast("long").alias("n_train"),
         F.lit(patterns.n_test).cast("long").alias("n_test"),
-        *[F.bround(metric, 4).alias(metric) for metric in metrics.columns if metric not in CONFUSION],
+        *[F.bround(ratio, 4).alias(ratio) for ratio in metrics.drop(*CONFUSION).columns],
         *CONFUSION,
     )
 
@@ -109,7 +109,7 @@ def risky_combinations(scored_test: DataFrame) -> DataFrame:
         F.bround("risk", 4).alias("avg_predicted_risk"),
         "n_operations",
         rounded_ratio("n_defective", "n_operations", 4, half_even=True).alias("actual_defect_rate"),
-        F.row_number().over(Window.orderBy(F.desc("risk"), "station_type")).alias("risk_rank"),
+        F.row_number().over(across_summary(F.desc("risk"), "station_type")).alias("risk_rank"),
     )
 
 

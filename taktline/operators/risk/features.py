@@ -210,4 +210,5 @@ class Scaler:
         """Each feature's position, mean and deviation."""
         statistics = zip(self.encoder.names, self.means, self.deviations, strict=True)
         rows = [(position, *values) for position, values in enumerate(statistics)]
-        return literal_frame(spark, rows, "position int, feature string, mean double, deviation double")
+        columns = "position int, feature string, mean double, deviation double"
+        return literal_frame(spark, rows, columns)

@@ -106,9 +106,8 @@ class Forest:
         if not patterns.has_both_labels:
             return Unfitted(patterns.encoder)
         n_slices = F.least("n_rows", F.lit(_SLICES_PER_PATTERN))
-        slices = patterns.train.withColumns(
-            {"slice": F.explode(F.sequence(F.lit(1), n_slices)), "weight": F.col("weight") / n_slices}
-        )
+        shared = patterns.train.withColumn("weight", F.col("weight") / n_slices)
+        slices = shared.withColumn("slice", F.explode(F.sequence(F.lit(1), n_slices)))
         # The draws follow the layout of the rows, so it is made to depend on the data alone.
         identity = [*PATTERN, LABEL, "slice"]
         n_tasks = max(_MIN_TRAINING_TASKS, slices.count() // _SLICES_PER_TASK)
@@ -123,7 +122,8 @@ class Forest:
             cacheNodeIds=True,
             seed=training.seed,
         )
-        return cls(patterns.encoder, estimator.fit(_with_vector(laid_out, patterns.encoder.columns)))
+        trees = estimator.fit(_with_vector(laid_out, patterns.encoder.columns))
+        return cls(patterns.encoder, trees)
 
     @classmethod
     def load(cls, folder: Location) -> Forest:

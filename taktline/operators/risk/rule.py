@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import clip, mapped
 from taktline.functions.exact import scaled, unscaled
+from taktline.functions.frames import across_summary
 from taktline.operators.context import operations_in_context
 from taktline.operators.repairs import relative_complexity
 from taktline.settings import RiskRule
@@ -61,10 +62,11 @@ def worker_excess(plant: Plant) -> DataFrame:
         )
     )
     all_defective, all_scores = (
-        F.sum(name).over(Window.partitionBy()) for name in ("n_defective", "score")
+        F.sum(name).over(across_summary()) for name in ("n_defective", "score")
     )
+    expected = F.col("score") * F.try_divide(all_defective, all_scores)
     return (
-        workers.withColumn("expected_defective", F.try_divide(all_defective, all_scores) * F.col("score"))
+        workers.withColumn("expected_defective", expected)
         .withColumn("excess_ratio", F.try_divide("n_defective", "expected_defective"))
         .drop("score")
     )

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.frames import collect_bounded, literal_frame
@@ -71,8 +71,8 @@ def _yield_tangents(cars: DataFrame, rates: Sequence[float], cap: float) -> list
     for number, rate in enumerate(rates):
         risk = F.least(factor * rate, F.lit(cap))
         chance = F.exp(F.sum(times * F.log1p(-risk)))
-        relative_slope = F.sum(F.when(risk < cap, -times * factor / (1 - risk)).otherwise(0.0))
-        per_car += [chance.alias(f"chance{number}"), (chance * relative_slope).alias(f"slope{number}")]
+        slope = chance * F.sum(F.when(risk < cap, -times * factor / (1 - risk)).otherwise(0.0))
+        per_car += [chance.alias(f"chance{number}"), slope.alias(f"slope{number}")]
         overall.append(F.struct(F.avg(f"chance{number}"), F.avg(f"slope{number}")))
     # A car's entries come from one row, so they are added up before anything is shuffled.
     entries = cars.select("unit_id", F.inline("profile"))
@@ -92,11 +92,10 @@ class FactorFit:
 
 
 def fit_factors(plant: Plant) -> FactorFit:
-    """Estimate the multipliers by iterative proportional fitting.
+    """Estimate the multipliers from the recorded defects.
 
     Spark counts operations and defects for each combination of levels, which is all that the
-    fit needs: a few hundred cells for any number of operations. Each sweep then rescales the
-    factors in turn so that every level's fitted defects equal its recorded ones.
+    fit needs: a few hundred cells for any number of operations.
     """
     counted = (
         with_workplace(labeled_operations(plant), plant)
@@ -108,29 +107,44 @@ def fit_factors(plant: Plant) -> FactorFit:
     cells = sorted(collect_bounded(counted, _MAX_CELLS, "combinations of factor levels"))
     operations = np.array([cell.n_operations for cell in cells], dtype=float)
     defective = np.array([cell.n_defective for cell in cells], dtype=float)
-    levels = {name: np.unique([cell[name] for cell in cells], return_inverse=True) for name in FACTORS}
+    levels, level_of = {}, {}
+    for name in FACTORS:
+        levels[name], level_of[name] = np.unique([c[name] for c in cells], return_inverse=True)
+    rates, scales, converged = _fit_margins(operations, defective, level_of)
 
-    rates = np.ones(len(cells))
-    scales = {name: np.ones(len(values)) for name, (values, _) in levels.items()}
-    converged = False
+    base_rate, multipliers = 1.0, {}
+    for name in FACTORS:
+        mean = float(operations @ scales[name][level_of[name]] / max(operations.sum(), 1))
+        base_rate *= mean
+        for level, scale in zip(levels[name], scales[name], strict=True):
+            multipliers[name, str(level)] = float(scale / (mean or 1))
+    fitted = literal_frame(
+        plant.spark,
+        [(*cell, float(rate)) for cell, rate in zip(cells, rates, strict=True)],
+        "skill_level string, shift_name string, station_type string, downtime_occurred int, "
+        "n_operations long, n_defective long, fitted_rate double",
+    )
+    return FactorFit(fitted, base_rate, multipliers, converged)
+
+
+def _fit_margins(
+    operations: np.ndarray, defective: np.ndarray, level_of: Mapping[str, np.ndarray]
+) -> tuple[np.ndarray, dict[str, np.ndarray], bool]:
+    """Iterative proportional fitting: each cell's rate, each level's scale, and if they settled.
+
+    A sweep rescales the factors in turn, so that each level's fitted defects equal its recorded.
+    """
+    rates = np.ones(len(operations))
+    recorded = {name: np.bincount(level, defective) for name, level in level_of.items()}
+    scales = {name: np.ones(len(totals)) for name, totals in recorded.items()}
     for _ in range(_MAX_SWEEPS):
         converged = True
-        for name, (_, level_of) in levels.items():
-            fitted = np.bincount(level_of, operations * rates)
-            recorded = np.bincount(level_of, defective)
-            converged &= np.allclose(fitted, recorded, rtol=_TOLERANCE, atol=0)
-            correction = np.divide(recorded, fitted, out=np.zeros(len(fitted)), where=fitted > 0)
+        for name, level in level_of.items():
+            fitted = np.bincount(level, operations * rates)
+            converged &= np.allclose(fitted, recorded[name], rtol=_TOLERANCE, atol=0)
+            correction = recorded[name] / np.where(fitted > 0, fitted, 1)
             scales[name] *= correction
-            rates *= correction[level_of]
+            rates *= correction[level]
         if converged:
             break
-
-    base_rate, multipliers = 1.0, {}
-    for name, (values, level_of) in levels.items():
-        mean = float(operations @ scales[name][level_of] / max(operations.sum(), 1))
-        base_rate *= mean
-        for value, scale in zip(values, scales[name], strict=True):
-            multipliers[name, str(value)] = float(scale / (mean or 1))
-    rows = [(*cell, float(rate)) for cell, rate in zip(cells, rates, strict=True)]
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*counted.dtypes, ("fitted_rate", "double")])
-    return FactorFit(literal_frame(plant.spark, rows, schema), base_rate, multipliers, converged)
+    return rates, scales, converged

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.frames import across_summary
 from taktline.functions.joins import broadcast_if_small
 from taktline.functions.ordering import nulls_last, numbered
 from taktline.sources.plant import Plant
@@ -34,10 +35,11 @@ def planned_operations(plant: Plant) -> DataFrame:
     worker: a station's pool takes the cars in turn, which spreads the work evenly.
     """
     pools = worker_pools(plant)
-    line_order = Window.orderBy("station_sequence_order", "station_id")
+    pool_sizes = pools.groupBy("station_id").agg(F.count("*").alias("pool_size"))
+    line_order = across_summary("station_sequence_order", "station_id")
     stops = (
         plant.stations.select("station_id", STANDARD, F.row_number().over(line_order).alias("stop"))
-        .join(pools.groupBy("station_id").agg(F.count("*").alias("pool_size")), "station_id", "left")
+        .join(pool_sizes, "station_id", "left")
         .fillna({"pool_size": 0})
     )
     n_stops = plant.stations.count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.dates import calendar_day
 from taktline.functions.exact import exact_sum, rounded_ratio
+from taktline.functions.frames import aggregate_to_rows
 from taktline.functions.joins import lookup
 from taktline.sources.plant import Plant
 from taktline.sources.schema import DEFECTS, USAGE
@@ -52,14 +53,8 @@ def rate_correlations(rates: DataFrame) -> DataFrame:
         # On a constant side, the built-in corr fails or divides by floating-point noise.
         both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         correlation = F.when(both_vary, F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)))
-        rows.append(
-            F.struct(
-                F.lit(name).alias("driver"),
-                F.count(x).alias("n_parts"),
-                F.round(correlation, 3).alias("correlation"),
-            )
-        )
-    return rates.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        rows.append({"driver": name, "n_parts": F.count(x), "correlation": F.round(correlation, 3)})
+    return aggregate_to_rows(rates, rows)
 
 
 def scorecard(plant: Plant) -> DataFrame:
@@ -102,7 +97,8 @@ def containment(plant: Plant) -> DataFrame:
     start = calendar_day("production_start_date_id", plant.settings.calendar)
     cars = plant.units.select("unit_id", start.alias("start_date")).dropna()
     fittings = plant.raw(USAGE).select("unit_id", *source).dropna().distinct().join(cars, "unit_id")
-    nearby = Window.partitionBy(*source).orderBy(F.unix_date("start_date")).rangeBetween(-days, days)
+    by_day = Window.partitionBy(*source).orderBy(F.unix_date("start_date"))
+    nearby = by_day.rangeBetween(-days, days)
     suspects = (
         fittings.groupBy(*source, "start_date")
         .count()

@@ -19,7 +19,8 @@ from taktline.functions.exact import (
     whole_quotient,
     wide,
 )
-from taktline.functions.joins import lookup
+from taktline.functions.frames import aggregate_to_rows
+from taktline.functions.joins import fits_broadcast, lookup
 from taktline.operators.orders import OPTIONS
 from taktline.settings import Settings
 from taktline.sources.plant import Plant
@@ -125,7 +126,11 @@ def narrowed_to(plant: Plant, serials: DataFrame) -> Plant:
     """The plant with only the cars, operations, defects and usage of some distinct serials."""
     for spec in (UNITS, OPERATIONS, DEFECTS, USAGE):
         select = partial(lookup, table=serials, on=["unit_id"], row_id=spec.key, how="left_semi")
-        plant = plant.narrowed(spec, select)
+        if fits_broadcast(serials):
+            plant = plant.narrowed(spec, select)
+        else:
+            # Copies cannot be dealt into slices by their id, so they must go before a shuffle.
+            plant = plant.with_tables({spec: select(plant.distinct(spec))}, unique=True)
     return plant
 
 
@@ -171,17 +176,12 @@ def status_counts(finalized: DataFrame) -> DataFrame:
 
 def status_shares(cars: DataFrame) -> DataFrame:
     """The number and percentage of cars with each quality status, also where there is none."""
-    rows = []
-    for status in QC_STATUSES:
-        n_units = F.count_if(F.col("final_qc_status") == status)
-        rows.append(
-            F.struct(
-                F.lit(status).alias("final_qc_status"),
-                n_units.alias("n_units"),
-                F.try_divide(100 * n_units, F.count("*")).alias("pct_units"),
-            )
-        )
-    return cars.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    counts = {status: F.count_if(F.col("final_qc_status") == status) for status in QC_STATUSES}
+    shares = [
+        {"final_qc_status": status, "n_units": n, "pct_units": F.try_divide(100 * n, F.count("*"))}
+        for status, n in counts.items()
+    ]
+    return aggregate_to_rows(cars, shares)
 
 
 def outcome_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -159,7 +159,9 @@ def _write_reports(plant: Plant, workspace: Workspace) -> None:
     workspace.save_reports(*_all_reports(plant, _register_views(workspace), finalized))
 
 
-def _all_reports(plant: Plant, views: Mapping[str, DataFrame], finalized: DataFrame) -> list[Report]:
+def _all_reports(
+    plant: Plant, views: Mapping[str, DataFrame], finalized: DataFrame
+) -> list[Report]:
     parts = defects.pareto(views["vw_defect_pareto"])
     return [
         *labor_reports(plant, views["vw_station_performance"]),

@@ -25,13 +25,14 @@ def vw_defect_pareto(spark: SparkSession, source: str, settings: Settings = DEFA
 def defect_reports(plant: Plant, parts: DataFrame, rates: DataFrame) -> list[Report]:
     """The defect reports, the main one first, given the Pareto ranking and the part rates."""
     ranking = defects.pareto_order()
+    least_reliable_first = [F.asc_nulls_last("reliability_score"), "part_id"]
     leading = parts.orderBy(*ranking).limit(_LEADING_PARTS_SHOWN)
     return [
         Report("defect_pareto_by_part", parts, ranking),
         Report("defect_pareto_headline", defects.pareto_headline(parts)),
         Report("defect_leading_parts", leading, ranking),
         Report("defect_trend_monthly", defects.monthly_trend(plant), ["year", "month"]),
-        Report("defect_rate_by_supplier", rates, [F.asc_nulls_last("reliability_score"), "part_id"]),
+        Report("defect_rate_by_supplier", rates, least_reliable_first),
         Report("defect_driver_correlation", suppliers.rate_correlations(rates), ["driver"]),
     ]
 

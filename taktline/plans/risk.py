@@ -12,7 +12,7 @@ from taktline.functions.parallel import run_together
 from taktline.operators import context
 from taktline.operators.risk import evaluation, features, rule, tuning
 from taktline.operators.risk.features import LABEL, Encoder, Patterns, Scaler, Split
-from taktline.operators.risk.models import RISK, Forest, Logistic, Model, score_by_pattern
+from taktline.operators.risk.models import RISK, Forest, Logistic, score_by_pattern
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
@@ -87,7 +87,8 @@ def defect_factor_fit(
     fit = tuning.fit_factors(Plant(spark, source, settings))
     levels = [(*level, value) for level, value in fit.multipliers.items()]
     multipliers = literal_frame(spark, levels, "factor string, level string, multiplier double")
-    base = literal_frame(spark, [(fit.base_rate, fit.converged)], "base_rate double, converged boolean")
+    outcome = (fit.base_rate, fit.converged)
+    base = literal_frame(spark, [outcome], "base_rate double, converged boolean")
     Workspace(spark, output).save_reports(
         Report("defect_factor_multipliers", multipliers, ["factor", "level"]),
         Report("defect_factor_base_rate", base),
@@ -177,23 +178,23 @@ def defect_risk_training(
     combinations of station type and part category.
     """
     patterns = _split_by_label(Plant(spark, source, settings))
+    fits = [partial(kind.fit, patterns, settings.training) for kind in (Logistic, Forest)]
+    logistic, forest = run_together(spark, fits)
+    forest_scores = materialize(forest.score(patterns.test))
+    scores = {"Logistic Regression": logistic.score(patterns.test), "Random Forest": forest_scores}
 
-    def train(name: str, kind: type[Logistic | Forest]) -> tuple[Model, DataFrame, DataFrame]:
-        model = kind.fit(patterns, settings.training)
-        scored = materialize(model.score(patterns.test))
-        return model, scored, materialize(evaluation.held_out_metrics(name, scored, patterns))
+    def evaluate(name: str) -> DataFrame:
+        return materialize(evaluation.held_out_metrics(name, scores[name], patterns))
 
-    (_, _, logistic_metrics), (forest, forest_scores, forest_metrics) = run_together(
-        spark, [partial(train, "Logistic Regression", Logistic), partial(train, "Random Forest", Forest)]
-    )
-    metrics = union_all([logistic_metrics, forest_metrics])
+    metrics = union_all(run_together(spark, [partial(evaluate, name) for name in scores]))
     confusion = metrics.select("model", "best_threshold", *evaluation.CONFUSION)
     importances = evaluation.feature_importances(spark, forest)
+    combinations = evaluation.risky_combinations(forest_scores)
     return Workspace(spark, output).save_reports(
         Report("defect_model_comparison", metrics.drop(*evaluation.CONFUSION), ["model"]),
         Report("defect_model_confusion", confusion, ["model"]),
         Report("defect_feature_importance", importances, ["importance_rank"]),
-        Report("high_risk_combinations", evaluation.risky_combinations(forest_scores), ["risk_rank"]),
+        Report("high_risk_combinations", combinations, ["risk_rank"]),
     )[0]
 
 
@@ -216,7 +217,8 @@ def risk_high_risk_combinations(
 
 def _split_by_date(plant: Plant) -> tuple[DataFrame, Patterns]:
     is_train = features.before_cutoff(plant.settings.training)
-    rows = materialize(features.feature_table(plant).withColumn("is_train", is_train).drop("date_id"))
+    flagged = features.feature_table(plant).withColumn("is_train", is_train)
+    rows = materialize(flagged.drop("date_id"))
     return rows, Patterns.count(rows, F.col("is_train"))
 
 

@@ -8,18 +8,19 @@ WITH lines AS (
     SELECT *,
            regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted,
            array_to_string(quoted, ',') = line AS is_well_quoted,
-           [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN quoted] AS fields
+           [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN quoted]
+               AS fields
     FROM lines
 ), cells AS (
     SELECT l.file_id, l.table_name, l.delivered_at, l.line_no,
            l.is_well_quoted AND h.is_well_quoted AND len(l.fields) = len(h.fields) AS has_shape,
            unnest(if(l.table_name = 'fact_defect',
-                     ['defect_id', 'operation_id', 'unit_id', 'part_id', 'station_id', 'defect_type',
-                      'severity', 'detected_date_id', 'resolution', 'rework_cost',
+                     ['defect_id', 'operation_id', 'unit_id', 'part_id', 'station_id',
+                      'defect_type', 'severity', 'detected_date_id', 'resolution', 'rework_cost',
                       'rework_time_minutes'],
                      ['operation_id', 'unit_id', 'station_id', 'worker_id', 'shift_name', 'date_id',
-                      'actual_cycle_time_minutes', 'standard_cycle_time_minutes', 'downtime_minutes',
-                      'downtime_reason'])) AS name,
+                      'actual_cycle_time_minutes', 'standard_cycle_time_minutes',
+                      'downtime_minutes', 'downtime_reason'])) AS name,
            l.fields, h.fields AS header
     FROM split l JOIN split h ON h.file_id = l.file_id AND h.line_no = 1
     WHERE l.line_no > 1 AND l.line <> ''

@@ -7,7 +7,8 @@ SELECT u.*, total_actual_labor_hours, total_actual_cycle_time_minutes,
        (total_material_cost * 100)::BIGINT AS material_cents,
        (total_labor_cost * 240000)::BIGINT AS labor,
        (coalesce(q.total_rework_cost, 0) * 100)::BIGINT AS rework_cents,
-       round_even(((material_cents + rework_cents) * 2400 + labor) / 2400, 0)::BIGINT AS total_cents,
+       round_even(((material_cents + rework_cents) * 2400 + labor) / 2400, 0)::BIGINT
+           AS total_cents,
        total_cents / 100 AS total_cost,
        full_date AS start_date,
        full_date + least(greatest(ceil(total_actual_cycle_time_minutes / 480) - 1, 0),

@@ -7,7 +7,8 @@ WITH ordered AS (
 ), models AS (
     SELECT model_id,
            bool_or(engine_type = 'Electric') AS is_electric,
-           (SELECT coalesce(sum(units), 0) FROM ordered o WHERE o.model_id = t.model_id) AS popularity
+           (SELECT coalesce(sum(units), 0) FROM ordered o WHERE o.model_id = t.model_id)
+               AS popularity
     FROM dim_model_trim t
     GROUP BY model_id
 ), model_days AS (

@@ -5,7 +5,8 @@ SELECT n_orders, planned_units, n_units, n_operations, n_downtime_events,
        100 * n_defects / nullif(n_operations, 0) AS defect_pct,
        n_usage_rows, material_spend
 FROM (SELECT (SELECT count(*) FROM distinct_orders) AS n_orders,
-             (SELECT coalesce(sum(planned_quantity), 0) FROM distinct_orders)::BIGINT AS planned_units,
+             (SELECT coalesce(sum(planned_quantity), 0) FROM distinct_orders)::BIGINT
+                 AS planned_units,
              (SELECT count(*) FROM distinct_units) AS n_units,
              (SELECT count(*) FROM distinct_operations) AS n_operations,
              (SELECT count(*) FROM distinct_operations WHERE downtime > 0) AS n_downtime_events,

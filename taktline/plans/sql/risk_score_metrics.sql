@@ -12,7 +12,8 @@ WITH steps AS (
 )
 SELECT sum(width * (recall - recall_gain / 2)) AS roc_auc,
        sum(recall_gain * "precision") AS pr_auc,
-       coalesce(arg_min("precision", threshold) FILTER (threshold >= 0.5), min(0)) AS precision_at_0_5,
+       coalesce(arg_min("precision", threshold) FILTER (threshold >= 0.5), min(0))
+           AS precision_at_0_5,
        max(if(threshold >= 0.5, recall, 0)) AS recall_at_0_5,
        max(threshold) FILTER (is_best) AS best_threshold,
        max("precision") FILTER (is_best) AS precision_at_best_f1,

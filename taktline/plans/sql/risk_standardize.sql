@@ -4,7 +4,8 @@ WITH cells AS (
            generate_subscripts(features, 1) AS place, unnest(features) AS value
     FROM risk_one_hot JOIN distinct_operations USING (operation_id)
 ), scales AS (
-    SELECT place, favg(value) AS mean, if(min(value) = max(value), 1, stddev_pop(value)) AS deviation
+    SELECT place, favg(value) AS mean,
+           if(min(value) = max(value), 1, stddev_pop(value)) AS deviation
     FROM cells
     WHERE is_train
     GROUP BY place

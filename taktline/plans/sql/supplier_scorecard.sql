@@ -1,8 +1,8 @@
 -- uses: distinct_usage
 WITH fitted AS (
     SELECT u.*, primary_supplier_id,
-           EXISTS (SELECT 1 FROM fact_defect d WHERE d.unit_id = u.unit_id AND d.part_id = u.part_id)
-               AS is_defective
+           EXISTS (SELECT 1 FROM fact_defect d
+                   WHERE d.unit_id = u.unit_id AND d.part_id = u.part_id) AS is_defective
     FROM distinct_usage u LEFT JOIN dim_part p ON p.part_id = u.part_id
 )
 SELECT supplier_id, supplier_name, reliability_score,

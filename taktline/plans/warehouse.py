@@ -7,7 +7,6 @@ from graphlib import TopologicalSorter
 from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taktline.functions.frames import literal_frame
 from taktline.functions.parallel import run_together

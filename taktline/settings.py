@@ -205,6 +205,8 @@ class Monitoring:
     # How far apart a defect and its operation may arrive, and how far out of order a feed may be.
     match_hours: int = 168
     disorder_hours: int = 24
+    # How long the id of a processed row is kept to recognize its copies; None is for good.
+    forget_ids_after_hours: int | None = None
     backfill_deliveries: int = 3
 
 

@@ -78,7 +78,7 @@ class Plant:
         return self._inputs[table]
 
     def _open(self, table: TableSpec) -> _Input:
-        """Open a folder of delivered files, a warehouse table or a raw table, whichever is there."""
+        """Open whichever is there: a folder of deliveries, a warehouse table or a raw table."""
         if self.folder is None:
             raise LookupError(f"the plant has no table {table.name}")
         folder = Location(self.spark, str(self.folder))

@@ -23,7 +23,8 @@ from taktline.sources.schema import DEFECTS, OPERATIONS
 from taktline.sources.tables import Table
 from taktline.sources.workspace import Workspace
 from taktline.streaming import monitors
-from taktline.streaming.runner import Feed, Monitor
+from taktline.streaming.feeds import Feed, with_event_time
+from taktline.streaming.runner import Monitor
 
 # An empty batch would only expire state, which the next delivery does anyway.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -116,5 +117,5 @@ def settle_defects(matches: Table, feed: Feed, settings: Settings) -> None:
     waiting = materialize(waiting.join(matches.read(), DEFECTS.key, "left_anti"))
     operations = stored_for(waiting, feed.history(OPERATIONS), OPERATIONS.key)
     sides = (waiting, operations.dropDuplicates([OPERATIONS.key]))
-    timed = [monitors.with_event_time(rows) for rows in sides]
+    timed = [with_event_time(rows) for rows in sides]
     matches.append(monitors.match_defects(*timed, settings.monitoring))

@@ -1,16 +1,17 @@
 """What is computed from the feeds.
 
-A copy of a row may come at any distance and a late row must still count, so these monitors set
-no watermark. The exception is the defect match, whose time limit lets old state expire.
+A late row must still revise its day, car or period, so totals stay open. The exception is the
+defect match, whose time limit lets old state expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import or_zero
 from taktline.functions.exact import exact_sum, scaled, unscaled
+from taktline.functions.frames import across_summary
 from taktline.operators import oee
 from taktline.operators.constraints import describe_broken, row_rules
 from taktline.operators.risk.rule import comparable_score, scored_operations
@@ -18,12 +19,11 @@ from taktline.operators.scope import on_the_line
 from taktline.operators.screening import calendar_rules
 from taktline.settings import Monitoring
 from taktline.sources.plant import Plant
-from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS, TableSpec
+from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS
 from taktline.sources.tables import REASON
+from taktline.streaming.feeds import MICROS_PER_SECOND, once_in_time_order
 from taktline.streaming.runner import Monitor
 
-_MICROS_PER_SECOND = 1_000_000
-
 
 def _screened_operations(plant: Plant) -> DataFrame:
     rules = row_rules(OPERATIONS) + calendar_rules(OPERATIONS, plant.settings.calendar)
@@ -53,8 +53,8 @@ def _visits_per_car(plant: Plant) -> DataFrame:
 def _progress_rows(cars: DataFrame, plant: Plant) -> DataFrame:
     line = plant.stations.select(
         F.col("station_sequence_order").alias("furthest_sequence"),
-        (F.rank().over(Window.orderBy("station_sequence_order")) - 1).alias("n_earlier"),
-        F.count("*").over(Window.partitionBy()).alias("n_on_line"),
+        (F.rank().over(across_summary("station_sequence_order")) - 1).alias("n_earlier"),
+        F.count("*").over(across_summary()).alias("n_on_line"),
     ).distinct()
     visited_earlier = F.filter(
         "visited", lambda station: station.station_sequence_order < F.col("furthest_sequence")
@@ -101,20 +101,10 @@ def _alert_rows(operations: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def with_event_time(rows: DataFrame) -> DataFrame:
-    """Add ``received_at`` in ``micros`` and as the instant ``event_time``, which watermarks need.
-
-    Neither is affected by the session's time zone.
-    """
-    since_epoch = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    micros = (since_epoch.cast("decimal(18, 6)") * _MICROS_PER_SECOND).cast("long")
-    return rows.withColumn("micros", micros).withColumn("event_time", F.timestamp_micros("micros"))
-
-
 def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitoring) -> DataFrame:
     """Each defect with its operation, if that arrived close enough before or after it.
 
-    Both sides come from :func:`with_event_time` and have no copies. They may be streams or tables.
+    Both sides have an event time and no copies. They may be streams or tables.
     """
     named = F.col("defect.operation_id")
     # Defects that name no operation are spread by their own id, and are reported at once.
@@ -122,7 +112,7 @@ def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitor
         F.coalesce(named, "defect_id") == F.col("operation.operation_id")
     )
     lag = F.col("defect.micros") - F.col("operation.micros")
-    in_time = F.abs(lag) <= monitoring.match_hours * 3600 * _MICROS_PER_SECOND
+    in_time = F.abs(lag) <= monitoring.match_hours * 3600 * MICROS_PER_SECOND
     # This range only tells Spark when state may expire. Intervals are added in local time, so it
     # leaves room for a change to or from daylight saving time.
     reach = F.expr(f"INTERVAL '{monitoring.match_hours + 2}' HOUR")
@@ -138,22 +128,13 @@ def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitor
             "worker_id",
             "shift_name",
             DOWNTIME,
-            (lag / _MICROS_PER_SECOND).alias("lag_seconds"),
+            (lag / MICROS_PER_SECOND).alias("lag_seconds"),
         )
     )
 
 
 def _matched_streams(plant: Plant) -> DataFrame:
-    monitoring = plant.settings.monitoring
-
-    def arrivals(table: TableSpec) -> DataFrame:
-        return (
-            with_event_time(plant.raw(table))
-            .withWatermark("event_time", f"{monitoring.disorder_hours} hours")
-            .dropDuplicates([table.key, "event_time"])
-        )
-
-    return match_defects(arrivals(DEFECTS), arrivals(OPERATIONS), monitoring)
+    return match_defects(plant.defects, plant.operations, plant.settings.monitoring)
 
 
 OPERATION_INGEST = Monitor("live_operation", (OPERATIONS,), _screened_operations)
@@ -171,7 +152,9 @@ DOWNTIME_PERIODS = Monitor(
     "live_downtime_period", (OPERATIONS,), _sliding_periods, key=("station_id", "period_start")
 )
 RISK_ALERTS = Monitor("live_risk_alert", (OPERATIONS,), lambda plant: plant.operations, _alert_rows)
-DEFECT_MATCH = Monitor("live_defect_match", (OPERATIONS, DEFECTS), _matched_streams)
+DEFECT_MATCH = Monitor(
+    "live_defect_match", (OPERATIONS, DEFECTS), _matched_streams, admit=once_in_time_order
+)
 
 MONITORS = {
     monitor.name: monitor

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from taktline.session import default_options
-from taktline.sources.folders import Location
+from taktline.settings import Monitoring
 from taktline.sources.plant import Plant
 from taktline.sources.schema import TableSpec
 from taktline.sources.tables import Table
 from taktline.sources.workspace import Workspace
+from taktline.streaming.feeds import Feed, once_however_late
 
 # State holds an id for every row seen, so it is kept off the heap and checkpointed as changes.
 _STATE_STORE = {
@@ -25,33 +26,12 @@ _STATE_STORE = {
 }
 
 
-@dataclass(frozen=True)
-class Feed:
-    """A folder with one subfolder per table, anywhere in which Parquet files arrive."""
-
-    folder: Location
-
-    def stream(self, table: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table's rows as they arrive, under its declared schema."""
-        inbox = self.folder / table.name
-        inbox.make_folder()
-        reader = self.folder.spark.readStream.schema(table.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(inbox.path, recursiveFileLookup=True)
-
-    def history(self, table: TableSpec) -> DataFrame:
-        """All rows of the table that have arrived so far."""
-        reader = self.folder.spark.read.schema(table.schema)
-        return reader.parquet((self.folder / table.name).path, recursiveFileLookup=True)
-
-
 @dataclass(frozen=True)
 class Monitor:
     """A streaming computation and the warehouse table that it maintains.
 
-    ``track`` gets a plant whose ``feeds`` are streams and returns the stateful stream.
-    ``finish`` turns each batch of that stream into table rows, with the plant's static tables.
+    ``admit`` rids each of the ``feeds`` of its copies. ``track`` gets a plant in which those
+    tables are streams, and ``finish`` turns each batch of its result into table rows.
     With a ``key``, batches hold the changed aggregates and are upserted; else they are appended.
     """
 
@@ -60,6 +40,7 @@ class Monitor:
     track: Callable[[Plant], DataFrame]
     finish: Callable[[DataFrame, Plant], DataFrame] = lambda batch, _: batch
     key: tuple[str, ...] = ()
+    admit: Callable[[DataFrame, str, Monitoring], DataFrame] = once_however_late
 
     def table(self, workspace: Workspace) -> Table:
         return workspace.table(self.name, *self.key)
@@ -90,9 +71,13 @@ class Monitor:
             finally:
                 batch.unpersist()
 
-        streams = {spec: feed.stream(spec, max_files_per_batch) for spec in self.feeds}
+        monitoring = plant.settings.monitoring
+        streams = {
+            spec: self.admit(feed.stream(spec, max_files_per_batch), spec.key, monitoring)
+            for spec in self.feeds
+        }
         writer = (
-            self.track(plant.with_tables(streams))
+            self.track(plant.with_tables(streams, unique=True))
             .writeStream.outputMode("update" if self.key else "append")
             .option("checkpointLocation", (workspace.progress / self.name).path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

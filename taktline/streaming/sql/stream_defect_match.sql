@@ -5,4 +5,5 @@ SELECT defect_id, d.operation_id, o.operation_id IS NOT NULL AS is_matched,
 FROM distinct_defects d
 LEFT JOIN distinct_operations o
     ON o.operation_id = d.operation_id
-    AND o.received_at BETWEEN d.received_at - INTERVAL 168 HOUR AND d.received_at + INTERVAL 168 HOUR
+    AND o.received_at BETWEEN d.received_at - INTERVAL 168 HOUR
+                          AND d.received_at + INTERVAL 168 HOUR

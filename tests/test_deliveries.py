@@ -162,7 +162,8 @@ def test_batches_in_any_order_and_twice_give_one_table(spark, source_of, output,
     plant = messy_plant(seed=2)
     files = plant[DELIVERED_FILES]
     for batch in (files[20:], files[:30], files[5:25]):
-        merged = getattr(deliveries, name)(spark, source_of(plant | {DELIVERED_FILES: batch}), output)
+        source = source_of(plant | {DELIVERED_FILES: batch})
+        merged = getattr(deliveries, name)(spark, source, output)
     assert_same(merged, stated(connect(source_of(plant)), name))
 
 

@@ -135,7 +135,8 @@ def test_numbers_do_not_depend_on_where_the_cuts_come_from(spark, shuffled_rows)
 
 def test_previous_row_crosses_cuts_and_a_hot_key_is_split(spark, shuffled_rows, sixteen_partitions):
     rows = literal_frame(spark, shuffled_rows, "key string, id int, amount int")
-    lagged = ordering.with_previous(rows, [*ordering.nulls_last("key"), "id"], ["key", "id"], "last")
+    order = [*ordering.nulls_last("key"), "id"]
+    lagged = ordering.with_previous(rows, order, ["key", "id"], "last")
     in_order = [row[:2] for row in by_key_with_nulls_last(shuffled_rows)]
     expected = {row[1]: before for row, before in zip(in_order, [None, *in_order], strict=False)}
     located = lagged.withColumn("task", F.spark_partition_id()).collect()

@@ -25,7 +25,8 @@ def plant(spark, request):
 
 def test_calendar_follows_the_settings_and_counts_iso_weeks(spark, source_of, output):
     days = {"first_day": date(2024, 12, 29), "last_day": date(2024, 12, 30)}
-    calendar = planning.dimension_build(spark, source_of({}), output, DEFAULTS.override(calendar=days))
+    settings = DEFAULTS.override(calendar=days)
+    calendar = planning.dimension_build(spark, source_of({}), output, settings)
     assert sorted(calendar.collect()) == [
         (20241229, date(2024, 12, 29), 2024, 4, 12, "December", 52, "Sunday", 1),
         (20241230, date(2024, 12, 30), 2024, 4, 12, "December", 1, "Monday", 0),

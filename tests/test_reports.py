@@ -16,7 +16,7 @@ from tests.factory import row, values
 
 
 def built_cars(*cars: tuple[dict, dict, float]) -> dict:
-    """Cars with one operation and one part each, from the car's and operation's values and a cost."""
+    """Cars with one operation and one part each, given as car values, visit values and cost."""
     tables = {UNITS: [], OPERATIONS: [], USAGE: []}
     for number, (car, visit, cost) in enumerate(cars):
         serial = f"car-{number}"
@@ -141,14 +141,16 @@ def test_complex_functional_part_shifts_severity(spark, source_of):
 def test_only_the_paint_station_minds_a_color_change(spark, three_car_source):
     changes = line.color_changeover(spark, three_car_source).filter("color_changed")
     assert values(changes, "operation_id") == [3, 4]
-    risks = values(line.downtime_risk(spark, three_car_source), "operation_id", "downtime_probability")
-    assert [risk for _, risk in risks] == approx([0.045, 0.03, 0.045, 0.85, 0.045, 0.03])
+    risks = sorted(line.downtime_risk(spark, three_car_source).collect())
+    chances = [risk.downtime_probability for risk in risks]
+    assert chances == approx([0.045, 0.03, 0.045, 0.85, 0.045, 0.03])
 
 
 def test_containment_reaches_exactly_seven_days_each_way(spark, source_of):
     starts = [20241230, 20241222, 20241223, 20241230, 20250106, 20250107]
     plant = built_cars(*[({"production_start_date_id": start}, {}, 1) for start in starts])
-    plant[USAGE] += [row(USAGE, 10, unit_id="car-3"), row(USAGE, 11, unit_id="car-0", supplier_id=2)]
+    plant[USAGE].append(row(USAGE, 10, unit_id="car-3"))
+    plant[USAGE].append(row(USAGE, 11, unit_id="car-0", supplier_id=2))
     plant[DEFECTS] = [row(DEFECTS, unit_id="car-0", severity="critical"), row(DEFECTS, 2)]
     suspects = quality.defect_containment(spark, source_of(plant))
     assert values(suspects, "defect_id", "supplier_id", "n_suspect_units") == [(1, 1, 3), (1, 2, 0)]

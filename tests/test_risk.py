@@ -59,7 +59,8 @@ def test_metrics_of_six_scores(spark):
 
 
 def test_lowest_threshold_wins_a_tie_in_f1(spark):
-    scored = literal_frame(spark, [(0.4, 1, 1), (0.3, 0, 2), (0.2, 1, 1)], f"s double, {LABEL} int, n int")
+    groups = [(0.4, 1, 1), (0.3, 0, 2), (0.2, 1, 1)]
+    scored = literal_frame(spark, groups, f"s double, {LABEL} int, n int")
     metrics = evaluation.score_metrics(scored, "s", "n").first()
     assert (metrics.best_threshold, metrics.precision_at_0_5, metrics.recall_at_0_5) == (0.2, 0, 0)
 
@@ -86,7 +87,8 @@ def test_split_holds_out_exactly_a_fifth_of_each_label_evenly(spark, medium_sour
 def test_split_of_a_handful_of_rows(spark, source_of):
     operations = [row(OPERATIONS, key) for key in (-(2**63), 0, 1, 2, 2**63 - 1)]
     defects = [row(DEFECTS, key, operation_id=key % 2) for key in range(4)]
-    split = risk.risk_stratified_split(spark, source_of({OPERATIONS: operations * 2, DEFECTS: defects}))
+    source = source_of({OPERATIONS: operations * 2, DEFECTS: defects})
+    split = risk.risk_stratified_split(spark, source)
     assert Counter(values(split, LABEL, "is_test", "class_weight")) == {
         (0, False, 1.0): 2,
         (0, True, 1.0): 1,
@@ -108,7 +110,8 @@ def test_logistic_regression_reaches_the_optimum_of_all_rows(spark, any_source,
     assert len(rows) == len(scored)
     assert rows[RISK].to_numpy() == approx(1 / (1 + np.exp(-design @ terms)), rel=1e-3)
     written = Workspace(spark, output).table("risk_logistic_term").read()
-    assert [term for _, term in values(written, "position", "coefficient")] == approx(terms, abs=1e-3)
+    coefficients = [term for _, term in values(written, "position", "coefficient")]
+    assert coefficients == approx(terms, abs=1e-3)
 
 
 def test_saved_forest_ranks_later_operations(spark, medium_source, output):
@@ -153,7 +156,7 @@ def test_constant_features_have_no_importance(spark, source_of):
     assert values(risk.risk_logistic_regression(spark, source), RISK) == approx([0.5] * 20)
 
 
-def test_training_beats_chance_on_held_out_rows_and_writes_its_reports(spark, medium_source, output):
+def test_training_beats_chance_on_held_out_rows_and_reports(spark, medium_source, output):
     models = risk.defect_risk_training(spark, medium_source, output).collect()
     test_rows = risk.risk_stratified_split(spark, medium_source).filter("is_test")
     n_test = test_rows.count()
@@ -183,7 +186,8 @@ def test_training_beats_chance_on_held_out_rows_and_writes_its_reports(spark, me
 
 def test_forest_finds_a_planted_cause(spark, source_of):
     plant = messy_plant(seed=3)
-    at_night = {visit["operation_id"] for visit in plant[OPERATIONS] if visit["shift_name"] == "Night"}
+    visits = plant[OPERATIONS]
+    at_night = {visit["operation_id"] for visit in visits if visit["shift_name"] == "Night"}
     plant[DEFECTS] = [row(DEFECTS, key, operation_id=key) for key in at_night]
     first = risk.risk_feature_importance(spark, source_of(plant)).first()
     assert (first.feature, first.importance_rank) == ("shift_name_Night", 1)
@@ -200,7 +204,8 @@ def test_calibrated_rate_is_the_smallest_that_reaches_the_target(spark, any_sour
         cars[serial].append(score / 1e-6)
 
     def expected_yield(rate: float) -> float:
-        return np.mean([np.prod(1 - np.minimum(rate * np.array(car), 0.15)) for car in cars.values()])
+        risks = [np.minimum(rate * np.array(car), 0.15) for car in cars.values()]
+        return np.mean([np.prod(1 - of_car) for of_car in risks])
 
     assert [target[:2] for target in found] == [(target, len(cars)) for target in targets]
     assert (found[0].base_rate, found[-1].base_rate) == (0, None)

@@ -9,10 +9,11 @@ import pytest
 
 from taktline import Plant, Workspace
 from taktline.operators.controls import arrival_summary
+from taktline.settings import DEFAULTS
 from taktline.sources.folders import Location
 from taktline.sources.schema import DEFECTS, OPERATIONS
 from taktline.streaming import backfill, monitors
-from taktline.streaming.runner import Feed
+from taktline.streaming.feeds import Feed
 from tests.comparison import assert_same, connect, stated
 from tests.factory import NOON, messy_plant, row, values, write_rows
 from tests.stops import stopped_at
@@ -43,7 +44,8 @@ def deliver(tmp_path):
 
 @pytest.mark.parametrize("name", ANY_ORDER)
 def test_shuffled_feed_with_failures(spark, messy_source, feed, deliver, output, name):
-    monitor, plant, workspace = ANY_ORDER[name], Plant(spark, messy_source), Workspace(spark, output)
+    monitor = ANY_ORDER[name]
+    plant, workspace = Plant(spark, messy_source), Workspace(spark, output)
     for table in monitor.feeds:
         rows = messy_plant(seed=1)[table]
         random.Random(0).shuffle(rows)
@@ -68,7 +70,7 @@ def test_shuffled_feed_with_failures(spark, messy_source, feed, deliver, output,
     assert_same(result, stated(connect(messy_source), name))
 
 
-def test_live_query_counts_an_early_defect_once_work_arrives(spark, source_of, feed, deliver, output):
+def test_live_query_holds_a_defect_until_work_arrives(spark, source_of, feed, deliver, output):
     workspace = Workspace(spark, output)
     table = monitors.OEE_DAILY.table(workspace)
     query = monitors.OEE_DAILY.start(Plant(spark, source_of({})), feed, workspace, every="1 second")
@@ -84,6 +86,12 @@ def test_live_query_counts_an_early_defect_once_work_arrives(spark, source_of, f
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_bounded_memory_of_ids_drops_no_late_row(spark, messy_source):
+    settings = DEFAULTS.override(monitoring={"forget_ids_after_hours": 1})
+    days = backfill.stream_oee_daily(spark, messy_source, settings=settings)
+    assert_same(days, stated(connect(messy_source), "stream_oee_daily"))
+
+
 def test_defect_is_reported_unmatched_once_its_time_is_up(spark, source_of, feed, deliver, output):
     plant, workspace = Plant(spark, source_of({})), Workspace(spark, output)
     later = NOON + timedelta(days=30)

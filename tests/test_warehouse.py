@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -63,7 +64,9 @@ def test_rejections_pass_down_to_children_with_their_reasons(spark, source_of, o
     assert rejected(SUPPLIERS) == [(0, "reliability_score: range"), (2, "supplier_name: unique")]
     assert rejected(PARTS) == [(3, "primary_supplier_id: foreign_key")]
     assert rejected(USAGE) == [(9, "part_id: foreign_key")]
-    assert rejected(UNITS) == [("car-9", "shift_name: allowed; production_start_date_id: foreign_key")]
+    assert rejected(UNITS) == [
+        ("car-9", "shift_name: allowed; production_start_date_id: foreign_key")
+    ]
     assert rejected(OPERATIONS) == [(1, "operation_id: unique"), (9, "unit_id: foreign_key")]
     assert rejected(DEFECTS) == [(9, "operation_id: foreign_key")]
     assert (USAGE.name, 8, 1, 1, 6) in summary.collect()
@@ -98,7 +101,8 @@ def test_empty_tables_still_list_their_rules_and_relations(spark, source_of, thr
 
 
 def test_offending_rows_come_once_per_broken_rule(spark, source_of):
-    source = source_of({OPERATIONS: [row(OPERATIONS), row(OPERATIONS, 2, actual=-1, shift_name=None)]})
+    operations = [row(OPERATIONS), row(OPERATIONS, 2, actual=-1, shift_name=None)]
+    source = source_of({OPERATIONS: operations})
     found = offending_rows(Plant(spark, source).raw(OPERATIONS), OPERATIONS)
     assert values(found, "operation_id", "column_name", "rule_name") == [
         (2, ACTUAL, "non_negative"),
@@ -125,7 +129,8 @@ def test_exports_hold_the_values_and_order_of_their_queries(
         assert csv_records(Path(output, "export", name))[0] == expected.columns
         assert_same(read_csv(spark, f"{output}/export/{name}", expected.schema), expected)
     for name in dashboard.DASHBOARD_REPORTS[:6]:
-        assert csv_records(Path(output, "export", name)) == csv_records(Path(output, "reports", name))
+        saved = csv_records(Path(output, "reports", name))
+        assert csv_records(Path(output, "export", name)) == saved
     header, *parts = csv_records(Path(output, "export", "defect_pareto_by_part"))
     running = [int(part[header.index("cum_defects")]) for part in parts]
     assert len(running) > 2 and running == sorted(running)
@@ -156,7 +161,7 @@ def test_rebuild_resumes_where_it_stopped(spark, small_source, rebuilt, output):
     for dataset in Path(rebuilt[0], "export").iterdir():
         resumed = csv_records(Path(output, "export", dataset.name))
         assert sorted(resumed) == sorted(csv_records(dataset))
-    writes = {table.name: len(list(table.iterdir())) for table in Path(output, "warehouse").iterdir()}
+    writes = Counter(version.parent.name for version in Path(output, "warehouse").glob("*/*"))
     assert (writes[OPERATIONS.name], writes["finalized_unit"], writes["vw_oee_daily"]) == (1, 2, 2)
 
 
