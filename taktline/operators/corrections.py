@@ -95,9 +95,9 @@ def with_rule_violations(lines: DataFrame, table: TableSpec) -> DataFrame:
 def corrected_rows(lines: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
     """The rows to upsert so that each key holds its last delivered line.
 
-    A corrected row records the line that it came from, and as ``original`` the row that stood
-    there before any correction. A line that is not newer than the recorded one is dropped.
-    That makes the outcome the same for any batching, order or repetition of the files.
+    A corrected row records the line that it came from, the car that it named just before, and
+    as ``original`` the row that stood there before any correction. A line that is not newer than
+    the recorded one is dropped, so any batching, order or repetition of files gives the same rows.
     """
     data = F.struct(*table.data_columns)
     delivery = F.struct("received_at", "source_file_id", "source_line_no")
@@ -106,32 +106,23 @@ def corrected_rows(lines: DataFrame, stored: DataFrame, table: TableSpec) -> Dat
         F.max_by(data, delivery).alias("data"), F.max(delivery).alias("delivery")
     )
     was_corrected = F.col("source_file_id").isNotNull()
-    current = stored_for(lines, with_provenance(stored, table), table.key).select(
+    current = stored_for(lines, _with_provenance(stored, table), table.key).select(
         table.key,
         F.when(was_corrected, delivery).alias("applied"),
         F.when(was_corrected, F.col("original")).otherwise(data).alias("original"),
+        F.col("unit_id").alias("previous_unit_id"),
     )
     return (
         latest.join(current, table.key, "left")
         .filter(~is_true(F.col("applied") >= F.col("delivery")))
-        .select("data.*", "delivery.*", "original")
+        .select("data.*", "delivery.*", "original", "previous_unit_id")
     )
 
 
-def touched_serials(lines: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
-    """The cars that some corrections name, and those that their rows name now or did at first."""
-    replaced = stored_for(lines, with_provenance(stored, table), table.key)
-    earlier = replaced.select(F.explode(F.array("unit_id", "original.unit_id")).alias("unit_id"))
-    return lines.select("unit_id").union(earlier)
-
-
-def with_provenance(stored: DataFrame, table: TableSpec) -> DataFrame:
-    """Stored rows with the columns that corrections add, also if there has been none yet."""
-    if "source_file_id" in stored.columns:
-        return stored
-    row_type = stored.select(*table.data_columns).schema
-    types = {"source_file_id": "long", "source_line_no": "int", "original": row_type}
-    return stored.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+def touched_serials(lines: DataFrame, merged: DataFrame, table: TableSpec) -> DataFrame:
+    """The cars that the rows corrected by some lines name now, and those they named just before."""
+    serials = F.explode(F.array("unit_id", "previous_unit_id"))
+    return stored_for(lines, merged, table.key).select(serials.alias("unit_id"))
 
 
 def merge_action(table: TableSpec) -> Column:
@@ -146,3 +137,12 @@ def merge_action(table: TableSpec) -> Column:
 
 def _line_id() -> Column:
     return F.struct("file_id", "line_no")
+
+
+def _with_provenance(stored: DataFrame, table: TableSpec) -> DataFrame:
+    """Stored rows with the columns that corrections add, also if there has been none yet."""
+    if "source_file_id" in stored.columns:
+        return stored
+    row_type = stored.select(*table.data_columns).schema
+    types = {"source_file_id": "long", "source_line_no": "int", "original": row_type}
+    return stored.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})

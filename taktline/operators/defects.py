@@ -10,6 +10,7 @@ from taktline.functions.exact import exact_sum, rounded_ratio
 from taktline.functions.frames import across_summary
 from taktline.operators.context import labeled_operations
 from taktline.operators.scope import on_the_line
+from taktline.operators.tallies import added_up
 from taktline.sources.plant import Plant
 from taktline.sources.schema import ALLOWED
 
@@ -82,16 +83,11 @@ def pareto_headline(parts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(plant: Plant) -> DataFrame:
+def monthly_trend(plant: Plant, tallies: DataFrame) -> DataFrame:
     """Defects, their cost and their number per 100 operations, for each month that has any."""
-    day = calendar_day("date_id", plant.settings.calendar)
-    operations = (
-        plant.operations.groupBy("date_id")
-        .count()
-        .withColumns(day_attributes(day, "year", "month"))
-        .groupBy("year", "month")
-        .agg(F.sum("count").alias("n_operations"))
-    )
+    month = day_attributes(calendar_day("date_id", plant.settings.calendar), "year", "month")
+    days = added_up(tallies.select("date_id", "n_operations"), "date_id")
+    operations = added_up(days.withColumns(month), *month)
     rate = rounded_ratio(100 * F.col("n_defects"), "n_operations", 3, half_even=True)
     return (
         on_the_line(plant.defects, plant, "detected_date_id")

@@ -10,7 +10,6 @@ from taktline.functions.dates import MONTH
 from taktline.functions.exact import (
     FACTOR_SCALE,
     exact_sum,
-    rounded_mean,
     rounded_quotient,
     rounded_ratio,
     rounded_weighted_mean,
@@ -21,22 +20,26 @@ from taktline.functions.exact import (
 )
 from taktline.functions.frames import across_summary
 from taktline.operators.scope import STATION, on_the_line
+from taktline.operators.tallies import STATION_DAY, added_up
 from taktline.sources.plant import Plant
-from taktline.sources.schema import ACTUAL, DOWNTIME, STANDARD
+from taktline.sources.schema import ACTUAL, STANDARD
 
 # The sketch misplaces a quantile by at most one in this many values.
 _QUANTILE_ACCURACY = 5_000
 
 
-def station_days(plant: Plant) -> DataFrame:
+def station_days(plant: Plant, tallies: DataFrame) -> DataFrame:
     """Operations, mean cycle times and downtime per station and day."""
-    totals = plant.operations.groupBy("station_id", "date_id").agg(
+    return on_the_line(added_up(tallies, *STATION_DAY), plant).select(
+        *STATION,
+        "station_sequence_order",
+        "full_date",
+        *MONTH,
+        "is_weekend",
+        "n_operations",
         *_cycle_time_means(),
-        rounded_ratio(F.sum(scaled(DOWNTIME)), 100, 1).alias("total_downtime_minutes"),
-        F.count_if(F.col(DOWNTIME) > 0).alias("n_downtime_events"),
-    )
-    return on_the_line(totals, plant).select(
-        *STATION, "station_sequence_order", "full_date", *MONTH, "is_weekend", *totals.columns[2:]
+        rounded_ratio("downtime", 100, 1).alias("total_downtime_minutes"),
+        "n_downtime_events",
     )
 
 
@@ -75,14 +78,15 @@ def slowest_stations(summary: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def skill_summary(plant: Plant) -> DataFrame:
-    """Cycle time against standard per skill and station type, over known workers and stations."""
-    return (
-        plant.operations.join(plant.workers.select("worker_id", "skill_level"), "worker_id")
-        .join(plant.stations.select("station_id", "station_type"), "station_id")
-        .groupBy("skill_level", "station_type")
-        .agg(*_cycle_time_means())
-    )
+def skill_summary(plant: Plant, tallies: DataFrame) -> DataFrame:
+    """Cycle time against standard per skill and station type, over known workers and stations.
+
+    The tallies must carry the worker's skill.
+    """
+    keys = ("skill_level", "station_type")
+    types = plant.stations.select("station_id", "station_type")
+    known = tallies.filter("is_known_worker").join(types, "station_id")
+    return added_up(known, *keys).select(*keys, "n_operations", *_cycle_time_means())
 
 
 def expected_cycle_times(plant: Plant) -> DataFrame:
@@ -121,12 +125,12 @@ def cycle_time_quantiles(plant: Plant) -> DataFrame:
 
 
 def _cycle_time_means() -> list[Column]:
-    return [
-        F.count("*").alias("n_operations"),
-        rounded_mean(ACTUAL).alias("avg_actual_cycle_time"),
-        rounded_mean(STANDARD).alias("avg_standard_cycle_time"),
-        rounded_mean(F.col(ACTUAL) - F.col(STANDARD)).alias("avg_variance_minutes"),
-    ]
+    means = {
+        "avg_actual_cycle_time": "actual",
+        "avg_standard_cycle_time": "standard",
+        "avg_variance_minutes": "variance",
+    }
+    return [unscaled(rounded_quotient(of, f"n_{of}")).alias(name) for name, of in means.items()]
 
 
 def _flag_bottlenecks(stations: DataFrame) -> DataFrame:

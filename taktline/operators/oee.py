@@ -17,6 +17,7 @@ from taktline.functions.exact import (
 )
 from taktline.functions.frames import across_summary, union_all
 from taktline.operators.scope import STATION, on_the_line
+from taktline.operators.tallies import STATION_DAY, added_up
 from taktline.sources.plant import Plant
 from taktline.sources.schema import ACTUAL, DOWNTIME, STANDARD
 
@@ -30,36 +31,26 @@ _STOP_COLUMNS = {
 }
 
 
-def daily(plant: Plant) -> DataFrame:
+def daily(plant: Plant, tallies: DataFrame) -> DataFrame:
     """OEE and its factors for each station and day with operations."""
-    return ratios(daily_totals(plant), plant)
+    return ratios(plant, daily_totals(plant, tallies))
 
 
-def daily_totals(plant: Plant) -> DataFrame:
+def daily_totals(plant: Plant, tallies: DataFrame) -> DataFrame:
     """Operations, defects and hundredths of minutes per station and date id.
 
     Both facts go through one aggregation and no join, so this also runs on streams.
     """
-    operations = plant.operations.select(
-        "station_id", "date_id", "operation_id", ACTUAL, STANDARD, DOWNTIME
+    worked = tallies.select(
+        *STATION_DAY, F.col("n_operations").alias("n_ops"), "actual", "standard", "downtime"
     )
-    defects = plant.defects.select(
-        "station_id", F.col("detected_date_id").alias("date_id"), "defect_id"
-    )
-    return (
-        union_all([operations, defects])
-        .groupBy("station_id", "date_id")
-        .agg(
-            F.count("operation_id").alias("n_ops"),
-            F.count("defect_id").alias("n_defects"),
-            F.sum(scaled(ACTUAL)).alias("actual"),
-            F.sum(scaled(STANDARD)).alias("standard"),
-            F.sum(scaled(DOWNTIME)).alias("downtime"),
-        )
+    found = plant.defects.select(
+        "station_id", F.col("detected_date_id").alias("date_id"), F.lit(1).alias("n_defects")
     )
+    return added_up(union_all([worked, found]), *STATION_DAY).fillna({"n_defects": 0})
 
 
-def ratios(totals: DataFrame, plant: Plant) -> DataFrame:
+def ratios(plant: Plant, totals: DataFrame) -> DataFrame:
     """The four ratios from :func:`daily_totals`.
 
     Nothing is capped: fast work lifts performance above 1, and several defects per operation
@@ -134,7 +125,7 @@ def loss_breakdown(plant: Plant) -> DataFrame:
     )
     days = (
         plant.operations.join(repairs, "operation_id", "left")
-        .groupBy("station_id", "date_id")
+        .groupBy(*STATION_DAY)
         .agg(*[F.sum(loss).alias(name) for name, loss in losses.items()])
     )
     months = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from taktline.operators import costs, defects, labor, oee, units
 from taktline.operators.dimensions import calendar_days
+from taktline.operators.tallies import per_operation
 from taktline.sources.plant import Plant
 from taktline.sources.schema import DATES, PLANT_TABLES, UNITS
 
@@ -19,15 +20,15 @@ VIEW_NAMES = (
 FINALIZED_UNITS = "finalized_unit"
 
 
-def reporting_views(plant: Plant, finalized: DataFrame) -> dict[str, DataFrame]:
-    """Each view by its name, given the finalized cars."""
+def reporting_views(plant: Plant, finalized: DataFrame, tallies: DataFrame) -> dict[str, DataFrame]:
+    """Each view by its name, given the finalized cars and the tallies of the operations."""
     cars = units.finished_cars(plant, finalized)
     views = (
         cars.drop(units.EXACT_LABOR),
-        labor.station_days(plant),
+        labor.station_days(plant, tallies),
         defects.details(plant),
         costs.breakdown(cars),
-        oee.daily(plant),
+        oee.daily(plant, tallies),
     )
     return dict(zip(VIEW_NAMES, views, strict=True))
 
@@ -42,7 +43,7 @@ def register_catalog(plant: Plant) -> dict[str, DataFrame]:
     catalog = {table.name: plant.distinct(table) for table in PLANT_TABLES}
     catalog[DATES.name] = calendar_days(plant)
     catalog[UNITS.name] = finalized.drop(units.EXACT_LABOR)
-    catalog |= reporting_views(plant, finalized)
+    catalog |= reporting_views(plant, finalized, per_operation(plant))
     for name, rows in catalog.items():
         rows.createOrReplaceTempView(name)
     return catalog

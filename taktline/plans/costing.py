@@ -99,7 +99,7 @@ def cost_monthly_trend(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show the cars built, their mean costs and the spend per month."""
-    return costs.monthly_trend(vw_cost_breakdown(spark, source, settings))
+    return costs.monthly_trend(vw_cost_breakdown(spark, source, settings)).orderBy("year", "month")
 
 
 def cost_matrix(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

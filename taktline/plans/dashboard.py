@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.frames import literal_frame, union_all
 from taktline.functions.parallel import run_together
-from taktline.operators import defects, suppliers, units
+from taktline.operators import defects, suppliers, tallies, units
 from taktline.operators.views import FINALIZED_UNITS, VIEW_NAMES, reporting_views
 from taktline.plans.costing import cost_reports, unit_finalize
 from taktline.plans.line import labor_reports, oee_reports
@@ -21,7 +21,7 @@ from taktline.plans.risk import defect_risk_training
 from taktline.plans.warehouse import warehouse_load
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.csv_tables import read_csv, write_csv
-from taktline.sources.folders import Location, materialize
+from taktline.sources.folders import Location, materialize_together
 from taktline.sources.plant import Plant
 from taktline.sources.workspace import Report, Workspace
 
@@ -41,6 +41,7 @@ _OVERVIEW = {
     "defect_trend_monthly": {"n_defects": "long", "defect_rate_pct": "double"},
     "oee_line_monthly": {"avg_oee": "double"},
 }
+_OPERATION_TOTALS = "operation_total"
 
 _log = logging.getLogger(__name__)
 
@@ -54,12 +55,9 @@ def bi_export(
     if ``defect_risk_training`` has left them in ``output``, and are skipped otherwise.
     """
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    finalized = materialize(units.finalize(plant))
-    views = reporting_views(plant, finalized)
-    # These are small, but each costs a pass over all operations and is read twice.
-    daily = ("vw_station_performance", "vw_oee_daily")
-    views |= zip(daily, run_together(spark, [partial(materialize, views[name]) for name in daily]))
-    reports = _all_reports(plant, views, finalized)
+    finalized, totals = materialize_together(units.finalize(plant), tallies.summary(plant))
+    views = reporting_views(plant, finalized, totals)
+    reports = _all_reports(plant, views, finalized, totals)
     workspace.save_reports(*[report for report in reports if report.name in DASHBOARD_REPORTS])
     return export_datasets(workspace, views)
 
@@ -141,7 +139,8 @@ def _run_stages(stages: Mapping[str, Callable], runs: Location, parameters: tupl
 
 
 def _write_views(plant: Plant, workspace: Workspace) -> None:
-    views = reporting_views(plant, workspace.table(FINALIZED_UNITS).read())
+    totals = workspace.table(_OPERATION_TOTALS).replace(tallies.summary(plant))
+    views = reporting_views(plant, workspace.table(FINALIZED_UNITS).read(), totals)
     writes = [partial(workspace.table(name).replace, rows) for name, rows in views.items()]
     run_together(plant.spark, writes)
 
@@ -156,17 +155,18 @@ def _register_views(workspace: Workspace) -> dict[str, DataFrame]:
 
 def _write_reports(plant: Plant, workspace: Workspace) -> None:
     finalized = workspace.table(FINALIZED_UNITS).read()
-    workspace.save_reports(*_all_reports(plant, _register_views(workspace), finalized))
+    totals = workspace.table(_OPERATION_TOTALS).read()
+    workspace.save_reports(*_all_reports(plant, _register_views(workspace), finalized, totals))
 
 
 def _all_reports(
-    plant: Plant, views: Mapping[str, DataFrame], finalized: DataFrame
+    plant: Plant, views: Mapping[str, DataFrame], finalized: DataFrame, totals: DataFrame
 ) -> list[Report]:
-    parts = defects.pareto(views["vw_defect_pareto"])
+    parts, trend = defects.pareto(views["vw_defect_pareto"]), defects.monthly_trend(plant, totals)
     return [
-        *labor_reports(plant, views["vw_station_performance"]),
+        *labor_reports(plant, totals),
         *cost_reports(views["vw_cost_breakdown"], finalized),
-        *defect_reports(plant, parts, suppliers.part_defect_rates(plant)),
+        *defect_reports(parts, trend, suppliers.part_defect_rates(plant)),
         *oee_reports(views["vw_oee_daily"]),
     ]
 
@@ -178,6 +178,5 @@ def _monthly_overview(workspace: Workspace) -> DataFrame:
         return text.select(*[F.col(name).cast(kind) for name, kind in types.items()])
 
     stacked = union_all(figures(report, types) for report, types in _OVERVIEW.items())
-    return stacked.groupBy("year", "month").agg(
-        *[F.max(name).alias(name) for types in _OVERVIEW.values() for name in types]
-    )
+    side_by_side = [F.max(name).alias(name) for types in _OVERVIEW.values() for name in types]
+    return stacked.groupBy("year", "month").agg(*side_by_side).orderBy("year", "month")

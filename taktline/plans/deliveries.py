@@ -138,7 +138,7 @@ class _Merge:
         return self.table.read(self.pending)
 
     def touched_serials(self) -> DataFrame:
-        return corrections.touched_serials(self.lines, self.table.read(), self.spec)
+        return corrections.touched_serials(self.lines, self.merged(), self.spec)
 
     def publish(self) -> DataFrame:
         self.pending.publish()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.operators import downtime, labor, oee, routing
+from taktline.operators import downtime, labor, oee, routing, tallies
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
@@ -21,19 +21,19 @@ def vw_station_performance(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """View: operations, cycle times and downtime per station and day."""
-    return labor.station_days(Plant(spark, source, settings))
+    plant = Plant(spark, source, settings)
+    return labor.station_days(plant, tallies.per_operation(plant))
 
 
-def labor_reports(plant: Plant, station_days: DataFrame) -> list[Report]:
-    """The labor reports, the main one first."""
-    summary = labor.station_summary(station_days)
+def labor_reports(plant: Plant, totals: DataFrame) -> list[Report]:
+    """The labor reports, the main one first, given the summary of the tallies."""
+    summary = labor.station_summary(labor.station_days(plant, totals))
+    skills = labor.skill_summary(plant, totals)
     slowest_first = [F.desc("variance_pct"), "station_name"]
     return [
         Report("labor_time_station_summary", summary, slowest_first),
         Report("labor_time_top_stations", labor.slowest_stations(summary), slowest_first),
-        Report(
-            "labor_time_skill_summary", labor.skill_summary(plant), ["station_type", "skill_level"]
-        ),
+        Report("labor_time_skill_summary", skills, ["station_type", "skill_level"]),
     ]
 
 
@@ -42,7 +42,7 @@ def labor_time_report(
 ) -> DataFrame:
     """Write the labor reports; return each station's time against standard, bottlenecks flagged."""
     plant = Plant(spark, source, settings)
-    reports = labor_reports(plant, materialize(labor.station_days(plant)))
+    reports = labor_reports(plant, materialize(tallies.summary(plant)))
     return Workspace(spark, output).save_reports(*reports)[0]
 
 
@@ -58,7 +58,9 @@ def labor_skill_summary(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare cycle time with standard for each skill level and station type."""
-    return labor.skill_summary(Plant(spark, source, settings))
+    plant = Plant(spark, source, settings)
+    summary = labor.skill_summary(plant, tallies.with_skill(tallies.per_operation(plant), plant))
+    return summary.orderBy("station_type", "skill_level")
 
 
 def skill_adjusted_cycle_time(
@@ -77,7 +79,8 @@ def cycle_time_quantiles_approx(
 
 def downtime_trend(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the whole line's stoppages and stopped minutes per month."""
-    return downtime.monthly_trend(vw_station_performance(spark, source, settings))
+    days = vw_station_performance(spark, source, settings)
+    return downtime.monthly_trend(days).orderBy("year", "month")
 
 
 def downtime_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +104,8 @@ def paint_changeover_loss(
 
 def vw_oee_daily(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """View: availability, performance, quality and OEE per station and day."""
-    return oee.daily(Plant(spark, source, settings))
+    plant = Plant(spark, source, settings)
+    return oee.daily(plant, tallies.per_operation(plant))
 
 
 def oee_reports(days: DataFrame) -> list[Report]:
@@ -123,7 +127,7 @@ def oee_report(
 
 def oee_line_monthly(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Average the whole line's OEE and its three factors per month."""
-    return oee.line_monthly(vw_oee_daily(spark, source, settings))
+    return oee.line_monthly(vw_oee_daily(spark, source, settings)).orderBy("year", "month")
 
 
 def oee_worst_stations(

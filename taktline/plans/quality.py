@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.parallel import run_together
-from taktline.operators import defects, repairs, suppliers
+from taktline.operators import defects, repairs, suppliers, tallies
 from taktline.settings import DEFAULTS, Settings
-from taktline.sources.folders import materialize
+from taktline.sources.folders import materialize_together
 from taktline.sources.plant import Plant
 from taktline.sources.workspace import Report, Workspace
 
@@ -22,8 +19,8 @@ def vw_defect_pareto(spark: SparkSession, source: str, settings: Settings = DEFA
     return defects.details(Plant(spark, source, settings))
 
 
-def defect_reports(plant: Plant, parts: DataFrame, rates: DataFrame) -> list[Report]:
-    """The defect reports, the main one first, given the Pareto ranking and the part rates."""
+def defect_reports(parts: DataFrame, trend: DataFrame, rates: DataFrame) -> list[Report]:
+    """The defect reports, the main one first, given the Pareto ranking, trend and part rates."""
     ranking = defects.pareto_order()
     least_reliable_first = [F.asc_nulls_last("reliability_score"), "part_id"]
     leading = parts.orderBy(*ranking).limit(_LEADING_PARTS_SHOWN)
@@ -31,7 +28,7 @@ def defect_reports(plant: Plant, parts: DataFrame, rates: DataFrame) -> list[Rep
         Report("defect_pareto_by_part", parts, ranking),
         Report("defect_pareto_headline", defects.pareto_headline(parts)),
         Report("defect_leading_parts", leading, ranking),
-        Report("defect_trend_monthly", defects.monthly_trend(plant), ["year", "month"]),
+        Report("defect_trend_monthly", trend, ["year", "month"]),
         Report("defect_rate_by_supplier", rates, least_reliable_first),
         Report("defect_driver_correlation", suppliers.rate_correlations(rates), ["driver"]),
     ]
@@ -42,9 +39,13 @@ def defect_report(
 ) -> DataFrame:
     """Write the defect reports; return the Pareto ranking of parts by their number of defects."""
     plant = Plant(spark, source, settings)
-    shared = (defects.pareto(defects.details(plant)), suppliers.part_defect_rates(plant))
-    parts, rates = run_together(spark, [partial(materialize, rows) for rows in shared])
-    return Workspace(spark, output).save_reports(*defect_reports(plant, parts, rates))[0]
+    bases = (
+        defects.pareto(defects.details(plant)),
+        defects.monthly_trend(plant, tallies.per_operation(plant)),
+        suppliers.part_defect_rates(plant),
+    )
+    reports = defect_reports(*materialize_together(*bases))
+    return Workspace(spark, output).save_reports(*reports)[0]
 
 
 def defect_pareto_headline(
@@ -63,14 +64,16 @@ def defect_trend_monthly(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show defects, rework cost and defects per 100 operations, month by month."""
-    return defects.monthly_trend(Plant(spark, source, settings))
+    plant = Plant(spark, source, settings)
+    return defects.monthly_trend(plant, tallies.per_operation(plant)).orderBy("year", "month")
 
 
 def defect_severity_trend(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count defects per month and severity."""
-    return defects.severity_trend(Plant(spark, source, settings))
+    trend = defects.severity_trend(Plant(spark, source, settings))
+    return trend.orderBy("year", "month", "severity")
 
 
 def rolled_throughput_yield(

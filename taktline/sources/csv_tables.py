@@ -23,7 +23,9 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 def write_csv(rows: DataFrame, path: str, *, overwrite: bool = True) -> None:
     """Write a CSV dataset. Null is an empty field, and empty text a pair of quotes."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite" if overwrite else "error")
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    plain = rows.withColumns({name: _without_exponent(rows[f"`{name}`"]) for name in doubles})
+    plain.write.options(**_DIALECT).csv(path, mode="overwrite" if overwrite else "error")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -69,3 +71,12 @@ def parse_text(text: Column, data_type: T.DataType, *, exponents: bool = False)
         is_number = text.rlike(rf"\A-?[0-9]+(\.[0-9]+)?{exponent}\z")
         return F.when(is_number & (F.abs(number) < float("inf")), number)
     return text.try_cast(data_type)
+
+
+def _without_exponent(number: Column) -> Column:
+    """A double's digits as people write them: 28856991.76 where Java prints 2.885699176E7."""
+    size = F.abs(number)
+    large = F.when(size.between(1e7, 1e17), number.cast("decimal(38, 20)").cast("string"))
+    small = F.when(size.between(1e-6, 1e-3), number.cast("decimal(38, 30)").cast("string"))
+    trimmed = F.regexp_replace(F.coalesce(large, small), r"(?<=\d)0+$", "")
+    return F.coalesce(trimmed, number.cast("string"))

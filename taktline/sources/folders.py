@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taktline.functions.parallel import run_together
+
 _DIGITS = 8
 
 
@@ -62,7 +64,7 @@ class Location:
             stream.close()
 
     def _resolve(self) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -89,6 +91,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several frames at the same time."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 @cache
 def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="taktline-")

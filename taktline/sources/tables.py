@@ -63,7 +63,11 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder. ``key`` identifies a row, and only upserted tables need it."""
+    """A table in a folder.
+
+    ``key`` identifies a row, for upserts. Each file is also sorted by it. Ids rise with time, so
+    Parquet's statistics can then skip most of a file for a range of ids or dates.
+    """
 
     folder: Location
     key: Sequence[str] = ()
@@ -108,11 +112,12 @@ class Table:
     def stage(self, rows: DataFrame, mode: Mode, label: str = "") -> Version:
         """Write a version in one pass, quarantine included, without publishing it."""
         folder = self.folder.next_numbered(f"-{mode}-{label}" if label else f"-{mode}")
-        if REASON in rows.columns:
-            section = F.when(F.col(REASON).isNull(), "accepted").otherwise("quarantined")
-            rows.withColumn("section", section).write.partitionBy("section").parquet(folder.path)
-        else:
-            rows.write.parquet((folder / "section=accepted").path)
+        is_rejected = F.col(REASON).isNotNull() if REASON in rows.columns else F.lit(False)
+        section = F.when(is_rejected, "quarantined").otherwise("accepted")
+        laid_out = rows.withColumn("section", section)
+        if self.key:
+            laid_out = laid_out.sortWithinPartitions("section", *self.key)
+        laid_out.write.partitionBy("section").parquet(folder.path)
         (folder / "_schema.json").write_text(rows.schema.json())
         return Version(folder, mode, label)
 

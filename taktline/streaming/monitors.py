@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taktline.functions.columns import or_zero
 from taktline.functions.exact import exact_sum, scaled, unscaled
 from taktline.functions.frames import across_summary
-from taktline.operators import oee
+from taktline.operators import oee, tallies
 from taktline.operators.constraints import describe_broken, row_rules
 from taktline.operators.risk.rule import comparable_score, scored_operations
 from taktline.operators.scope import on_the_line
@@ -30,9 +30,13 @@ def _screened_operations(plant: Plant) -> DataFrame:
     return plant.operations.withColumn(REASON, describe_broken(rules))
 
 
+def _station_day_totals(plant: Plant) -> DataFrame:
+    return oee.daily_totals(plant, tallies.per_operation(plant))
+
+
 def _oee_rows(totals: DataFrame, plant: Plant) -> DataFrame:
     columns = ("station_id", "full_date", "n_ops", "n_defects", *oee.RATIOS)
-    return oee.ratios(totals, plant).select(*columns)
+    return oee.ratios(plant, totals).select(*columns)
 
 
 def _visits_per_car(plant: Plant) -> DataFrame:
@@ -141,7 +145,7 @@ OPERATION_INGEST = Monitor("live_operation", (OPERATIONS,), _screened_operations
 OEE_DAILY = Monitor(
     "live_oee_daily",
     (OPERATIONS, DEFECTS),
-    oee.daily_totals,
+    _station_day_totals,
     _oee_rows,
     key=("station_id", "full_date"),
 )

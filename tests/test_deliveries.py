@@ -9,6 +9,7 @@ import pytest
 from taktline import Plant, Workspace
 from taktline.operators import units
 from taktline.plans import deliveries
+from taktline.plans.costing import unit_finalize
 from taktline.plans.warehouse import warehouse_load
 from taktline.sources.schema import ACTUAL, DEFECTS, DELIVERED_FILES, DOWNTIME, OPERATIONS, UNITS
 from taktline.sources.tables import REASON
@@ -202,6 +203,15 @@ def test_defect_that_moves_twice_updates_each_car_on_its_way(spark, source_of, o
     assert values(spark.read.parquet(str(last_upsert)), "unit_id") == ["car-1", "car-2"]
 
 
+def test_refinalizing_catches_up_with_a_merge_that_ran_by_itself(spark, source_of, output):
+    moved = three_cars()[DEFECTS][2] | {"unit_id": "car-1"}
+    source = source_of(three_cars() | {DELIVERED_FILES: [delivery(1, DEFECTS, [moved])]})
+    unit_finalize(spark, source, output)
+    deliveries.defect_corrections_merge(spark, source, output)
+    changes = deliveries.unit_refinalize(spark, source, output)
+    assert values(changes, "unit_id", "new_qc_status") == [("car-1", "Fail"), ("car-3", "Pass")]
+
+
 @pytest.mark.parametrize("table", ["finalized_unit", DEFECTS.name])
 def test_refinalizing_resumes_after_a_stop(spark, messy_source, output, table):
     with stopped_at(f"/{table}/", "-upsert/_PUBLISHED"):

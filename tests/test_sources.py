@@ -59,12 +59,18 @@ def test_csv_keeps_any_text_and_number(spark, output):
     # Made-up text with everything that tends to break CSV.
     texts = ["a,b", '"', 'x"y', "a\nb", "a\r\nb", "a\rb", "a\r", " pad ", " ", "\t", "\\", '\\"']
     texts += ["#1", "Düse 治具 😀", "null", "", None, "x" * 100_000]
-    numbers = [0.1, -0.0001, 123456789.12, 1 / 3, None, 0.0] * 3
+    numbers = [0.1, -0.0001, 123456789.12, 1 / 3, None, 0.0, 1e-5 / 3, 1e300, 1e16 / 3] * 2
     rows = literal_frame(spark, zip(texts, numbers, texts), "first string, x double, last string")
     write_csv(rows, output)
     assert_same(read_csv(spark, output, rows.schema), rows)
 
 
+def test_csv_writes_money_and_rates_without_an_exponent(spark, output):
+    numbers = {28856991.76: "28856991.76", -1.2e7: "-12000000.0", 0.0005: "0.0005", 100.0: "100.0"}
+    write_csv(literal_frame(spark, numbers.items(), "`x.y` double, text string"), output)
+    assert all(number == text for number, text in read_csv(spark, output).collect())
+
+
 def test_exported_tables_serve_as_a_source(spark, messy_source, output):
     csv_table_export(spark, messy_source, output)
     exported = Plant(spark, Workspace(spark, output).tables.path)
