@@ -165,4 +165,6 @@ def _cuts(keys: DataFrame) -> list[str]:
     picked = F.filter(
         F.sort_array(F.collect_list("_key")), lambda _, place: place % _SAMPLES_PER_RANGE == 0
     )
-    return sample.agg(F.transform(picked, lambda key: F.to_json(key))).first()[0]
+    cuts = sample.agg(F.transform(picked, lambda key: F.to_json(key))).first()[0]
+    # Without any cut the range would be a constant, and a join on it would have no key.
+    return cuts or ["{}"]

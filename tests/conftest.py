@@ -16,7 +16,10 @@ def spark():
     options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # On a few rows, most time goes into compiling code.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, since no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
