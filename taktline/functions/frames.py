@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taktline.functions.columns import as_column
+from taktline.session import shuffle_partitions
 
 _EXPANSION_CHUNK = 10_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle, which is its measure of the data's size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     frames = list(frames)
@@ -70,6 +66,14 @@ def layout_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all shuffle partitions.
+
+    Left to itself, Spark would merge partitions to suit the size that the rows have now.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def expand(rows: DataFrame, count: Column | str, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbering the repeats from 1 in the column ``name``.
 
@@ -81,7 +85,7 @@ def expand(rows: DataFrame, count: Column | str, name: str) -> DataFrame:
     chunks = rows.filter(count > 0).withColumn("_start", F.explode(starts))
     end = F.least(F.col("_start") + _EXPANSION_CHUNK - 1, count)
     return (
-        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+        spread(chunks, *chunks.columns)
         .withColumn(name, F.explode(F.sequence("_start", end)))
         .drop("_start")
     )

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.frames import layout_sample, literal_frame, shuffle_partitions
+from taktline.functions.frames import layout_sample, literal_frame
+from taktline.session import shuffle_partitions
 
 # Spark estimates sizes from compressed files, which grow up to about this many times in memory.
 _DECOMPRESSION = 20

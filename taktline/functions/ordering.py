@@ -1,8 +1,9 @@
 """Work that depends on the order of all rows, without bringing the rows into one task.
 
 The order is cut into many key ranges. Windows run inside the ranges, and a summary with one row
-per range carries totals or last values across the cuts. A row's range is a pure function of its
-key, so a retried task puts it in the same place again.
+per range carries totals or last values across the cuts. The number of ranges is capped, so that
+summary can be broadcast. A row's range is a pure function of its key, so a retried task puts it
+in the same place again.
 
 In all functions, ``order`` must identify a row and sorts ascending with nulls first.
 ``sample_from`` is a cheaper frame with much the same keys, such as the raw table behind ``rows``.
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from taktline.functions.columns import as_column, is_true, or_zero
-from taktline.functions.frames import across_summary, layout_sample, shuffle_partitions
+from taktline.functions.frames import across_summary, layout_sample
+from taktline.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from taktline.functions.columns import or_zero
+from taktline.functions.columns import fingerprint, or_zero
 from taktline.functions.frames import aggregate_to_rows, literal_frame, union_all
 from taktline.operators.dimensions import calendar_days
 from taktline.sources import schema
@@ -104,7 +104,8 @@ def repeated_keys(plant: Plant) -> DataFrame:
     """Key values that several stored rows hold; one distinct row among them means mere copies."""
 
     def repeats(table: TableSpec, key: tuple[str, ...]) -> DataFrame:
-        versions = plant.raw(table).dropna(subset=key).groupBy(*table.columns).count()
+        content = fingerprint(table.columns).alias("content")
+        versions = plant.raw(table).dropna(subset=key).groupBy(*key, content).count()
         return (
             versions.groupBy(*key)
             .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))

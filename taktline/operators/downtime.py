@@ -25,16 +25,16 @@ def monthly_trend(station_days: DataFrame) -> DataFrame:
     )
 
 
-def color_sequence(plant: Plant) -> DataFrame:
+def color_sequence(plant: Plant, order_by: str = "unit_id") -> DataFrame:
     """Operations on known cars, with the car's color and that of the station's visit before.
 
-    Visits follow each other by serial, without a reset between days or shifts. A window per
-    station would put a twentieth of all operations into one task, so the sequence is cut into
-    key ranges instead.
+    Visits follow each other by serial, or by another column of the operations, without a reset
+    between days or shifts. A window per station would put all of a station's operations into
+    one task, so the sequence is cut into key ranges instead.
     """
     sequence = with_previous(
         with_car(plant.operations.dropna(subset="station_id"), plant, "color_name", how="inner"),
-        ["station_id", "unit_id", "operation_id"],
+        ["station_id", order_by, "operation_id"],
         ["station_id", "color_name"],
         "before",
         sample_from=plant.raw(OPERATIONS),

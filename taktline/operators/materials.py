@@ -15,7 +15,7 @@ from taktline.functions.exact import (
     scaled_factor,
     unscaled,
 )
-from taktline.functions.frames import across_summary, literal_frame, shuffle_partitions, union_all
+from taktline.functions.frames import across_summary, literal_frame, spread, union_all
 from taktline.functions.joins import broadcast_if_small
 from taktline.functions.ordering import running_totals
 from taktline.operators.dimensions import is_electric
@@ -115,7 +115,8 @@ def planned_usage(plant: Plant) -> DataFrame:
     cents = rounded_quotient(scaled("unit_cost") * F.col("price_index"), year, half_even=True)
     usage_id = F.col("last_id") - F.col("n_lines") + F.coalesce("line_no", F.lit(1))
     return (
-        cars.withColumn("price_index", price_index)
+        spread(cars, "unit_id")
+        .withColumn("price_index", price_index)
         .join(broadcast_if_small(lines, bounded_by=plant.bom), TRIM_KEY, "left")
         .withColumn("cents", cents)
         .select(
@@ -137,8 +138,7 @@ def usage_differences(plant: Plant) -> DataFrame:
     Plan and bookings are stacked and added up together, which replaces a full outer join.
     Only the few differences are then checked against the list of cars.
     """
-    # Partitions are sized for the cars unless their number is stated, but will hold their lines.
-    cars = plant.units.repartition(shuffle_partitions(plant.spark), "unit_id")
+    cars = spread(plant.units, "unit_id")
     planned = cars.join(plant.bom, TRIM_KEY).select("unit_id", "part_id", "quantity_required")
     booked = plant.usage.select("unit_id", "part_id", "quantity_used", "total_cost")
     plan, booking = F.col("planned_quantity"), F.col("booked_quantity")

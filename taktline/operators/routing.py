@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.frames import across_summary
+from taktline.functions.frames import across_summary, spread
 from taktline.functions.joins import broadcast_if_small
 from taktline.functions.ordering import nulls_last, numbered
 from taktline.sources.plant import Plant
@@ -46,7 +46,8 @@ def planned_operations(plant: Plant) -> DataFrame:
     cars = numbered(plant.units, ["unit_id"], "car_no", sample_from=plant.raw(UNITS))
     cars_before = F.col("car_no") - 1
     return (
-        cars.withColumn("stop", F.explode(F.sequence(F.lit(1), F.lit(n_stops))))
+        spread(cars, "car_no")
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.lit(n_stops))))
         .join(broadcast_if_small(stops, bounded_by=plant.stations), "stop")
         .withColumn("turn", F.try_mod(cars_before, "pool_size"))
         .join(broadcast_if_small(pools, bounded_by=plant.workers), ["station_id", "turn"], "left")

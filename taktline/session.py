@@ -1,4 +1,4 @@
-"""A Spark session tuned for these jobs. Any other session gives the same results."""
+"""Starting a Spark session and reading its setup. Any session gives the same results."""
 
 from __future__ import annotations
 
@@ -25,6 +25,24 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions for work in which Spark cannot merge small ones later.
+
+    That is ``spark.sql.shuffle.partitions`` if set. Otherwise it is one per core, and on a
+    cluster, which may still be growing, at least Spark's default.
+    """
+    option, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    effective = int(spark.conf.get(option))
+    if spark.conf.get(option, None) is not None:
+        return effective
+    return cores if is_single_machine(spark) else max(cores, effective)
+
+
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Lend a session those of the options that its user has not set, for the length of a block."""

@@ -10,6 +10,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.functions.parallel import run_together
+from taktline.session import is_single_machine
 
 _DIGITS = 8
 
@@ -72,7 +73,7 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> Location:
     """A path that nobody has used, under ``spark.checkpoint.dir``, which all executors can see."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = _single_machine_root()
     return Location(spark, root) / f"taktline-{purpose}-{uuid.uuid4().hex}"

@@ -34,7 +34,8 @@ class Plant:
     spark: SparkSession
     folder: str | None = None
     settings: Settings = DEFAULTS
-    _inputs: dict[TableSpec, _Input] = field(default_factory=dict, repr=False)
+    _given: Mapping[TableSpec, _Input] = field(default_factory=dict, repr=False)
+    _opened: dict[TableSpec, _Input] = field(default_factory=dict, repr=False)
 
     trims = _distinct_rows_of(schema.TRIMS)
     suppliers = _distinct_rows_of(schema.SUPPLIERS)
@@ -65,17 +66,23 @@ class Plant:
     def with_tables(self, tables: Mapping[TableSpec, DataFrame], *, unique: bool = False) -> Plant:
         """The same plant with some tables exchanged. ``unique`` says that they hold no copies."""
         given = {spec: _Input(rows, spec.is_fact and not unique) for spec, rows in tables.items()}
-        return replace(self, _inputs=self._inputs | given)
+        return replace(self, _given={**self._given, **given})
 
     def narrowed(self, table: TableSpec, select: Callable[[DataFrame], DataFrame]) -> Plant:
         """The same plant with part of one table, selected before its copies are removed."""
         source = self._input(table)
         return self.with_tables({table: select(source.rows)}, unique=not source.has_copies)
 
+    def reopened(self) -> Plant:
+        """The same plant, looking at its folder afresh."""
+        return replace(self, _opened={})
+
     def _input(self, table: TableSpec) -> _Input:
-        if table not in self._inputs:
-            self._inputs[table] = self._open(table)
-        return self._inputs[table]
+        if table in self._given:
+            return self._given[table]
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
     def _open(self, table: TableSpec) -> _Input:
         """Open whichever is there: a folder of deliveries, a warehouse table or a raw table."""

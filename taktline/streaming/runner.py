@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from taktline.session import default_options
+from taktline.session import default_options, shuffle_partitions
 from taktline.settings import Monitoring
 from taktline.sources.plant import Plant
 from taktline.sources.schema import TableSpec
@@ -31,8 +31,9 @@ class Monitor:
     """A streaming computation and the warehouse table that it maintains.
 
     ``admit`` rids each of the ``feeds`` of its copies. ``track`` gets a plant in which those
-    tables are streams, and ``finish`` turns each batch of its result into table rows.
-    With a ``key``, batches hold the changed aggregates and are upserted; else they are appended.
+    tables are streams, and ``finish`` turns each batch of its result into table rows, with the
+    other tables as they are at that time. With a ``key``, batches hold the changed aggregates
+    and are upserted; else they are appended.
     """
 
     name: str
@@ -59,7 +60,9 @@ class Monitor:
         With an interval such as ``every="1 minute"`` the query runs until it is stopped.
         Without one, it works off the files that are there and ends.
         """
-        table = self.table(workspace)
+        table, checkpoint = self.table(workspace), workspace.progress / self.name
+        if table.exists() and not checkpoint.exists():
+            raise FileNotFoundError(f"{self.name} cannot resume without {checkpoint.path}")
         write = table.upsert if self.key else table.append
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +70,7 @@ class Monitor:
             batch.persist()
             try:
                 if batch.count() or not table.exists():
-                    write(self.finish(batch, plant), label=f"batch{batch_id}")
+                    write(self.finish(batch, plant.reopened()), label=f"batch{batch_id}")
             finally:
                 batch.unpersist()
 
@@ -79,11 +82,10 @@ class Monitor:
         writer = (
             self.track(plant.with_tables(streams, unique=True))
             .writeStream.outputMode("update" if self.key else "append")
-            .option("checkpointLocation", (workspace.progress / self.name).path)
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(write_batch)
         )
-        # Partitions of state are never coalesced, so Spark's default of 200 suits no cluster.
-        cores = str(plant.spark.sparkContext.defaultParallelism)
-        with default_options(plant.spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": cores}):
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(plant.spark))}
+        with default_options(plant.spark, _STATE_STORE | partitions):
             return writer.start()

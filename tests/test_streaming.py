@@ -9,9 +9,10 @@ import pytest
 
 from taktline import Plant, Workspace
 from taktline.operators.controls import arrival_summary
+from taktline.plans.warehouse import warehouse_load
 from taktline.settings import DEFAULTS
 from taktline.sources.folders import Location
-from taktline.sources.schema import DEFECTS, OPERATIONS
+from taktline.sources.schema import DEFECTS, OPERATIONS, PARTS, UNITS
 from taktline.streaming import backfill, monitors
 from taktline.streaming.feeds import Feed
 from tests.comparison import assert_same, connect, stated
@@ -86,6 +87,26 @@ def test_live_query_holds_a_defect_until_work_arrives(spark, source_of, feed, de
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_live_alerts_see_cars_that_are_released_later(spark, source_of, feed, deliver, output):
+    workspace = Workspace(spark, output)
+    settings = DEFAULTS.override(monitoring={"alert_threshold": 0.005})
+    warehouse_load(spark, source_of({PARTS: [row(PARTS, complexity_score=10)]}), output)
+    plant = Plant(spark, workspace.warehouse.path, settings)
+    assert plant.units.isEmpty()
+    workspace.plant_table(UNITS).append(Plant(spark, source_of({UNITS: [row(UNITS)]})).units)
+    deliver(OPERATIONS, 0, [row(OPERATIONS, 1), row(OPERATIONS, 2, unit_id="stranger")])
+    monitors.RISK_ALERTS.start(plant, feed, workspace).awaitTermination()
+    alerts = monitors.RISK_ALERTS.table(workspace).read()
+    assert values(alerts, "operation_id", "risk_score") == [(1, 0.0054)]
+
+
+def test_table_without_its_checkpoint_is_not_written_to(spark, source_of, feed, output):
+    workspace = Workspace(spark, output)
+    monitors.RISK_ALERTS.table(workspace).append(spark.range(1), "batch0")
+    with pytest.raises(FileNotFoundError, match="cannot resume"):
+        monitors.RISK_ALERTS.start(Plant(spark, source_of({})), feed, workspace)
+
+
 def test_bounded_memory_of_ids_drops_no_late_row(spark, messy_source):
     settings = DEFAULTS.override(monitoring={"forget_ids_after_hours": 1})
     days = backfill.stream_oee_daily(spark, messy_source, settings=settings)
