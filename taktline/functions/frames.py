@@ -69,9 +69,10 @@ def layout_sample(rows: DataFrame, size: int) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are about to multiply over all shuffle partitions.
 
-    Left to itself, Spark would merge partitions to suit the size that the rows have now.
+    Left to itself, Spark would merge partitions to suit the size that the rows have now. The
+    keys are hashed first, or it would skip the step for rows that it has just grouped by them.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
 def expand(rows: DataFrame, count: Column | str, name: str) -> DataFrame:
