@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.settings import Monitoring
@@ -44,14 +44,14 @@ def once_however_late(stream: DataFrame, key: str, monitoring: Monitoring) -> Da
     Ids are remembered for good, unless ``forget_ids_after_hours`` bounds that state. Those hours
     count from when a row was processed, so the limit drops no rows either.
     """
-    rows = _thinned(stream, key)
+    rows = _thinned(stream, key).withColumn("_id", state_key(key))
     if monitoring.forget_ids_after_hours is None:
-        return rows.dropDuplicates([key])
+        return rows.dropDuplicates(["_id"]).drop("_id")
     return (
         rows.withColumn("processed_at", F.current_timestamp())
         .withWatermark("processed_at", f"{monitoring.forget_ids_after_hours} hours")
-        .dropDuplicatesWithinWatermark([key])
-        .drop("processed_at")
+        .dropDuplicatesWithinWatermark(["_id"])
+        .drop("_id", "processed_at")
     )
 
 
@@ -60,10 +60,21 @@ def once_in_time_order(stream: DataFrame, key: str, monitoring: Monitoring) -> D
     return (
         with_event_time(_thinned(stream, key))
         .withWatermark("event_time", f"{monitoring.disorder_hours} hours")
-        .dropDuplicates([key, "event_time"])
+        .withColumn("_id", state_key(key))
+        .dropDuplicatesWithinWatermark(["_id"])
+        .drop("_id")
     )
 
 
+def state_key(row_id: Column | str) -> Column:
+    """An id in a form whose bytes sort like its value.
+
+    The state store orders keys by their bytes, in which a number starts with its lowest digits.
+    In this form new ids lie together, and looking them up leaves the old state untouched.
+    """
+    return F.hex(row_id)
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add ``received_at`` in ``micros`` and as the instant ``event_time``, which watermarks need.
 

@@ -21,7 +21,7 @@ from taktline.settings import Monitoring
 from taktline.sources.plant import Plant
 from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS
 from taktline.sources.tables import REASON
-from taktline.streaming.feeds import MICROS_PER_SECOND, once_in_time_order
+from taktline.streaming.feeds import MICROS_PER_SECOND, once_in_time_order, state_key
 from taktline.streaming.runner import Monitor
 
 
@@ -113,7 +113,7 @@ def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitor
     named = F.col("defect.operation_id")
     # Defects that name no operation are spread by their own id, and are reported at once.
     same_operation = named.isNotNull() & (
-        F.coalesce(named, "defect_id") == F.col("operation.operation_id")
+        state_key(F.coalesce(named, "defect_id")) == state_key("operation.operation_id")
     )
     lag = F.col("defect.micros") - F.col("operation.micros")
     in_time = F.abs(lag) <= monitoring.match_hours * 3600 * MICROS_PER_SECOND
