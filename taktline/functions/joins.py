@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from taktline.functions.frames import layout_sample, literal_frame
 from taktline.session import shuffle_partitions
 
-# Spark estimates sizes from compressed files, which grow up to about this many times in memory.
-_DECOMPRESSION = 20
+# Spark estimates sizes from compressed files and cannot undo a hint, so a hint needs a margin.
+_BROADCAST_MARGIN = 8
 _SAMPLES_PER_PARTITION = 200
 # A key is hot if it would fill half of an average shuffle partition by itself.
 _SAMPLES_PER_SLICE = _SAMPLES_PER_PARTITION // 2
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows stay within ``spark.sql.autoBroadcastJoinThreshold`` once decompressed."""
+    """Whether the rows' stored size is well within ``spark.sql.autoBroadcastJoinThreshold``."""
     stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return stored_bytes * _DECOMPRESSION <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_bytes * _BROADCAST_MARGIN <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def warehouse_load(
         version.publish()
     columns = "table_name string, n_rows long, n_repeated long, n_rejected long, n_loaded long"
     summary = literal_frame(spark, counts, columns)
-    listing = literal_frame(spark, zip(workspace.table_names()), "table_name string")
+    names = [(name,) for name in workspace.table_names()]
+    listing = literal_frame(spark, names, "table_name string")
     top_parts = defects.top_parts(workspace.overlay(plant))
     workspace.save_reports(
         Report("warehouse_load", summary, ["table_name"]),

@@ -29,6 +29,8 @@ from taktline.sources.folders import Location
 REASON = "rejection_reason"
 
 _MAX_LIVE_UPSERTS = 16
+# The whole table is rewritten only once upserts have changed at least this share of it.
+_REWRITE_SHARE = 0.1
 
 
 class Mode(StrEnum):
@@ -37,6 +39,8 @@ class Mode(StrEnum):
     REPLACE = "replace"
     APPEND = "append"
     UPSERT = "upsert"
+    # The next two hold no news: all upserts so far as one, and the whole table as one.
+    FOLD = "fold"
     COMPACT = "compact"
 
 
@@ -78,12 +82,10 @@ class Table:
 
     def read(self, pending: Version | None = None) -> DataFrame:
         """The current rows, or the rows as they will be once ``pending`` is published."""
-        live = self._since({Mode.REPLACE, Mode.COMPACT}, pending)
-        upserts = [version for version in live if version.mode is Mode.UPSERT]
-        others = [version for version in live if version.mode is not Mode.UPSERT]
+        base, upserts = self._live(pending)
         # An upsert may bring further columns, which are null in the rows stored before it.
-        schema = (upserts[-1] if upserts else live[0]).schema
-        rows = self._section(others, "accepted", schema)
+        schema = (upserts[-1] if upserts else base[0]).schema
+        rows = self._section(base, "accepted", schema)
         if upserts:
             changed_keys = self._section(upserts, "accepted", schema).select(*self.key)
             kept = rows.join(changed_keys, list(self.key), "left_anti")
@@ -122,9 +124,15 @@ class Table:
         return Version(folder, mode, label)
 
     def compact_if_due(self) -> None:
-        """Fold the upserts into one version once there are enough of them to slow readers."""
-        live = self._since({Mode.REPLACE, Mode.COMPACT}, None)
-        if sum(version.mode is Mode.UPSERT for version in live) >= _MAX_LIVE_UPSERTS:
+        """Once upserts are many enough to slow readers, fold them into one, or into the table."""
+        base, upserts = self._live()
+        if len(upserts) < _MAX_LIVE_UPSERTS:
+            return
+        schema = upserts[-1].schema
+        changed = self._latest(upserts, schema)
+        if changed.count() < _REWRITE_SHARE * self._section(base, "accepted", schema).count():
+            self.stage(changed, Mode.FOLD).publish()
+        else:
             self.stage(self.read(), Mode.COMPACT).publish()
 
     def _write_once(self, rows: DataFrame, mode: Mode, label: str) -> None:
@@ -139,6 +147,16 @@ class Table:
             versions.append(Version(self.folder / name, Mode(mode), *label))
         return versions
 
+    def _live(self, pending: Version | None = None) -> tuple[list[Version], list[Version]]:
+        """The versions that a reader needs: those that add rows, and the upserts on top."""
+        base, upserts = [], []
+        for version in self._since({Mode.REPLACE, Mode.COMPACT}, pending):
+            if version.mode is Mode.FOLD:
+                upserts = [version]
+            else:
+                (upserts if version.mode is Mode.UPSERT else base).append(version)
+        return base, upserts
+
     def _since(self, starts: set[Mode], pending: Version | None) -> list[Version]:
         """The visible versions from the last one with a mode in ``starts``, oldest first."""
         live = []

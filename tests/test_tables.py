@@ -74,6 +74,17 @@ def test_quarantine_survives_compaction_but_not_replacement(table, rows):
     assert table.quarantine().isEmpty() and table.read().isEmpty()
 
 
+def test_many_small_upserts_never_rewrite_a_large_table(table, rows):
+    first_files = table.replace(rows(*[(key, "old") for key in range(1000)])).inputFiles()
+    for number in range(17):
+        table.upsert(rows((number % 10, str(number))))
+    changed = values(table.read().filter("text != 'old'"), "id", "text")
+    assert changed == sorted((number % 10, str(number)) for number in range(7, 17))
+    assert table.read().count() == 1000
+    files = table.read().inputFiles()
+    assert set(first_files) < set(files) and len({path.rpartition("/")[0] for path in files}) == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     root = new_shared_folder(spark, "probe").path.rpartition("/")[0]
     kept = materialize(spark.range(3))
