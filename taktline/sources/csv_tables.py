@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taktline.sources.folders import Location
 from taktline.sources.schema import COLUMN_DEFAULTS, TableSpec
 
 _DIALECT = {
@@ -38,10 +39,13 @@ def read_csv_table(spark: SparkSession, path: str, table: TableSpec) -> DataFram
     """A plant table from CSV files with one common header, typed as declared.
 
     Columns are found by name. A value that cannot be read fails the job instead of turning
-    into null; files that may be damaged belong in :mod:`taktline.sources.deliveries`. Only master
-    data may hold line breaks in a field, which lets Spark split large fact files between tasks.
+    into null; files that may be damaged belong in :mod:`taktline.sources.deliveries`.
+
+    A folder is read file by file. A fact table in a single file is split between tasks at its
+    line ends, so its fields may not hold line breaks.
     """
-    options = {"multiLine": not table.is_fact, "nullValue": _UNUSED_NULL_MARKER}
+    is_split = table.is_fact and Location(spark, path).is_file()
+    options = {"multiLine": not is_split, "nullValue": _UNUSED_NULL_MARKER}
     text = spark.read.options(**_DIALECT, **options, enforceSchema=False).csv(path)
 
     def column(field: T.StructField) -> Column:

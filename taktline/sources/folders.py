@@ -29,6 +29,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         file_system, path = self._resolve()

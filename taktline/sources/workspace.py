@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,8 @@ from taktline.sources.plant import Plant
 from taktline.sources.schema import PLANT_TABLES, TableSpec
 from taktline.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -32,6 +35,8 @@ class Workspace:
         """Use ``output``, or else a new folder under ``spark.checkpoint.dir``."""
         self.spark = spark
         self.root = Location(spark, str(output)) if output else new_shared_folder(spark, "output")
+        if not output:
+            _log.info("writing to %s", self.root.path)
         self.warehouse = self.root / "warehouse"
         self.reports = self.root / "reports"
         self.export = self.root / "export"

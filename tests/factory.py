@@ -65,7 +65,7 @@ def row(table: TableSpec, key=None, **changes) -> dict:
 
 
 def csv_text(table: TableSpec, rows: Iterable[dict]) -> str:
-    """Rows without commas or quotes as a plain CSV file."""
+    """Rows as a CSV file without any quoting, so a comma or quote in a value damages its line."""
     lines = [table.data_columns]
     lines += [["" if r[name] is None else str(r[name]) for name in lines[0]] for r in rows]
     return "".join(",".join(line) + "\n" for line in lines)
@@ -167,7 +167,8 @@ def messy_plant(seed: int) -> Tables:
         return range(1, count + 1), [None, 999]
 
     def codes(name: str) -> tuple[Sequence, Sequence]:
-        return ALLOWED[name], [None, "", ALLOWED[name][0] + " ", ALLOWED[name][-1].upper()]
+        misspelled = [ALLOWED[name][0] + " ", ALLOWED[name][-1].upper()]
+        return ALLOWED[name], [None, "", *misspelled, 'free text,\n"on two lines"']
 
     names = ["Alder", "alder", "Öl, kalt", 'say "hi"', " padded ", "two\nlines", "～", "😀", ""]
     serials = [f"car-{n}" for n in range(40)] + ["CAR-1", "car-1 ", "～", "😀", "test-body"]
@@ -224,7 +225,7 @@ def messy_plant(seed: int) -> Tables:
         files.append(delivery(file_id, table, text, hour=rng.randrange(3)))
 
     station_types = [*DEFAULTS.quality.defect_types, "Painting", "Painting"]
-    return {
+    drawn = {
         TRIMS: draw(
             TRIMS,
             range(1, 7),
@@ -301,3 +302,21 @@ def messy_plant(seed: int) -> Tables:
         ),
         DELIVERED_FILES: files,
     }
+    return {table: [*rows, *_risky_car().get(table, [])] for table, rows in drawn.items()}
+
+
+def _risky_car() -> Tables:
+    """A valid car with high-risk operations, which a random plant might otherwise lack."""
+    trim = {"model_id": 500, "trim_id": 500}
+    visit = {"unit_id": "risky", "station_id": 500, "worker_id": 500, "shift_name": "Night"}
+    return {
+        TRIMS: [row(TRIMS, **trim)],
+        SUPPLIERS: [row(SUPPLIERS, 500, reliability_score=60)],
+        PARTS: [row(PARTS, 500, primary_supplier_id=500, complexity_score=10)],
+        STATIONS: [row(STATIONS, 500, station_name="Bay 500", station_sequence_order=50)],
+        WORKERS: [row(WORKERS, 500, skill_level="Junior", default_station_id=500)],
+        BOM: [row(BOM, 500, part_id=500, **trim)],
+        ORDERS: [row(ORDERS, 500, **trim)],
+        UNITS: [row(UNITS, "risky", order_id=500, **trim)],
+        OPERATIONS: [row(OPERATIONS, 5000 + n, downtime=n, **visit) for n in range(3)] * 3,
+    }
