@@ -18,10 +18,15 @@ _SAMPLES_PER_PARTITION = 200
 _SAMPLES_PER_SLICE = _SAMPLES_PER_PARTITION // 2
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the rows as Spark estimates it from their files, without reading them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' stored size is well within ``spark.sql.autoBroadcastJoinThreshold``."""
-    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return stored_bytes * _BROADCAST_MARGIN <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_bytes(rows) * _BROADCAST_MARGIN <= threshold
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
