@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,15 @@ def annotate(
     return sent.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *added]))
 
 
+def filter_by_text(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``select`` leaves, unchanged whatever columns it adds to decide on the text."""
+    wrapped = docs.select("text", F.struct(*map(quoted, docs.drop("text").columns), F.lit(0)))
+    selected = select(wrapped.toDF("text", "others"))
+    return selected.select(
+        *(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
+    )
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -60,6 +70,12 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def byte_strings(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
+    """Flat bytes as one binary value per row, cut as in :func:`lists`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one array of structs."""
     return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))

@@ -40,7 +40,7 @@ def constant(value: object, kind: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once. A lambda would recompute it for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.llm import licenses, pii, substrings
+from taktline.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    neighbours,
+    pii,
+    substrings,
+    token_counts,
+    toxicity,
+)
+from taktline.llm.expressions import is_held_out
 from taktline.llm.license_templates import CORE_PHRASES
-from taktline.llm.tables import read_documents
+from taktline.llm.tables import read_documents, read_table
+from taktline.llm.vocabulary import Vocabulary
+from taktline.sources.folders import materialize
+
+_QUERY_EVERY = 50
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
@@ -57,3 +73,76 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
         labels(notices).alias("labels"),
         F.coalesce(F.array_max(notices["score"]), F.lit(0.0)).alias("score"),
     )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a classifier that has not seen the labels of a held-out fifth."""
+    docs, labels = read_documents(spark, source), read_table(spark, source, "labels")
+    model = toxicity.fit_toxicity(docs, labels.filter(~is_held_out()))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, with a digest of the ids and of the bytes."""
+    vocabulary, ids = Vocabulary.load(rank_file), F.col("token_ids")
+    return bpe.encode(read_documents(spark, source), vocabulary, keep=["doc_id"]).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def language_id(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen a held-out fifth."""
+    docs = read_documents(spark, source)
+    model = language.fit_languages(docs.filter(~is_held_out()))
+    return language.identify_languages(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.col("lang_spans").alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Say for every document which benchmark items it overlaps, and where."""
+    docs, benchmark = read_documents(spark, source), read_table(spark, source, "benchmark")
+    overlaps = F.col("benchmark_overlaps")
+    return decontamination.find_benchmark_overlaps(docs, benchmark, keep=["doc_id"]).select(
+        "doc_id",
+        (F.size(overlaps) > 0).alias("contaminated"),
+        F.size(overlaps).cast("long").alias("n_items"),
+        F.coalesce(F.array_max(overlaps["item_share"]), F.lit(0.0)).alias("max_item_share"),
+        overlaps.alias("overlaps"),
+    )
+
+
+def tokens_per_line(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
+    """Count every document's tokens, and how many of them each of its lines takes."""
+    return token_counts.attribute_tokens(
+        read_documents(spark, source),
+        Vocabulary.load(rank_file),
+        token_counts.line_sections(),
+        keep=["doc_id"],
+    )
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest of each whose id is divisible by 50."""
+    embeddings = read_table(spark, source, "embeddings")
+    index = materialize(neighbours.build_index(embeddings))
+    queries = embeddings.filter(F.col("vec_id") % _QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(index, queries, k=5)
+
+
+def near_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Group documents that share at least 80% of their word pairs, and keep one of each group."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    return near_duplicates.near_duplicate_classes(read_documents(spark, source), similarity)

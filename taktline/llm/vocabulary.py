@@ -4,35 +4,47 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-# Contractions, then runs of letters, digits, other signs and white space.
+# The words that are encoded separately: contractions, and runs of letters, digits, signs or blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token, in the order in which training merged them. Its place is its id.
-
-    ``pattern`` cuts a text into the words that are encoded separately.
-    """
+    """The bytes of each token, in the order in which training merged them. Its place is its id."""
 
     pieces: tuple[bytes, ...]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | Path | None = None) -> Vocabulary:
         """Read lines of a Base64 token and its rank; by default from ``$TOKENIZER_DIR``."""
         path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
-        fields = path.read_bytes().splitlines()
-        by_rank = {int(rank): piece for piece, _, rank in (line.rpartition(b" ") for line in fields)}
+        lines = (line.rpartition(b" ") for line in path.read_bytes().splitlines())
+        by_rank = {int(rank): piece for piece, _, rank in lines}
         pieces = tuple(base64.b64decode(by_rank[rank]) for rank in sorted(by_rank))
         single_bytes = {piece for piece in pieces if len(piece) == 1}
         if len(single_bytes) != 256 or max(by_rank) != len(pieces) - 1:
             raise ValueError(f"{path} must rank all 256 bytes, and leave no rank out")
-        return cls(pieces, pattern)
+        return cls(pieces)
 
     def ranks(self) -> dict[bytes, int]:
         return {piece: rank for rank, piece in enumerate(self.pieces)}
+
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """Each token of several bytes, with the two that the earlier merges leave of its bytes."""
+        ranks = self.ranks()
+        for rank, piece in enumerate(self.pieces):
+            parts = [piece[place : place + 1] for place in range(len(piece))]
+            while len(parts) > 2:
+                pairs = [ranks.get(left + right, rank) for left, right in pairwise(parts)]
+                if min(pairs) >= rank:
+                    raise ValueError(f"token {rank} is no merge of two earlier tokens")
+                place = pairs.index(min(pairs))
+                parts[place : place + 2] = [parts[place] + parts[place + 1]]
+            if len(parts) == 2:
+                yield rank, ranks[parts[0]], ranks[parts[1]]

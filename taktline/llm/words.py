@@ -82,6 +82,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return halves[:-half] * pow(_ODD_BASE, half, 1 << 64) + halves[half:]
 
 
+def masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
+    """A hash of every window as wide as the mask, which ignores the places where that has a 0."""
+    result = np.zeros(max(len(hashes) - len(mask) + 1, 0), np.uint64)
+    for place, mark in enumerate(mask):
+        if mark == "1":
+            result *= _ODD_BASE
+            result += hashes[place : place + len(result)]
+    return result
+
+
 def _split(texts: pa.Array, word_bytes: bytes) -> Words:
     encoded = texts.fill_null("").cast(pa.large_binary())
     data = b" ".join([*encoded.to_pylist(), b""])
