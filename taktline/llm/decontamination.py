@@ -34,13 +34,13 @@ _WORK_PER_STEP = 1 << 20
 class Matching:
     """What counts as an overlap.
 
-    Along an item, each equal word scores 1 and each replaced word costs ``mismatch_cost``. The
+    Along an item, each equal word scores ``match_gain`` and each replaced word costs 1. The
     best stretch is an overlap if it has ``min_matched`` equal words, or else ``min_item_share`` of
     all the item's words. Items of fewer than ``min_item_words`` are too common to be evidence.
     """
 
     masks: Sequence[str] = SEED_MASKS
-    mismatch_cost: int = 1
+    match_gain: int = 2
     min_matched: int = 11
     min_item_share: float = 0.8
     min_item_words: int = 5
@@ -153,7 +153,7 @@ class _SeedIndex:
         lengths = np.minimum(words.offsets[doc + 1], self._offsets[item + 1] - shift) - low
         owner, place = members(lengths)
         equal = hashes[low[owner] + place] == self._hashes[(low + shift)[owner] + place]
-        first, last = _best_stretches(np.where(equal, 1, -rule.mismatch_cost), lengths)
+        first, last = _best_stretches(np.where(equal, rule.match_gain, -1), lengths)
         matched = offsets_of(equal)[last + 1] - offsets_of(equal)[first]
         needed = np.minimum(rule.min_matched, rule.min_item_share * np.diff(self._offsets)[item])
         found = np.stack([doc, item, low + place[first], last + 1 - first, matched])

@@ -88,7 +88,7 @@ def fit_toxicity(
     labelled = labelled.select("text", "toxic")
     features = _telling_features(labelled, n_rows, n_toxic, training)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), np.log((n_toxic + 1) / (n_rows - n_toxic + 2)))
+        return ToxicityModel(features, np.zeros(0), np.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
 
     regression = LogisticRegression(
         weightCol="weight",
