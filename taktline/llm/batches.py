@@ -34,16 +34,20 @@ def annotate(
     """
     added = StructType.fromDDL(schema)
     kept = carried(docs, keep, added.names)
-    names, types = [*kept, *added.names], to_arrow_schema(added).types
+    # Columns travel under plain names, since Spark cannot pass one with a dot to Python.
+    alias = {name: name if name in inputs else f"kept_{n}" for n, name in enumerate([*kept, *inputs])}
+    sent = docs.select(*(quoted(name).alias(plain) for name, plain in alias.items()))
+    passed_on = [alias[name] for name in kept]
+    names, types = [*passed_on, *added.names], to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, batch_bytes):
             described = describe(*batch.select(inputs).columns)
             columns = [pa.array(values).cast(kind) for values, kind in zip(described, types)]
-            yield pa.record_batch([*batch.select(kept).columns, *columns], names)
+            yield pa.record_batch([*batch.select(passed_on).columns, *columns], names)
 
-    sent = docs.select(*map(quoted, dict.fromkeys([*kept, *inputs])))
-    return sent.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *added]))
+    result = sent.mapInArrow(run, StructType([*(sent.schema[name] for name in passed_on), *added]))
+    return result.toDF(*kept, *added.names)
 
 
 def filter_by_text(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:

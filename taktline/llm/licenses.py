@@ -1,7 +1,7 @@
 """Finding licence notices with a positional index of rare words, in Spark SQL expressions.
 
 One pass counts in how many documents each licence word occurs. The index then holds, for the
-highest-IDF words of each key phrase, their templates and their places in them. A document's hits
+highest-IDF mandatory words, their templates and their places in those. A document's hits
 each imply where a template would begin; where two agree, the wording there is compared with the
 template and its key phrases are verified. Only the word counts are shuffled.
 """
@@ -94,13 +94,15 @@ def _key_phrases(template: Template) -> list[tuple[int, list[str]]]:
 
 
 def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[str, list[dict]]:
-    """The two rarest words of every key phrase. A notice cannot lack them, so none is missed."""
+    """The two rarest words of each template's rarest key phrase, which no notice can lack."""
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        for first, words in _key_phrases(template):
-            by_rarity = sorted(enumerate(words, first), key=lambda entry: -idf[entry[1]])
-            for place, word in by_rarity[:2]:
-                postings[word].append({"template": number, "place": place})
+        pairs = [
+            sorted(enumerate(words, first), key=lambda entry: -idf[entry[1]])[:2]
+            for first, words in _key_phrases(template)
+        ]
+        for place, word in max(pairs, key=lambda pair: sum(idf[word] for _, word in pair)):
+            postings[word].append({"template": number, "place": place})
     return postings
 
 

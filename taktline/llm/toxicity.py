@@ -19,7 +19,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import HashIndex, distinct_per_group, offsets_of, owners
+from taktline.llm.arrays import HashIndex, distinct_per_group, owners
 from taktline.llm.batches import annotate, lists, text_batches
 from taktline.llm.words import hash_ranges, normalized
 from taktline.sources.folders import materialize
