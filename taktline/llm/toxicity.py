@@ -47,13 +47,14 @@ class Training:
 
     ``max_labelled`` bounds the labelled documents used; beyond it, a hash of the id picks them.
     At most ``max_features`` words and stems enter the model, and only if their association with
-    the label has a G statistic of ``min_evidence``. ``counterfactual_weight`` scales the penalty
-    on score changes, where 1 makes a sentence's swaps count like one labelled document.
+    the label has a G statistic of ``min_evidence``, by default that of p = 0.001.
+    ``counterfactual_weight`` scales the penalty on score changes, where 1 makes a sentence's swaps
+    count like one labelled document.
     """
 
     max_labelled: int = 200_000
     max_features: int = 20_000
-    min_evidence: float = 15.0
+    min_evidence: float = 10.83
     l2_penalty: float = 0.1
     counterfactual_weight: float = 20.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
