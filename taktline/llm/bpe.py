@@ -10,8 +10,7 @@ from __future__ import annotations
 import base64
 import itertools
 import zlib
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,16 +18,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from taktline.llm.arrays import offsets_of
-from taktline.llm.batches import byte_strings, lists, records, text_batches
+from taktline.llm.batches import BATCH_BYTES, byte_strings, lists, records, text_batches
 from taktline.llm.expressions import carried, constant, let, quoted, whole_text
 from taktline.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
 # Spark searches a map from its first key on, so the rank map is cut into many small ones.
 _BUCKET_BITS = 15
 _FIRST_SYMBOL, _SYMBOL_BYTES = 0x10000, 4
+_STRETCHES_PER_STEP = 10_000
 
 
 def encode(
@@ -48,7 +48,7 @@ def encode(
         *(quoted(name).alias(field) for field, name in fields.items()), whole_text().alias("text")
     )
     document = StructType(sent.schema.fields[:-1]).add("word_numbers", ArrayType(IntegerType()))
-    schema = StructType().add("words", ArrayType(BinaryType())).add("documents", ArrayType(document))
+    schema = StructType.fromDDL("words array<binary>").add("documents", ArrayType(document))
     packed = sent.mapInArrow(partial(_packed, batch_bytes), schema)
 
     def strung_together(encoded: Column) -> Column:
@@ -125,7 +125,7 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 def _packed(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for about every ``limit`` bytes of documents."""
     gathered, size = [], 0
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, min(limit, BATCH_BYTES)):
         gathered.append(batch)
         size += batch.nbytes
         if size >= limit:
@@ -137,33 +137,48 @@ def _packed(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _as_one_row(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
     """The distinct words of the batches, and their documents as the numbers of those words."""
-    stretches, offsets = zip(*(_stretches(batch["text"]) for batch in batches))
-    numbered = pa.concat_arrays(stretches).dictionary_encode()
-    split, numbers = regex.compile(SPLIT_PATTERN).findall, defaultdict(itertools.count().__next__)
-    words_of = pa.array(
-        ([numbers[word] for word in split(text.decode())] for text in numbered.dictionary.tolist()),
-        pa.list_(pa.int32()),
-    )
-    documents = []
-    for batch, bounds, first in zip(batches, offsets, offsets_of(list(map(len, stretches)))):
-        words = words_of.take(numbered.indices.slice(first, bounds[-1]))
+    stretches, stretches_of = _numbered(_stretches(batch["text"]) for batch in batches)
+    steps = range(0, len(stretches) + 1, _STRETCHES_PER_STEP)
+    words, words_of = _numbered(_words(stretches.slice(at, _STRETCHES_PER_STEP)) for at in steps)
+    words_of, documents = pa.concat_arrays(words_of), []
+    for batch in batches:
+        per_document = stretches_of.pop(0)
+        per_stretch = words_of.take(per_document.values)
+        numbers = lists(per_stretch.offsets.take(per_document.offsets), per_stretch.values)
         kept = {name: batch[name] for name in batch.column_names[:-1]}
-        per_document = lists(words.offsets.to_numpy()[bounds], words.values)
-        documents.append(records(**kept, word_numbers=per_document))
-    columns = pa.array(list(numbers), pa.binary()), pa.concat_arrays(documents)
+        documents.append(records(**kept, word_numbers=numbers))
+    columns = words, pa.concat_arrays(documents)
     return pa.record_batch([lists([0, len(c)], c) for c in columns], ["words", "documents"])
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space beside a visible ASCII character, and each text's offset.
+def _numbered(parts: Iterable[pa.ListArray]) -> tuple[pa.Array, list[pa.ListArray]]:
+    """The distinct values of all lists, and the lists with each value's number in its place."""
+    offsets, values = zip(*((part.offsets, part.values) for part in parts))
+    numbered = pa.chunked_array(values).dictionary_encode().combine_chunks()
+    del values
+    pa.default_memory_pool().release_unused()
+    ends = offsets_of([bounds[-1].as_py() for bounds in offsets])
+    numbers = (numbered.indices[start:end] for start, end in itertools.pairwise(ends))
+    return numbered.dictionary, list(map(lists, offsets, numbers))
+
+
+def _words(stretches: pa.Array) -> pa.ListArray:
+    split = regex.compile(SPLIT_PATTERN).findall
+    return pa.array(map(split, stretches.cast(pa.string()).to_numpy(False)), pa.list_(pa.binary()))
+
+
+def _stretches(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before every space beside a visible ASCII character, without copying it.
 
     The split pattern always starts a word there, so it need only run on the distinct stretches.
     """
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    data, text_starts = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([*map(len, encoded)])
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    data, text_starts = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
     is_visible = (data > ord(" ")) & (data <= ord("~"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    return byte_strings(cuts, data), np.searchsorted(cuts, text_starts)
+    return lists(np.searchsorted(cuts, text_starts), byte_strings(cuts, data))
