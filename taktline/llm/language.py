@@ -36,7 +36,7 @@ _MAX_FEATURES = 1 << 18
 _SMOOTHING = 0.05
 # The most that one word can count against a language of its script, and against any other.
 _WORD_EVIDENCE, _WRONG_SCRIPT = 8.0, 1000.0
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 2 << 20
 _SCHEMA = """lang_pred string, lang_score double,
     lang_spans array<struct<start: long, end: long, lang: string>>"""
 
@@ -157,13 +157,9 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     mixed = np.zeros(len(starts), bool)
     for column in scores.T:
         lead = (column - own).astype(float)
-        # Each text starts far enough below the last one for their stretches never to join.
-        first_leads = lead[starts]
-        lead[starts] -= 2 * np.abs(lead).sum() / len(starts) + switch_penalty
-        total = np.cumsum(lead)
-        before = np.concatenate([[0], total[:-1]])
-        before[starts] = total[starts] - first_leads
-        mixed[text[total - np.minimum.accumulate(before) >= switch_penalty / 2]] = True
+        # Each text starts below all sums before it, so one running minimum serves them all.
+        total = np.cumsum(lead) - text * np.abs(lead).sum()
+        mixed[text[total - np.minimum.accumulate(total - lead) >= switch_penalty / 2]] = True
 
     longest_first = np.flatnonzero(mixed)[np.argsort(-counts[mixed])]
     starts, counts = starts[longest_first], counts[longest_first]
