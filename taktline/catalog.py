@@ -7,10 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from taktline.plans import costing, dashboard, deliveries, line, planning, quality, risk, warehouse
+from taktline.plans import (
+    costing,
+    dashboard,
+    deliveries,
+    line,
+    normalized,
+    planning,
+    quality,
+    risk,
+    warehouse,
+)
 from taktline.streaming import backfill
 
-_MODULES = (warehouse, deliveries, planning, line, costing, quality, risk, dashboard, backfill)
+_MODULES = (
+    warehouse, normalized, deliveries, planning, line, costing, quality, risk, dashboard, backfill,
+)
 
 
 def named_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -16,14 +16,16 @@ from taktline.sources.csv_tables import write_csv
 from taktline.sources.folders import Location
 from taktline.sources.plant import Plant
 from taktline.sources.workspace import Workspace
+from taktline.streaming import runner
 from taktline.streaming.feeds import Feed
 from taktline.streaming.monitors import MONITORS
 
 # The options that a command gets if its function has a parameter of that name.
 _OPTIONS = {
     "output": {"required": True, "help": "folder for tables, reports and progress"},
-    "strict": {"action": "store_true", "help": "publish nothing if any row breaks a constraint"},
+    "strict": {"action": "store_true", "help": "fail, and publish nothing, on any violation"},
     "train_models": {"action": "store_true", "help": "also train the defect classifiers"},
+    "model": {"help": "folder of a forest that defect_risk_training has saved"},
     "sql": {"required": True, "help": "the Spark SQL statement to run"},
 }
 
@@ -47,14 +49,14 @@ def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -
 
 
 def _watch(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    query = MONITORS[options.monitor].start(
-        Plant(spark, options.source, settings),
-        Feed(Location(spark, options.feed)),
-        Workspace(spark, options.output),
-        every=options.every,
-        max_files_per_batch=options.max_files_per_batch,
-    )
-    query.awaitTermination()
+    monitors = [MONITORS[name] for name in options.monitors]
+    plant, feed = Plant(spark, options.source, settings), Feed(Location(spark, options.feed))
+    workspace = Workspace(spark, options.output)
+    if options.every:
+        runner.watch(monitors, plant, feed, workspace, options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        runner.catch_up(monitors, plant, feed, workspace)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,10 +80,9 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("--rows", type=int, default=40, help="rows to print without --save")
         run.set_defaults(plan=plan)
 
-    watch = command("watch", "Keep a monitor's table up to date from a feed folder.", _watch)
-    watch.add_argument("monitor", choices=MONITORS)
+    watch = command("watch", "Keep monitors' tables up to date from a feed folder.", _watch)
+    watch.add_argument("monitors", nargs="+", choices=MONITORS)
     watch.add_argument("--feed", required=True, help="folder with a subfolder of files per table")
     watch.add_argument("--output", **_OPTIONS["output"])
     watch.add_argument("--every", help="run until stopped, at an interval such as '1 minute'")
-    watch.add_argument("--max-files-per-batch", type=int)
     return parser

@@ -12,6 +12,7 @@ from taktline.functions.exact import whole_quotient
 from taktline.settings import Calendar
 
 MONTH = ("year", "month", "month_name")
+MONTH_ID = "month_id"
 
 _ATTRIBUTES = {
     "year": F.year,
@@ -34,6 +35,13 @@ def to_date_id(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_id(date_id: Column | str) -> Column:
+    """The month of a date id as ``yyyymm``; 0 if it names no month of the years 1900 to 2199."""
+    month = whole_quotient(date_id, 100).cast("int")
+    is_month = month.between(190_001, 219_912) & (month % 100).between(1, 12)
+    return F.when(is_month, month).otherwise(0)
+
+
 def calendar_day(date_id: Column | str, calendar: Calendar) -> Column:
     """The day that an id stands for; null if it is no date or lies outside the calendar."""
     date_id = as_column(date_id)

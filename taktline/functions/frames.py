@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,14 +53,6 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(columns), struct)
 
 
-def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
-    """All rows of an aggregate that is small by nature. Fails, and never truncates, if not."""
-    collected = rows.limit(bound + 1).collect()
-    if len(collected) > bound:
-        raise ValueError(f"expected at most {bound:,} {what}")
-    return collected
-
-
 def layout_sample(rows: DataFrame, size: int) -> DataFrame:
     """About ``size`` random rows, for deciding how to partition. Results never depend on them."""
     return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0)

@@ -73,6 +73,17 @@ def lookup(
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def within_range_of(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows from the lowest to the highest key of ``rows``, to narrow a join with them.
+
+    Keys rise with time, so Parquet's statistics then skip nearly all of a table for a recent batch.
+    """
+    # As text, a timestamp passes through Python without being moved to another time zone.
+    ends = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    low, high = (F.lit(end).cast(stored.schema[key].dataType) for end in ends)
+    return stored.filter(F.col(key).between(low, high))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each hot key with the slices it needs: at most about two keys per partition."""
     size = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -38,15 +38,15 @@ def row_rules(table: TableSpec) -> list[Rule]:
     rules = []
     for name in table.columns:
         value = F.col(name)
-        if (table, name) not in schema.NULLABLE:
+        if (table.name, name) not in schema.NULLABLE:
             rules.append(Rule(name, "not_null", value.isNull()))
-        if name in schema.POSITIVE:
+        if name in schema.POSITIVE and name not in table.may_be_zero:
             rules.append(Rule(name, "positive", value <= 0))
-        if name in schema.NON_NEGATIVE:
+        if name in schema.NON_NEGATIVE or name in table.may_be_zero:
             rules.append(Rule(name, "non_negative", value < 0))
         if name in schema.RANGES:
             rules.append(Rule(name, "range", ~value.between(*schema.RANGES[name])))
-        if name in schema.ALLOWED:
+        if name in schema.ALLOWED and name not in table.free_text:
             rules.append(Rule(name, "allowed", ~value.isin(*schema.ALLOWED[name])))
     return rules
 

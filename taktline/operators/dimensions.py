@@ -27,6 +27,8 @@ def is_electric() -> Column:
 
 def calendar_days(plant: Plant) -> DataFrame:
     """One row for each day of the calendar, with its id and attributes."""
+    if plant.supplied_calendar is not None:
+        return plant.supplied_calendar
     days = plant.spark.range(1).select(each_day(plant.settings.calendar).alias("full_date"))
     keyed = days.select(to_date_id("full_date").alias("date_id"), "full_date")
     return keyed.withColumns(day_attributes("full_date"))

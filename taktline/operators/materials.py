@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import mapped, or_zero, seeded_hash
@@ -14,13 +14,14 @@ from taktline.functions.exact import (
     scaled,
     scaled_factor,
     unscaled,
+    wide,
 )
 from taktline.functions.frames import across_summary, literal_frame, spread, union_all
 from taktline.functions.joins import broadcast_if_small
 from taktline.functions.ordering import running_totals
 from taktline.operators.dimensions import is_electric
 from taktline.sources.plant import Plant
-from taktline.sources.schema import UNITS
+from taktline.sources.schema import ORDERS, UNITS, USAGE
 
 TRIM_KEY = ["model_id", "trim_id"]
 
@@ -92,13 +93,53 @@ def leading_parts(plant: Plant) -> DataFrame:
     )
 
 
+def indexed_cents(day: Column, plant: Plant) -> Column:
+    """A part's ``unit_cost`` in cents on a day, with simple inflation since the calendar began."""
+    year = 365 * FACTOR_SCALE
+    days = F.datediff(day, F.lit(plant.settings.calendar.first_day)).cast("long")
+    index = year + days * scaled_factor(plant.settings.costing.annual_inflation)
+    return rounded_quotient(scaled("unit_cost") * index, year, half_even=True)
+
+
+def weekly_requirements(plant: Plant) -> DataFrame:
+    """Per part and week, what the orders need, what that will cost, and when to buy it.
+
+    Orders are added up per trim and day first, so only that summary is exploded into parts.
+    """
+    demand = (
+        plant.distinct(ORDERS, *TRIM_KEY, "order_date_id", "planned_quantity")
+        .filter(F.col("planned_quantity") > 0)
+        .groupBy(*TRIM_KEY, calendar_day("order_date_id", plant.settings.calendar).alias("day"))
+        .agg(F.count("*").alias("n_orders"), F.sum("planned_quantity").alias("cars"))
+        .dropna(subset="day")
+    )
+    bills = (
+        plant.bom.filter(F.col("quantity_required") > 0)
+        .groupBy(*TRIM_KEY, "part_id")
+        .agg(F.sum("quantity_required").alias("per_car"))
+    )
+    sources = plant.parts.withColumnRenamed("primary_supplier_id", "supplier_id")
+    need, monday = F.col("cars") * F.col("per_car"), F.date_sub("day", F.weekday("day"))
+    return (
+        demand.join(bills, TRIM_KEY)
+        .join(sources, "part_id", "left")
+        .join(plant.suppliers, "supplier_id", "left")
+        .groupBy("part_id", monday.alias("week_start"), "supplier_id")
+        .agg(
+            F.sum("n_orders").alias("n_orders"),
+            F.sum(need).alias("required_quantity"),
+            unscaled(F.sum(wide(need) * indexed_cents(F.col("day"), plant))).alias("planned_spend"),
+            F.min(F.date_sub("day", F.col("avg_lead_time_days"))).alias("purchase_by_date"),
+        )
+    )
+
+
 def planned_usage(plant: Plant) -> DataFrame:
     """Every car's bill lines, priced with simple inflation up to its start date.
 
     A car without a bill keeps one empty row. Rows are numbered by serial and bill line from a
     running total over the cars, so the much larger result is never shuffled.
     """
-    calendar = plant.settings.calendar
     line_no = F.row_number().over(Window.partitionBy(*TRIM_KEY).orderBy("bom_id"))
     lines = plant.bom.withColumn("line_no", line_no).join(plant.parts, "part_id", "left")
     sizes = plant.bom.groupBy(*TRIM_KEY).agg(F.count("*").alias("n_lines"))
@@ -109,16 +150,13 @@ def planned_usage(plant: Plant) -> DataFrame:
         sample_from=plant.raw(UNITS),
     )
 
-    year = 365 * FACTOR_SCALE
-    days = F.datediff(calendar_day("production_start_date_id", calendar), F.lit(calendar.first_day))
-    price_index = year + days.cast("long") * scaled_factor(plant.settings.costing.annual_inflation)
-    cents = rounded_quotient(scaled("unit_cost") * F.col("price_index"), year, half_even=True)
+    start = calendar_day("production_start_date_id", plant.settings.calendar)
     usage_id = F.col("last_id") - F.col("n_lines") + F.coalesce("line_no", F.lit(1))
     return (
         spread(cars, "unit_id")
-        .withColumn("price_index", price_index)
+        .withColumn("start", start)
         .join(broadcast_if_small(lines, bounded_by=plant.bom), TRIM_KEY, "left")
-        .withColumn("cents", cents)
+        .withColumn("cents", indexed_cents(F.col("start"), plant))
         .select(
             usage_id.alias("usage_id"),
             "unit_id",
@@ -140,7 +178,7 @@ def usage_differences(plant: Plant) -> DataFrame:
     """
     cars = spread(plant.units, "unit_id")
     planned = cars.join(plant.bom, TRIM_KEY).select("unit_id", "part_id", "quantity_required")
-    booked = plant.usage.select("unit_id", "part_id", "quantity_used", "total_cost")
+    booked = plant.distinct(USAGE, "unit_id", "part_id", "quantity_used", "total_cost")
     plan, booking = F.col("planned_quantity"), F.col("booked_quantity")
     finding = (
         F.when(plan == 0, "unplanned")

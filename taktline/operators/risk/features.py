@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import is_true, mapped, seeded_hash
 from taktline.functions.exact import scaled, wide
-from taktline.functions.frames import collect_bounded, literal_frame
+from taktline.functions.frames import literal_frame
 from taktline.functions.ordering import values_at_positions
 from taktline.functions.parallel import run_together
 from taktline.operators.context import operations_in_context
@@ -32,8 +32,6 @@ NUMERIC = ("downtime_occurred", "is_part_tied", "reliability_score", "part_compl
 CATEGORICAL = ("station_type", "skill_level", "shift_name")
 PATTERN = (*CATEGORICAL, "part_category", *NUMERIC)
 
-_MAX_LEVEL_COMBINATIONS = 100_000
-
 
 def had_downtime() -> Column:
     """1 if an operation was stopped, else 0."""
@@ -114,11 +112,8 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame) -> Encoder:
         """Find the levels of the categorical columns, in code point order."""
-        combinations = collect_bounded(
-            rows.select(*CATEGORICAL).distinct(), _MAX_LEVEL_COMBINATIONS, "combinations of levels"
-        )
-        found = {name: {row[name] for row in combinations} - {None} for name in CATEGORICAL}
-        return cls({name: sorted(levels) for name, levels in found.items()})
+        found = rows.agg(*(F.collect_set(name).alias(name) for name in CATEGORICAL)).first()
+        return cls({name: sorted(found[name]) for name in CATEGORICAL})
 
     @property
     def names(self) -> list[str]:

@@ -26,11 +26,6 @@ from taktline.sources.folders import Location, materialize
 
 RISK = "predicted_risk"
 
-_SLICES_PER_PATTERN = 16
-_SLICES_PER_TASK = 50_000
-_MIN_TRAINING_TASKS = 8
-_SPLIT_CANDIDATES = 64
-
 
 @dataclass(frozen=True)
 class Unfitted:
@@ -101,23 +96,23 @@ class Forest:
 
         A tree's bootstrap would take or leave a pattern as a whole. So each pattern's weight is
         divided into slices that are drawn one by one: single rows for a rare pattern, equal
-        shares for a common one.
+        shares for one with more rows than ``training.draws_per_pattern``.
         """
         if not patterns.has_both_labels:
             return Unfitted(patterns.encoder)
-        n_slices = F.least("n_rows", F.lit(_SLICES_PER_PATTERN))
+        n_slices = F.least("n_rows", F.lit(training.draws_per_pattern or None))
         shared = patterns.train.withColumn("weight", F.col("weight") / n_slices)
         slices = shared.withColumn("slice", F.explode(F.sequence(F.lit(1), n_slices)))
         # The draws follow the layout of the rows, so it is made to depend on the data alone.
         identity = [*PATTERN, LABEL, "slice"]
-        n_tasks = max(_MIN_TRAINING_TASKS, slices.count() // _SLICES_PER_TASK)
-        laid_out = slices.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+        dealt = slices.repartition(training.forest_tasks, *identity)
+        laid_out = dealt.sortWithinPartitions(*identity)
         estimator = RandomForestClassifier(
             labelCol=LABEL,
             weightCol="weight",
             numTrees=training.n_trees,
             maxDepth=training.max_depth,
-            maxBins=_SPLIT_CANDIDATES,
+            maxBins=training.split_candidates,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=training.seed,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taktline.functions.frames import collect_bounded, literal_frame
+from taktline.functions.columns import or_zero
+from taktline.functions.frames import literal_frame
 from taktline.operators.context import labeled_operations, operations_in_context, with_workplace
 from taktline.operators.risk.features import LABEL, had_downtime
 from taktline.operators.risk.rule import multiplier
@@ -17,10 +19,13 @@ from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
 
 FACTORS = ("skill_level", "shift_name", "station_type", "downtime_occurred")
+# Master data bounds the combinations of these factors, whereas a shift is free text from a fact.
+_WORKPLACE = ("skill_level", "station_type", "downtime_occurred")
 
 _TOLERANCE = 1e-8
-_MAX_SWEEPS = 1_000
-_MAX_CELLS = 1_000_000
+_MAX_ROUNDS = 1_000
+# The most by which one round may change the logarithm of a multiplier.
+_MAX_STEP = 1.0
 
 
 def calibrate_base_rate(plant: Plant) -> DataFrame:
@@ -86,65 +91,95 @@ class FactorFit:
     # Each combination of levels with its operations, defective ones and fitted rate.
     cells: DataFrame
     base_rate: float
-    # By factor and level. Within a factor they average to 1 over all operations.
-    multipliers: Mapping[tuple[str, str], float]
+    # A row per factor and level. Within a factor they average to 1 over all operations.
+    multipliers: DataFrame
     converged: bool
 
 
 def fit_factors(plant: Plant) -> FactorFit:
-    """Estimate the multipliers from the recorded defects.
+    """Estimate the multipliers, so that each level's fitted defects equal its recorded ones.
 
-    Spark counts operations and defects for each combination of levels, which is all that the
-    fit needs: a few hundred cells for any number of operations.
+    The cells stay in Spark. Given the other multipliers, a shift's own follows from its cells, so
+    Newton's method need only find those of the workplace, from totals per workplace.
     """
-    counted = (
+    counted = materialize(
         with_workplace(labeled_operations(plant), plant)
         .withColumn("downtime_occurred", had_downtime())
         .dropna(subset=FACTORS)
         .groupBy(*FACTORS)
         .agg(F.count("*").alias("n_operations"), F.sum(LABEL).alias("n_defective"))
     )
-    cells = sorted(collect_bounded(counted, _MAX_CELLS, "combinations of factor levels"))
-    operations = np.array([cell.n_operations for cell in cells], dtype=float)
-    defective = np.array([cell.n_defective for cell in cells], dtype=float)
-    levels, level_of = {}, {}
-    for name in FACTORS:
-        levels[name], level_of[name] = np.unique([c[name] for c in cells], return_inverse=True)
-    rates, scales, converged = _fit_margins(operations, defective, level_of)
-
-    base_rate, multipliers = 1.0, {}
-    for name in FACTORS:
-        mean = float(operations @ scales[name][level_of[name]] / max(operations.sum(), 1))
-        base_rate *= mean
-        for level, scale in zip(levels[name], scales[name], strict=True):
-            multipliers[name, str(level)] = float(scale / (mean or 1))
-    fitted = literal_frame(
+    places = sorted(counted.groupBy(*_WORKPLACE).sum("n_operations", "n_defective").collect())
+    numbers = literal_frame(
         plant.spark,
-        [(*cell, float(rate)) for cell, rate in zip(cells, rates, strict=True)],
-        "skill_level string, shift_name string, station_type string, downtime_occurred int, "
-        "n_operations long, n_defective long, fitted_rate double",
+        [(*place[:3], number) for number, place in enumerate(places)],
+        "skill_level string, station_type string, downtime_occurred int, place int",
+    )
+    cells = counted.join(numbers, list(_WORKPLACE))
+    levels = sorted({(name, place[name]) for place in places for name in _WORKPLACE})
+    design = np.array([[place[name] == level for name, level in levels] for place in places], bool)
+    design = design.reshape(len(places), len(levels))
+    operations, defective = (np.array([place[n] for place in places], float) for n in (3, 4))
+    scales, converged = _fit_workplaces(cells, design, defective @ design)
+
+    cells = _with_rates(cells, design, scales)
+    shift_mean = F.try_divide(F.sum(F.col("n_operations") * F.col("shift")), F.sum("n_operations"))
+    means = dict.fromkeys(_WORKPLACE, 0.0) | {"shift_name": cells.agg(shift_mean).first()[0] or 0.0}
+    for (name, _), share in zip(levels, scales * (operations @ design) / max(operations.sum(), 1)):
+        means[name] += float(share)
+    of_workplaces = [
+        (name, str(level), float(scale) / (means[name] or 1))
+        for (name, level), scale in zip(levels, scales, strict=True)
+    ]
+    of_shifts = cells.groupBy(F.lit("shift_name"), "shift_name").agg(
+        F.max("shift") / (means["shift_name"] or 1)
+    )
+    columns = "factor string, level string, multiplier double"
+    return FactorFit(
+        cells.select(*counted.columns, "fitted_rate"),
+        math.prod(means.values()),
+        literal_frame(plant.spark, of_workplaces, columns).union(of_shifts),
+        converged,
     )
-    return FactorFit(fitted, base_rate, multipliers, converged)
-
 
-def _fit_margins(
-    operations: np.ndarray, defective: np.ndarray, level_of: Mapping[str, np.ndarray]
-) -> tuple[np.ndarray, dict[str, np.ndarray], bool]:
-    """Iterative proportional fitting: each cell's rate, each level's scale, and if they settled.
 
-    A sweep rescales the factors in turn, so that each level's fitted defects equal its recorded.
-    """
-    rates = np.ones(len(operations))
-    recorded = {name: np.bincount(level, defective) for name, level in level_of.items()}
-    scales = {name: np.ones(len(totals)) for name, totals in recorded.items()}
-    for _ in range(_MAX_SWEEPS):
-        converged = True
-        for name, level in level_of.items():
-            fitted = np.bincount(level, operations * rates)
-            converged &= np.allclose(fitted, recorded[name], rtol=_TOLERANCE, atol=0)
-            correction = recorded[name] / np.where(fitted > 0, fitted, 1)
-            scales[name] *= correction
-            rates *= correction[level]
-        if converged:
-            break
-    return rates, scales, converged
+def _fit_workplaces(
+    cells: DataFrame, design: np.ndarray, recorded: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """The multiplier of each level of ``design``, and whether they settled. A round is one job."""
+    scales = (recorded > 0).astype(float)
+    defects = F.col("n_operations") * F.col("fitted_rate")
+    for _ in range(_MAX_ROUNDS):
+        # How the fitted defects of two workplaces compete for the recorded ones of their shifts.
+        shares = _per_shift(F.collect_list(F.struct(F.col("place").alias("other"), defects)))
+        totals = (
+            _with_rates(cells, design, scales)
+            .filter(F.col("fitted_rate") > 0)
+            .withColumns({"shares": shares, "own": defects / _per_shift(F.sum(defects))})
+            .select("place", "own", F.inline("shares").alias("other", "theirs"))
+            .groupBy("place", "other")
+            .agg(F.sum(F.col("own") * F.col("theirs")))
+        )
+        shared = np.zeros((len(design), len(design)))
+        for place, other, total in totals.collect():
+            shared[place, other] = total
+        fitted = shared.sum(axis=1)
+        if np.allclose(fitted @ design, recorded, rtol=_TOLERANCE, atol=0):
+            return scales, True
+        curvature = design.T @ (np.diag(fitted) - shared) @ design
+        step = np.linalg.lstsq(curvature, recorded - fitted @ design, rcond=1e-12)[0]
+        scales *= np.exp(step / max(1, np.abs(step).max() / _MAX_STEP))
+    return scales, False
+
+
+def _with_rates(cells: DataFrame, design: np.ndarray, scales: np.ndarray) -> DataFrame:
+    """Add the ``shift`` multiplier that makes each shift's defects add up, and ``fitted_rate``."""
+    products = np.where(design, scales, 1).prod(axis=1)
+    workplace = F.lit(products.tolist()).cast("array<double>")[F.col("place")]
+    exposure = _per_shift(F.sum(F.col("n_operations") * workplace))
+    shift = or_zero(F.try_divide(_per_shift(F.sum("n_defective")), exposure))
+    return cells.withColumn("shift", shift).withColumn("fitted_rate", F.col("shift") * workplace)
+
+
+def _per_shift(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("shift_name"))

@@ -16,9 +16,15 @@ def on_the_line(rows: DataFrame, plant: Plant, date_id: str = "date_id") -> Data
 
     Works on facts as well as on their totals per station and date id, which is cheaper.
     """
-    return (
-        rows.withColumn("full_date", calendar_day(date_id, plant.settings.calendar))
-        .dropna(subset="full_date")
-        .join(plant.stations.drop(STANDARD), "station_id")
-        .withColumns(day_attributes("full_date"))
-    )
+    dated = with_day(rows, plant, date_id).dropna(subset="full_date")
+    return dated.join(plant.stations.drop(STANDARD), "station_id")
+
+
+def with_day(rows: DataFrame, plant: Plant, date_id: str, prefix: str = "") -> DataFrame:
+    """Add the calendar's columns for a date id, under a prefix; null if it names no such day."""
+    if (days := plant.supplied_calendar) is not None:
+        renamed = days.toDF(date_id, *(prefix + name for name in days.columns[1:]))
+        return rows.join(renamed, date_id, "left")
+    day = f"{prefix}full_date"
+    dated = rows.withColumn(day, calendar_day(date_id, plant.settings.calendar))
+    return dated.withColumns({prefix + name: value for name, value in day_attributes(day).items()})

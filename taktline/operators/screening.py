@@ -12,8 +12,11 @@ from taktline.functions.dates import calendar_day
 from taktline.functions.joins import lookup
 from taktline.operators.constraints import Rule, describe_broken, row_rules
 from taktline.settings import Calendar
-from taktline.sources.schema import DATES, TableSpec, foreign_keys
-from taktline.sources.tables import REASON
+from taktline.sources.schema import DATES, ForeignKey, TableSpec, foreign_keys
+from taktline.sources.tables import N_COPIES, RAW_LINE, REASON
+
+# An optional input column. Of differing rows with one primary key, the lowest place wins.
+PLACE = "place"
 
 
 def calendar_rules(table: TableSpec, calendar: Calendar) -> list[Rule]:
@@ -25,50 +28,52 @@ def calendar_rules(table: TableSpec, calendar: Calendar) -> list[Rule]:
     ]
 
 
-def may_have_conflicts(raw: DataFrame, table: TableSpec) -> bool:
-    """Whether rows that differ may share a unique key.
-
-    Settling that shuffles whole rows once more. For a fact table, whose only key is its id, this
-    narrow check usually proves it needless.
-    """
-    if not table.is_fact:
-        return True
-    prints = raw.select(table.key, fingerprint(table.columns).alias("print")).groupBy(table.key)
-    keys = prints.agg((F.min("print") != F.max("print")).alias("is_contested"))
-    return bool(keys.agg(F.bool_or("is_contested")).first()[0])
-
-
 def screen(
-    raw: DataFrame, table: TableSpec, parents: Mapping[TableSpec, DataFrame], calendar: Calendar
+    raw: DataFrame,
+    table: TableSpec,
+    parents: Mapping[ForeignKey, DataFrame],
+    calendar: Calendar | None,
 ) -> DataFrame:
-    """The distinct rows of a table, with a reason on those that break a rule or a foreign key.
+    """The distinct rows of a table with their copies counted, and a reason on the bad ones.
 
     ``parents`` are the rows already accepted into other tables, so a rejection passes down to
-    the children.
+    the children. Lines that could not be read keep the text and the reason that they came with.
     """
-    rows = raw.distinct()
-    rules = row_rules(table) + calendar_rules(table, calendar)
-    for key in foreign_keys(table):
-        if key.parent == DATES:
-            continue
+    if REASON not in raw.columns:
+        raw = raw.withColumns(dict.fromkeys([RAW_LINE, REASON], F.lit(None).cast("string")))
+    places = [F.min(PLACE).alias(PLACE)] if PLACE in raw.columns else []
+    rows = raw.groupBy(*table.columns, RAW_LINE, REASON).agg(F.count("*").alias(N_COPIES), *places)
+    columns = rows.columns
+    rules = row_rules(table) + (calendar_rules(table, calendar) if calendar else [])
+    for key, parent in parents.items():
         flag = f"_has_{key.column}"
-        known = parents[key.parent].select(F.col(key.parent_column).alias(key.column))
+        known = parent.select(F.col(key.parent_column).alias(key.column))
         known = known if key.parent_column == key.parent.key else known.distinct()
         known = known.withColumn(flag, F.lit(True))
-        rows = lookup(rows, known, [key.column], row_id=table.key, sample_from=raw)
+        rows = lookup(rows, known, [key.column], row_id=fingerprint(columns), sample_from=raw)
         is_orphan = F.col(key.column).isNotNull() & F.col(flag).isNull()
         rules.append(Rule(key.column, "foreign_key", is_orphan))
-    return rows.select(*table.columns, describe_broken(rules).alias(REASON))
+    return rows.withColumn(REASON, F.coalesce(REASON, describe_broken(rules))).select(*columns)
+
+
+def has_repeated_keys(accepted: DataFrame, table: TableSpec) -> bool:
+    """Whether valid rows share a primary key. Only that column is read and shuffled."""
+    return accepted.groupBy(table.key).count().filter(F.col("count") > 1).count() > 0
 
 
 def settle_conflicts(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Of screened rows that are valid but share a unique key, reject all but the lowest."""
-    # Rows that are already rejected compete with nobody, however many share a key such as null.
-    set_apart = F.when(F.col(REASON).isNotNull(), fingerprint(table.columns))
-    places, rules = {}, []
-    for number, key in enumerate(table.unique_keys):
-        rivals = Window.partitionBy(*key, set_apart).orderBy(*table.columns)
-        places[f"_place_{number}"] = F.row_number().over(rivals)
-        rules.append(Rule(",".join(key), "unique", F.col(f"_place_{number}") > 1))
-    reason = F.coalesce(REASON, describe_broken(rules))
-    return rows.withColumns(places).select(*table.columns, reason.alias(REASON))
+    """Of screened rows that are valid but share a unique key, reject all but one.
+
+    The primary key is settled first, for the row with the first place or else the lowest values.
+    Among the rows that remain, each further key goes to the lowest primary key.
+    """
+    precedence = [PLACE] if PLACE in rows.columns else table.columns
+    for keys, order in (([(table.key,)], precedence), (table.further_keys, [table.key])):
+        # Rows that are already rejected compete with nobody, however many share a key such as null.
+        set_apart = F.when(F.col(REASON).isNotNull(), fingerprint([*table.columns, RAW_LINE]))
+        rules = []
+        for key in keys:
+            rank = F.row_number().over(Window.partitionBy(*key, set_apart).orderBy(*order))
+            rules.append(Rule(",".join(key), "unique", rank > 1))
+        rows = rows.withColumn(REASON, F.coalesce(REASON, describe_broken(rules)))
+    return rows.drop(PLACE)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import or_zero
-from taktline.functions.dates import calendar_day, day_attributes, to_date_id
+from taktline.functions.dates import calendar_day, to_date_id
 from taktline.functions.exact import (
     FACTOR_SCALE,
     exact_sum,
@@ -19,34 +19,39 @@ from taktline.functions.exact import (
     whole_quotient,
     wide,
 )
-from taktline.functions.frames import aggregate_to_rows
+from taktline.functions.frames import across_summary, aggregate_to_rows
 from taktline.functions.joins import fits_broadcast, lookup
 from taktline.operators.orders import OPTIONS
-from taktline.settings import Settings
+from taktline.operators.scope import with_day
 from taktline.sources.plant import Plant
-from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS, USAGE
-
-MEASURES = (
-    "total_actual_labor_hours",
-    "total_actual_cycle_time_minutes",
-    "total_material_cost",
-    "total_labor_cost",
-    "total_rework_cost",
-    "total_cost",
+from taktline.sources.schema import (
+    ACTUAL,
+    ALLOWED,
+    DEFECTS,
+    DOWNTIME,
+    MEASURES,
+    OPERATIONS,
+    UNITS,
+    USAGE,
 )
-QC_STATUSES = ("Pass", "Rework", "Fail")
+
+QC_STATUSES = ALLOWED["final_qc_status"]
 
 # Labor cost has a sixtieth in it and so is no short decimal. This column keeps it exactly, as a
 # whole number of which LABOR_PER_CENT make a cent, for the totals and means that are rounded.
 EXACT_LABOR = "exact_labor_cost"
 LABOR_PER_CENT = 100 * 60 * FACTOR_SCALE
+FINALIZED_COLUMNS = (
+    *UNITS.columns, "production_end_date_id", *MEASURES, "final_qc_status", "is_final", EXACT_LABOR,
+)
 
 
 def labor_rollup(plant: Plant) -> DataFrame:
     """Per serial: hours worked, minutes on the line with stoppages, and burdened labor cost."""
     burden = scaled_factor(plant.settings.costing.labor_burden)
     return (
-        plant.operations.dropna(subset="unit_id")
+        plant.distinct(OPERATIONS, "unit_id", "worker_id", ACTUAL, DOWNTIME)
+        .dropna(subset="unit_id")
         .join(plant.workers.select("worker_id", "hourly_wage"), "worker_id", "left")
         .groupBy("unit_id")
         .agg(
@@ -64,8 +69,9 @@ def labor_rollup(plant: Plant) -> DataFrame:
 
 def material_rollup(plant: Plant) -> DataFrame:
     """Per serial: the cost of the material booked to it."""
-    booked = plant.usage.dropna(subset="unit_id").groupBy("unit_id")
-    return booked.agg(or_zero(exact_sum("total_cost")).alias("total_material_cost"))
+    booked = plant.distinct(USAGE, "unit_id", "total_cost").dropna(subset="unit_id")
+    cost = or_zero(exact_sum("total_cost"))
+    return booked.groupBy("unit_id").agg(cost.alias("total_material_cost"))
 
 
 def quality_rollup(plant: Plant) -> DataFrame:
@@ -79,7 +85,8 @@ def quality_rollup(plant: Plant) -> DataFrame:
         .otherwise("Pass")
     )
     return (
-        plant.defects.dropna(subset="unit_id")
+        plant.distinct(DEFECTS, "unit_id", "resolution", "rework_cost")
+        .dropna(subset="unit_id")
         .groupBy("unit_id")
         .agg(
             or_zero(exact_sum("rework_cost")).alias("total_rework_cost"),
@@ -97,28 +104,20 @@ def finalize(plant: Plant) -> DataFrame:
     other_cents = scaled("total_material_cost") + scaled("total_rework_cost")
     exact_total = wide(other_cents) * LABOR_PER_CENT + F.col(EXACT_LABOR)
     total = unscaled(rounded_quotient(exact_total, LABOR_PER_CENT, half_even=True))
-    start_day = calendar_day("production_start_date_id", plant.settings.calendar)
     is_final = (
         F.col(EXACT_LABOR).isNotNull()
         & F.col("total_material_cost").isNotNull()
         & F.col("start_day").isNotNull()
     )
     return (
-        plant.units.withColumn("start_day", start_day)
-        .join(labor_rollup(plant), "unit_id", "left")
+        plant.units.join(labor_rollup(plant), "unit_id", "left")
         .join(material_rollup(plant), "unit_id", "left")
         .join(quality_rollup(plant), "unit_id", "left")
         .fillna({"total_rework_cost": 0.0, "final_qc_status": "Pass"})
-        .withColumns({"total_cost": total, "end_day": _end_day(plant.settings)})
-        .withColumn("production_end_date_id", to_date_id("end_day"))
-        .select(
-            *UNITS.columns,
-            "production_end_date_id",
-            *MEASURES,
-            "final_qc_status",
-            is_final.alias("is_final"),
-            EXACT_LABOR,
-        )
+        .withColumn("total_cost", total)
+        .transform(_with_end_date, plant)
+        .withColumn("is_final", is_final)
+        .select(*FINALIZED_COLUMNS)
     )
 
 
@@ -134,23 +133,23 @@ def narrowed_to(plant: Plant, serials: DataFrame) -> Plant:
     return plant
 
 
-def finished_cars(plant: Plant, finalized: DataFrame) -> DataFrame:
+def finished_cars(plant: Plant, finalized: DataFrame, *further: str) -> DataFrame:
     """The final cars of known trims, with model, options, dates, measures and exact labor."""
-    calendar = plant.settings.calendar
     model = ("model_name", "segment", "engine_type", "trim_name")
-    start = day_attributes("production_start_date", "year", "quarter", "month", "month_name")
     return (
         finalized.filter("is_final")
         .join(plant.trims.select("trim_id", *model), "trim_id")
-        .withColumn("production_start_date", calendar_day("production_start_date_id", calendar))
+        .transform(with_day, plant, "production_start_date_id", "start_")
+        .transform(with_day, plant, "production_end_date_id", "end_")
         .select(
             "unit_id",
+            *further,
             *model,
             *OPTIONS,
             "shift_name",
-            "production_start_date",
-            *[value.alias(f"start_{name}") for name, value in start.items()],
-            calendar_day("production_end_date_id", calendar).alias("production_end_date"),
+            F.col("start_full_date").alias("production_start_date"),
+            *[f"start_{name}" for name in ("year", "quarter", "month", "month_name")],
+            F.col("end_full_date").alias("production_end_date"),
             *MEASURES,
             "final_qc_status",
             EXACT_LABOR,
@@ -201,10 +200,29 @@ def outcome_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _end_day(settings: Settings) -> Column:
-    """The start day plus one day for each begun shift after the first, within the calendar."""
-    shift = settings.line.shift_minutes * 100
-    further_shifts = whole_quotient(scaled("total_actual_cycle_time_minutes") - 1, shift)
-    days_left = F.datediff(F.lit(settings.calendar.last_day), "start_day")
-    further_days = F.least(F.greatest(further_shifts, F.lit(0)), days_left)
-    return F.date_add("start_day", further_days.cast("int"))
+def _with_end_date(cars: DataFrame, plant: Plant) -> DataFrame:
+    """The end is one calendar day on for each begun shift after the first, within the calendar.
+
+    In a supplied calendar, ``start_day`` counts rows, so that days in its gaps are skipped.
+    """
+    shift, calendar = plant.settings.line.shift_minutes * 100, plant.settings.calendar
+    begun = whole_quotient(scaled("total_actual_cycle_time_minutes") - 1, shift)
+    further_days = F.least(F.greatest(begun, F.lit(0)), "days_left").cast("int")
+    if plant.supplied_calendar is None:
+        return (
+            cars.withColumn("start_day", calendar_day("production_start_date_id", calendar))
+            .withColumn("days_left", F.datediff(F.lit(calendar.last_day), "start_day"))
+            .withColumn("end_day", F.date_add("start_day", further_days))
+            .withColumn("production_end_date_id", to_date_id("end_day"))
+        )
+    number = F.row_number().over(across_summary("date_id"))
+    days = plant.supplied_calendar.select(
+        "date_id", number.alias("day"), (F.count("*").over(across_summary()) - number).alias("left")
+    )
+    starts = days.toDF("production_start_date_id", "start_day", "days_left")
+    ends = days.select(F.col("date_id").alias("production_end_date_id"), "day")
+    return (
+        cars.join(starts, "production_start_date_id", "left")
+        .withColumn("day", F.col("start_day") + further_days)
+        .join(ends, "day", "left")
+    )

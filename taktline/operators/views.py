@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from taktline.operators import costs, defects, labor, oee, units
 from taktline.operators.dimensions import calendar_days
+from taktline.operators.finalized import finalized_units
 from taktline.operators.tallies import per_operation
+from taktline.sources import normalized
 from taktline.sources.plant import Plant
-from taktline.sources.schema import DATES, PLANT_TABLES, UNITS
+from taktline.sources.schema import DATES, DEFECTS, OPERATIONS, PLANT_TABLES, UNITS
 
 VIEW_NAMES = (
     "vw_unit_summary",
@@ -17,7 +19,6 @@ VIEW_NAMES = (
     "vw_cost_breakdown",
     "vw_oee_daily",
 )
-FINALIZED_UNITS = "finalized_unit"
 
 
 def reporting_views(plant: Plant, finalized: DataFrame, tallies: DataFrame) -> dict[str, DataFrame]:
@@ -36,13 +37,17 @@ def reporting_views(plant: Plant, finalized: DataFrame, tallies: DataFrame) -> d
 def register_catalog(plant: Plant) -> dict[str, DataFrame]:
     """Make the tables, the calendar and the views available to SQL, and return them.
 
-    The names are temporary views of the session. Facts appear without their copies, and the
-    table of cars also has their measures, which are computed only if a statement uses them.
+    The names are temporary views of the session. Facts appear without their copies, operations
+    and defects with their ``month_id``, and cars with their measures. The tables of a warehouse in
+    the normalized layout appear as they were loaded.
     """
-    finalized = units.finalize(plant)
+    finalized = finalized_units(plant)
     catalog = {table.name: plant.distinct(table) for table in PLANT_TABLES}
+    catalog |= {table.name: plant.by_month(table) for table in (OPERATIONS, DEFECTS)}
     catalog[DATES.name] = calendar_days(plant)
     catalog[UNITS.name] = finalized.drop(units.EXACT_LABOR)
+    if plant.supplied_calendar is not None:
+        catalog |= {t.name: plant.stored_table(t.name, t.key).read() for t in normalized.TABLES}
     catalog |= reporting_views(plant, finalized, per_operation(plant))
     for name, rows in catalog.items():
         rows.createOrReplaceTempView(name)

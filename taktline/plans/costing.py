@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from taktline.functions.parallel import run_together
-from taktline.operators import costs, units
-from taktline.operators.views import FINALIZED_UNITS
+from taktline.operators import audits, costs, margins, units
+from taktline.operators.finalized import FINALIZED_UNITS, basis, finalized_units, publish
+from taktline.operators.loading import ConstraintViolation
 from taktline.settings import DEFAULTS, Settings
-from taktline.sources.folders import materialize
+from taktline.sources.folders import Location, materialize
 from taktline.sources.plant import Plant
+from taktline.sources.schema import MEASURES
+from taktline.sources.tables import Mode
 from taktline.sources.workspace import Report, Workspace
 
 UNFINISHED_UNITS = "unfinished_unit"
@@ -40,11 +43,14 @@ def unit_finalize(
     """Roll operations, material and defects up to each car: hours, costs, end date and status.
 
     The new table replaces the earlier one only once it is complete. Cars that are not final are
-    kept out of the views and listed in a table of their own, with what they lack.
+    kept out of the views and listed in a table of their own, with what they lack. Once a
+    warehouse is finalized into itself, its views read this table until one of its inputs changes.
     """
-    workspace = Workspace(spark, output)
+    plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
     table = workspace.table(FINALIZED_UNITS, "unit_id")
-    finalized = table.replace(units.finalize(Plant(spark, source, settings)))
+    is_own = Location(spark, str(source)).qualified() == workspace.warehouse.qualified()
+    publish(table, units.finalize(plant), Mode.REPLACE, basis(plant) if is_own else {})
+    finalized = table.read()
     statuses = Report("unit_qc_status", units.status_counts(finalized), ["final_qc_status"])
     run_together(
         spark,
@@ -54,10 +60,23 @@ def unit_finalize(
         ],
     )
     return finalized.select(
-        "unit_id", "production_end_date_id", *units.MEASURES, "final_qc_status", "is_final"
+        "unit_id", "production_end_date_id", *MEASURES, "final_qc_status", "is_final"
     )
 
 
+def check_finalized_units(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, strict: bool = False
+) -> DataFrame:
+    """List every finalized car whose hours, costs or end date are missing or negative.
+
+    With ``strict``, a single finding fails the job.
+    """
+    findings = audits.broken_unit_rules(finalized_units(Plant(spark, source, settings)))
+    if strict and (n_findings := findings.count()):
+        raise ConstraintViolation(f"finalized cars break the rules in {n_findings} places")
+    return findings
+
+
 def vw_unit_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """View: one wide row per finished car, with its model, options, dates, costs and status."""
     return _finished_cars(Plant(spark, source, settings)).drop(units.EXACT_LABOR)
@@ -83,11 +102,25 @@ def cost_report(
 ) -> DataFrame:
     """Write the cost reports; return the mean of the monthly color means per model and trim."""
     plant = Plant(spark, source, settings)
-    finalized = materialize(units.finalize(plant))
+    finalized = materialize(finalized_units(plant))
     reports = cost_reports(costs.breakdown(units.finished_cars(plant, finalized)), finalized)
     return Workspace(spark, output).save_reports(*reports)[0]
 
 
+def cost_variance_report(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Explain, per model and month, why cars cost more or less than planned.
+
+    The planned material, the price and quantity variances, the standard labor, the time variance
+    and the rework add up to what the cars cost, but for rounding.
+    """
+    plant = Plant(spark, source, settings)
+    rows = margins.cost_variances(plant, finalized_units(plant))
+    report = Report("cost_variance", rows, margins.MODEL_MONTH)
+    return Workspace(spark, output).save_reports(report)[0]
+
+
 def cost_by_model_trim_weighted(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -111,12 +144,12 @@ def cost_component_split(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Divide the total cost of all final cars into material, labor and rework."""
-    return costs.component_split(units.finalize(Plant(spark, source, settings)))
+    return costs.component_split(finalized_units(Plant(spark, source, settings)))
 
 
 def unit_cost_profile(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe the cost per car exactly: count, mean, deviation, extremes and quartiles."""
-    return costs.distribution(units.finalize(Plant(spark, source, settings)))
+    return costs.distribution(finalized_units(Plant(spark, source, settings)))
 
 
 def first_pass_yield(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -128,8 +161,8 @@ def qc_status_distribution(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count all released cars, finished or not, by quality status."""
-    return units.status_counts(units.finalize(Plant(spark, source, settings)))
+    return units.status_counts(finalized_units(Plant(spark, source, settings)))
 
 
 def _finished_cars(plant: Plant) -> DataFrame:
-    return units.finished_cars(plant, units.finalize(plant))
+    return units.finished_cars(plant, finalized_units(plant))

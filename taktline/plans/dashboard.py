@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from taktline.functions.frames import literal_frame, union_all
 from taktline.functions.parallel import run_together
-from taktline.operators import defects, suppliers, tallies, units
-from taktline.operators.views import FINALIZED_UNITS, VIEW_NAMES, reporting_views
+from taktline.operators import defects, suppliers, tallies
+from taktline.operators.finalized import FINALIZED_UNITS, finalized_units
+from taktline.operators.views import VIEW_NAMES, reporting_views
 from taktline.plans.costing import cost_reports, unit_finalize
 from taktline.plans.line import labor_reports, oee_reports
 from taktline.plans.quality import defect_reports
@@ -55,7 +56,7 @@ def bi_export(
     if ``defect_risk_training`` has left them in ``output``, and are skipped otherwise.
     """
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    finalized, totals = materialize_together(units.finalize(plant), tallies.summary(plant))
+    finalized, totals = materialize_together(finalized_units(plant), tallies.summary(plant))
     views = reporting_views(plant, finalized, totals)
     reports = _all_reports(plant, views, finalized, totals)
     workspace.save_reports(*[report for report in reports if report.name in DASHBOARD_REPORTS])

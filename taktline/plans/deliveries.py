@@ -6,23 +6,21 @@ from the distinct rows of the source, valid or not.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.frames import union_all
+from taktline.functions.frames import literal_frame, union_all
 from taktline.functions.parallel import run_together
-from taktline.operators import corrections, units
-from taktline.operators.views import FINALIZED_UNITS
+from taktline.operators import corrections, finalized, units
 from taktline.plans.costing import UNFINISHED_UNITS
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.deliveries import parse_deliveries
 from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
-from taktline.sources.schema import DEFECTS, DELIVERED_FILES, OPERATIONS, TableSpec
-from taktline.sources.tables import Mode, Table, Version
+from taktline.sources.schema import DEFECTS, OPERATIONS, TableSpec
+from taktline.sources.tables import REASON, Mode, Table
 from taktline.sources.workspace import Workspace
 
 
@@ -31,7 +29,7 @@ def csv_operation_ingest(
 ) -> DataFrame:
     """Read delivered operation files into a staging table, marking the unreadable lines.
 
-    The files are the rows of the table ``raw_csv_file``, or real files in the folder
+    The files are the rows of the table ``raw_csv_file``, or real files anywhere in the folder
     ``raw_csv_file/fact_station_operation``. Files that are already staged are not read again.
     Unreadable lines are quarantined with their file, line number and text.
     """
@@ -62,13 +60,14 @@ def warehouse_append(
     )
     lines, plant = staging.read(), workspace.overlay(plant)
     log = workspace.table("operation_load_log", "file_id")
-    files = _files_for(plant, OPERATIONS).select("file_id")
+    files = plant.delivered_files(OPERATIONS).select("file_id")
     undecided = files.join(log.read(), "file_id", "left_anti") if log.exists() else files
     log.append(corrections.file_verdicts(undecided, lines, staging.quarantine(), plant))
 
     loaded = log.read().filter(F.col("status") == "loaded")
     rows = corrections.lines_of(loaded, lines).select(*OPERATIONS.columns)
-    target.append(corrections.not_yet_stored(rows, plant.operations, OPERATIONS.key))
+    fresh = corrections.not_yet_stored(rows, plant.operations, OPERATIONS.key)
+    finalized.change_facts(workspace, target, fresh, Mode.APPEND)
     return log.read()
 
 
@@ -79,8 +78,8 @@ def operation_corrections_merge(
 
     Returns the merged table, with what the corrections did to each row and the winning file.
     """
-    merge = _prepare_merge(Plant(spark, source, settings), Workspace(spark, output), OPERATIONS)
-    return merge.publish().select(*OPERATIONS.data_columns, "merge_action", "source_file_id")
+    merged = _merge(Plant(spark, source, settings), Workspace(spark, output), OPERATIONS)
+    return merged.select(*OPERATIONS.data_columns, "merge_action", "source_file_id")
 
 
 def defect_corrections_merge(
@@ -90,8 +89,8 @@ def defect_corrections_merge(
 
     Returns the merged table, with what the corrections did to each row.
     """
-    merge = _prepare_merge(Plant(spark, source, settings), Workspace(spark, output), DEFECTS)
-    return merge.publish().select(*DEFECTS.data_columns, "merge_action")
+    merged = _merge(Plant(spark, source, settings), Workspace(spark, output), DEFECTS)
+    return merged.select(*DEFECTS.data_columns, "merge_action")
 
 
 def unit_refinalize(
@@ -99,66 +98,56 @@ def unit_refinalize(
 ) -> DataFrame:
     """Apply delivered corrections, and finalize again only the cars that they touch.
 
-    A correction touches the car on its line and the car that the row had before. Returns each
-    car whose cost, status or end date has changed, with the values before and after its latest
-    change. The merges are published last, so a rerun after a stop finds the same cars again.
+    Every merge and append notes the cars that its rows name or named, also when it runs by itself,
+    and this job works those off. Returns each car whose cost, status or end date this has changed,
+    with the values before and after. A rerun after a stop returns what the stopped run would have.
     """
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    merges = run_together(
-        spark, [partial(_prepare_merge, plant, workspace, spec) for spec in (OPERATIONS, DEFECTS)]
+    warehouse = Plant(spark, workspace.warehouse.path, settings)
+    cars = workspace.table(finalized.FINALIZED_UNITS, "unit_id")
+    if not cars.exists() or finalized.has_untracked_changes(cars, warehouse):
+        all_cars = units.finalize(workspace.overlay(plant))
+        finalized.publish(cars, all_cars, Mode.REPLACE, finalized.basis(warehouse))
+    pending = workspace.table(finalized.PENDING_UNITS)
+    nothing_pending = literal_frame(spark, [], "unit_id string")
+    if not pending.exists():
+        pending.replace(nothing_pending)
+    run_together(spark, [partial(_merge, plant, workspace, spec) for spec in (OPERATIONS, DEFECTS)])
+
+    touched = materialize(pending.read().distinct())
+    renewed = materialize(units.finalize(units.narrowed_to(workspace.overlay(plant), touched)))
+    previous = corrections.stored_for(touched, cars.read(), "unit_id")
+    # The label keeps the changes of a run that was stopped after it had updated the cars.
+    changes = workspace.table("unit_change").replace(
+        units.outcome_changes(previous, renewed), label=pending.changes()[-1].folder.name
     )
-    plant, finalized = workspace.overlay(plant), workspace.table(FINALIZED_UNITS, "unit_id")
-    if not finalized.exists():
-        finalized.replace(units.finalize(plant))
-
-    touched = materialize(union_all(merge.touched_serials() for merge in merges).distinct())
-    merged = plant.with_tables({merge.spec: merge.merged() for merge in merges}, unique=True)
-    renewed = materialize(units.finalize(units.narrowed_to(merged, touched)))
-
-    changes = workspace.table("unit_change", "unit_id")
-    previous = corrections.stored_for(touched, finalized.read(), "unit_id")
-    changes.upsert(units.outcome_changes(previous, renewed))
-    finalized.upsert(renewed)
-    workspace.table(UNFINISHED_UNITS).replace(units.unfinished(finalized.read()))
-    for merge in merges:
-        merge.publish()
-    return changes.read()
-
-
-@dataclass(frozen=True)
-class _Merge:
-    """Corrections to one table that are written but not yet published."""
-
-    spec: TableSpec
-    table: Table
-    pending: Version
-    lines: DataFrame
-
-    def merged(self) -> DataFrame:
-        return self.table.read(self.pending)
-
-    def touched_serials(self) -> DataFrame:
-        return corrections.touched_serials(self.lines, self.merged(), self.spec)
-
-    def publish(self) -> DataFrame:
-        self.pending.publish()
-        self.table.compact_if_due()
-        return self.table.read().withColumn("merge_action", corrections.merge_action(self.spec))
-
-
-def _prepare_merge(plant: Plant, workspace: Workspace, spec: TableSpec) -> _Merge:
-    """Stage the valid lines, quarantine the others, and write the upsert without publishing it."""
-    parsed = parse_deliveries(plant.raw(DELIVERED_FILES), spec)
-    staging = workspace.table(f"{spec.name}_correction")
-    lines, target = run_together(
+    finalized.publish(cars, renewed, Mode.UPSERT, finalized.basis(warehouse))
+    workspace.table(UNFINISHED_UNITS).replace(units.unfinished(cars.read()))
+    pending.replace(nothing_pending)
+    return changes
+
+
+def _merge(plant: Plant, workspace: Workspace, spec: TableSpec) -> DataFrame:
+    """Apply the valid lines of the files not seen before, and quarantine the others.
+
+    The files count as seen only once the table has changed, and applying a line twice does nothing.
+    """
+    log = workspace.table(f"{spec.name}_correction")
+    parsed = parse_deliveries(plant.delivered_files(spec, _files_in(log)), spec)
+    arrived, target = run_together(
         plant.spark,
         [
-            partial(staging.replace, corrections.with_rule_violations(parsed, spec)),
+            partial(log.stage, corrections.with_rule_violations(parsed, spec), Mode.APPEND),
             partial(_stored, plant, workspace, spec),
         ],
     )
-    pending = target.stage(corrections.corrected_rows(lines, target.read(), spec), Mode.UPSERT)
-    return _Merge(spec, target, pending, lines)
+    lines = arrived.written().filter(F.col(REASON).isNull())
+    changed = corrections.corrected_rows(lines, target.read(), spec)
+    finalized.change_facts(workspace, target, changed, Mode.UPSERT)
+    arrived.publish()
+    log.compact_if_due()
+    merged = corrections.with_provenance(target.read(), spec)
+    return merged.withColumn("merge_action", corrections.merge_action(spec))
 
 
 def _stored(plant: Plant, workspace: Workspace, spec: TableSpec) -> Table:
@@ -168,14 +157,14 @@ def _stored(plant: Plant, workspace: Workspace, spec: TableSpec) -> Table:
     return table
 
 
-def _files_for(plant: Plant, spec: TableSpec) -> DataFrame:
-    return plant.raw(DELIVERED_FILES).filter(F.col("table_name") == spec.name)
+def _files_in(lines: Table) -> DataFrame | None:
+    if not lines.exists():
+        return None
+    return union_all([lines.read(), lines.quarantine()]).select("file_id").distinct()
 
 
 def _stage_new_files(plant: Plant, workspace: Workspace) -> Table:
-    staging, files = workspace.table("staged_operation"), _files_for(plant, OPERATIONS)
-    if staging.exists():
-        seen = union_all([staging.read(), staging.quarantine()]).select("file_id").distinct()
-        files = files.join(seen, "file_id", "left_anti")
+    staging = workspace.table("staged_operation")
+    files = plant.delivered_files(OPERATIONS, _files_in(staging))
     staging.append(parse_deliveries(files, OPERATIONS))
     return staging

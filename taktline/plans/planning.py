@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from taktline.functions.columns import or_zero
 from taktline.functions.exact import exact_sum
 from taktline.functions.parallel import run_together
-from taktline.operators import dimensions, materials, orders, routing, units
+from taktline.operators import dimensions, materials, orders, routing
+from taktline.operators.finalized import finalized_units
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.plant import Plant
-from taktline.sources.schema import DATES
+from taktline.sources.schema import DATES, MEASURES
 from taktline.sources.workspace import Report, Workspace
 
 
@@ -86,7 +87,7 @@ def order_unit_explosion(
     The written table also has the cost and quality columns, empty until the cars are built.
     """
     cars = orders.release_units(Plant(spark, source, settings))
-    blanks = {name: F.lit(None).cast("double") for name in units.MEASURES}
+    blanks = {name: F.lit(None).cast("double") for name in MEASURES}
     blanks["final_qc_status"] = F.lit(None).cast("string")
     written = Workspace(spark, output).table("planned_unit").replace(cars.withColumns(blanks))
     return written.drop(*blanks)
@@ -114,6 +115,17 @@ def material_usage_build(
     return written
 
 
+def material_requirements_plan(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Turn the orders into a weekly purchasing plan: parts, suppliers, deadlines and spend.
+
+    Every order counts, built or not, and no stock is netted off.
+    """
+    plan = materials.weekly_requirements(Plant(spark, source, settings))
+    return Workspace(spark, output).table("planned_purchase").replace(plan)
+
+
 def material_reconciliation(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -124,4 +136,4 @@ def material_reconciliation(
 def order_fulfilment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow every order to its finished cars: quantity, quality, cost and lead time."""
     plant = Plant(spark, source, settings)
-    return orders.fulfilment(plant, units.finalize(plant))
+    return orders.fulfilment(plant, finalized_units(plant))

@@ -14,7 +14,7 @@ from taktline.operators.risk import evaluation, features, rule, tuning
 from taktline.operators.risk.features import LABEL, Encoder, Patterns, Scaler, Split
 from taktline.operators.risk.models import RISK, Forest, Logistic, score_by_pattern
 from taktline.settings import DEFAULTS, Settings
-from taktline.sources.folders import materialize
+from taktline.sources.folders import Location, materialize
 from taktline.sources.plant import Plant
 from taktline.sources.schema import OPERATIONS
 from taktline.sources.workspace import Report, Workspace
@@ -85,12 +85,10 @@ def defect_factor_fit(
     rate of each combination.
     """
     fit = tuning.fit_factors(Plant(spark, source, settings))
-    levels = [(*level, value) for level, value in fit.multipliers.items()]
-    multipliers = literal_frame(spark, levels, "factor string, level string, multiplier double")
     outcome = (fit.base_rate, fit.converged)
     base = literal_frame(spark, [outcome], "base_rate double, converged boolean")
     Workspace(spark, output).save_reports(
-        Report("defect_factor_multipliers", multipliers, ["factor", "level"]),
+        Report("defect_factor_multipliers", fit.multipliers, ["factor", "level"]),
         Report("defect_factor_base_rate", base),
     )
     return fit.cells
@@ -175,11 +173,15 @@ def defect_risk_training(
     """Train both classifiers on a stratified split and compare them on the held-out operations.
 
     Also reports their confusion matrices, the forest's feature importances and the riskiest
-    combinations of station type and part category.
+    combinations of station type and part category. With an ``output``, the forest is saved in a
+    new numbered folder of ``models/stratified_forest``.
     """
     patterns = _split_by_label(Plant(spark, source, settings))
     fits = [partial(kind.fit, patterns, settings.training) for kind in (Logistic, Forest)]
     logistic, forest = run_together(spark, fits)
+    workspace = Workspace(spark, output)
+    if output and isinstance(forest, Forest):
+        forest.save((workspace.models / "stratified_forest").next_numbered())
     forest_scores = materialize(forest.score(patterns.test))
     scores = {"Logistic Regression": logistic.score(patterns.test), "Random Forest": forest_scores}
 
@@ -190,7 +192,7 @@ def defect_risk_training(
     confusion = metrics.select("model", "best_threshold", *evaluation.CONFUSION)
     importances = evaluation.feature_importances(spark, forest)
     combinations = evaluation.risky_combinations(forest_scores)
-    return Workspace(spark, output).save_reports(
+    return workspace.save_reports(
         Report("defect_model_comparison", metrics.drop(*evaluation.CONFUSION), ["model"]),
         Report("defect_model_confusion", confusion, ["model"]),
         Report("defect_feature_importance", importances, ["importance_rank"]),
@@ -199,19 +201,24 @@ def defect_risk_training(
 
 
 def risk_feature_importance(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, model: str | None = None
 ) -> DataFrame:
-    """Rank the features by how much the trained forest relies on them."""
+    """Rank the features by how much the forest relies on them: a saved ``model``, or a new one."""
+    if model:
+        return evaluation.feature_importances(spark, Forest.load(Location(spark, model)))
     patterns = _split_by_label(Plant(spark, source, settings))
     return evaluation.feature_importances(spark, Forest.fit(patterns, settings.training))
 
 
 def risk_high_risk_combinations(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, model: str | None = None
 ) -> DataFrame:
-    """Rank station types and their part categories by the forest's risk on held-out operations."""
-    patterns = _split_by_label(Plant(spark, source, settings))
-    forest = Forest.fit(patterns, settings.training)
+    """Rank station types and their part categories by the forest's risk on held-out operations.
+
+    ``model`` is the folder of a forest that :func:`defect_risk_training` saved, to spare a new fit.
+    """
+    patterns, training = _split_by_label(Plant(spark, source, settings)), settings.training
+    forest = Forest.load(Location(spark, model)) if model else Forest.fit(patterns, training)
     return evaluation.risky_combinations(forest.score(patterns.test))
 
 

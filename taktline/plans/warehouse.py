@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from functools import partial
-from graphlib import TopologicalSorter
-from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taktline.functions.columns import mapped
 from taktline.functions.frames import literal_frame
 from taktline.functions.parallel import run_together
-from taktline.operators import constraints, controls, defects, screening, views
+from taktline.operators import audits, constraints, controls, defects, views
 from taktline.operators.dimensions import calendar_days
+from taktline.operators.loading import StagedLoad
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources.csv_tables import write_csv
+from taktline.sources.folders import materialize
 from taktline.sources.plant import Plant
 from taktline.sources.schema import DATES, PLANT_TABLES, TableSpec, foreign_keys
-from taktline.sources.tables import Mode, Version
+from taktline.sources.tables import REASON, Mode
 from taktline.sources.workspace import Report, Workspace
+from taktline.streaming.monitors import MONITORS
 
 REPAIRS_BY_STATION_TYPE_SQL = """
 SELECT station_type,
@@ -30,10 +33,6 @@ GROUP BY station_type, resolution
 """
 
 
-class ConstraintViolation(Exception):
-    """A strict load found rows that break a constraint."""
-
-
 def warehouse_load(
     spark: SparkSession,
     source: str,
@@ -44,30 +43,34 @@ def warehouse_load(
 ) -> DataFrame:
     """Reset the warehouse and load every raw table under its constraints.
 
-    Copies are dropped, and rows that break a rule, a unique key or a foreign key go to their
-    table's quarantine with a reason. No value is repaired. All tables are written before any is
-    published, so with ``strict`` a single violation leaves the previous warehouse as it was.
-    Returns each table's raw, repeated, rejected and loaded rows.
+    Copies are dropped. Unreadable CSV lines, and rows that break a rule, a unique key or a foreign
+    key, go to their table's quarantine with a reason. No value is repaired. All tables are written
+    first and then published in one step, which also drops the tables that built on the old ones.
+    With ``strict``, a single violation leaves the previous warehouse as it was. Returns each
+    table's raw, repeated, rejected and loaded rows.
     """
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    staged = _stage_tables(plant, workspace)
-
-    def count(spec: TableSpec) -> tuple[str, int, int, int, int]:
-        table, version = workspace.plant_table(spec), staged[spec]
-        frames = (plant.raw(spec), table.quarantine(version), table.read(version))
-        n_rows, n_rejected, n_loaded = (rows.count() for rows in frames)
-        return spec.name, n_rows, n_rows - n_rejected - n_loaded, n_rejected, n_loaded
-
-    counts = run_together(spark, [partial(count, spec) for spec in PLANT_TABLES])
-    rejections = [f"{n_rejected} in {name}" for name, _, _, n_rejected, _ in counts if n_rejected]
-    if strict and rejections:
-        raise ConstraintViolation(f"rows break the constraints: {', '.join(rejections)}")
-
-    workspace.plant_table(DATES).replace(calendar_days(plant))
-    for version in staged.values():
-        version.publish()
-    columns = "table_name string, n_rows long, n_repeated long, n_rejected long, n_loaded long"
-    summary = literal_frame(spark, counts, columns)
+    n_rows: dict[str, int] = {}
+
+    def read(spec: TableSpec) -> DataFrame:
+        rows = plant.unchecked(spec)
+        # The facts are read more than once, but CSV should be parsed only once.
+        rows = materialize(rows) if spec.is_fact and REASON in rows.columns else rows
+        n_rows[spec.name] = rows.count()
+        return rows
+
+    references = {spec: foreign_keys(spec) for spec in PLANT_TABLES}
+    load = StagedLoad.write(workspace, references, read, settings.calendar)
+    summary = load.summary(strict=strict).select(
+        "table_name",
+        mapped("table_name", n_rows).cast("long").alias("n_rows"),
+        "n_repeated",
+        (F.col("n_malformed") + F.col("n_rejected")).alias("n_rejected"),
+        "n_loaded",
+    )
+    calendar = workspace.plant_table(DATES).stage(calendar_days(plant), Mode.REPLACE)
+    workspace.reset([calendar, *load.versions.values()])
+
     names = [(name,) for name in workspace.table_names()]
     listing = literal_frame(spark, names, "table_name string")
     top_parts = defects.top_parts(workspace.overlay(plant))
@@ -108,6 +111,23 @@ def check_foreign_keys(
     return constraints.orphan_counts(Plant(spark, source, settings))
 
 
+def check_fact_consistency(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count facts that contradict each other: cars and orders, defects and operations, and totals.
+
+    :func:`fact_consistency_offenders` lists the rows behind the counts.
+    """
+    return audits.contradiction_counts(Plant(spark, source, settings))
+
+
+def fact_consistency_offenders(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List, by table and key, every fact that contradicts another, with the rule that it breaks."""
+    return audits.contradictions(Plant(spark, source, settings))
+
+
 def table_row_counts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the stored rows of every table, copies included."""
     plant = Plant(spark, source, settings)
@@ -150,32 +170,12 @@ def warehouse_sql_query(
 ) -> DataFrame:
     """Run any Spark SQL over the tables, the calendar and the reporting views, by their names.
 
-    ``SHOW VIEWS`` lists the names. The default statement sums up repairs per station type.
+    ``SHOW VIEWS`` lists the names, which in a warehouse include the monitors' live tables. The
+    default statement sums up repairs per station type.
     """
-    views.register_catalog(Plant(spark, source, settings))
+    plant = Plant(spark, source, settings)
+    views.register_catalog(plant)
+    for monitor in MONITORS.values():
+        if table := plant.stored_table(monitor.name, *monitor.key):
+            table.read().createOrReplaceTempView(monitor.name)
     return spark.sql(sql)
-
-
-def _stage_tables(plant: Plant, workspace: Workspace) -> dict[TableSpec, Version]:
-    """Screen and write all tables, parents first and independent ones at the same time."""
-    checks = [partial(screening.may_have_conflicts, plant.raw(spec), spec) for spec in PLANT_TABLES]
-    contested = set(compress(PLANT_TABLES, run_together(plant.spark, checks)))
-    staged: dict[TableSpec, Version] = {}
-    accepted: dict[TableSpec, DataFrame] = {}
-
-    def stage(spec: TableSpec) -> None:
-        rows = screening.screen(plant.raw(spec), spec, accepted, plant.settings.calendar)
-        if spec in contested:
-            rows = screening.settle_conflicts(rows, spec)
-        table = workspace.plant_table(spec)
-        staged[spec] = table.stage(rows, Mode.REPLACE)
-        accepted[spec] = table.read(staged[spec])
-
-    order = TopologicalSorter(
-        {spec: {key.parent for key in foreign_keys(spec)} - {DATES} for spec in PLANT_TABLES}
-    )
-    order.prepare()
-    while ready := order.get_ready():
-        run_together(plant.spark, [partial(stage, spec) for spec in ready])
-        order.done(*ready)
-    return staged

@@ -193,6 +193,13 @@ class Training:
     max_iterations: int = 1000
     n_trees: int = 200
     max_depth: int = 10
+    # The bootstrap draws the rows of one feature pattern and label in at most this many equal
+    # shares, which keeps their whole weight. With None, or 0 in a file, it draws every row itself.
+    draws_per_pattern: int | None = 16
+    # The thresholds that a tree tries on a numeric feature.
+    split_candidates: int = 64
+    # The tasks among which the draws are dealt. Like the seed, it changes which are drawn.
+    forest_tasks: int = 8
     seed: int = 42
 
 
@@ -202,12 +209,19 @@ class Monitoring:
 
     alert_threshold: float = 0.015
     period_days: int = 7
-    # How far apart a defect and its operation may arrive, and how far out of order a feed may be.
+    # How far apart a defect and its operation may arrive.
     match_hours: int = 168
-    disorder_hours: int = 24
-    # How long the id of a processed row is kept to recognize its copies; None is for good.
-    forget_ids_after_hours: int | None = None
-    backfill_deliveries: int = 3
+    # A batch takes this many files at most, and a first run is cut into at least this many batches.
+    max_files_per_batch: int = 1000
+    backfill_batches: int = 3
+
+
+@dataclass(frozen=True)
+class Sources:
+    """How raw tables are read."""
+
+    # Whether quoted CSV fields may hold line breaks. If not, large files are split between tasks.
+    csv_line_breaks: bool = True
 
 
 @dataclass(frozen=True)
@@ -224,6 +238,7 @@ class Settings:
     risk_rule: RiskRule = field(default_factory=RiskRule)
     training: Training = field(default_factory=Training)
     monitoring: Monitoring = field(default_factory=Monitoring)
+    sources: Sources = field(default_factory=Sources)
 
     def override(self, **sections: Mapping[str, Any]) -> Settings:
         """A copy with some values changed, as in ``override(costing={"labor_burden": 2})``."""

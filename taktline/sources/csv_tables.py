@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taktline.sources.folders import Location
 from taktline.sources.schema import COLUMN_DEFAULTS, TableSpec
+from taktline.sources.tables import RAW_LINE, REASON
 
 _DIALECT = {
     "header": True,
@@ -20,6 +20,7 @@ _DIALECT = {
 # Spark reads a bare empty field as null under any null marker. With the default marker it would
 # read a quoted empty field as null too, so the marker is set to a Unicode noncharacter.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
+_MISSHAPEN = "_misshapen_line"
 
 
 def write_csv(rows: DataFrame, path: str, *, overwrite: bool = True) -> None:
@@ -35,28 +36,42 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return spark.read.options(**_DIALECT, **options, mode="FAILFAST").csv(path, schema=schema)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
-    """A plant table from CSV files with one common header, typed as declared.
+def read_csv_table(
+    spark: SparkSession, path: str, table: TableSpec, *, line_breaks: bool = True
+) -> DataFrame:
+    """A plant table from a CSV file, or a folder of them with one header, typed as declared.
 
-    Columns are found by name. A value that cannot be read fails the job instead of turning
-    into null; files that may be damaged belong in :mod:`taktline.sources.deliveries`.
-
-    A folder is read file by file. A fact table in a single file is split between tasks at its
-    line ends, so its fields may not hold line breaks.
+    Columns are found by name. A line with too few or too many fields, or with a value that cannot
+    be read, has null columns, its text and a reason. Without ``line_breaks`` inside quoted fields,
+    a large file can be split between tasks.
     """
-    is_split = table.is_fact and Location(spark, path).is_file()
-    options = {"multiLine": not is_split, "nullValue": _UNUSED_NULL_MARKER}
-    text = spark.read.options(**_DIALECT, **options, enforceSchema=False).csv(path)
-
-    def column(field: T.StructField) -> Column:
-        if field.name not in text.columns:
-            return F.lit(COLUMN_DEFAULTS.get(field.name)).cast(field.dataType)
-        raw = F.col(field.name)
-        message = F.concat(F.lit(f"unreadable {table.name}.{field.name}: "), raw)
-        failure = F.when(raw != "", F.raise_error(message))
-        return F.coalesce(parse_text(raw, field.dataType, exponents=True), failure)
-
-    return text.select(*[column(field).alias(field.name) for field in table.schema])
+    options = {**_DIALECT, "multiLine": line_breaks, "nullValue": _UNUSED_NULL_MARKER}
+    header = spark.read.options(**options).csv(path).schema
+    # Fields are counted only if all of them are parsed.
+    reader = spark.read.options(**options, enforceSchema=False, columnPruning=False)
+    fields = T.StructType([*header, T.StructField(_MISSHAPEN, T.StringType())])
+    text = reader.csv(path, fields, columnNameOfCorruptRecord=_MISSHAPEN)
+
+    values = {field.name: F.lit(COLUMN_DEFAULTS.get(field.name)) for field in table.schema}
+    reasons = [F.when(F.col(_MISSHAPEN).isNotNull(), "line: field count")]
+    for name in (name for name in table.columns if name in header.names):
+        values[name] = parse_text(F.col(name), table.schema[name].dataType, exponents=True)
+        reasons.append(F.when((F.col(name) != "") & values[name].isNull(), f"{name}: unreadable"))
+    is_read = F.col(REASON).isNull()
+    whole_line = F.to_csv(F.struct(*(text[place] for place in range(len(header)))), {"escape": '"'})
+    return text.withColumn(REASON, F.coalesce(*reasons)).select(
+        *(F.when(is_read, values[f.name]).cast(f.dataType).alias(f.name) for f in table.schema),
+        F.when(~is_read, F.coalesce(_MISSHAPEN, whole_line)).alias(RAW_LINE),
+        REASON,
+    )
+
+
+def refusing_malformed(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Rows that fail their query if one of them stands for a line that could not be read."""
+    if REASON not in rows.columns:
+        return rows
+    failure = F.raise_error(F.concat_ws(": ", F.lit(table.name), REASON, RAW_LINE))
+    return rows.filter(F.when(F.col(REASON).isNull(), True).otherwise(failure))
 
 
 def parse_text(text: Column, data_type: T.DataType, *, exponents: bool = False) -> Column:
@@ -64,7 +79,7 @@ def parse_text(text: Column, data_type: T.DataType, *, exponents: bool = False)
 
     Numbers are plain digits with an optional minus. Integers may end in ``.0``, which is how
     spreadsheet and dataframe tools write an id column that has gaps. With ``exponents``, doubles
-    may be written like ``1.5E7`` too.
+    may be written like ``1.5E7`` too. Dates are ``yyyy-mm-dd``.
     """
     if isinstance(data_type, T.IntegralType):
         digits = F.substring_index(text, ".", 1)
@@ -74,6 +89,9 @@ def parse_text(text: Column, data_type: T.DataType, *, exponents: bool = False)
         exponent = "([eE][-+]?[0-9]+)?" if exponents else ""
         is_number = text.rlike(rf"\A-?[0-9]+(\.[0-9]+)?{exponent}\z")
         return F.when(is_number & (F.abs(number) < float("inf")), number)
+    if isinstance(data_type, T.DateType):
+        is_date = text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+        return F.when(is_date, text.try_cast(data_type))
     return text.try_cast(data_type)
 
 

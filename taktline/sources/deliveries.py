@@ -7,32 +7,50 @@ apart with built-in string functions instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.columns import mapped
+from taktline.functions.joins import within_range_of
 from taktline.sources.csv_tables import parse_text
-from taktline.sources.schema import COLUMN_DEFAULTS, TableSpec
-from taktline.sources.tables import REASON
+from taktline.sources.folders import Location, literal_pattern
+from taktline.sources.schema import COLUMN_DEFAULTS, FLAGS, TableSpec
+from taktline.sources.tables import RAW_LINE, REASON
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files ``<path>/<table name>/*.csv`` in the shape of the table ``raw_csv_file``.
+def read_delivery_folder(
+    path: Location, table_name: str, seen: DataFrame | None = None
+) -> DataFrame:
+    """The CSV files at any depth of a path as rows of ``raw_csv_file``, with their ``file_name``.
 
-    A file is identified by its folder and name, and was delivered when it was last modified.
+    A file was delivered when it was last modified. That time, its length and its path identify it,
+    so one that is sent again under an old name is new. Files with an id in ``seen`` are not opened.
     """
-    files = spark.read.load(
-        path, format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    name = F.substring_index("path", "/", -2)
-    return files.select(
-        F.xxhash64(name).alias("file_id"),
-        F.substring_index(name, "/", 1).alias("table_name"),
+    below_root = F.substr("path", F.lit(len(path.qualified()) + 1))
+    columns = (
+        F.xxhash64(F.lit(table_name), below_root, "modificationTime", "length").alias("file_id"),
+        F.lit(table_name).alias("table_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.col("content").cast("string").alias("csv_text"),
+        below_root.alias("file_name"),
     )
+    reader = path.spark.read.format("binaryFile")
+    reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = reader.load([literal_pattern(path.path)] if path.exists() else [])
+    if seen is not None:
+        # Spark already holds the whole listing in one place; this takes only the new names from it.
+        unseen = files.select("path", columns[0]).join(seen, "file_id", "left_anti").collect()
+        files = reader.load([literal_pattern(file.path) for file in unseen])
+    return files.select(*columns)
+
+
+def unseen_rows(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows of a table of files whose id is not in ``seen``. Older row groups are skipped."""
+    unseen = files.join(seen, "file_id", "left_anti")
+    return within_range_of(unseen, unseen, "delivered_at")
 
 
 def parse_deliveries(files: DataFrame, table: TableSpec) -> DataFrame:
@@ -66,7 +84,7 @@ def parse_deliveries(files: DataFrame, table: TableSpec) -> DataFrame:
         "line_no",
         *[F.when(is_readable, F.col(name)).alias(name) for name in table.data_columns],
         F.col("delivered_at").alias("received_at"),
-        F.when(~is_readable, F.col("line")).alias("raw_line"),
+        F.when(~is_readable, F.col("line")).alias(RAW_LINE),
         REASON,
     )
 
@@ -106,4 +124,5 @@ def _field_text(name: str) -> Column:
     place = F.col(f"place_{name}")
     field = F.get("fields", place - 1)
     default = F.lit(COLUMN_DEFAULTS.get(name)).cast("string")
-    return F.when(place == 0, default).when(~field.isin("", '""'), _unquote(field))
+    text = F.when(place == 0, default).when(~field.isin("", '""'), _unquote(field))
+    return F.coalesce(mapped(text, {"True": "1", "False": "0"}), text) if name in FLAGS else text

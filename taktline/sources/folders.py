@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -25,6 +26,19 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports the files in it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -73,6 +87,11 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def literal_pattern(path: str) -> str:
+    """A path as a pattern for Spark's readers, in which brackets and stars mean only themselves."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> Location:
     """A path that nobody has used, under ``spark.checkpoint.dir``, which all executors can see."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -83,16 +102,22 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, root) / f"taktline-{purpose}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> Location:
+    """A new shared folder that is removed again when the application ends."""
+    folder = new_shared_folder(spark, "scratch")
+    folder.make_folder()
+    file_system, path = folder._resolve()
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, for results that several actions read.
 
     Unlike a cache, the table outlives any executor and tells the optimizer its true size.
-    Its folder is new, and is removed again when the application ends.
     """
-    folder = new_shared_folder(rows.sparkSession, "scratch")
+    folder = new_scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(folder.path)
-    file_system, path = folder._resolve()
-    file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

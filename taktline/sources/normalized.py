@@ -1,8 +1,8 @@
-"""Reading a plant that keeps models, trims, colors, upholstery and shifts in tables of their own.
+"""A plant that keeps models, trims, colors, upholstery and shifts in tables of their own.
 
-In that layout facts carry option ids and no time of arrival. Each table is brought into the flat
-shape of :mod:`taktline.sources.schema`, so all queries and jobs run on it unchanged. An id without
-a match leaves null, which the load then rejects.
+In that layout facts carry option ids and no time of arrival, cars carry their booked totals, and
+the calendar is a table that may have gaps. :func:`flattened` brings each table into the shape of
+:mod:`taktline.sources.schema`, so all queries and jobs run on it unchanged.
 """
 
 from __future__ import annotations
@@ -11,46 +11,113 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taktline.functions.dates import calendar_day
 from taktline.settings import Calendar
-from taktline.sources.schema import DATES, TRIMS, TableSpec, foreign_keys
+from taktline.sources import schema as flat
+from taktline.sources.schema import ForeignKey, TableSpec
 
+DATES = replace(flat.DATES, further_keys=(("full_date",),))
 MODELS = TableSpec(
     "dim_car_model",
     """model_id bigint, model_name string, segment string, engine_type string,
     transmission_type string, drivetrain string, base_price double, standard_labor_hours double,
     standard_cycle_time_minutes double""",
+    further_keys=(("model_name",),),
 )
-TRIM_LEVELS = TableSpec("dim_trim_level", "trim_id bigint, model_id bigint, trim_name string")
-COLORS = TableSpec("dim_color", "color_id bigint, color_name string, color_type string")
-UPHOLSTERY = TableSpec("dim_upholstery", "upholstery_id bigint, material string, color string")
-SHIFTS = TableSpec("dim_shift", "shift_id bigint, shift_name string")
+TRIM_LEVELS = TableSpec(
+    "dim_trim_level",
+    "trim_id bigint, model_id bigint, trim_name string, price_premium double",
+    further_keys=(("model_id", "trim_name"),),
+)
+COLORS = TableSpec(
+    "dim_color",
+    "color_id bigint, color_name string, color_type string, price_premium double",
+    further_keys=(("color_name",),),
+)
+UPHOLSTERY = TableSpec(
+    "dim_upholstery", "upholstery_id bigint, material string, color string, price_premium double"
+)
+SHIFTS = TableSpec(
+    "dim_shift",
+    "shift_id bigint, shift_name string, start_time string, end_time string",
+    further_keys=(("shift_name",),),
+    free_text=("shift_name",),
+)
+STATIONS = replace(flat.STATIONS, ddl=f"{flat.STATIONS.ddl}, max_capacity_per_shift int")
+ORDERS = replace(
+    flat.ORDERS,
+    ddl="""order_id bigint, model_id bigint, trim_id bigint, color_id bigint, upholstery_id bigint,
+    order_date_id int, planned_quantity int, priority_level string""",
+)
+UNITS = replace(
+    flat.UNITS,
+    ddl=f"""unit_id string, order_id bigint, model_id bigint, trim_id bigint, color_id bigint,
+    upholstery_id bigint, production_start_date_id int, production_end_date_id int, shift_id bigint,
+    {", ".join(f"{name} double" for name in flat.MEASURES)}, final_qc_status string""",
+    may_be_zero=flat.MEASURES,
+)
+OPERATIONS = replace(
+    flat.OPERATIONS,
+    ddl="""operation_id bigint, unit_id string, station_id bigint, worker_id bigint,
+    shift_id bigint, date_id int, actual_cycle_time_minutes double,
+    standard_cycle_time_minutes double, downtime_minutes double, downtime_reason string""",
+)
+DEFECTS = replace(flat.DEFECTS, ddl=flat.DEFECTS.ddl.removesuffix(", received_at timestamp_ntz"))
+
+MASTER_TABLES = (
+    DATES, MODELS, TRIM_LEVELS, COLORS, UPHOLSTERY, SHIFTS,
+    flat.SUPPLIERS, flat.PARTS, STATIONS, flat.WORKERS, flat.BOM,
+)
+TABLES = (*MASTER_TABLES, ORDERS, UNITS, OPERATIONS, DEFECTS, flat.USAGE)
+
+# The plant's CSV files may also come as the rows of these two tables.
+MASTER_FILES = TableSpec(
+    "normalized_master_file", "file_id bigint, table_name string, csv_text string"
+)
+FACT_FILES = replace(MASTER_FILES, name="normalized_fact_file")
 
-# What the columns after each option table's key are called in a flat fact.
+# What the columns of each option table are called in a flat fact.
 _FLAT_NAMES = {
-    COLORS: ["color_name", "color_type"],
-    UPHOLSTERY: ["upholstery_material", "upholstery_color"],
-    SHIFTS: ["shift_name"],
+    COLORS: {"color_name": "color_name", "color_type": "color_type"},
+    UPHOLSTERY: {"material": "upholstery_material", "color": "upholstery_color"},
+    SHIFTS: {"shift_name": "shift_name"},
 }
 
 
+def foreign_keys(table: TableSpec) -> list[ForeignKey]:
+    """A column refers to the table whose primary key ends its name, as in ``order_date_id``."""
+    return [
+        ForeignKey(name, parent, parent.key)
+        for name in table.columns[1:]
+        for parent in TABLES
+        if name.endswith(parent.key)
+    ]
+
+
 def flattened(
     table: TableSpec, read: Callable[[TableSpec], DataFrame], calendar: Calendar
 ) -> DataFrame:
-    """One flat table from the normalized ones. A row counts as received on its own date."""
-    if table == TRIMS:
-        return read(TRIM_LEVELS).join(read(MODELS), "model_id", "left").select(*table.columns)
-
-    options = {spec: names for spec, names in _FLAT_NAMES.items() if names[0] in table.columns}
-    looked_up = {name for names in options.values() for name in names}
-    fields = [table.schema[name] for name in table.data_columns if name not in looked_up]
-    fields += [spec.schema[spec.key] for spec in options]
-    ddl = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
-    rows = read(replace(table, ddl=ddl))
-    for spec, names in options.items():
-        rows = rows.join(read(spec).toDF(spec.key, *names), spec.key, "left")
+    """The normalized table behind a flat one, with the columns added that it lacks.
+
+    An id without a match leaves null, and so does one that stands for differing rows, so no fact
+    is ever multiplied. A row counts as received on its own date.
+    """
+
+    def unambiguous(spec: TableSpec, names: dict[str, str]) -> DataFrame:
+        variants = read(spec).select(spec.key, *names).distinct().groupBy(spec.key)
+        is_single = F.count("*") == 1
+        return variants.agg(*(F.when(is_single, F.max(a)).alias(b) for a, b in names.items()))
+
+    if table == flat.TRIMS:
+        models = unambiguous(MODELS, {name: name for name in MODELS.columns[1:]})
+        return read(TRIM_LEVELS).join(models, "model_id", "left")
+    rows = read(next(spec for spec in TABLES if spec.name == table.name))
+    for spec, names in _FLAT_NAMES.items():
+        if spec.key in rows.columns:
+            rows = rows.join(unambiguous(spec, names), spec.key, "left")
     if "received_at" in table.columns:
-        date_id = next(key.column for key in foreign_keys(table) if key.parent == DATES)
-        rows = rows.withColumn("received_at", calendar_day(date_id, calendar).cast("timestamp_ntz"))
-    return rows.select(*table.columns)
+        day = calendar_day(flat.PARTITION_DATES[table.name], calendar)
+        rows = rows.withColumn("received_at", day.cast("timestamp_ntz"))
+    return rows

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taktline.functions.dates import MONTH_ID, month_id
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources import normalized, schema
-from taktline.sources.csv_tables import read_csv_table
-from taktline.sources.deliveries import read_delivery_folder
+from taktline.sources.csv_tables import read_csv_table, refusing_malformed
+from taktline.sources.deliveries import read_delivery_folder, unseen_rows
 from taktline.sources.folders import Location
 from taktline.sources.schema import TableSpec
-from taktline.sources.tables import Table
+from taktline.sources.tables import RAW_LINE, REASON, Table
 
 
 @dataclass(frozen=True)
 class _Input:
+    # Beside the declared columns, these may have others that their source brings.
     rows: DataFrame
     has_copies: bool
 
@@ -50,33 +53,94 @@ class Plant:
     usage = _distinct_rows_of(schema.USAGE)
 
     def raw(self, table: TableSpec) -> DataFrame:
-        """A table as stored, copies included."""
-        return self._input(table).rows
+        """A table as stored, copies included. A CSV line that cannot be read fails the query."""
+        return refusing_malformed(self._input(table).rows, table).select(*table.columns)
 
-    def distinct(self, table: TableSpec) -> DataFrame:
-        """A table with each row once.
+    def unchecked(self, table: TableSpec) -> DataFrame:
+        """As :meth:`raw`, but an unreadable CSV line is a row with its text and a reason."""
+        rows = self._input(table).rows
+        return rows.select(*table.columns, *([RAW_LINE, REASON] if REASON in rows.columns else []))
 
-        Copies share their key, so the shuffle is by key alone. It carries only the columns that
-        the query goes on to use, and a later join on the key needs no further shuffle. Tables
-        of a loaded warehouse are known to be free of copies and are not shuffled at all.
+    def distinct(self, table: TableSpec, *columns: str) -> DataFrame:
+        """A table with each row once. Tables of a loaded warehouse need no shuffle for that.
+
+        Copies share their key, so the shuffle is by key alone, and a later join on the key needs
+        no further one. Where none follows, name the ``columns`` in use: rows are then compared
+        in a hash table, while carrying text along beside a key would have them sorted.
         """
-        source = self._input(table)
-        return source.rows.dropDuplicates([table.key]) if source.has_copies else source.rows
+        rows, has_copies = self.raw(table), self._input(table).has_copies
+        if columns:
+            rows = rows.select(table.key, *columns)
+            return rows.distinct() if has_copies else rows
+        return rows.dropDuplicates([table.key]) if has_copies else rows
+
+    def by_month(self, table: TableSpec) -> DataFrame:
+        """Distinct operations or defects with ``month_id``, by which a warehouse skips files."""
+        rows = self._input(table).rows
+        if MONTH_ID in rows.columns:
+            return rows.select(*table.columns, MONTH_ID)
+        month = month_id(schema.PARTITION_DATES[table.name])
+        return self.distinct(table).withColumn(MONTH_ID, month)
+
+    def delivered_files(self, table: TableSpec, seen: DataFrame | None = None) -> DataFrame:
+        """The files delivered for a table. Those whose ``file_id`` is in ``seen`` are not read."""
+        if schema.DELIVERED_FILES not in self._given:
+            inbox = self._location(schema.DELIVERED_FILES) / schema.DELIVERED_FILES.name
+            if inbox.exists():
+                return read_delivery_folder(inbox / table.name, table.name, seen)
+        files = self.raw(schema.DELIVERED_FILES).filter(F.col("table_name") == table.name)
+        return files if seen is None else unseen_rows(files, seen)
+
+    @cached_property
+    def supplied_calendar(self) -> DataFrame | None:
+        """The days of a warehouse in the normalized layout, which replace those of the settings."""
+        is_normalized = self.stored_table(normalized.MODELS.name) is not None
+        return self.stored_table(schema.DATES.name).read() if is_normalized else None
+
+    @property
+    def booked_units(self) -> DataFrame | None:
+        """The cars of a warehouse in the normalized layout, with the totals that they came with."""
+        is_booked = self.supplied_calendar is not None and self.is_unaltered
+        return self._input(schema.UNITS).rows if is_booked else None
+
+    @property
+    def is_unaltered(self) -> bool:
+        """Whether all tables are the folder's own."""
+        return not self._given
+
+    def stored_table(self, name: str, *key: str) -> Table | None:
+        """The table of this name, if the folder is a warehouse that has one."""
+        table = self.folder and Table(Location(self.spark, str(self.folder)) / name, key)
+        return table if table and table.exists() else None
+
+    def raw_file(self, table: TableSpec) -> Location | None:
+        """``<name>.parquet`` or ``<name>.csv``, each of which may be a file or a folder."""
+        folder = self._location(table)
+        candidates = (folder / f"{table.name}.{suffix}" for suffix in ("parquet", "csv"))
+        return next((file for file in candidates if file.exists()), None)
 
     def with_tables(self, tables: Mapping[TableSpec, DataFrame], *, unique: bool = False) -> Plant:
         """The same plant with some tables exchanged. ``unique`` says that they hold no copies."""
-        given = {spec: _Input(rows, spec.is_fact and not unique) for spec, rows in tables.items()}
+        given = {
+            spec: _Input(rows.select(*spec.columns), spec.is_fact and not unique)
+            for spec, rows in tables.items()
+        }
         return replace(self, _given={**self._given, **given})
 
     def narrowed(self, table: TableSpec, select: Callable[[DataFrame], DataFrame]) -> Plant:
         """The same plant with part of one table, selected before its copies are removed."""
-        source = self._input(table)
-        return self.with_tables({table: select(source.rows)}, unique=not source.has_copies)
+        is_unique = not self._input(table).has_copies
+        return self.with_tables({table: select(self.raw(table))}, unique=is_unique)
 
     def reopened(self) -> Plant:
         """The same plant, looking at its folder afresh."""
         return replace(self, _opened={})
 
+    def _location(self, wanted: TableSpec) -> Location:
+        if self.folder is None:
+            raise LookupError(f"the plant has no table {wanted.name}")
+        return Location(self.spark, str(self.folder))
+
     def _input(self, table: TableSpec) -> _Input:
         if table in self._given:
             return self._given[table]
@@ -85,32 +149,27 @@ class Plant:
         return self._opened[table]
 
     def _open(self, table: TableSpec) -> _Input:
-        """Open whichever is there: a folder of deliveries, a warehouse table or a raw table."""
-        if self.folder is None:
-            raise LookupError(f"the plant has no table {table.name}")
-        folder = Location(self.spark, str(self.folder))
-        subfolder = folder / table.name
-        if table == schema.DELIVERED_FILES and subfolder.exists():
-            return _Input(read_delivery_folder(self.spark, subfolder.path), has_copies=False)
-        if subfolder.exists():
-            loaded = Table(subfolder, [table.key]).read()
-            return _Input(loaded.select(*table.columns), has_copies=False)
-        if _raw_file(folder, normalized.MODELS):
-            flat = normalized.flattened(table, partial(_read_raw, folder), self.settings.calendar)
-            return _Input(flat, table.is_fact)
-        return _Input(_read_raw(folder, table), table.is_fact)
-
-
-def _raw_file(folder: Location, table: TableSpec) -> Location | None:
-    """``<name>.parquet`` or ``<name>.csv``, each of which may be a file or a folder of files."""
-    candidates = (folder / f"{table.name}.{suffix}" for suffix in ("parquet", "csv"))
-    return next((file for file in candidates if file.exists()), None)
-
-
-def _read_raw(folder: Location, table: TableSpec) -> DataFrame:
-    file = _raw_file(folder, table)
-    if file is None:
-        raise FileNotFoundError(f"{folder.path} has no table {table.name}")
-    if file.path.endswith(".csv"):
-        return read_csv_table(folder.spark, file.path, table)
-    return folder.spark.read.schema(table.schema).parquet(file.path)
+        """Open a warehouse table or else a raw one, in the flat or the normalized layout."""
+        folder = self._location(table)
+        is_normalized = self.supplied_calendar is not None
+        is_loaded = is_normalized or (folder / table.name).exists()
+
+        def read(spec: TableSpec) -> DataFrame:
+            stored = Table(folder / spec.name, [spec.key])
+            return stored.by_month() if is_loaded else self._read_raw(spec)
+
+        is_normalized |= not is_loaded and self.raw_file(normalized.MODELS) is not None
+        if is_normalized and table in schema.PLANT_TABLES:
+            rows = normalized.flattened(table, read, self.settings.calendar)
+        else:
+            rows = read(table)
+        return _Input(rows, has_copies=table.is_fact and not is_loaded)
+
+    def _read_raw(self, table: TableSpec) -> DataFrame:
+        file = self.raw_file(table)
+        if file is None:
+            raise FileNotFoundError(f"{self.folder} has no table {table.name}")
+        if file.path.endswith(".csv"):
+            line_breaks = self.settings.sources.csv_line_breaks
+            return read_csv_table(self.spark, file.path, table, line_breaks=line_breaks)
+        return self.spark.read.schema(table.schema).parquet(file.path)

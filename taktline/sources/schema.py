@@ -25,6 +25,9 @@ class TableSpec:
     # Feeds send some rows again, so a fact table may hold several identical rows with one key.
     is_fact: bool = False
     further_keys: tuple[tuple[str, ...], ...] = ()
+    # Columns whose rules in this table differ from those that go with their names.
+    free_text: tuple[str, ...] = ()
+    may_be_zero: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -135,9 +138,20 @@ PLANT_TABLES = (
 ACTUAL = "actual_cycle_time_minutes"
 STANDARD = "standard_cycle_time_minutes"
 DOWNTIME = "downtime_minutes"
+# The totals of a finalized car.
+MEASURES = (
+    "total_actual_labor_hours",
+    "total_actual_cycle_time_minutes",
+    "total_material_cost",
+    "total_labor_cost",
+    "total_rework_cost",
+    "total_cost",
+)
+# The warehouse keeps these facts in one partition for each month of this date id.
+PARTITION_DATES = {OPERATIONS.name: "date_id", DEFECTS.name: "detected_date_id"}
 
 # Only these columns may be null. The rules below hold in every table that has the column.
-NULLABLE = {(OPERATIONS, "downtime_reason"), (DEFECTS, "part_id")}
+NULLABLE = {(OPERATIONS.name, "downtime_reason"), (DEFECTS.name, "part_id")}
 POSITIVE = {
     "base_price",
     "standard_labor_hours",
@@ -150,9 +164,16 @@ POSITIVE = {
     "quantity_used",
     "unit_cost_at_time",
     "total_cost",
+    "max_capacity_per_shift",
+}
+NON_NEGATIVE = {ACTUAL, DOWNTIME, "rework_cost", "rework_time_minutes", "price_premium"}
+RANGES = {
+    "reliability_score": (0, 100),
+    "complexity_score": (1, 10),
+    "quarter": (1, 4),
+    "month": (1, 12),
+    "is_weekend": (0, 1),
 }
-NON_NEGATIVE = {ACTUAL, DOWNTIME, "rework_cost", "rework_time_minutes"}
-RANGES = {"reliability_score": (0, 100), "complexity_score": (1, 10)}
 ALLOWED = {
     "skill_level": ("Junior", "Mid", "Senior"),
     "shift_name": ("Morning", "Evening", "Night"),
@@ -162,9 +183,12 @@ ALLOWED = {
     "defect_type": ("dimensional", "cosmetic", "assembly", "electrical", "functional"),
     "severity": ("minor", "major", "critical"),
     "resolution": ("rework", "scrap", "accepted_with_deviation"),
+    "final_qc_status": ("Pass", "Rework", "Fail"),
 }
 # The value of a column that a CSV file leaves out altogether; null for any other column.
 COLUMN_DEFAULTS = {DOWNTIME: 0.0}
+# Numbers that a CSV file may also spell as True and False.
+FLAGS = {"is_weekend"}
 
 _PARENTS = {
     "model_id": (TRIMS, "model_id"),

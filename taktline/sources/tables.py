@@ -2,19 +2,20 @@
 
 Every write goes to a new numbered folder, which readers ignore until it has a marker::
 
-    fact_defect/00000001-replace/section=accepted/part-....parquet
-    fact_defect/00000001-replace/section=quarantined/part-....parquet
+    fact_defect/00000001-replace/section=accepted/month_id=202501/part-....parquet
+    fact_defect/00000001-replace/section=quarantined/month_id=0/part-....parquet
     fact_defect/00000001-replace/_PUBLISHED
     fact_defect/00000002-upsert/...
 
-An upsert stores only the changed rows, so its cost follows the change and not the table.
-Nothing is ever overwritten or removed. A table takes one writer at a time.
+An upsert stores only the changed rows, so its cost follows the change and not the table. A load
+switches all tables at once, with one marker in the folder ``_resets`` beside them. Nothing is ever
+overwritten or removed. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -22,14 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taktline.functions.dates import MONTH_ID, month_id
 from taktline.functions.frames import union_all
 from taktline.sources.folders import Location
+from taktline.sources.schema import PARTITION_DATES
 
 # Rows with a value in this column go to the table's quarantine instead of the table.
 REASON = "rejection_reason"
+# The text of a line that could not be read, and how often a row stood in the input.
+RAW_LINE, N_COPIES = "raw_line", "n_copies"
 
-_MAX_LIVE_UPSERTS = 16
-# The whole table is rewritten only once upserts have changed at least this share of it.
+_MAX_LIVE_CHANGES = 16
+# The whole table is rewritten only once changes make up at least this share of it.
 _REWRITE_SHARE = 0.1
 
 
@@ -39,7 +44,8 @@ class Mode(StrEnum):
     REPLACE = "replace"
     APPEND = "append"
     UPSERT = "upsert"
-    # The next two hold no news: all upserts so far as one, and the whole table as one.
+    # The others hold no news: all appends so far, all upserts, or the whole table, as one version.
+    GATHER = "gather"
     FOLD = "fold"
     COMPACT = "compact"
 
@@ -52,25 +58,45 @@ class Version:
     mode: Mode
     label: str = ""
 
-    @property
-    def is_published(self) -> bool:
-        return (self.folder / "_PUBLISHED").exists()
-
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads((self.folder / "_schema.json").read_text()))
 
+    def written(self) -> DataFrame:
+        """All that was written, accepted or not."""
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+
     def publish(self) -> None:
         """Show the version to readers."""
         (self.folder / "_PUBLISHED").write_text()
 
 
+def reset(warehouse: Location, staged: Iterable[Version], dropped: Iterable[str]) -> None:
+    """In one step, publish staged replacements and make some other tables cease to exist."""
+    starts = _starts(warehouse)
+    starts |= {name: (warehouse / name).next_numbered().name for name in dropped}
+    starts |= {version.folder.parent.name: version.folder.name for version in staged}
+    record = (warehouse / "_resets").next_numbered()
+    (record / "starts.json").write_text(json.dumps(starts, indent=2))
+    (record / "_PUBLISHED").write_text()
+
+
+def _starts(warehouse: Location) -> dict[str, str]:
+    """Where each table's history starts since the last reset. A version named here is published."""
+    for name in reversed((warehouse / "_resets").numbered_children()):
+        record = warehouse / "_resets" / name
+        if (record / "_PUBLISHED").exists():
+            return json.loads((record / "starts.json").read_text())
+    return {}
+
+
 @dataclass(frozen=True)
 class Table:
     """A table in a folder.
 
     ``key`` identifies a row, for upserts. Each file is also sorted by it. Ids rise with time, so
-    Parquet's statistics can then skip most of a file for a range of ids or dates.
+    Parquet's statistics can then skip most of a file for a range of ids or dates. The largest
+    dated facts are partitioned by month as well.
     """
 
     folder: Location
@@ -78,10 +104,23 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any version is published."""
-        return any(version.is_published for version in self._versions())
+        return bool(self._since(set(Mode)))
+
+    def has_write(self, label: str) -> bool:
+        """Whether a version with this label is published."""
+        return bool(label and self._since(set(Mode), label=label))
+
+    def changes(self) -> list[Version]:
+        """The writes that made the table what it is, from its last replacement on."""
+        news = (Mode.REPLACE, Mode.APPEND, Mode.UPSERT)
+        return [version for version in self._since({Mode.REPLACE}) if version.mode in news]
 
     def read(self, pending: Version | None = None) -> DataFrame:
         """The current rows, or the rows as they will be once ``pending`` is published."""
+        return self.by_month(pending).drop(MONTH_ID)
+
+    def by_month(self, pending: Version | None = None) -> DataFrame:
+        """As :meth:`read`, with the ``month_id`` by which a filter skips whole partitions."""
         base, upserts = self._live(pending)
         # An upsert may bring further columns, which are null in the rows stored before it.
         schema = (upserts[-1] if upserts else base[0]).schema
@@ -90,21 +129,22 @@ class Table:
             changed_keys = self._section(upserts, "accepted", schema).select(*self.key)
             kept = rows.join(changed_keys, list(self.key), "left_anti")
             rows = self._latest(upserts, schema).unionByName(kept)
-        return rows.drop(REASON)
+        return rows.drop(REASON, RAW_LINE, N_COPIES)
 
-    def quarantine(self, pending: Version | None = None) -> DataFrame:
+    def quarantine(self) -> DataFrame:
         """The rows set aside since the table was last replaced, each with its reason."""
-        live = self._since({Mode.REPLACE}, pending)
-        return self._section(live, "quarantined", live[0].schema)
+        versions = self._existing(self.changes())
+        return self._section(versions, "quarantined", versions[0].schema).drop(MONTH_ID)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as read back."""
-        self.stage(rows, Mode.REPLACE).publish()
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make ``rows`` the whole table, and return it as read back. Labels work as in append."""
+        self._write_once(rows, Mode.REPLACE, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A write whose label is already published is skipped, so retries are safe."""
         self._write_once(rows, Mode.APPEND, label)
+        self.compact_if_due()
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert rows, one per key, or replace those with their key. Labels work as in append."""
@@ -115,64 +155,76 @@ class Table:
         """Write a version in one pass, quarantine included, without publishing it."""
         folder = self.folder.next_numbered(f"-{mode}-{label}" if label else f"-{mode}")
         is_rejected = F.col(REASON).isNotNull() if REASON in rows.columns else F.lit(False)
-        section = F.when(is_rejected, "quarantined").otherwise("accepted")
-        laid_out = rows.withColumn("section", section)
+        partitions = {"section": F.when(is_rejected, "quarantined").otherwise("accepted")}
+        if date_id := PARTITION_DATES.get(self.folder.name):
+            partitions[MONTH_ID] = F.when(is_rejected, 0).otherwise(month_id(date_id))
+        laid_out = rows.withColumns(partitions)
         if self.key:
-            laid_out = laid_out.sortWithinPartitions("section", *self.key)
-        laid_out.write.partitionBy("section").parquet(folder.path)
-        (folder / "_schema.json").write_text(rows.schema.json())
+            laid_out = laid_out.sortWithinPartitions(*partitions, *self.key)
+        laid_out.write.partitionBy(*partitions).parquet(folder.path)
+        (folder / "_schema.json").write_text(rows.drop(MONTH_ID).schema.json())
         return Version(folder, mode, label)
 
     def compact_if_due(self) -> None:
-        """Once upserts are many enough to slow readers, fold them into one, or into the table."""
+        """Once changes are many enough to slow readers, merge them into one, or into the table."""
         base, upserts = self._live()
-        if len(upserts) < _MAX_LIVE_UPSERTS:
+        if max(len(base), len(upserts)) < _MAX_LIVE_CHANGES:
             return
-        schema = upserts[-1].schema
-        changed = self._latest(upserts, schema)
+        schema = (upserts[-1] if upserts else base[0]).schema
+        if len(upserts) >= _MAX_LIVE_CHANGES:
+            mode, changed = Mode.FOLD, self._latest(upserts, schema)
+        else:
+            mode, changed = Mode.GATHER, self._section(base[1:], "accepted", schema)
         if changed.count() < _REWRITE_SHARE * self._section(base, "accepted", schema).count():
-            self.stage(changed, Mode.FOLD).publish()
+            self.stage(changed, mode).publish()
         else:
             self.stage(self.read(), Mode.COMPACT).publish()
 
     def _write_once(self, rows: DataFrame, mode: Mode, label: str) -> None:
-        attempts = [version for version in self._versions() if label and version.label == label]
-        if not any(version.is_published for version in attempts):
+        if not self.has_write(label):
             self.stage(rows, mode, label).publish()
 
-    def _versions(self) -> list[Version]:
-        versions = []
-        for name in self.folder.numbered_children():
-            _, mode, *label = name.split("-", 2)
-            versions.append(Version(self.folder / name, Mode(mode), *label))
-        return versions
-
     def _live(self, pending: Version | None = None) -> tuple[list[Version], list[Version]]:
         """The versions that a reader needs: those that add rows, and the upserts on top."""
         base, upserts = [], []
-        for version in self._since({Mode.REPLACE, Mode.COMPACT}, pending):
+        for version in self._existing(self._since({Mode.REPLACE, Mode.COMPACT}, pending)):
             if version.mode is Mode.FOLD:
                 upserts = [version]
+            elif version.mode is Mode.GATHER:
+                base[1:] = [version]
             else:
                 (upserts if version.mode is Mode.UPSERT else base).append(version)
         return base, upserts
 
-    def _since(self, starts: set[Mode], pending: Version | None) -> list[Version]:
-        """The visible versions from the last one with a mode in ``starts``, oldest first."""
-        live = []
-        for version in reversed(self._versions()):
-            if version == pending or version.is_published:
-                live.append(version)
-                if version.mode in starts:
+    def _since(
+        self, modes: set[Mode], pending: Version | None = None, label: str | None = None
+    ) -> list[Version]:
+        """The visible versions, or those with a label, from the last with one of the modes on."""
+        start, visible = _starts(self.folder.parent).get(self.folder.name, ""), []
+        for name in reversed(self.folder.numbered_children()):
+            _, mode, *rest = name.split("-", 2)
+            version = Version(self.folder / name, Mode(mode), *rest)
+            if name < start or label not in (None, version.label):
+                continue
+            if version == pending or name == start or (version.folder / "_PUBLISHED").exists():
+                visible.append(version)
+                if version.mode in modes:
                     break
-        if not live:
+        return visible[::-1]
+
+    def _existing(self, versions: list[Version]) -> list[Version]:
+        if not versions:
             raise FileNotFoundError(f"no table has been published in {self.folder.path}")
-        return live[::-1]
+        return versions
 
     def _section(self, versions: list[Version], name: str, schema: StructType) -> DataFrame:
         folders = [version.folder / f"section={name}" for version in versions]
-        paths = [folder.path for folder in folders if folder.exists()]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        paths, spark = [folder.path for folder in folders if folder.exists()], self.folder.spark
+        if self.folder.name not in PARTITION_DATES:
+            return spark.read.schema(schema).parquet(*paths)
+        # Spark finds partitions only below a single root.
+        dated, roots = StructType([*schema]).add(MONTH_ID, "integer"), [[path] for path in paths]
+        return union_all(spark.read.schema(dated).parquet(*root) for root in roots or [[]])
 
     def _latest(self, upserts: list[Version], schema: StructType) -> DataFrame:
         """Each key's row from the last upsert that has the key."""
@@ -180,5 +232,5 @@ class Table:
         if len(layers) == 1:
             return layers[0]
         stacked = union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
-        newest = F.max_by(F.struct(*schema.names), "_layer").alias("_row")
+        newest = F.max_by(F.struct(*layers[0].columns), "_layer").alias("_row")
         return stacked.groupBy(*self.key).agg(newest).select("_row.*")

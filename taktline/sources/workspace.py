@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,10 @@ from taktline.sources.csv_tables import read_csv, write_csv
 from taktline.sources.folders import Location, new_shared_folder
 from taktline.sources.plant import Plant
 from taktline.sources.schema import PLANT_TABLES, TableSpec
-from taktline.sources.tables import Table
+from taktline.sources.tables import Table, Version, reset
+
+# The tables of the monitors follow their feeds and checkpoints, and so outlast a reset.
+LIVE_PREFIX = "live_"
 
 _log = logging.getLogger(__name__)
 
@@ -52,6 +55,15 @@ class Workspace:
         """The warehouse's version of one of the plant's tables."""
         return self.table(spec.name, spec.key)
 
+    def finding(self, name: str) -> Table:
+        """A table of audit findings, which is kept apart from the warehouse that they concern."""
+        return Table(self.root / "findings" / name)
+
+    def reset(self, staged: Iterable[Version]) -> None:
+        """In one step, make the staged tables the warehouse, without all that built on the old."""
+        dropped = [name for name in self.table_names() if not name.startswith(LIVE_PREFIX)]
+        reset(self.warehouse, staged, dropped)
+
     def overlay(self, plant: Plant) -> Plant:
         """The plant with each table that the warehouse holds in place of the source's."""
         tables = {spec: self.plant_table(spec) for spec in PLANT_TABLES}
@@ -60,7 +72,8 @@ class Workspace:
 
     def table_names(self) -> list[str]:
         """The published tables, by name."""
-        return [name for name in self.warehouse.children() if self.table(name).exists()]
+        names = [name for name in self.warehouse.children() if not name.startswith("_")]
+        return [name for name in names if self.table(name).exists()]
 
     def save_reports(self, *reports: Report) -> list[DataFrame]:
         """Replace each report with a single CSV file in its stated order, and read them back."""

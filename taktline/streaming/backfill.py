@@ -1,8 +1,7 @@
-"""Backfilling the monitors' tables by replaying stored facts through their feeds.
+"""Bringing the monitors' tables up to date with the facts that a source folder holds.
 
-Each job hands the unchanged rows of ``source`` to its feed in a few deliveries, in order of
-arrival, and lets the monitor work off each of them. The monitor's checkpoint stays in ``output``,
-so a stopped backfill resumes, and a finished one can go on as a live query on the same feed.
+Each job streams the source's files where they lie. Its checkpoints stay in ``output``, so a stopped
+job resumes, a later run takes only what is new, and a live feed can carry on from there.
 """
 
 from __future__ import annotations
@@ -10,24 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktline.functions.columns import or_zero
-from taktline.functions.exact import whole_quotient
-from taktline.functions.frames import union_all
 from taktline.operators.controls import arrival_summary
-from taktline.operators.corrections import stored_for
-from taktline.session import default_options
+from taktline.operators.corrections import not_yet_stored
+from taktline.operators.finalized import change_facts
+from taktline.operators.screening import screen
 from taktline.settings import DEFAULTS, Settings
-from taktline.sources.folders import materialize
+from taktline.sources import normalized
+from taktline.sources.folders import Location, materialize
 from taktline.sources.plant import Plant
-from taktline.sources.schema import DEFECTS, OPERATIONS
-from taktline.sources.tables import Table
+from taktline.sources.schema import DATES, OPERATIONS, foreign_keys
+from taktline.sources.tables import REASON, Mode, Table
 from taktline.sources.workspace import Workspace
 from taktline.streaming import monitors
-from taktline.streaming.feeds import Feed, with_event_time
-from taktline.streaming.runner import Monitor
-
-# An empty batch would only expire state, which the next delivery does anyway.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+from taktline.streaming.feeds import Feed
+from taktline.streaming.runner import Monitor, catch_up, journal_of
 
 
 def stream_operation_ingest(
@@ -79,43 +74,43 @@ def stream_defect_match(
 ) -> DataFrame:
     """Match defects to operations as both arrive, to show who worked on a defect's operation."""
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    table = replay(monitors.DEFECT_MATCH, plant, workspace)
-    settle_defects(table, backfill_feed(monitors.DEFECT_MATCH, workspace), settings)
-    return table.read()
+    return replay(monitors.DEFECT_MATCH, plant, workspace).read()
 
 
-def backfill_feed(monitor: Monitor, workspace: Workspace) -> Feed:
-    """The feed through which a monitor is backfilled."""
-    return Feed(workspace.root / "feeds" / monitor.name)
+def live_operation_merge(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add streamed operations to the warehouse's fact table, where views and reports see them.
+
+    They are those that a monitor has ingested into ``output``; if none has, the source's are
+    ingested first. An operation whose car, station or worker is unknown waits for a later run.
+    Returns how many new operations were merged, and how many wait for each reason.
+    """
+    plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
+    live, target = monitors.OPERATION_INGEST.table(workspace), workspace.plant_table(OPERATIONS)
+    if not live.exists():
+        replay(monitors.OPERATION_INGEST, plant, workspace)
+    fresh, known = live.read(), workspace.overlay(plant)
+    if target.exists():
+        fresh = not_yet_stored(fresh, target.read(), OPERATIONS.key)
+    keys = [key for key in foreign_keys(OPERATIONS) if key.parent != DATES]
+    parents = {key: known.distinct(key.parent) for key in keys}
+    judged = materialize(screen(fresh, OPERATIONS, parents, settings.calendar))
+    sound = judged.filter(F.col(REASON).isNull()).select(*OPERATIONS.columns)
+    change_facts(workspace, target, sound, Mode.APPEND)
+    outcome = F.coalesce(REASON, F.lit("merged")).alias("outcome")
+    return judged.groupBy(outcome).agg(F.count("*").alias("n_operations"))
 
 
 def replay(monitor: Monitor, plant: Plant, workspace: Workspace) -> Table:
-    """Run a monitor over the plant's stored facts, cut into equal spans of days of arrival."""
-    feed, day = backfill_feed(monitor, workspace), F.unix_date(F.col("received_at").cast("date"))
-    days = union_all(plant.raw(spec).select(day.alias("day")) for spec in monitor.feeds)
-    first, last = days.agg(or_zero(F.min("day")), or_zero(F.max("day"))).first()
-    n_deliveries = plant.settings.monitoring.backfill_deliveries
-    delivery = whole_quotient(or_zero(day - first) * n_deliveries, last - first + 1)
-    for number in range(n_deliveries):
+    """Run a monitor over the plant's facts. Other sources than flat Parquet are recorded whole."""
+    files = [plant.raw_file(spec) for spec in monitor.feeds]
+    is_parquet = all(file and file.name.endswith(".parquet") for file in files)
+    if is_parquet and not plant.raw_file(normalized.MODELS):
+        feed = Feed(Location(plant.spark, str(plant.folder)), ".parquet")
+        catch_up([monitor], plant, feed, workspace)
+    else:
         for spec in monitor.feeds:
-            folder = feed.folder / spec.name / f"backfill-{number}-of-{n_deliveries}"
-            # Writing a half-written delivery again only makes copies, which monitors ignore.
-            if not (folder / "_SUCCESS").exists():
-                plant.raw(spec).filter(delivery == number).write.parquet(folder.path, mode="append")
-        with default_options(plant.spark, _NO_EMPTY_BATCHES):
-            monitor.start(plant, feed, workspace).awaitTermination()
+            journal_of(workspace).add(spec, plant.raw(spec))
+        monitor.follow(plant, workspace).awaitTermination()
     return monitor.table(workspace)
-
-
-def settle_defects(matches: Table, feed: Feed, settings: Settings) -> None:
-    """Write the defects that are still open once both feeds have ended for good.
-
-    The stream reports a defect as unmatched only when later rows prove that its time is up,
-    and for the last days there are no such rows.
-    """
-    waiting = feed.history(DEFECTS).dropDuplicates([DEFECTS.key])
-    waiting = materialize(waiting.join(matches.read(), DEFECTS.key, "left_anti"))
-    operations = stored_for(waiting, feed.history(OPERATIONS), OPERATIONS.key)
-    sides = (waiting, operations.dropDuplicates([OPERATIONS.key]))
-    timed = [with_event_time(rows) for rows in sides]
-    matches.append(monitors.match_defects(*timed, settings.monitoring))

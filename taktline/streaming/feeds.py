@@ -1,100 +1,68 @@
-"""Folders in which rows keep arriving, and ways to let each row through once."""
+"""Folders in which rows keep arriving, and the journal that holds each of those rows once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.settings import Monitoring
-from taktline.sources.folders import Location
+from taktline.functions.joins import within_range_of
+from taktline.operators.corrections import not_yet_stored
+from taktline.sources.folders import Location, literal_pattern
 from taktline.sources.schema import TableSpec
 
-MICROS_PER_SECOND = 1_000_000
+# Spark would otherwise ignore a file that is a week older than the newest one that it has seen.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder with one subfolder per table, anywhere in which Parquet files arrive."""
+    """Parquet files that arrive anywhere below ``<folder>/<table name><suffix>``."""
 
     folder: Location
+    suffix: str = ""
 
-    def stream(self, table: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
+    def inbox(self, table: TableSpec) -> Location:
+        """The table's folder, or its single file. It is made if nothing has arrived yet."""
+        inbox = self.folder / f"{table.name}{self.suffix}"
+        if not inbox.exists():
+            inbox.make_folder()
+        return inbox
+
+    def stream(self, table: TableSpec, max_files_per_batch: int) -> DataFrame:
         """The table's rows as they arrive, under its declared schema."""
-        inbox = self.folder / table.name
-        inbox.make_folder()
-        reader = self.folder.spark.readStream.schema(table.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(inbox.path, recursiveFileLookup=True)
+        inbox = self.inbox(table)
+        # A stream takes a folder or a pattern, so a single file is named by a pattern.
+        pattern = f"{literal_pattern(self.folder.path)}/{{{inbox.name}}}"
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": _ANY_AGE}
+        reader = self.folder.spark.readStream.schema(table.schema).options(**options)
+        return reader.parquet(pattern if inbox.is_file() else inbox.path, recursiveFileLookup=True)
 
     def history(self, table: TableSpec) -> DataFrame:
         """All rows of the table that have arrived so far."""
         reader = self.folder.spark.read.schema(table.schema)
-        return reader.parquet((self.folder / table.name).path, recursiveFileLookup=True)
-
-
-def once_however_late(stream: DataFrame, key: str, monitoring: Monitoring) -> DataFrame:
-    """Each row of a feed once, whatever the order of arrival. No row is ever too late.
-
-    Ids are remembered for good, unless ``forget_ids_after_hours`` bounds that state. Those hours
-    count from when a row was processed, so the limit drops no rows either.
-    """
-    rows = _thinned(stream, key).withColumn("_id", state_key(key))
-    if monitoring.forget_ids_after_hours is None:
-        return rows.dropDuplicates(["_id"]).drop("_id")
-    return (
-        rows.withColumn("processed_at", F.current_timestamp())
-        .withWatermark("processed_at", f"{monitoring.forget_ids_after_hours} hours")
-        .dropDuplicatesWithinWatermark(["_id"])
-        .drop("_id", "processed_at")
-    )
-
-
-def once_in_time_order(stream: DataFrame, key: str, monitoring: Monitoring) -> DataFrame:
-    """Each row of a feed that is roughly in order of ``received_at`` once, with a watermark."""
-    return (
-        with_event_time(_thinned(stream, key))
-        .withWatermark("event_time", f"{monitoring.disorder_hours} hours")
-        .withColumn("_id", state_key(key))
-        .dropDuplicatesWithinWatermark(["_id"])
-        .drop("_id")
-    )
-
-
-def state_key(row_id: Column | str) -> Column:
-    """An id in a form whose bytes sort like its value.
-
-    The state store orders keys by their bytes, in which a number starts with its lowest digits.
-    In this form new ids lie together, and looking them up leaves the old state untouched.
-    """
-    return F.hex(row_id)
-
+        return reader.parquet(self.inbox(table).path, recursiveFileLookup=True)
 
-def with_event_time(rows: DataFrame) -> DataFrame:
-    """Add ``received_at`` in ``micros`` and as the instant ``event_time``, which watermarks need.
+    def listing(self, table: TableSpec) -> DataFrame:
+        """The path, time and length of each file that has arrived, without opening any."""
+        reader = self.folder.spark.read.format("binaryFile")
+        return reader.load(self.inbox(table).path, recursiveFileLookup=True).drop("content")
 
-    Neither is affected by the session's time zone.
-    """
-    since_epoch = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    micros = (since_epoch.cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("long")
-    return rows.withColumn("micros", micros).withColumn("event_time", F.timestamp_micros("micros"))
 
+class Journal(Feed):
+    """The rows of the feeds without their copies, from which all monitors are fed.
 
-def _thinned(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies that lie in the same Arrow batch, before anything is shuffled.
-
-    On a stream, Spark's own de-duplication has no map-side step, so a terminal that floods the
-    feed with one row would send the whole flood to a single task.
+    The journal is its own memory of the ids seen, so no stream keeps state for that, and a copy is
+    recognized however late it comes.
     """
 
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    return stream.mapInArrow(first_of_each_key, stream.schema)
+    def add(self, table: TableSpec, rows: DataFrame) -> None:
+        """Add the rows that are new. Doing so again, also after a stop midway, adds none twice."""
+        fresh, inbox = rows.distinct(), self.inbox(table)
+        if inbox.numbered_children():
+            known = within_range_of(rows, self.history(table), table.key)
+            fresh = not_yet_stored(fresh, known, table.key)
+        quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
+        by_arrival = fresh.withColumn("quarter", quarter).write.partitionBy("quarter")
+        by_arrival.parquet(inbox.next_numbered().path)

@@ -1,7 +1,6 @@
 """What is computed from the feeds.
 
-A late row must still revise its day, car or period, so totals stay open. The exception is the
-defect match, whose time limit lets old state expire.
+No row is ever too late: it revises its day, car, period or match whenever it comes.
 """
 
 from __future__ import annotations
@@ -9,21 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.functions.columns import or_zero
+from taktline.functions.columns import is_true, or_zero
 from taktline.functions.exact import exact_sum, scaled, unscaled
-from taktline.functions.frames import across_summary
+from taktline.functions.frames import across_summary, union_all
+from taktline.functions.joins import lookup, within_range_of
 from taktline.operators import oee, tallies
 from taktline.operators.constraints import describe_broken, row_rules
+from taktline.operators.corrections import stored_for
 from taktline.operators.risk.rule import comparable_score, scored_operations
 from taktline.operators.scope import on_the_line
 from taktline.operators.screening import calendar_rules
-from taktline.settings import Monitoring
 from taktline.sources.plant import Plant
 from taktline.sources.schema import ACTUAL, DEFECTS, DOWNTIME, OPERATIONS, UNITS
 from taktline.sources.tables import REASON
-from taktline.streaming.feeds import MICROS_PER_SECOND, once_in_time_order, state_key
 from taktline.streaming.runner import Monitor
 
+_DEFECT = ("defect_id", "operation_id", "received_at")
+
 
 def _screened_operations(plant: Plant) -> DataFrame:
     rules = row_rules(OPERATIONS) + calendar_rules(OPERATIONS, plant.settings.calendar)
@@ -92,10 +93,9 @@ def _sliding_periods(plant: Plant) -> DataFrame:
 
 
 def _alert_rows(operations: DataFrame, plant: Plant) -> DataFrame:
-    """Score one batch. Only its own cars are joined, so the car table is never shuffled."""
-    serials = operations.select("unit_id").distinct()
+    """Score one batch. Only its own cars are read and joined, never the whole car table."""
     batch = plant.with_tables({OPERATIONS: operations}, unique=True).narrowed(
-        UNITS, lambda cars: cars.join(serials, "unit_id", "left_semi")
+        UNITS, lambda cars: _stored_for(operations, cars, "unit_id")
     )
     return (
         scored_operations(batch)
@@ -105,40 +105,40 @@ def _alert_rows(operations: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def match_defects(defects: DataFrame, operations: DataFrame, monitoring: Monitoring) -> DataFrame:
-    """Each defect with its operation, if that arrived close enough before or after it.
+def _arrivals(plant: Plant) -> DataFrame:
+    """New defects, and the ids of new operations, as one stream."""
+    return union_all([plant.defects.select(*_DEFECT), plant.operations.select("operation_id")])
+
+
+def _match_rows(arrivals: DataFrame, plant: Plant) -> DataFrame:
+    """Judge a batch's defects, and again those whose operation it brings, against the journal.
 
-    Both sides have an event time and no copies. They may be streams or tables.
+    So the order of arrival does not matter, and nothing waits in state. One operation may have a
+    large share of all defects, which ``lookup`` then splits.
     """
-    named = F.col("defect.operation_id")
-    # Defects that name no operation are spread by their own id, and are reported at once.
-    same_operation = named.isNotNull() & (
-        state_key(F.coalesce(named, "defect_id")) == state_key("operation.operation_id")
+    is_defect, on = F.col("defect_id").isNotNull(), ["operation_id"]
+    new_operations = arrivals.filter(~is_defect).select(*on)
+    earlier = within_range_of(new_operations, plant.defects.select(*_DEFECT), "operation_id")
+    revisited = lookup(earlier, new_operations, on, row_id="defect_id", how="left_semi")
+    defects = union_all([arrivals.filter(is_defect), revisited]).distinct()
+
+    details = ("worker_id", "shift_name", DOWNTIME)
+    operations = _stored_for(defects, plant.operations, "operation_id").select(
+        *on, *details, F.col("received_at").alias("done_at")
     )
-    lag = F.col("defect.micros") - F.col("operation.micros")
-    in_time = F.abs(lag) <= monitoring.match_hours * 3600 * MICROS_PER_SECOND
-    # This range only tells Spark when state may expire. Intervals are added in local time, so it
-    # leaves room for a change to or from daylight saving time.
-    reach = F.expr(f"INTERVAL '{monitoring.match_hours + 2}' HOUR")
-    found, done = F.col("defect.event_time"), F.col("operation.event_time")
-    in_reach = (done >= found - reach) & (done <= found + reach)
-    return (
-        defects.alias("defect")
-        .join(operations.alias("operation"), same_operation & in_reach & in_time, "left")
-        .select(
-            "defect_id",
-            "defect.operation_id",
-            lag.isNotNull().alias("is_matched"),
-            "worker_id",
-            "shift_name",
-            DOWNTIME,
-            (lag / MICROS_PER_SECOND).alias("lag_seconds"),
-        )
+    lag = (F.col("received_at") - F.col("done_at")).cast("decimal(20, 6)")
+    is_matched = is_true(F.abs(lag) <= plant.settings.monitoring.match_hours * 3600)
+    return lookup(defects, operations, on, row_id="defect_id").select(
+        "defect_id",
+        *on,
+        is_matched.alias("is_matched"),
+        *(F.when(is_matched, F.col(name)).alias(name) for name in details),
+        F.when(is_matched, lag.cast("double")).alias("lag_seconds"),
     )
 
 
-def _matched_streams(plant: Plant) -> DataFrame:
-    return match_defects(plant.defects, plant.operations, plant.settings.monitoring)
+def _stored_for(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    return stored_for(batch, within_range_of(batch, stored, key), key)
 
 
 OPERATION_INGEST = Monitor("live_operation", (OPERATIONS,), _screened_operations)
@@ -157,7 +157,7 @@ DOWNTIME_PERIODS = Monitor(
 )
 RISK_ALERTS = Monitor("live_risk_alert", (OPERATIONS,), lambda plant: plant.operations, _alert_rows)
 DEFECT_MATCH = Monitor(
-    "live_defect_match", (OPERATIONS, DEFECTS), _matched_streams, admit=once_in_time_order
+    "live_defect_match", (OPERATIONS, DEFECTS), _arrivals, _match_rows, key=("defect_id",)
 )
 
 MONITORS = {

@@ -1,22 +1,28 @@
-"""Running a monitor on feed folders, with every batch written to its table exactly once."""
+"""Running monitors on a feed, with every batch written to its table exactly once.
+
+One query per table records the feed in the workspace's journal, and each monitor is a query on
+that journal. So copies are removed once, however many monitors there are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from taktline.functions.parallel import run_together
 from taktline.session import default_options, shuffle_partitions
-from taktline.settings import Monitoring
+from taktline.sources.folders import Location
 from taktline.sources.plant import Plant
 from taktline.sources.schema import TableSpec
 from taktline.sources.tables import Table
 from taktline.sources.workspace import Workspace
-from taktline.streaming.feeds import Feed, once_however_late
+from taktline.streaming.feeds import Feed, Journal
 
-# State holds an id for every row seen, so it is kept off the heap and checkpointed as changes.
+# State grows with the cars, so it is kept off the heap and checkpointed as changes.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,10 +36,9 @@ _STATE_STORE = {
 class Monitor:
     """A streaming computation and the warehouse table that it maintains.
 
-    ``admit`` rids each of the ``feeds`` of its copies. ``track`` gets a plant in which those
-    tables are streams, and ``finish`` turns each batch of its result into table rows, with the
-    other tables as they are at that time. With a ``key``, batches hold the changed aggregates
-    and are upserted; else they are appended.
+    ``track`` gets a plant in which the ``feeds`` are streams without copies. ``finish`` turns each
+    batch of its result into table rows, given a plant with the whole journal and with the other
+    tables as they are at that time. With a ``key``, those rows are upserted; else appended.
     """
 
     name: str
@@ -41,51 +46,93 @@ class Monitor:
     track: Callable[[Plant], DataFrame]
     finish: Callable[[DataFrame, Plant], DataFrame] = lambda batch, _: batch
     key: tuple[str, ...] = ()
-    admit: Callable[[DataFrame, str, Monitoring], DataFrame] = once_however_late
 
     def table(self, workspace: Workspace) -> Table:
         return workspace.table(self.name, *self.key)
 
-    def start(
-        self,
-        plant: Plant,
-        feed: Feed,
-        workspace: Workspace,
-        *,
-        every: str | None = None,
-        max_files_per_batch: int | None = None,
+    def follow(
+        self, plant: Plant, workspace: Workspace, every: str | None = None
     ) -> StreamingQuery:
-        """Start, or resume from the checkpoint in the workspace.
-
-        With an interval such as ``every="1 minute"`` the query runs until it is stopped.
-        Without one, it works off the files that are there and ends.
-        """
+        """Start reading the journal, or resume from the checkpoint in the workspace."""
         table, checkpoint = self.table(workspace), workspace.progress / self.name
         if table.exists() and not checkpoint.exists():
             raise FileNotFoundError(f"{self.name} cannot resume without {checkpoint.path}")
-        write = table.upsert if self.key else table.append
+        journal, monitoring = journal_of(workspace), plant.settings.monitoring
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # State is committed only when a batch is read in full, also one that is a retry.
-            batch.persist()
-            try:
-                if batch.count() or not table.exists():
-                    write(self.finish(batch, plant.reopened()), label=f"batch{batch_id}")
-            finally:
-                batch.unpersist()
-
-        monitoring = plant.settings.monitoring
-        streams = {
-            spec: self.admit(feed.stream(spec, max_files_per_batch), spec.key, monitoring)
-            for spec in self.feeds
-        }
-        writer = (
-            self.track(plant.with_tables(streams, unique=True))
-            .writeStream.outputMode("update" if self.key else "append")
-            .option("checkpointLocation", checkpoint.path)
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(write_batch)
-        )
+            label = f"batch{batch_id}"
+            if table.has_write(label):
+                # State is committed only when a batch is read in full, also one that is a retry.
+                batch.write.format("noop").mode("append").save()
+                return
+            recorded = {spec: journal.history(spec) for spec in self.feeds}
+            rows = self.finish(batch, plant.reopened().with_tables(recorded, unique=True))
+            (table.upsert if self.key else table.append)(rows, label)
+
+        n_files = monitoring.max_files_per_batch
+        if not every:
+            backlog = max(len(journal.history(spec).inputFiles()) for spec in self.feeds)
+            n_files = min(n_files, math.ceil(max(backlog, 1) / monitoring.backfill_batches))
+        streams = {spec: journal.stream(spec, n_files) for spec in self.feeds}
+        writer = self.track(plant.with_tables(streams, unique=True)).writeStream
         partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(plant.spark))}
         with default_options(plant.spark, _STATE_STORE | partitions):
-            return writer.start()
+            return _start(writer.outputMode("update").foreachBatch(write_batch), checkpoint, every)
+
+
+def journal_of(workspace: Workspace) -> Journal:
+    return Journal(workspace.root / "journal")
+
+
+def watch(
+    monitors: Sequence[Monitor], plant: Plant, feed: Feed, workspace: Workspace, every: str
+) -> list[StreamingQuery]:
+    """Keep the monitors' tables up to date, at an interval such as ``"1 minute"``, until stopped.
+
+    A journal takes one writer, so all monitors of a workspace are started in one call.
+    """
+    recorders = [record(spec, plant, feed, workspace, every) for spec in _feeds_of(monitors)]
+    return recorders + [monitor.follow(plant, workspace, every) for monitor in monitors]
+
+
+def catch_up(monitors: Sequence[Monitor], plant: Plant, feed: Feed, workspace: Workspace) -> None:
+    """Work off the files that have arrived since the last run, and return."""
+    _finish(plant, [record(spec, plant, feed, workspace) for spec in _feeds_of(monitors)])
+    _finish(plant, [monitor.follow(plant, workspace) for monitor in monitors])
+
+
+def record(
+    table: TableSpec, plant: Plant, feed: Feed, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
+    """Start streaming one table's files, where they lie, into the journal."""
+    journal = journal_of(workspace)
+    stream = feed.stream(table, plant.settings.monitoring.max_files_per_batch)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: journal.add(table, batch))
+    checkpoint = _checkpoint_for(feed.listing(table), workspace.progress / "journal" / table.name)
+    return _start(writer, checkpoint, every)
+
+
+def _checkpoint_for(files: DataFrame, attempts: Location) -> Location:
+    """The last checkpoint, or a new one if a file that it knew has been rewritten or removed.
+
+    Spark knows a file by its path alone. Reading the others again costs time but doubles nothing.
+    """
+    folder = attempts / max(attempts.numbered_children(), default=attempts.next_numbered().name)
+    known = Table(folder / "files")
+    if known.exists() and not known.read().join(files, files.columns, "left_anti").isEmpty():
+        folder = attempts.next_numbered()
+    Table(folder / "files").replace(files)
+    return folder / "checkpoint"
+
+
+def _feeds_of(monitors: Sequence[Monitor]) -> list[TableSpec]:
+    return list(dict.fromkeys(spec for monitor in monitors for spec in monitor.feeds))
+
+
+def _start(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint.path)
+
+
+def _finish(plant: Plant, queries: Sequence[StreamingQuery]) -> None:
+    run_together(plant.spark, [query.awaitTermination for query in queries])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from taktline.settings import DEFAULTS
+from taktline.sources.normalized import FACT_FILES, MASTER_FILES
 from taktline.sources.schema import (
     ACTUAL,
     ALLOWED,
@@ -20,6 +21,7 @@ from taktline.sources.schema import (
     DEFECTS,
     DELIVERED_FILES,
     DOWNTIME,
+    MEASURES,
     OPERATIONS,
     ORDERS,
     PARTS,
@@ -55,6 +57,49 @@ _VALID = {
 }
 _SHORT_NAMES = {"actual": ACTUAL, "standard": STANDARD, "downtime": DOWNTIME}
 
+# A made-up plant of one car, with options and shifts in tables of their own.
+NORMALIZED_FILES = {
+    "dim_date": """date_id,full_date,year,quarter,month,month_name,week,day_of_week,is_weekend
+20241230,2024-12-30,2024,4,12,December,1,Monday,False
+20250102,2025-01-02,2025,1,1,January,1,Thursday,0""",
+    "dim_car_model": """model_id,model_name,segment,engine_type,transmission_type,drivetrain,\
+base_price,standard_labor_hours,standard_cycle_time_minutes
+1,Alder,Sedan,Petrol,Manual,FWD,20000,20,400""",
+    "dim_trim_level": "trim_id,model_id,trim_name,price_premium\n5,1,Base,100.5",
+    "dim_color": "color_id,color_name,color_type,price_premium\n2,Red,Solid,50",
+    "dim_upholstery": "upholstery_id,material,color,price_premium\n3,Cloth,Grey,0",
+    "dim_shift": "shift_id,shift_name,start_time,end_time\n4,Night,22:00,06:00",
+    "dim_supplier": """supplier_id,supplier_name,country,reliability_score,avg_lead_time_days,\
+contract_start_date
+1,"Acme, Inc.",Norway,90.5,10,2020-01-01""",
+    "dim_part": """part_id,part_name,part_category,primary_supplier_id,unit_cost,complexity_score
+1,Axle,Chassis,1,400.0,3""",
+    "dim_workstation": """station_id,station_name,station_sequence_order,station_type,\
+standard_cycle_time_minutes,max_capacity_per_shift
+1,Bay 1,1,Chassis Assembly,24.0,20""",
+    "dim_worker": """worker_id,worker_name,skill_level,hire_date,default_station_id,hourly_wage
+1,Worker,Mid,2020-01-01,1,20.0""",
+    "bridge_model_trim_bom": "bom_id,model_id,trim_id,part_id,quantity_required\n1,1,5,1,1",
+    "fact_production_order": """order_id,model_id,trim_id,color_id,upholstery_id,order_date_id,\
+planned_quantity,priority_level
+1,1,5,2,3,20241230,1,Low""",
+    "fact_production_unit": f"""unit_id,order_id,model_id,trim_id,color_id,upholstery_id,\
+production_start_date_id,production_end_date_id,shift_id,final_qc_status,{",".join(MEASURES)}
+car-1,1,1,5,2,3,20241230,20241230,4,Pass,1.01,560,400,50.02,12.5,462.51
+car-2,1,1,5,99,3,20241230,20241230,4,Pass,0,0,0,0,0,0""",
+    "fact_station_operation": """operation_id,unit_id,station_id,worker_id,shift_id,date_id,\
+actual_cycle_time_minutes,standard_cycle_time_minutes,downtime_minutes,downtime_reason
+1,car-1,1,1,4,20241230,30.0,24.0,0.0,
+2,car-1,1,1,4,20241230,30.0,24.0,500.0,Machine Failure
+3,car-2,1,1,4,20241230,30.0,24.0,0.0,""",
+    "fact_defect": """defect_id,operation_id,unit_id,part_id,station_id,defect_type,severity,\
+detected_date_id,resolution,rework_cost,rework_time_minutes
+1,1,car-1,1.0,1,assembly,minor,20241230,rework,12.5,30.0""",
+    "fact_material_usage": """usage_id,unit_id,part_id,supplier_id,quantity_used,\
+unit_cost_at_time,total_cost
+1,car-1,1,1,1,400.0,400.0""",
+}
+
 
 def row(table: TableSpec, key=None, **changes) -> dict:
     """A valid row of the table, with its key and any other values changed."""
@@ -88,6 +133,8 @@ def write_plant(folder: Path, tables: Tables) -> str:
     for table in _VALID:
         default = [] if table.is_fact or table == DELIVERED_FILES else [row(table)]
         write_rows(folder / f"{table.name}.parquet", table, tables.get(table, default))
+    for table in (MASTER_FILES, FACT_FILES):
+        write_rows(folder / f"{table.name}.parquet", table, [])
     return str(folder)
 
 

@@ -87,12 +87,16 @@ def test_each_file_is_read_by_its_own_header(spark, source_of):
 
 
 def test_folder_of_files_is_ingested_incrementally(spark, tmp_path, output):
-    inbox = Path(tmp_path, "source", DELIVERED_FILES.name, OPERATIONS.name)
-    inbox.mkdir(parents=True)
-    for key in (1, 2):
-        (inbox / f"shift {key}.csv").write_text(csv_text(OPERATIONS, [operation(key)]))
-        lines = deliveries.csv_operation_ingest(spark, str(tmp_path / "source"), output)
-    assert values(lines, "operation_id", "is_malformed") == [(1, False), (2, False)]
+    source = str(tmp_path / "source")
+    inbox = Path(source, DELIVERED_FILES.name, OPERATIONS.name)
+    (inbox / "2026-01-01").mkdir(parents=True)
+    names = ["shift [1] 50%.csv", "2026-01-01/b.csv", "shift [1] 50%.csv"]
+    for key, name in zip((1, 2, 30), names, strict=True):
+        (inbox / name).write_text(csv_text(OPERATIONS, [operation(key)]))
+        lines = deliveries.csv_operation_ingest(spark, source, output)
+    assert values(lines, "operation_id", "is_malformed") == [(1, False), (2, False), (30, False)]
+    assert Plant(spark, source).delivered_files(OPERATIONS, seen=lines).inputFiles() == []
+    assert deliveries.csv_operation_ingest(spark, source, output).count() == 3
 
 
 APPENDED_FILES = {
@@ -125,7 +129,7 @@ def assert_appended_once(spark, log, output):
 @pytest.mark.parametrize("table", ["operation_load_log", OPERATIONS.name])
 def test_files_are_appended_whole_and_once_despite_a_stop(spark, source_of, output, table):
     source = source_of(plant_with([file for files in APPENDED_FILES.values() for file in files]))
-    with stopped_at(f"/{table}/", "-append/_PUBLISHED"):
+    with stopped_at(f"/{table}/", "-append", "_PUBLISHED"):
         deliveries.warehouse_append(spark, source, output)
     for _ in range(2):
         assert_appended_once(spark, deliveries.warehouse_append(spark, source, output), output)
@@ -172,7 +176,7 @@ def test_stopped_merge_leaves_the_loaded_warehouse_readable(spark, source_of, ou
     files = [delivery(1, OPERATIONS, [operation(1, actual=99), operation(7)])]
     source = source_of(three_cars() | {DELIVERED_FILES: files})
     warehouse_load(spark, source, output)
-    with stopped_at("-upsert/_PUBLISHED"):
+    with stopped_at("-upsert", "_PUBLISHED"):
         deliveries.operation_corrections_merge(spark, source, output)
     assert_same(Plant(spark, f"{output}/warehouse").operations, Plant(spark, source).operations)
     deliveries.operation_corrections_merge(spark, source, output)
@@ -197,24 +201,35 @@ def test_defect_that_moves_twice_updates_each_car_on_its_way(spark, source_of, o
     assert values(changes, "unit_id", "old_qc_status", "new_qc_status") == [
         ("car-1", "Pass", "Fail"),
         ("car-2", "Fail", "Rework"),
-        ("car-3", "Fail", "Pass"),
     ]
     last_upsert = max(Path(output, "warehouse", "finalized_unit").glob("*-upsert"))
     assert values(spark.read.parquet(str(last_upsert)), "unit_id") == ["car-1", "car-2"]
 
 
-def test_refinalizing_catches_up_with_a_merge_that_ran_by_itself(spark, source_of, output):
-    moved = three_cars()[DEFECTS][2] | {"unit_id": "car-1"}
-    source = source_of(three_cars() | {DELIVERED_FILES: [delivery(1, DEFECTS, [moved])]})
-    unit_finalize(spark, source, output)
-    deliveries.defect_corrections_merge(spark, source, output)
-    changes = deliveries.unit_refinalize(spark, source, output)
-    assert values(changes, "unit_id", "new_qc_status") == [("car-1", "Fail"), ("car-3", "Pass")]
+def test_refinalizing_catches_up_with_jobs_that_ran_by_themselves(spark, source_of, output):
+    scrap, extra = three_cars()[DEFECTS][2], operation(7, unit_id="car-2", actual=60)
+    unit_finalize(spark, source_of(three_cars()), output)
+    for hour, serial in enumerate(["stranger", "car-1"]):
+        files = [delivery(hour, DEFECTS, [scrap | {"unit_id": serial}], hour)]
+        files.append(delivery(9, OPERATIONS, [extra]))
+        source = source_of(three_cars() | {DELIVERED_FILES: files})
+        deliveries.defect_corrections_merge(spark, source, output)
+    deliveries.warehouse_append(spark, source, output)
+
+    changes = deliveries.unit_refinalize(spark, source_of(three_cars()), output)
+    assert values(changes, "unit_id", "new_qc_status", "new_total_cost") == [
+        ("car-1", "Fail", 955.83),
+        ("car-2", "Rework", 697.5),
+        ("car-3", "Pass", 532.5),
+    ]
+    assert_equals_full_recomputation(spark, source, output)
+    assert deliveries.unit_refinalize(spark, source, output).isEmpty()
 
 
-@pytest.mark.parametrize("table", ["finalized_unit", DEFECTS.name])
+@pytest.mark.parametrize("table", ["finalized_unit", DEFECTS.name, "unfinished_unit"])
 def test_refinalizing_resumes_after_a_stop(spark, messy_source, output, table):
-    with stopped_at(f"/{table}/", "-upsert/_PUBLISHED"):
+    marker = "_PUBLISHED" if table == "unfinished_unit" else "-upsert"
+    with stopped_at(f"/{table}/", marker, "_PUBLISHED"):
         deliveries.unit_refinalize(spark, messy_source, output)
     changes = deliveries.unit_refinalize(spark, messy_source, output)
     assert not changes.isEmpty()

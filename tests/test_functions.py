@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from taktline.functions import exact, ordering
 from taktline.functions.columns import clip, mapped, weighted_choice
 from taktline.functions.dates import calendar_day
-from taktline.functions.frames import collect_bounded, expand, literal_frame
+from taktline.functions.frames import expand, literal_frame
 from taktline.functions.joins import broadcast_if_small, fits_broadcast, lookup
 from taktline.functions.parallel import run_together
 from taktline.settings import Calendar
@@ -90,12 +90,6 @@ def test_one_huge_count_is_expanded_by_many_tasks(spark, sixteen_partitions):
     assert largest_partition(rows) < 100_000
 
 
-def test_bounded_collect_fails_instead_of_truncating(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 2 rows"):
-        collect_bounded(spark.range(3), 2, "rows")
-
-
 @pytest.fixture(scope="module")
 def shuffled_rows():
     rng = random.Random(0)

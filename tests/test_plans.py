@@ -6,9 +6,12 @@ import re
 
 import pytest
 
-from taktline import Plant
-from taktline.operators import downtime
-from taktline.plans import costing, line, quality, warehouse
+from taktline import Plant, Workspace
+from taktline.operators import downtime, screening, units
+from taktline.plans import costing, deliveries, line, quality, warehouse
+from taktline.settings import DEFAULTS
+from taktline.sources.schema import DELIVERED_FILES, OPERATIONS, USAGE
+from tests.factory import delivery, row, three_cars
 
 
 @pytest.fixture
@@ -36,7 +39,7 @@ def test_removing_copies_reads_only_the_columns_in_use(spark, small_source, expl
 
 def test_quality_status_needs_no_operations_or_usage(spark, small_source, explain):
     plan = explain(costing.qc_status_distribution(spark, small_source))
-    assert scanned_columns(plan) == {"unit_id", "defect_id", "resolution"}
+    assert scanned_columns(plan) == {"unit_id", "resolution"}
 
 
 def test_defects_meet_operations_without_shuffling_those_again(
@@ -60,3 +63,45 @@ def test_containment_filters_defects_in_the_scan(spark, small_source, explain):
 def test_color_sequence_is_not_partitioned_by_station(spark, small_source, explain):
     keys = shuffle_keys(explain(downtime.color_sequence(Plant(spark, small_source))))
     assert ["_range"] in keys and ["station_id"] not in keys
+
+
+def test_screening_shuffles_a_fact_once(spark, small_source, explain):
+    raw = Plant(spark, small_source).raw(OPERATIONS)
+    assert len(shuffle_keys(explain(screening.screen(raw, OPERATIONS, {}, None)))) == 1
+
+
+def test_rollups_sort_no_facts(spark, small_source, explain):
+    for rollup in (units.labor_rollup, units.material_rollup, units.quality_rollup):
+        assert "Sort" not in explain(rollup(Plant(spark, small_source)))
+
+
+def test_one_month_of_a_warehouse_is_one_partition(spark, three_car_source, output, explain):
+    warehouse.warehouse_load(spark, three_car_source, output)
+    statement = f"SELECT operation_id FROM {OPERATIONS.name} WHERE month_id = 202412"
+    rows = warehouse.warehouse_sql_query(spark, f"{output}/warehouse", sql=statement)
+    assert re.search(r"PartitionFilters: .*= 202412", explain(rows)) and rows.count() == 6
+
+
+def test_finalized_cars_are_read_while_they_are_current(spark, source_of, output):
+    files = [delivery(1, OPERATIONS, [row(OPERATIONS, 7, unit_id="car-3", actual=60)])]
+    source, loaded = source_of(three_cars() | {DELIVERED_FILES: files}), f"{output}/warehouse"
+
+    def dearest(settings=DEFAULTS) -> tuple[float, bool]:
+        statement = "SELECT max(total_cost) FROM vw_unit_summary"
+        rows = warehouse.warehouse_sql_query(spark, loaded, settings, sql=statement)
+        return rows.first()[0], any("/fact_" in path for path in rows.inputFiles())
+
+    warehouse.warehouse_load(spark, source, output)
+    costing.unit_finalize(spark, loaded, output)
+    assert dearest() == (957.5, False)
+    assert dearest(DEFAULTS.override(costing={"labor_burden": 0})) == (925.0, True)
+    deliveries.operation_corrections_merge(spark, source, output)
+    assert dearest() == (1007.5, True)
+    deliveries.unit_refinalize(spark, source, output)
+    assert dearest() == (1007.5, False)
+
+    booking = Plant(spark, source_of({USAGE: [row(USAGE, 99, unit_id="car-3")]})).usage
+    Workspace(spark, output).plant_table(USAGE).append(booking)
+    assert dearest() == (1407.5, True)
+    deliveries.unit_refinalize(spark, source, output)
+    assert dearest() == (1407.5, False)

@@ -2,57 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from taktline import Plant, Workspace
 from taktline.functions.frames import literal_frame
+from taktline.operators.loading import ConstraintViolation
 from taktline.plans.dashboard import full_rebuild
-from taktline.plans.warehouse import csv_table_export
+from taktline.plans.warehouse import csv_table_export, warehouse_load
 from taktline.sources.csv_tables import read_csv, read_csv_table, write_csv
-from taktline.sources.schema import DEFECTS, OPERATIONS, PLANT_TABLES
+from taktline.sources.schema import DEFECTS, OPERATIONS, PLANT_TABLES, UNITS, USAGE
+from taktline.sources.tables import RAW_LINE, REASON
 from tests.comparison import assert_same
-from tests.factory import values
-
-# A made-up plant of one car, with options and shifts in tables of their own.
-NORMALIZED_FILES = {
-    "dim_car_model": """model_id,model_name,segment,engine_type,transmission_type,drivetrain,\
-base_price,standard_labor_hours,standard_cycle_time_minutes
-1,Alder,Sedan,Petrol,Manual,FWD,20000,20,400""",
-    "dim_trim_level": "trim_id,model_id,trim_name,price_premium\n5,1,Base,0.0",
-    "dim_color": "color_id,color_name,color_type,price_premium\n2,Red,Solid,0",
-    "dim_upholstery": "upholstery_id,material,color,price_premium\n3,Cloth,Grey,0",
-    "dim_shift": "shift_id,shift_name,start_time,end_time\n4,Night,22:00,06:00",
-    "dim_supplier": """supplier_id,supplier_name,country,reliability_score,avg_lead_time_days,\
-contract_start_date
-1,"Acme, Inc.",Norway,90.5,10,2020-01-01""",
-    "dim_part": """part_id,part_name,part_category,primary_supplier_id,unit_cost,complexity_score
-1,Axle,Chassis,1,400.0,3""",
-    "dim_workstation": """station_id,station_name,station_sequence_order,station_type,\
-standard_cycle_time_minutes,max_capacity_per_shift
-1,Bay 1,1,Chassis Assembly,24.0,20""",
-    "dim_worker": """worker_id,worker_name,skill_level,hire_date,default_station_id,hourly_wage
-1,Worker,Mid,2020-01-01,1,20.0""",
-    "bridge_model_trim_bom": "bom_id,model_id,trim_id,part_id,quantity_required\n1,1,5,1,1",
-    "fact_production_order": """order_id,model_id,trim_id,color_id,upholstery_id,order_date_id,\
-planned_quantity,priority_level
-1,1,5,2,3,20241230,1,Low""",
-    "fact_production_unit": """unit_id,order_id,model_id,trim_id,color_id,upholstery_id,\
-production_start_date_id,shift_id,total_cost
-car-1,1,1,5,2,3,20241230,4,
-car-2,1,1,5,99,3,20241230,4,""",
-    "fact_station_operation": """operation_id,unit_id,station_id,worker_id,shift_id,date_id,\
-actual_cycle_time_minutes,standard_cycle_time_minutes,downtime_minutes,downtime_reason
-1,car-1,1,1,4,20241230,30.0,24.0,0.0,
-2,car-1,1,1,4,20241230,30.0,24.0,20.0,Machine Failure
-3,car-2,1,1,4,20241230,30.0,24.0,0.0,""",
-    "fact_defect": """defect_id,operation_id,unit_id,part_id,station_id,defect_type,severity,\
-detected_date_id,resolution,rework_cost,rework_time_minutes
-1,1,car-1,1.0,1,assembly,minor,20241230,rework,12.5,30.0""",
-    "fact_material_usage": """usage_id,unit_id,part_id,supplier_id,quantity_used,\
-unit_cost_at_time,total_cost
-1,car-1,1,1,1,400.0,400.0""",
-}
+from tests.factory import NORMALIZED_FILES, values
 
 
 def test_csv_keeps_any_text_and_number(spark, output):
@@ -86,11 +50,34 @@ def test_table_columns_are_found_by_name_and_typed(spark, tmp_path):
     assert values(operations, "downtime_minutes", "unit_id") == [(0.0, None)] * 2
 
 
-def test_unreadable_table_value_fails_instead_of_becoming_null(spark, tmp_path):
-    file = tmp_path / "rows.csv"
-    file.write_text("defect_id,part_id\n1,12.5\n")
-    with pytest.raises(PySparkException, match="unreadable fact_defect.part_id: 12.5"):
-        read_csv_table(spark, str(file), DEFECTS).collect()
+def test_unreadable_table_value_fails_a_query_instead_of_becoming_null(spark, tmp_path):
+    (tmp_path / "fact_defect.csv").write_text("defect_id,part_id\n1,12.5\n")
+    with pytest.raises(PySparkException, match="fact_defect: part_id: unreadable: 1,12.5"):
+        Plant(spark, str(tmp_path)).raw(DEFECTS).select("defect_id").collect()
+
+
+def test_file_and_folder_are_read_alike(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('defect_id,severity\n1,"two\nlines"\n')
+    for path in (tmp_path, tmp_path / "rows.csv"):
+        assert values(read_csv_table(spark, str(path), DEFECTS), "severity") == ["two\nlines"]
+        assert read_csv_table(spark, str(path), DEFECTS, line_breaks=False).count() == 2
+
+
+def test_load_quarantines_long_short_and_unreadable_lines(spark, three_car_source, output):
+    # Made-up damage: a decimal comma, missing fields and a word for a number.
+    refused = {
+        "7,car-1,1,1,1,10,50,10.50": "line: field count",
+        "8,car-1,1": "line: field count",
+        "9,car-1,1,1,two,10.5,10.5": "quantity_used: unreadable",
+    }
+    csv_table_export(spark, three_car_source, output)
+    lines = [",".join(USAGE.columns), *refused, *["10,car-1,1,1,1,10.5,10.5"] * 3]
+    Path(output, "tables", f"{USAGE.name}.csv", "more.csv").write_text("\n".join(lines))
+    with pytest.raises(ConstraintViolation, match=f"3 in {USAGE.name}"):
+        warehouse_load(spark, f"{output}/tables", output, strict=True)
+    assert (USAGE.name, 12, 2, 3, 7) in warehouse_load(spark, f"{output}/tables", output).collect()
+    quarantine = Workspace(spark, output).plant_table(USAGE).quarantine()
+    assert {line.strip(): why for line, why in values(quarantine, RAW_LINE, REASON)} == refused
 
 
 def test_normalized_layout_runs_through_the_whole_chain(spark, tmp_path):
@@ -101,7 +88,11 @@ def test_normalized_layout_runs_through_the_whole_chain(spark, tmp_path):
         ("car-1", "Red", "Grey", "Night"),
         ("car-2", None, "Grey", "Night"),
     ]
-    assert full_rebuild(spark, str(tmp_path)).collect() == [(2024, 12, 1, 462.5, 1, 50.0, 0.3)]
+    assert full_rebuild(spark, str(tmp_path)).collect() == [(2024, 12, 1, 462.5, 1, 50.0, 0.0429)]
+
+    colors = NORMALIZED_FILES["dim_color"] + "\n2,Red,Solid,0\n99,Tan,Solid,0\n99,Blue,Solid,0"
+    (tmp_path / "dim_color.csv").write_text(colors)
+    assert values(Plant(spark, str(tmp_path)).raw(UNITS), "color_name") == [None, "Red"]
 
 
 def test_missing_table_is_named(spark, tmp_path):

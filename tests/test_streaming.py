@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from taktline import Plant, Workspace
 from taktline.operators.controls import arrival_summary
-from taktline.plans.warehouse import warehouse_load
+from taktline.plans.line import vw_oee_daily
+from taktline.plans.warehouse import csv_table_export, warehouse_load, warehouse_sql_query
 from taktline.settings import DEFAULTS
 from taktline.sources.folders import Location
 from taktline.sources.schema import DEFECTS, OPERATIONS, PARTS, UNITS
 from taktline.streaming import backfill, monitors
 from taktline.streaming.feeds import Feed
+from taktline.streaming.runner import catch_up, journal_of, watch
 from tests.comparison import assert_same, connect, stated
-from tests.factory import NOON, messy_plant, row, values, write_rows
+from tests.factory import NOON, messy_plant, row, three_cars, values, write_plant, write_rows
 from tests.stops import stopped_at
 
-ANY_ORDER = {
+JOBS = {
     "stream_operation_ingest": monitors.OPERATION_INGEST,
     "stream_oee_daily": monitors.OEE_DAILY,
     "stream_unit_progress": monitors.UNIT_PROGRESS,
     "stream_downtime_windows": monitors.DOWNTIME_PERIODS,
     "stream_risk_alerts": monitors.RISK_ALERTS,
+    "stream_defect_match": monitors.DEFECT_MATCH,
 }
 
 
@@ -43,47 +47,73 @@ def deliver(tmp_path):
     return write
 
 
-@pytest.mark.parametrize("name", ANY_ORDER)
-def test_shuffled_feed_with_failures(spark, messy_source, feed, deliver, output, name):
-    monitor = ANY_ORDER[name]
+def test_all_monitors_share_one_journal_of_a_shuffled_feed(
+    spark, messy_source, feed, deliver, output
+):
     plant, workspace = Plant(spark, messy_source), Workspace(spark, output)
-    for table in monitor.feeds:
-        rows = messy_plant(seed=1)[table]
-        random.Random(0).shuffle(rows)
-        for number in range(3):
-            deliver(table, number, rows[number::3])
-
-    def run() -> None:
-        monitor.start(plant, feed, workspace, max_files_per_batch=1).awaitTermination()
-
-    with stopped_at("-batch1/_PUBLISHED"):
-        run()
-    # This time the batch is published, but the query dies before it can record that.
+    for half in (0, 1):
+        for table in (OPERATIONS, DEFECTS):
+            rows = messy_plant(seed=1)[table]
+            random.Random(0).shuffle(rows)
+            deliver(table, half, rows[half::2])
+        catch_up(list(JOBS.values()), plant, feed, workspace)
+
+    assert_same(journal_of(workspace).history(OPERATIONS), plant.operations)
+    for name, monitor in JOBS.items():
+        table = monitor.table(workspace)
+        result = table.read()
+        if monitor is monitors.OPERATION_INGEST:
+            result = arrival_summary(result, table.quarantine(), plant.settings.calendar)
+        assert not result.isEmpty()
+        assert_same(result, stated(connect(messy_source), name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_source_grows_after_a_stopped_and_after_a_finished_run(spark, tmp_path, output, name):
+    tables, source = messy_plant(seed=1), tmp_path / "source"
+
+    def run(share: float):
+        facts = {t: tables[t][: int(len(tables[t]) * share)] for t in (OPERATIONS, DEFECTS)}
+        return getattr(backfill, name)(spark, write_plant(source, tables | facts), output)
+
+    with stopped_at("-batch0/_PUBLISHED"):
+        run(0.3)
+    # This time a batch is published, but the query dies before it can record that.
     with stopped_at("-batch1/_PUBLISHED", after_writing=True):
-        run()
-    run()
+        run(0.6)
+    assert_same(getattr(backfill, name)(spark, str(source), output), stated(connect(source), name))
+    assert_same(run(1), stated(connect(source), name))
 
-    table = monitor.table(workspace)
-    result = table.read()
-    if monitor is monitors.OPERATION_INGEST:
-        result = arrival_summary(result, table.quarantine(), plant.settings.calendar)
-    assert not result.isEmpty()
-    assert_same(result, stated(connect(messy_source), name))
+
+def test_stored_facts_are_worked_off_in_several_batches_and_only_once(spark, small_source, output):
+    for _ in range(2):
+        backfill.stream_operation_ingest(spark, small_source, output)
+        assert len(monitors.OPERATION_INGEST.table(Workspace(spark, output)).changes()) == 3
+        assert len(list(Path(output, "journal", OPERATIONS.name).iterdir())) == 1
+
+
+def test_csv_source_is_streamed_too(spark, three_car_source, output):
+    csv_table_export(spark, three_car_source, output)
+    days = backfill.stream_oee_daily(spark, f"{output}/tables")
+    assert_same(days, stated(connect(three_car_source), "stream_oee_daily"))
 
 
 def test_live_query_holds_a_defect_until_work_arrives(spark, source_of, feed, deliver, output):
     workspace = Workspace(spark, output)
-    table = monitors.OEE_DAILY.table(workspace)
-    query = monitors.OEE_DAILY.start(Plant(spark, source_of({})), feed, workspace, every="1 second")
+    queries = watch([monitors.OEE_DAILY], Plant(spark, source_of({})), feed, workspace, "1 second")
+
+    def days_after(table, rows) -> list:
+        deliver(table, "file", rows)
+        for query in queries:
+            query.processAllAvailable()
+        return values(monitors.OEE_DAILY.table(workspace).read(), "n_ops", "n_defects", "oee")
+
     try:
-        deliver(DEFECTS, "first", [row(DEFECTS)])
-        query.processAllAvailable()
-        assert table.read().isEmpty()
-        deliver(OPERATIONS, "second", [row(OPERATIONS, 1), row(OPERATIONS, 2)])
-        query.processAllAvailable()
-        assert values(table.read(), "n_ops", "n_defects", "oee") == [(2, 1, 0.5)]
+        assert days_after(DEFECTS, [row(DEFECTS)]) == []
+        assert days_after(OPERATIONS, [row(OPERATIONS, 1), row(OPERATIONS, 2)]) == [(2, 1, 0.5)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -95,40 +125,49 @@ def test_live_alerts_see_cars_that_are_released_later(spark, source_of, feed, de
     assert plant.units.isEmpty()
     workspace.plant_table(UNITS).append(Plant(spark, source_of({UNITS: [row(UNITS)]})).units)
     deliver(OPERATIONS, 0, [row(OPERATIONS, 1), row(OPERATIONS, 2, unit_id="stranger")])
-    monitors.RISK_ALERTS.start(plant, feed, workspace).awaitTermination()
+    catch_up([monitors.RISK_ALERTS], plant, feed, workspace)
     alerts = monitors.RISK_ALERTS.table(workspace).read()
     assert values(alerts, "operation_id", "risk_score") == [(1, 0.0054)]
 
 
-def test_table_without_its_checkpoint_is_not_written_to(spark, source_of, feed, output):
+def test_table_without_its_checkpoint_is_not_written_to(spark, source_of, output):
     workspace = Workspace(spark, output)
     monitors.RISK_ALERTS.table(workspace).append(spark.range(1), "batch0")
     with pytest.raises(FileNotFoundError, match="cannot resume"):
-        monitors.RISK_ALERTS.start(Plant(spark, source_of({})), feed, workspace)
+        monitors.RISK_ALERTS.follow(Plant(spark, source_of({})), workspace)
 
 
-def test_bounded_memory_of_ids_drops_no_late_row(spark, messy_source):
-    settings = DEFAULTS.override(monitoring={"forget_ids_after_hours": 1})
-    days = backfill.stream_oee_daily(spark, messy_source, settings=settings)
-    assert_same(days, stated(connect(messy_source), "stream_oee_daily"))
-
-
-def test_defect_is_reported_unmatched_once_its_time_is_up(spark, source_of, feed, deliver, output):
-    plant, workspace = Plant(spark, source_of({})), Workspace(spark, output)
+def test_live_feed_revises_a_backfilled_match_however_late_its_rows(
+    spark, source_of, feed, deliver, output, no_broadcast
+):
     later = NOON + timedelta(days=30)
-    deliver(OPERATIONS, 0, [row(OPERATIONS, 1), row(OPERATIONS, 2, received_at=later)])
-    deliver(DEFECTS, 0, [row(DEFECTS, key, operation_id=key) for key in (1, 2)])
-    deliver(DEFECTS, 1, [row(DEFECTS, 3, operation_id=3, received_at=later)])
-    monitors.DEFECT_MATCH.start(plant, feed, workspace).awaitTermination()
-    table = monitors.DEFECT_MATCH.table(workspace)
-    assert values(table.read(), "defect_id", "is_matched") == [(1, True), (2, False)]
-    backfill.settle_defects(table, feed, plant.settings)
-    assert values(table.read(), "defect_id", "is_matched") == [(1, True), (2, False), (3, False)]
-
-
-def test_backfill_of_the_defect_match_resumes(spark, messy_source, output):
-    with stopped_at("/live_defect_match/00000002-", "_PUBLISHED", after_writing=True):
-        backfill.stream_defect_match(spark, messy_source, output)
-    for _ in range(2):
-        matches = backfill.stream_defect_match(spark, messy_source, output)
-        assert_same(matches, stated(connect(messy_source), "stream_defect_match"))
+    waiting = [row(DEFECTS, key, operation_id=7) for key in range(100, 600)]
+    source = source_of({OPERATIONS: [row(OPERATIONS, 2, received_at=later)], DEFECTS: waiting})
+    assert set(values(backfill.stream_defect_match(spark, source, output), "is_matched")) == {False}
+
+    deliver(OPERATIONS, 0, [row(OPERATIONS, 7, received_at=NOON + timedelta(hours=168))])
+    late = row(DEFECTS, 2, operation_id=2, received_at=later - timedelta(hours=30))
+    deliver(DEFECTS, 0, [row(DEFECTS, 1, operation_id=2), late, waiting[0]])
+    workspace = Workspace(spark, output)
+    catch_up([monitors.DEFECT_MATCH], Plant(spark, source), feed, workspace)
+    assert values(monitors.DEFECT_MATCH.table(workspace).read(), "defect_id", "lag_seconds") == [
+        (1, None),
+        (2, -30 * 3600),
+        *[(key, -168 * 3600) for key in range(100, 600)],
+    ]
+
+
+def test_streamed_operations_reach_the_views_once_checked(spark, source_of, feed, deliver, output):
+    source, workspace = source_of(three_cars()), Workspace(spark, output)
+    warehouse_load(spark, source, output)
+    arrivals = [row(OPERATIONS, 1), row(OPERATIONS, 8), row(OPERATIONS, 9, unit_id="stranger")]
+    deliver(OPERATIONS, 0, arrivals)
+    catch_up([monitors.OPERATION_INGEST], Plant(spark, source), feed, workspace)
+    loaded = workspace.warehouse.path
+    counted = warehouse_sql_query(spark.newSession(), loaded, sql="FROM live_operation")
+    assert counted.count() == 3
+    waiting = ("unit_id: foreign_key", 1)
+    for expected in ([("merged", 1), waiting], [waiting]):
+        outcomes = backfill.live_operation_merge(spark, source, output)
+        assert values(outcomes, "outcome", "n_operations") == expected
+        assert sum(values(vw_oee_daily(spark, loaded), "n_ops")) == 7

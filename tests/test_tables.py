@@ -85,6 +85,14 @@ def test_many_small_upserts_never_rewrite_a_large_table(table, rows):
     assert set(first_files) < set(files) and len({path.rpartition("/")[0] for path in files}) == 3
 
 
+def test_many_small_appends_are_gathered(table, rows):
+    table.append(rows(*[(key, "old") for key in range(100, 1000)]))
+    for number in range(17):
+        table.append(rows((number, "new")))
+    assert values(table.read(), "id") == [*range(17), *range(100, 1000)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     root = new_shared_folder(spark, "probe").path.rpartition("/")[0]
     kept = materialize(spark.range(3))

@@ -12,13 +12,15 @@ import pytest
 from taktline import Plant, Workspace
 from taktline.catalog import named_plans
 from taktline.operators.constraints import offending_rows
+from taktline.operators.loading import ConstraintViolation
 from taktline.operators.views import VIEW_NAMES
-from taktline.plans import dashboard, warehouse
+from taktline.plans import costing, dashboard, deliveries, warehouse
 from taktline.settings import DEFAULTS
 from taktline.sources.csv_tables import read_csv
 from taktline.sources.schema import (
     ACTUAL,
     DEFECTS,
+    DELIVERED_FILES,
     OPERATIONS,
     PARTS,
     PLANT_TABLES,
@@ -28,7 +30,7 @@ from taktline.sources.schema import (
 )
 from taktline.sources.tables import REASON
 from tests.comparison import assert_same, connect, stated
-from tests.factory import row, three_cars, values
+from tests.factory import delivery, row, three_cars, values
 from tests.stops import stopped_at
 
 
@@ -76,7 +78,7 @@ def test_strict_load_publishes_nothing_and_a_second_load_resets(
     spark, three_car_source, messy_source, output
 ):
     first = warehouse.warehouse_load(spark, three_car_source, output, strict=True)
-    with pytest.raises(warehouse.ConstraintViolation, match=OPERATIONS.name):
+    with pytest.raises(ConstraintViolation, match=OPERATIONS.name):
         warehouse.warehouse_load(spark, messy_source, output, strict=True)
     for reload in (False, True):
         if reload:
@@ -87,6 +89,27 @@ def test_strict_load_publishes_nothing_and_a_second_load_resets(
     assert Workspace(spark, output).table_names() == names
 
 
+def test_reset_is_one_step_and_drops_what_built_on_the_old_tables(spark, source_of, output):
+    files = [delivery(1, OPERATIONS, [row(OPERATIONS, 7, unit_id="car-3")])]
+    old, new = source_of(three_cars() | {DELIVERED_FILES: files}), source_of({})
+    loaded, workspace = f"{output}/warehouse", Workspace(spark, output)
+    warehouse.warehouse_load(spark, old, output)
+    deliveries.warehouse_append(spark, old, output)
+    costing.unit_finalize(spark, loaded, output)
+    before = warehouse.table_row_counts(spark, loaded).toArrow(), workspace.table_names()
+
+    with stopped_at("/_resets/", "_PUBLISHED"):
+        warehouse.warehouse_load(spark, new, output)
+    assert_same(warehouse.table_row_counts(spark, loaded), before[0])
+    assert workspace.table_names() == before[1]
+    with stopped_at("/_resets/", "_PUBLISHED", after_writing=True):
+        warehouse.warehouse_load(spark, new, output)
+    assert len(workspace.table_names()) == 12
+    assert deliveries.warehouse_append(spark, new, output).isEmpty()
+    assert Plant(spark, loaded).operations.isEmpty()
+    assert set(values(warehouse.check_foreign_keys(spark, loaded), "n_orphan_rows")) == {0}
+
+
 def test_loaded_warehouse_passes_all_checks(spark, rebuilt):
     loaded = f"{rebuilt[0]}/warehouse"
     assert set(values(warehouse.check_row_constraints(spark, loaded), "n_violations")) == {0}
