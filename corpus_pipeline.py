@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.llm import bpe, decontamination, language, near_duplicates, pii
-from taktline.llm.expressions import is_held_out
+from taktline.llm.expressions import is_held_out, whole_text
 from taktline.llm.tables import read_documents, read_table
 from taktline.llm.vocabulary import Vocabulary
 from taktline.sources.folders import materialize
@@ -39,10 +39,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, which decode to it exactly; a null text has none."""
-    others = [name for name in docs.columns if name != "text"]
-    encoded = bpe.encode(docs, Vocabulary.load(), keep=others)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids`` and its digest; a null text counts as empty.
+
+    The ids are decoded again, and ``is_lossless`` says whether that gives the text back.
+    """
+    vocabulary, ids = Vocabulary.load(), F.col("token_ids")
+    digested = docs.withColumn("text_sha256", F.sha2(whole_text(), 256))
+    decoded = F.sha2(bpe.decode(ids, vocabulary), 256)
+    return bpe.encode(digested, vocabulary, keep=digested.drop("text").columns).withColumns(
+        {"n_tokens": F.size(ids).cast("long"), "is_lossless": decoded == F.col("text_sha256")}
+    )
 
 
 STAGES = [
