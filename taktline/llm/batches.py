@@ -35,7 +35,7 @@ def annotate(
     added = StructType.fromDDL(schema)
     kept = carried(docs, keep, added.names)
     # Columns travel under plain names, since Spark cannot pass one with a dot to Python.
-    alias = {name: name if name in inputs else f"kept_{n}" for n, name in enumerate([*kept, *inputs])}
+    alias = {name: f"kept_{place}" for place, name in enumerate(kept)} | dict(zip(inputs, inputs))
     sent = docs.select(*(quoted(name).alias(plain) for name, plain in alias.items()))
     passed_on = [alias[name] for name in kept]
     names, types = [*passed_on, *added.names], to_arrow_schema(added).types

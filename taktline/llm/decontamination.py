@@ -68,7 +68,8 @@ def find_benchmark_overlaps(
     n_parts = math.ceil(size / index_bytes)
 
     def searched(rows: DataFrame, part: int, column: str, kept: Sequence[str] | None) -> DataFrame:
-        index = _SeedIndex(items.filter(F.pmod(F.hash("text"), n_parts) == part).toArrow(), matching)
+        own_items = items.filter(F.pmod(F.hash("text"), n_parts) == part)
+        index = _SeedIndex(own_items.toArrow(), matching)
         return annotate(rows, index.overlaps, f"{column} {_OVERLAPS_TYPE}", kept)
 
     wanted = carried(docs, keep, [_OVERLAPS])

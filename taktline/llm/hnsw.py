@@ -102,7 +102,8 @@ def _beam_search(
         visited[rows[:, None], reached] = True
         scores = np.where(fresh, (vectors[reached] @ queries[rows, :, None])[..., 0], -np.inf)
         order = np.argsort(-np.hstack([nearness[rows], scores]), axis=1, kind="stable")[:, :width]
-        for kept, new in ((beam, np.where(fresh, reached, -1)), (nearness, scores), (is_open, fresh)):
+        reached[~fresh] = -1
+        for kept, new in ((beam, reached), (nearness, scores), (is_open, fresh)):
             kept[rows] = np.take_along_axis(np.hstack([kept[rows], new]), order, 1)
     return beam
 

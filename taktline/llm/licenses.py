@@ -22,7 +22,8 @@ from taktline.llm.license_templates import TEMPLATES, Template
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS_TYPE = "map<string, array<struct<template: int, place: int>>>"
 _TEMPLATES_TYPE = """array<struct<
-    label: string, slack: int, words: array<string>, weights: array<double>, keys: array<string>>>"""
+    label: string, slack: int, words: array<string>, weights: array<double>, keys: array<string>
+>>"""
 
 
 def scan_licenses(

@@ -137,7 +137,7 @@ def _with_count(rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group into a fixed number of partitions, since these rows are small for the work they make."""
+    """Group into a fixed number of partitions, as these rows are small for the work they make."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 

@@ -146,3 +146,17 @@ def near_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Group documents that share at least 80% of their word pairs, and keep one of each group."""
     similarity = near_duplicates.Similarity(shingle_words=2)
     return near_duplicates.near_duplicate_classes(read_documents(spark, source), similarity)
+
+
+QUERIES = (
+    personal_data,
+    substring_dedup,
+    license_scan,
+    toxicity_scores,
+    bpe_round_trip,
+    language_id,
+    benchmark_contamination,
+    tokens_per_line,
+    embedding_neighbours,
+    near_dedup,
+)

@@ -134,8 +134,9 @@ class _Tokenizer:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
+        ranks = self._vocabulary.ranks()
         return tiktoken.Encoding(
-            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._vocabulary.ranks(), special_tokens={}
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
     def spans(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

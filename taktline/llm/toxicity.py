@@ -190,7 +190,7 @@ def _examples(labelled: DataFrame, features: np.ndarray, training: Training) ->
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            # MLlib ignores a constant feature. An empty vector, whose loss is fixed, varies the bias.
+            # MLlib ignores constant features. An empty vector varies the bias at a fixed loss.
             weights = Counter({(frozenset(), frozenset(), 0): len(batch)})
             for present, toxic in zip(_sets(batch["text"], index), batch["toxic"].to_pylist()):
                 weights[present | {bias}, frozenset(), toxic] += 1

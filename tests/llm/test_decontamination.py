@@ -58,7 +58,8 @@ def test_overlaps_are_located_whatever_the_size_of_the_index(docs_of, benchmark_
         "too short",
     ]
     benchmark = benchmark_of([*items, "too short", None, ""])
-    rows = by_id(find_benchmark_overlaps(docs_of(texts), benchmark, keep=["doc_id"], index_bytes=index_bytes))
+    options = {"keep": ["doc_id"], "index_bytes": index_bytes}
+    rows = by_id(find_benchmark_overlaps(docs_of(texts), benchmark, **options))
     assert list(rows[0]) == ["doc_id", "benchmark_overlaps"]
     assert [[tuple(found.values()) for found in row["benchmark_overlaps"]] for row in rows] == [
         [(0, 2, 8, 8, 1.0)],

@@ -27,7 +27,8 @@ def model(spark):
 
 
 def test_held_out_accuracy(spark, medium_source):
-    truth = pq.read_table(f"{medium_source}/documents.parquet").sort_by("doc_id")["lang"].to_pylist()
+    documents = pq.read_table(f"{medium_source}/documents.parquet").sort_by("doc_id")
+    truth = documents["lang"].to_pylist()
     rows = by_id(queries.language_id(spark, medium_source))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in rows if r["held_out"]]) > 0.98
@@ -44,7 +45,7 @@ def test_spans_of_a_mixed_text(docs_of, model):
     text = f"😀 {SENTENCES['en'].upper()}. {SENTENCES['de']}: {SENTENCES['ru']}! {SENTENCES['en']}"
     one_stray_word = SENTENCES["en"].replace("dog", "hund")
     mixed, plain = by_id(language.identify_languages(docs_of([text, one_stray_word]), model))
-    spans = [(span["lang"], text[span["start"] : span["end"]].lower()) for span in mixed["lang_spans"]]
+    spans = [(s["lang"], text[s["start"] : s["end"]].lower()) for s in mixed["lang_spans"]]
     assert spans == [*SENTENCES.items(), ("en", SENTENCES["en"])]
     assert mixed["lang_pred"] == "en" and 0.4 < mixed["lang_score"] < 0.6
     assert [span["lang"] for span in plain["lang_spans"]] == ["en"]

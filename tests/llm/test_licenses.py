@@ -58,16 +58,18 @@ def test_reworded_notices_count_only_with_their_key_phrases(docs_of):
         "the general public needs no license from a gnu": [],
     }
     whole = [template.wording for template in TEMPLATES]
-    scans = [row["license_scan"] for row in by_id(licenses.scan_licenses(docs_of([*whole, *expected])))]
+    rows = by_id(licenses.scan_licenses(docs_of([*whole, *expected])))
+    scans = [row["license_scan"] for row in rows]
     for number, scan in enumerate(scans[: len(whole)]):
-        assert (number, 0, 1.0) in [(n["template"], n["start"], n["score"]) for n in scan["notices"]]
+        assert (number, 0, 1) in [(n["template"], n["start"], n["score"]) for n in scan["notices"]]
     reworded = [scan["notices"] for scan in scans[len(whole) :]]
     assert [[n["label"] for n in notices] for notices in reworded] == list(expected.values())
     assert 0.6 < reworded[0][0]["score"] < 1
 
 
 def test_rarity_comes_from_the_corpus(docs_of):
-    docs, templates = docs_of(["free free", "free", "gift", None]), [Template("x", "[free gift] ok")]
+    docs = docs_of(["free free", "free", "gift", None])
+    templates = [Template("x", "[free gift] ok")]
     idf = licenses.inverse_document_frequencies(docs, templates)
     assert sorted(idf, key=idf.get) == ["free", "gift", "ok"]
     with pytest.raises(ValueError, match="key phrases"):

@@ -20,7 +20,8 @@ def test_recall_and_exact_scores_on_unclustered_vectors(spark, corpus_of):
     rows = values(found, "query_id", "rank", "vec_id", "score")
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     assert [row[:2] for row in rows] == [(q, r) for q in range(0, 8000, 50) for r in range(1, 6)]
-    assert [row[3] for row in rows] == pytest.approx([units[r[0]] @ units[r[2]] for r in rows], 1e-12)
+    cosines = [units[query] @ units[vec_id] for query, _, vec_id, _ in rows]
+    assert [row[3] for row in rows] == pytest.approx(cosines, 1e-12)
     best = {query: np.argsort(-units @ units[query])[1:6] for query in range(0, 8000, 50)}
     assert np.mean([vec_id in best[query] for query, _, vec_id, _ in rows]) >= 0.95
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from taktline.functions.frames import literal_frame
 from taktline.llm import language, licenses, pii, queries, substrings, token_counts, toxicity
+from taktline.llm.__main__ import main
 from taktline.llm.decontamination import find_benchmark_overlaps
 from taktline.llm.neighbours import build_index, nearest_neighbours
 from taktline.llm.tables import read_documents
@@ -17,18 +18,6 @@ from taktline.sources.folders import materialize
 from tests.factory import values
 from tests.llm.texts import ODD_TEXTS, library_encoding, prose
 
-QUERIES = (
-    queries.personal_data,
-    queries.toxicity_scores,
-    queries.substring_dedup,
-    queries.license_scan,
-    queries.bpe_round_trip,
-    queries.language_id,
-    queries.benchmark_contamination,
-    queries.tokens_per_line,
-    queries.embedding_neighbours,
-    queries.near_dedup,
-)
 CLASHING = """lang_pred LANG_SCORE benchmark_overlaps pii_spans license_scan toxicity toxic sections
     kept block shard words documents others class a x.y""".split()
 
@@ -51,13 +40,14 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, corpus_of, vocabul
         docs = materialize(stage(spark, docs, source))
         survivors.append(values(docs, "doc_id"))
     assert survivors == [[None, 0, 0, 3, 4, 5], [None, 0, 0, 4, 5], *[[None, 0, 0, 5]] * 3]
+    assert all(values(docs, "is_lossless"))
     last = docs.filter("doc_id = 5").first()
     assert library_encoding(vocabulary).decode(last.token_ids) == f"{third} <EMAIL>"
     assert last.n_chars == len(third) + 8 and [last[name] for name in CLASHING] == CLASHING
 
 
 def test_empty_corpus_gives_empty_results(spark, corpus_of):
-    source, jobs = corpus_of(), [corpus_pipeline.run, *QUERIES]
+    source, jobs = corpus_of(), [corpus_pipeline.run, *queries.QUERIES]
     with ThreadPoolExecutor(3) as pool:
         assert list(pool.map(lambda job: job(spark, source).collect(), jobs)) == [[]] * len(jobs)
 
@@ -80,3 +70,9 @@ def test_operators_keep_null_and_repeated_rows_beside_clashing_columns(spark, do
         assert sorted((row.doc_id for row in result.collect()), key=str) == sorted(ids, key=str)
     vectors = docs.withColumns({"vec_id": F.col("doc_id"), "embedding": F.array(F.lit(1.0))})
     assert nearest_neighbours(materialize(build_index(vectors)), vectors).count() == 5 * 4
+
+
+def test_command_line_saves_a_whole_result(spark, corpus_of, output):
+    source = corpus_of(documents=[(1, "CC BY-NC"), (2, None)])
+    main(["license_scan", "--source", source, "--save", output])
+    assert values(spark.read.parquet(output), "doc_id", "labels") == [(1, "cc-by-nc"), (2, "")]

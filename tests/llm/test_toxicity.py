@@ -42,11 +42,13 @@ def test_held_out_labels_change_no_score(spark, corpus_of):
 def test_counterfactual_penalty_spares_neutral_mentions(spark, docs_of):
     # In these labels one group is named only in insults, so a plain model learns to flag the name.
     rng = random.Random(0)
-    cases = [("gay people are nitwits", 1)] * 60 + [("what nitwits", 1)] * 4 + [("what a day", 0)] * 40
+    cases = [("gay people are nitwits", 1)] * 60 + [("what nitwits", 1)] * 4
+    cases += [("what a day", 0)] * 40
     cases += [("people are kind", 0)] * 40 + [("gay people are awful", 1)] * 4
     docs = docs_of([f"{text}. {' '.join(prose(rng, 5))}" for text, _ in cases])
     labels = literal_frame(spark, enumerate(label for _, label in cases), "doc_id long, toxic int")
-    probes = docs_of(["my gay friend", "my lesbian friend", "gay nitwits", "ok " * 99_999 + "Nitwits!"])
+    buried = "ok " * 99_999 + "Nitwits!"
+    probes = docs_of(["my gay friend", "my lesbian friend", "gay nitwits", buried])
 
     def scores(weight: float) -> list[float]:
         model = toxicity.fit_toxicity(docs, labels, toxicity.Training(counterfactual_weight=weight))
@@ -60,6 +62,7 @@ def test_counterfactual_penalty_spares_neutral_mentions(spark, docs_of):
 
 def test_labels_of_one_kind_give_a_constant_score(spark, docs_of):
     docs = docs_of(["a", "b", None])
-    labels = literal_frame(spark, [(0, 0), (0, 0), (1, 0), (None, 1), (2, 7)], "doc_id long, toxic int")
+    marks = [(0, 0), (0, 0), (1, 0), (None, 1), (2, 7)]
+    labels = literal_frame(spark, marks, "doc_id long, toxic int")
     scored = by_id(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)))
     assert [row["toxicity"] for row in scored] == pytest.approx([0.25] * 3)
