@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktline.functions.frames import union_all
 from taktline.operators import audits, margins, units, views
 from taktline.operators.loading import StagedLoad
 from taktline.operators.screening import PLACE
@@ -20,6 +21,7 @@ from taktline.sources.schema import TableSpec
 from taktline.sources.tables import RAW_LINE, REASON
 from taktline.sources.workspace import Report, Workspace
 
+_FILE_TABLES = (layout.MASTER_FILES, layout.FACT_FILES)
 _CARS_AND_THEIR_PARENTS = (
     layout.DATES, layout.MODELS, layout.TRIM_LEVELS, layout.COLORS, layout.UPHOLSTERY,
     layout.SHIFTS, layout.ORDERS, layout.UNITS,
@@ -85,7 +87,7 @@ def _loaded(plant: Plant, tables: Sequence[TableSpec]) -> Plant:
 
 
 def _staged(plant: Plant, workspace: Workspace, tables: Sequence[TableSpec]) -> StagedLoad:
-    if not any(map(plant.raw_file, (layout.MASTER_FILES, layout.FACT_FILES, layout.MODELS))):
+    if not any(map(plant.raw_file, (*_FILE_TABLES, layout.MODELS))):
         raise FileNotFoundError(f"{plant.folder} holds no plant in the normalized layout")
     references = {spec: layout.foreign_keys(spec) for spec in tables}
     return StagedLoad.write(workspace, references, partial(_lines, plant))
@@ -93,9 +95,9 @@ def _staged(plant: Plant, workspace: Workspace, tables: Sequence[TableSpec]) ->
 
 def _lines(plant: Plant, table: TableSpec) -> DataFrame:
     """The typed lines of all the table's files, each with its place among them."""
-    holder = layout.FACT_FILES if table.is_fact else layout.MASTER_FILES
-    if plant.raw_file(holder):
-        files = plant.raw(holder).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    holders = [plant.raw(spec) for spec in _FILE_TABLES if plant.raw_file(spec)]
+    if holders:
+        files = union_all(holders).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
     else:
         path = Location(plant.spark, plant.folder) / f"{table.name}.csv"
         files = read_delivery_folder(path, table.name).withColumn("file_id", F.col("file_name"))

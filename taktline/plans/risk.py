@@ -91,7 +91,7 @@ def defect_factor_fit(
         Report("defect_factor_multipliers", fit.multipliers, ["factor", "level"]),
         Report("defect_factor_base_rate", base),
     )
-    return fit.cells
+    return fit.cells.orderBy(*tuning.FACTORS)
 
 
 def risk_feature_table(

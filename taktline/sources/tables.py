@@ -106,10 +106,6 @@ class Table:
         """Whether any version is published."""
         return bool(self._since(set(Mode)))
 
-    def has_write(self, label: str) -> bool:
-        """Whether a version with this label is published."""
-        return bool(label and self._since(set(Mode), label=label))
-
     def changes(self) -> list[Version]:
         """The writes that made the table what it is, from its last replacement on."""
         news = (Mode.REPLACE, Mode.APPEND, Mode.UPSERT)
@@ -181,7 +177,7 @@ class Table:
             self.stage(self.read(), Mode.COMPACT).publish()
 
     def _write_once(self, rows: DataFrame, mode: Mode, label: str) -> None:
-        if not self.has_write(label):
+        if not (label and self._since(set(Mode), label=label)):
             self.stage(rows, mode, label).publish()
 
     def _live(self, pending: Version | None = None) -> tuple[list[Version], list[Version]]:

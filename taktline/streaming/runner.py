@@ -60,14 +60,15 @@ class Monitor:
         journal, monitoring = journal_of(workspace), plant.settings.monitoring
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch{batch_id}"
-            if table.has_write(label):
-                # State is committed only when a batch is read in full, also one that is a retry.
-                batch.write.format("noop").mode("append").save()
-                return
             recorded = {spec: journal.history(spec) for spec in self.feeds}
-            rows = self.finish(batch, plant.reopened().with_tables(recorded, unique=True))
-            (table.upsert if self.key else table.append)(rows, label)
+            try:
+                if self.key:
+                    # State is committed only when a batch is read in full, also on a retry.
+                    batch.persist().count()
+                rows = self.finish(batch, plant.reopened().with_tables(recorded, unique=True))
+                (table.upsert if self.key else table.append)(rows, f"batch{batch_id}")
+            finally:
+                batch.unpersist()
 
         n_files = monitoring.max_files_per_batch
         if not every:
