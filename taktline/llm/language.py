@@ -137,8 +137,11 @@ def identify_languages(
 def remove_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The documents with a language whose score reaches ``min_score``, with all their columns.
 
-    The default keeps a text that is half in one learned language and half in another.
+    The default keeps a text that is half in one learned language and half in another. A model
+    that has learned nothing cannot judge, and removes only the texts without a letter.
     """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
     return filter_by_text(docs, lambda rows: identify_languages(rows, model).filter(is_known))
 

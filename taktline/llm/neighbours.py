@@ -85,7 +85,10 @@ def nearest_neighbours(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         steps = block.to_batches(_QUERIES_PER_STEP)
-        return pa.concat_tables(_searched(shard, steps, k, max(search_width, k + 1)))
+        finds = pa.concat_tables(_searched(shard, steps, k, max(search_width, k + 1)))
+        # Rows that share an id lie in one shard, or in one block, so they can be merged here.
+        pairs = finds.group_by(["query_id", "vec_id"], use_threads=False)
+        return pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
 
     asked = materialize(_dealt(_usable(queries), block_rows, "block"))
     keys = "dimensions", "shard", "block"
@@ -95,13 +98,9 @@ def nearest_neighbours(
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .filter(F.col("rank") <= k)
-    )
+    rank = F.row_number().over(nearest_first).alias("rank")
+    # Spark keeps only each task's best per query before it shuffles them.
+    return found.select("query_id", rank, "vec_id", "score").filter(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from taktline.llm.arrays import HashIndex, distinct_per_group, owners
 from taktline.llm.batches import annotate, lists, text_batches
@@ -38,7 +40,7 @@ IDENTITY_TERMS = (
 )
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_BYTES = (4, 5, 6, 7)
-_EXAMPLE_SCHEMA = "present array<int>, absent array<int>, label double, weight double"
+_EXAMPLE_SCHEMA = "indices array<int>, values array<double>, label double, weight double"
 
 
 @dataclass(frozen=True)
@@ -187,6 +189,7 @@ def _examples(labelled: DataFrame, features: np.ndarray, training: Training) ->
     """
     index, bias = HashIndex(features), len(features)
     swaps = _Swaps(training.identity_terms)
+    schema = to_arrow_schema(StructType.fromDDL(_EXAMPLE_SCHEMA))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -200,26 +203,26 @@ def _examples(labelled: DataFrame, features: np.ndarray, training: Training) ->
                     weights[one - other, other - one, label] += (
                         training.counterfactual_weight * share / 2
                     )
-            sides = [[sorted(example[side]) for example in weights] for side in (0, 1)]
-            numbers = [[example[2] for example in weights], list(weights.values())]
-            yield pa.record_batch(
-                [pa.array(side, pa.list_(pa.int32())) for side in sides]
-                + [pa.array(column, pa.float64()) for column in numbers],
-                ["present", "absent", "label", "weight"],
-            )
-
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def as_vector(present: list[int], absent: list[int]) -> SparseVector:
-        return SparseVector(bias + 1, dict.fromkeys(present, 1.0) | dict.fromkeys(absent, -1.0))
+            examples = []
+            for (present, absent, label), weight in weights.items():
+                indices = sorted(present | absent)
+                values = [1.0 if place in present else -1.0 for place in indices]
+                examples.append(dict(zip(schema.names, (indices, values, label, weight))))
+            yield pa.RecordBatch.from_pylist(examples, schema)
 
     patterns = (
         labelled.mapInArrow(vectors, _EXAMPLE_SCHEMA)
-        .groupBy("present", "absent", "label")
+        .groupBy("indices", "values", "label")
         .agg(F.sum("weight").alias("weight"))
     )
-    return materialize(
-        patterns.select(as_vector("present", "absent").alias("features"), "label", "weight")
-    )
+    return materialize(patterns.select(_sparse_vector(bias + 1), "label", "weight"))
+
+
+def _sparse_vector(size: int) -> Column:
+    """``indices`` and ``values`` as MLlib's ``features``, which SQL can build only from JSON."""
+    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", "values")
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"].alias("features")
 
 
 def _sets(texts: pa.Array, index: HashIndex) -> list[frozenset[int]]:

@@ -63,6 +63,12 @@ def test_scripts_narrow_the_candidates_and_no_letter_is_undetermined(docs_of, mo
     assert by_id(language.remove_unidentified(docs, model)) == [{"doc_id": 0, "text": "щщщ"}]
 
 
+def test_corpus_without_labels_loses_only_texts_without_letters(docs_of):
+    docs = docs_of(["é", "12", None]).selectExpr("*", "string(NULL) AS lang")
+    kept = language.remove_unidentified(docs, language.fit_languages(docs))
+    assert [row["text"] for row in by_id(kept)] == ["é"]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     rng, penalty = np.random.default_rng(0), 2.0
     offsets = np.concatenate([[0], np.cumsum(rng.integers(0, 6, 300))])
