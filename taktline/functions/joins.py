@@ -23,19 +23,19 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' stored size is well within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether so many times the rows are well within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return stored_bytes(rows) * _BROADCAST_MARGIN <= threshold
+    return stored_bytes(rows) * times * _BROADCAST_MARGIN <= threshold
 
 
-def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if a table that bounds their size may be broadcast itself.
+def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame, times: int = 1) -> DataFrame:
+    """Mark ``rows`` for broadcast if ``times`` a table bound their size, and that is small.
 
     Spark overestimates the result of a join, and would shuffle a fact table to meet a lookup
     that is derived from a few hundred rows of master data.
     """
-    return F.broadcast(rows) if fits_broadcast(bounded_by) else rows
+    return F.broadcast(rows) if fits_broadcast(bounded_by, times) else rows
 
 
 def lookup(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import or_zero
@@ -32,70 +32,72 @@ class StagedLoad:
 
     workspace: Workspace
     versions: Mapping[TableSpec, Version]
+    counts: Mapping[TableSpec, Row]
 
     @classmethod
     def write(
         cls,
         workspace: Workspace,
         tables: Mapping[TableSpec, Sequence[ForeignKey]],
-        read: Callable[[TableSpec], DataFrame],
+        inputs: Mapping[TableSpec, DataFrame],
         calendar: Calendar | None = None,
     ) -> StagedLoad:
         """Screen and write the tables, parents first and independent ones at the same time.
 
         Date ids are checked against the ``calendar``, unless that is itself one of the tables.
+        Settling rows that share a key shuffles them again, and a feed's facts rarely need it. So
+        they are first written without, and the load is repeated only if its counts show a conflict.
         """
+        contested = {t for t in tables if not t.is_fact or screening.PLACE in inputs[t].columns}
         versions: dict[TableSpec, Version] = {}
         accepted: dict[TableSpec, DataFrame] = {}
 
         def stage(spec: TableSpec) -> None:
-            table = workspace.plant_table(spec)
             parents = {key: accepted[key.parent] for key in tables[spec] if key.parent in tables}
-            rows = screening.screen(read(spec), spec, parents, calendar)
-            # Settling shuffles whole rows again, and is rarely needed for a fact without places.
-            is_settled = not spec.is_fact or screening.PLACE in rows.columns
-            rows = screening.settle_conflicts(rows, spec) if is_settled else rows
-            versions[spec] = table.stage(rows, Mode.REPLACE)
-            if not is_settled and screening.has_repeated_keys(table.read(versions[spec]), spec):
-                rows = versions[spec].written().select(*rows.columns)
-                versions[spec] = table.stage(screening.settle_conflicts(rows, spec), Mode.REPLACE)
-            accepted[spec] = table.read(versions[spec])
-
-        order = TopologicalSorter(
-            {spec: {key.parent for key in keys} & tables.keys() for spec, keys in tables.items()}
-        )
-        order.prepare()
-        while ready := order.get_ready():
-            run_together(workspace.spark, [partial(stage, spec) for spec in ready])
-            order.done(*ready)
-        return cls(workspace, versions)
-
-    def accepted(self, table: TableSpec) -> DataFrame:
-        return self.workspace.plant_table(table).read(self.versions[table])
+            rows = screening.screen(inputs[spec], spec, parents, calendar)
+            if spec in contested:
+                rows = screening.settle_conflicts(rows, spec)
+            versions[spec] = workspace.plant_table(spec).stage(rows, Mode.REPLACE)
+            accepted[spec] = workspace.plant_table(spec).read(versions[spec])
+
+        needs = {spec: {k.parent for k in keys} & tables.keys() for spec, keys in tables.items()}
+        while True:
+            order = TopologicalSorter(needs)
+            order.prepare()
+            while ready := order.get_ready():
+                run_together(workspace.spark, [partial(stage, spec) for spec in ready])
+                order.done(*ready)
+            tallies = [partial(_count, spec, versions[spec], spec in contested) for spec in tables]
+            counts = dict(zip(tables, run_together(workspace.spark, tallies), strict=True))
+            conflicts = {spec for spec, count in counts.items() if count.n_keys < count.n_loaded}
+            if not conflicts:
+                return cls(workspace, versions, counts)
+            contested |= conflicts
 
     def summary(self, *, strict: bool) -> DataFrame:
-        """What became of each table's input rows, counted in the written files.
-
-        With ``strict``, any malformed or rejected row is an error.
-        """
-        spark = self.workspace.spark
-        counts = run_together(spark, [partial(self._count, spec) for spec in self.versions])
-        refused = {row["table_name"]: row["n_malformed"] + row["n_rejected"] for row in counts}
+        """What became of each table's input rows. With ``strict``, any refused row is an error."""
+        refused = {spec.name: c.n_malformed + c.n_rejected for spec, c in self.counts.items()}
         if strict and any(refused.values()):
             listed = ", ".join(f"{number} in {name}" for name, number in refused.items() if number)
             raise ConstraintViolation(f"rows break the constraints: {listed}")
+        rows = [(spec.name, *count[: len(_COUNTS)]) for spec, count in self.counts.items()]
         columns = ", ".join(["table_name string", *(f"{name} long" for name in _COUNTS)])
-        return literal_frame(spark, counts, columns)
-
-    def _count(self, table: TableSpec) -> tuple:
-        copies, is_read = F.col(N_COPIES), F.col(RAW_LINE).isNull()
-        figures = (
-            F.sum(copies),
-            F.sum(F.when(~is_read, copies)),
-            F.sum(F.when(is_read, copies - 1)),
-            F.count_if(is_read & F.col(REASON).isNotNull()),
-            F.count_if(F.col(REASON).isNull()),
-        )
-        named = [or_zero(figure).alias(name) for figure, name in zip(figures, _COUNTS, strict=True)]
-        written = self.versions[table].written()
-        return written.agg(F.lit(table.name).alias("table_name"), *named).first()
+        return literal_frame(self.workspace.spark, rows, columns)
+
+    def publish(self, *further: Version) -> None:
+        """Make these tables, and any further ones, the warehouse."""
+        self.workspace.reset([*self.versions.values(), *further])
+
+
+def _count(table: TableSpec, version: Version, is_settled: bool) -> Row:
+    """The rows of each kind, and the loaded keys, as read back from the written files."""
+    copies, is_read, is_loaded = F.col(N_COPIES), F.col(RAW_LINE).isNull(), F.col(REASON).isNull()
+    figures = (
+        F.sum(copies),
+        F.sum(F.when(~is_read, copies)),
+        F.sum(F.when(is_read, copies - 1)),
+        F.count_if(is_read & ~is_loaded),
+        F.count_if(is_loaded),
+        (F.count if is_settled else F.count_distinct)(F.when(is_loaded, F.col(table.key))),
+    )
+    return version.written().agg(*map(or_zero, figures)).toDF(*_COUNTS, "n_keys").first()

@@ -50,7 +50,7 @@ def planned_operations(plant: Plant) -> DataFrame:
         .withColumn("stop", F.explode(F.sequence(F.lit(1), F.lit(n_stops))))
         .join(broadcast_if_small(stops, bounded_by=plant.stations), "stop")
         .withColumn("turn", F.try_mod(cars_before, "pool_size"))
-        .join(broadcast_if_small(pools, bounded_by=plant.workers), ["station_id", "turn"], "left")
+        .join(broadcast_if_small(pools, plant.workers, n_stops), ["station_id", "turn"], "left")
         .select(
             (cars_before * n_stops + F.col("stop")).alias("operation_id"),
             "unit_id",

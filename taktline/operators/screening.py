@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import fingerprint
 from taktline.functions.dates import calendar_day
-from taktline.functions.joins import lookup
+from taktline.functions.joins import fits_broadcast, lookup
 from taktline.operators.constraints import Rule, describe_broken, row_rules
 from taktline.settings import Calendar
 from taktline.sources.schema import DATES, ForeignKey, TableSpec, foreign_keys
@@ -41,6 +41,8 @@ def screen(
     """
     if REASON not in raw.columns:
         raw = raw.withColumns(dict.fromkeys([RAW_LINE, REASON], F.lit(None).cast("string")))
+    # Master data that could be broadcast needs no shuffle at all in a single partition.
+    raw = raw.coalesce(1) if not table.is_fact and fits_broadcast(raw) else raw
     places = [F.min(PLACE).alias(PLACE)] if PLACE in raw.columns else []
     rows = raw.groupBy(*table.columns, RAW_LINE, REASON).agg(F.count("*").alias(N_COPIES), *places)
     columns = rows.columns

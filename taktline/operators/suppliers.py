@@ -61,7 +61,7 @@ def scorecard(plant: Plant) -> DataFrame:
     """Every supplier with the spend, second-source deliveries and defects of what it delivered."""
     faulty = plant.raw(DEFECTS).select(*_FITTING).dropna().distinct()
     usage = lookup(
-        plant.usage,
+        plant.distinct(USAGE, *_FITTING, "supplier_id", "total_cost"),
         faulty.withColumn("is_faulty", F.lit(True)),
         _FITTING,
         row_id="usage_id",

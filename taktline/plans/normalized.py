@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.frames import union_all
+from taktline.functions.parallel import run_together
 from taktline.operators import audits, margins, units, views
 from taktline.operators.loading import StagedLoad
 from taktline.operators.screening import PLACE
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources import normalized as layout
-from taktline.sources.deliveries import parse_deliveries, read_delivery_folder
-from taktline.sources.folders import Location, new_scratch_folder
+from taktline.sources.deliveries import parse_deliveries, parse_large_files
+from taktline.sources.folders import Location, materialize, new_scratch_folder
 from taktline.sources.plant import Plant
 from taktline.sources.schema import TableSpec
 from taktline.sources.tables import RAW_LINE, REASON
@@ -47,7 +48,7 @@ def normalized_load(
     workspace = Workspace(spark, output)
     load = _staged(Plant(spark, source, settings), workspace, layout.TABLES)
     summary = load.summary(strict=strict)
-    workspace.reset(load.versions.values())
+    load.publish()
     views.register_catalog(Plant(spark, workspace.warehouse.path, settings))
     return summary
 
@@ -82,7 +83,7 @@ def _loaded(plant: Plant, tables: Sequence[TableSpec]) -> Plant:
     if plant.supplied_calendar is not None:
         return plant
     scratch = Workspace(plant.spark, new_scratch_folder(plant.spark).path)
-    scratch.reset(_staged(plant, scratch, tables).versions.values())
+    _staged(plant, scratch, tables).publish()
     return Plant(plant.spark, scratch.warehouse.path, plant.settings)
 
 
@@ -90,16 +91,17 @@ def _staged(plant: Plant, workspace: Workspace, tables: Sequence[TableSpec]) ->
     if not any(map(plant.raw_file, (*_FILE_TABLES, layout.MODELS))):
         raise FileNotFoundError(f"{plant.folder} holds no plant in the normalized layout")
     references = {spec: layout.foreign_keys(spec) for spec in tables}
-    return StagedLoad.write(workspace, references, partial(_lines, plant))
+    lines = run_together(plant.spark, [partial(_lines, plant, spec) for spec in tables])
+    return StagedLoad.write(workspace, references, dict(zip(tables, lines, strict=True)))
 
 
 def _lines(plant: Plant, table: TableSpec) -> DataFrame:
-    """The typed lines of all the table's files, each with its place among them."""
+    """The typed lines of all the table's files, each with its place among them, parsed once."""
     holders = [plant.raw(spec) for spec in _FILE_TABLES if plant.raw_file(spec)]
     if holders:
         files = union_all(holders).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+        lines = parse_deliveries(files, table)
     else:
-        path = Location(plant.spark, plant.folder) / f"{table.name}.csv"
-        files = read_delivery_folder(path, table.name).withColumn("file_id", F.col("file_name"))
+        lines = parse_large_files(Location(plant.spark, plant.folder) / f"{table.name}.csv", table)
     place = F.struct("file_id", "line_no").alias(PLACE)
-    return parse_deliveries(files, table).select(*table.columns, RAW_LINE, REASON, place)
+    return materialize(lines.select(*table.columns, RAW_LINE, REASON, place))

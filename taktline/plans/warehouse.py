@@ -50,17 +50,18 @@ def warehouse_load(
     table's raw, repeated, rejected and loaded rows.
     """
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
-    n_rows: dict[str, int] = {}
 
-    def read(spec: TableSpec) -> DataFrame:
+    def read(spec: TableSpec) -> tuple[DataFrame, int]:
         rows = plant.unchecked(spec)
         # The facts are read more than once, but CSV should be parsed only once.
         rows = materialize(rows) if spec.is_fact and REASON in rows.columns else rows
-        n_rows[spec.name] = rows.count()
-        return rows
+        return rows, rows.count()
 
+    inputs, sizes = zip(*run_together(spark, [partial(read, spec) for spec in PLANT_TABLES]))
     references = {spec: foreign_keys(spec) for spec in PLANT_TABLES}
-    load = StagedLoad.write(workspace, references, read, settings.calendar)
+    load = StagedLoad.write(workspace, references, dict(zip(references, inputs)), settings.calendar)
+    # The raw rows are counted in the input and the others in the output, so a loss would show.
+    n_rows = {spec.name: size for spec, size in zip(PLANT_TABLES, sizes, strict=True)}
     summary = load.summary(strict=strict).select(
         "table_name",
         mapped("table_name", n_rows).cast("long").alias("n_rows"),
@@ -68,8 +69,7 @@ def warehouse_load(
         (F.col("n_malformed") + F.col("n_rejected")).alias("n_rejected"),
         "n_loaded",
     )
-    calendar = workspace.plant_table(DATES).stage(calendar_days(plant), Mode.REPLACE)
-    workspace.reset([calendar, *load.versions.values()])
+    load.publish(workspace.plant_table(DATES).stage(calendar_days(plant), Mode.REPLACE))
 
     names = [(name,) for name in workspace.table_names()]
     listing = literal_frame(spark, names, "table_name string")

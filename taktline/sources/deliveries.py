@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import mapped
-from taktline.functions.joins import within_range_of
+from taktline.functions.joins import lookup, within_range_of
 from taktline.sources.csv_tables import parse_text
-from taktline.sources.folders import Location, literal_pattern
+from taktline.sources.folders import Location, literal_pattern, materialize
 from taktline.sources.schema import COLUMN_DEFAULTS, FLAGS, TableSpec
 from taktline.sources.tables import RAW_LINE, REASON
 
@@ -24,7 +24,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 def read_delivery_folder(
     path: Location, table_name: str, seen: DataFrame | None = None
 ) -> DataFrame:
-    """The CSV files at any depth of a path as rows of ``raw_csv_file``, with their ``file_name``.
+    """The CSV files at any depth of a path as rows of ``raw_csv_file``.
 
     A file was delivered when it was last modified. That time, its length and its path identify it,
     so one that is sent again under an old name is new. Files with an id in ``seen`` are not opened.
@@ -35,7 +35,6 @@ def read_delivery_folder(
         F.lit(table_name).alias("table_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.col("content").cast("string").alias("csv_text"),
-        below_root.alias("file_name"),
     )
     reader = path.spark.read.format("binaryFile")
     reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
@@ -60,8 +59,40 @@ def parse_deliveries(files: DataFrame, table: TableSpec) -> DataFrame:
     as ``received_at``. A line with broken quoting, a wrong number of fields or an unreadable
     number has null data columns; it keeps its ``raw_line`` and gets a rejection reason.
     """
+    lines = _numbered_lines(files.filter(F.col("table_name") == table.name), table)
+    arrival = F.col("delivered_at").alias("received_at")
+    return _typed(lines, table).select(
+        "file_id", "line_no", *table.data_columns, arrival, RAW_LINE, REASON
+    )
+
+
+def parse_large_files(path: Location, table: TableSpec) -> DataFrame:
+    """As :func:`parse_deliveries`, for the CSV files at a path, which may have any size.
+
+    Files are split between tasks, so a line has no number. Its ``file_id`` is its file's path, and
+    its ``line_no`` merely sorts as its number would.
+    """
+    reader = path.spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = reader.text([literal_pattern(path.path)] if path.exists() else [], lineSep="\n")
+    split_start = F.col("_metadata.file_block_start")
+    # The numbers within a split depend on the scan, so they are written down before they are used.
+    lines = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.struct(split_start, F.monotonically_increasing_id().alias("row")).alias("line_no"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    headers = lines.groupBy("file_id").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    headers = materialize(_with_places(headers, F.col("first.line"), table))
+    described = lookup(lines, headers, ["file_id"], row_id="line_no")
+    is_data = (F.col("line_no") > F.col("first.line_no")) & (F.col("line") != "")
+    return _typed(described.filter(is_data), table)
+
+
+def _typed(lines: DataFrame, table: TableSpec) -> DataFrame:
+    """Add the table's columns to lines that know their header, or else the text and a reason."""
     columns = [field for field in table.schema if field.name in table.data_columns]
-    lines = _numbered_lines(files.filter(F.col("table_name") == table.name), table.data_columns)
     typed = (
         lines.withColumn("fields", _split_fields(F.col("line")))
         .withColumns({f"text_{name}": _field_text(name) for name in table.data_columns})
@@ -79,30 +110,30 @@ def parse_deliveries(files: DataFrame, table: TableSpec) -> DataFrame:
         ],
     )
     is_readable = F.col(REASON).isNull()
-    return typed.withColumn(REASON, reason).select(
-        "file_id",
-        "line_no",
-        *[F.when(is_readable, F.col(name)).alias(name) for name in table.data_columns],
-        F.col("delivered_at").alias("received_at"),
-        F.when(~is_readable, F.col("line")).alias(RAW_LINE),
-        REASON,
-    )
+    values = {name: F.when(is_readable, F.col(name)) for name in table.data_columns}
+    values[RAW_LINE] = F.when(~is_readable, F.col("line"))
+    return typed.withColumn(REASON, reason).withColumns(values)
 
 
-def _numbered_lines(files: DataFrame, names: list[str]) -> DataFrame:
+def _with_places(files: DataFrame, header_line: Column, table: TableSpec) -> DataFrame:
+    """Add the number of columns in each file's header, and the place of each of the table's."""
+    header = F.transform(_split_fields(header_line), _unquote)
+    places = {
+        f"place_{name}": F.array_position("header", name).cast("int") for name in table.data_columns
+    }
+    described = files.withColumn("header", header).withColumn("n_columns", F.array_size("header"))
+    return described.withColumns(places).drop("header")
+
+
+def _numbered_lines(files: DataFrame, table: TableSpec) -> DataFrame:
     """Data lines, spread evenly over the cluster, with the place of each column in the header."""
-    header = F.transform(_split_fields(F.col("lines")[0]), _unquote)
-    places = {f"place_{name}": F.array_position("header", name).cast("int") for name in names}
-    described = (
-        files.select("file_id", "delivered_at", F.split("csv_text", r"\r?\n").alias("lines"))
-        .withColumn("header", header)
-        .withColumns({"n_columns": F.array_size("header"), **places})
-    )
+    split = files.select("file_id", "delivered_at", F.split("csv_text", r"\r?\n").alias("lines"))
+    described = _with_places(split, F.col("lines")[0], table)
     return (
         described.select("*", F.posexplode_outer("lines").alias("index", "line"))
         .filter((F.col("index") > 0) & (F.col("line") != ""))
         .withColumn("line_no", F.col("index") + 1)
-        .drop("lines", "header", "index")
+        .drop("lines", "index")
         .repartition("file_id", "line_no")
     )
 

@@ -15,6 +15,8 @@ from taktline import Workspace
 from taktline.operators.loading import ConstraintViolation
 from taktline.plans.normalized import normalized_load, option_margin_report, stored_unit_audit
 from taktline.sources import normalized, schema
+from taktline.sources.deliveries import parse_large_files
+from taktline.sources.folders import Location
 from taktline.sources.schema import ACTUAL, DOWNTIME, MEASURES
 from taktline.sources.tables import RAW_LINE, REASON
 from tests.factory import NORMALIZED_FILES, values
@@ -186,3 +188,14 @@ def test_folder_of_files_by_hand(spark, tmp_path, output):
     assert margin[4:9] == ("Alder", "Base", "Red", "Cloth", "Grey")
     assert margin[9:14] == (20150.5, 1, 462.51, 0, 19687.99)
     assert margin.margin_pct == pytest.approx(100 * 19687.99 / 20150.5)
+
+
+def test_large_files_are_split_and_keep_their_own_headers_and_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = "".join(f"{number},x\r\n" for number in range(1000))
+    (tmp_path / "a.csv").write_bytes(f"color_id,color_name\r\n{lines}\r\n".encode())
+    (tmp_path / "b.csv").write_text("color_name,color_id\ny,1000")
+    parsed = parse_large_files(Location(spark, str(tmp_path)), normalized.COLORS)
+    in_order = parsed.orderBy("file_id", "line_no").select("color_id", "color_name").collect()
+    assert in_order == [*((number, "x") for number in range(1000)), (1000, "y")]
+    assert parse_large_files(Location(spark, f"{tmp_path}/none"), normalized.COLORS).isEmpty()

@@ -232,3 +232,15 @@ def test_fitted_rates_are_products_that_match_every_margin(spark, any_source, ou
     for cell in cells.to_dict("records"):
         factors = [multipliers[factor, str(cell[factor])] for factor in FACTORS]
         assert cell["fitted_rate"] == approx(float(base_rate) * np.prod(factors))
+
+
+def test_saved_forest_is_reused_and_may_draw_every_row(spark, small_source, output):
+    settings = DEFAULTS.override(training={"n_trees": 5, "draws_per_pattern": None})
+    risk.defect_risk_training(spark, small_source, output, settings)
+    saved = f"{output}/models/stratified_forest/00000001"
+    for query, report in (
+        (risk.risk_feature_importance, "defect_feature_importance"),
+        (risk.risk_high_risk_combinations, "high_risk_combinations"),
+    ):
+        reused = query(spark, small_source, model=saved)
+        assert_same(reused, read_csv(spark, f"{output}/reports/{report}", reused.schema))
