@@ -63,6 +63,9 @@ class Journal(Feed):
         if inbox.numbered_children():
             known = within_range_of(rows, self.history(table), table.key)
             fresh = not_yet_stored(fresh, known, table.key)
+        elif rows.isEmpty():
+            # A file without rows lets the monitors start their tables.
+            rows.write.parquet(inbox.next_numbered().path)
         quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
         by_arrival = fresh.withColumn("quarter", quarter).write.partitionBy("quarter")
         by_arrival.parquet(inbox.next_numbered().path)
