@@ -17,6 +17,7 @@ from taktline.llm.expressions import carried, quoted
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 BATCH_BYTES = 1 << 20
+_TRANSFER_LIMIT, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def annotate(
@@ -46,10 +47,21 @@ def annotate(
             columns = [pa.array(values).cast(kind) for values, kind in zip(described, types)]
             yield pa.record_batch([*batch.select(passed_on).columns, *columns], names)
 
-    result = sent.mapInArrow(run, StructType([*(sent.schema[name] for name in passed_on), *added]))
+    result = map_texts(sent, run, StructType([*(sent.schema[name] for name in passed_on), *added]))
     return result.toDF(*kept, *added.names)
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with long texts.
+
+    Both sides hold a transferred batch several times over, outside the heap. So this lowers the
+    session's limit on its size, unless the user has set one.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_LIMIT, _TRANSFER_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def filter_by_text(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``select`` leaves, unchanged whatever columns it adds to decide on the text."""
     wrapped = docs.select("text", F.struct(*map(quoted, docs.drop("text").columns), F.lit(0)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from taktline.llm.arrays import offsets_of
-from taktline.llm.batches import BATCH_BYTES, byte_strings, lists, records, text_batches
+from taktline.llm.batches import BATCH_BYTES, byte_strings, lists, map_texts, records, text_batches
 from taktline.llm.expressions import carried, constant, let, quoted, whole_text
 from taktline.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
@@ -49,7 +49,7 @@ def encode(
     )
     document = StructType(sent.schema.fields[:-1]).add("word_numbers", ArrayType(IntegerType()))
     schema = StructType.fromDDL("words array<binary>").add("documents", ArrayType(document))
-    packed = sent.mapInArrow(partial(_packed, batch_bytes), schema)
+    packed = map_texts(sent, partial(_packed, batch_bytes), schema)
 
     def strung_together(encoded: Column) -> Column:
         def row(doc: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.llm.arrays import mix, offsets_of, owners, run_starts
-from taktline.llm.batches import annotate, filter_by_text, lists, records, text_batches
+from taktline.llm.batches import annotate, filter_by_text, lists, map_texts, records, text_batches
 from taktline.llm.words import window_hashes
 
 UNDETERMINED = "und"
@@ -75,7 +75,7 @@ def fit_languages(labelled: DataFrame, max_weights: int = 1 << 23) -> LanguageMo
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "n": totals.ravel()[cells]})
 
-    summed = rows.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    summed = map_texts(rows, count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(languages), width))
     counts.flat[summed[0].to_numpy()] = summed[1].to_numpy()
     seen = counts.any(axis=1)
@@ -149,8 +149,8 @@ def remove_unidentified(docs: DataFrame, model: LanguageModel, min_score: float
 def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The best language for each row of ``scores``, within the texts that ``offsets`` mark.
 
-    Texts advance together, one word a step. A text is settled at once if no stretch of it favors
-    another language over its overall best by half the penalty, since then no switch can pay.
+    A text is settled at once if no stretch of it favors another language over its overall best by
+    half the penalty, since then no switch can pay. The others advance together, one word a step.
     """
     counts = np.diff(offsets)
     starts, counts = offsets[:-1][counts > 0], counts[counts > 0]
@@ -167,16 +167,18 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     longest_first = np.flatnonzero(mixed)[np.argsort(-counts[mixed])]
     starts, counts = starts[longest_first], counts[longest_first]
     n_active = np.searchsorted(-counts, -np.arange(counts.max(initial=0))).tolist()
-    best, history = np.zeros((len(starts), scores.shape[1])), []
+    best = np.zeros((len(starts), scores.shape[1]))
+    came_from, languages = np.zeros(scores.shape, np.int32), np.arange(scores.shape[1])
     for step, n in enumerate(n_active):
-        switched = best[:n].max(axis=1, keepdims=True) - switch_penalty
-        history.append((best[:n] >= switched, best[:n].argmax(axis=1)))
-        best[:n] = np.maximum(best[:n], switched) + scores[starts[:n] + step]
-    state, rows = best.argmax(axis=1), np.arange(len(starts))
-    for step in reversed(range(len(n_active))):
-        n, (stays, leader) = n_active[step], history.pop()
-        path[starts[:n] + step] = state[:n]
-        state[:n] = np.where(stays[rows[:n], state[:n]], state[:n], leader)
+        words, so_far = starts[:n] + step, best[:n]
+        switched = so_far.max(axis=1, keepdims=True) - switch_penalty
+        came_from[words] = np.where(so_far >= switched, languages, so_far.argmax(axis=1)[:, None])
+        best[:n] = np.maximum(so_far, switched) + scores[words]
+    state = best.argmax(axis=1)
+    for step, n in reversed(list(enumerate(n_active))):
+        words = starts[:n] + step
+        path[words] = state[:n]
+        state[:n] = came_from[words, state[:n]]
     return path
 
 

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taktline.llm.arrays import HashIndex, distinct_per_group, owners
-from taktline.llm.batches import annotate, lists, text_batches
+from taktline.llm.batches import annotate, lists, map_texts, text_batches
 from taktline.llm.words import hash_ranges, normalized
 from taktline.sources.folders import materialize
 
@@ -40,6 +41,7 @@ IDENTITY_TERMS = (
 )
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEM_BYTES = (4, 5, 6, 7)
+_BATCHES_PER_TALLY = 16
 _EXAMPLE_SCHEMA = "indices array<int>, values array<double>, label double, weight double"
 
 
@@ -150,9 +152,10 @@ def _telling_features(
         return np.zeros(0, np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = text_batches(batches)
+        for first in parts:
             counts = []
-            for part in text_batches([batch]):
+            for part in chain([first], islice(parts, _BATCHES_PER_TALLY - 1)):
                 hashes, offsets = distinct_per_group(*_features(part["text"]))
                 is_toxic = np.repeat(part["toxic"].to_numpy() == 1, np.diff(offsets))
                 features, n = np.unique(hashes, return_counts=True)
@@ -168,7 +171,7 @@ def _telling_features(
     n, toxic, overall = F.col("n"), F.col("toxic"), log_likelihood(F.lit(n_rows), F.lit(n_toxic))
     apart = log_likelihood(n, toxic) + log_likelihood(n_rows - n, n_toxic - toxic)
     best = (
-        labelled.mapInArrow(count, "feature long, n_sum long, toxic_sum long")
+        map_texts(labelled, count, "feature long, n_sum long, toxic_sum long")
         .groupBy("feature")
         .agg(F.sum("n_sum").alias("n"), F.sum("toxic_sum").alias("toxic"))
         .filter(toxic * n_rows > n * n_toxic)
@@ -211,7 +214,7 @@ def _examples(labelled: DataFrame, features: np.ndarray, training: Training) ->
             yield pa.RecordBatch.from_pylist(examples, schema)
 
     patterns = (
-        labelled.mapInArrow(vectors, _EXAMPLE_SCHEMA)
+        map_texts(labelled, vectors, _EXAMPLE_SCHEMA)
         .groupBy("indices", "values", "label")
         .agg(F.sum("weight").alias("weight"))
     )
