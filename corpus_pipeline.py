@@ -16,6 +16,9 @@ from taktline.llm.tables import read_documents, read_table
 from taktline.llm.vocabulary import Vocabulary
 from taktline.sources.folders import materialize
 
+# Executors still hold memory from the earlier stages, so encoding takes smaller batches than alone.
+_ENCODING_BATCH_BYTES = 16 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in any learned language."""
@@ -46,7 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary, ids = Vocabulary.load(), F.col("token_ids")
     digested = docs.withColumn("text_sha256", F.sha2(whole_text(), 256))
     decoded = F.sha2(bpe.decode(ids, vocabulary), 256)
-    return bpe.encode(digested, vocabulary, keep=digested.drop("text").columns).withColumns(
+    others = digested.drop("text").columns
+    return bpe.encode(digested, vocabulary, others, _ENCODING_BATCH_BYTES).withColumns(
         {"n_tokens": F.size(ids).cast("long"), "is_lossless": decoded == F.col("text_sha256")}
     )
 
