@@ -50,14 +50,16 @@ class Training:
     """How the classifier is fitted.
 
     ``max_labelled`` bounds the labelled documents used; beyond it, a hash of the id picks them.
-    At most ``max_features`` words and stems enter the model, and only if their association with
-    the label has a G statistic of ``min_evidence``, by default that of p = 0.001.
+    At most ``max_features`` words and stems enter the model, and only if they raise the odds of
+    the label ``min_odds_ratio`` times, with a G statistic of ``min_evidence`` (p = 0.001). Evidence
+    alone would admit even the commonest words of a toxic document that has many copies.
     ``counterfactual_weight`` scales the penalty on score changes, where 1 makes a sentence's swaps
     count like one labelled document.
     """
 
     max_labelled: int = 200_000
     max_features: int = 20_000
+    min_odds_ratio: float = 4.0
     min_evidence: float = 10.83
     l2_penalty: float = 0.1
     counterfactual_weight: float = 20.0
@@ -174,7 +176,7 @@ def _telling_features(
         map_texts(labelled, count, "feature long, n_sum long, toxic_sum long")
         .groupBy("feature")
         .agg(F.sum("n_sum").alias("n"), F.sum("toxic_sum").alias("toxic"))
-        .filter(toxic * n_rows > n * n_toxic)
+        .filter(toxic / n_toxic >= training.min_odds_ratio * (n - toxic) / (n_rows - n_toxic))
         .withColumn("evidence", 2 * (apart - overall))
         .filter(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
