@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ from taktline.llm.expressions import carried, quoted
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 BATCH_BYTES = 1 << 20
-_TRANSFER_LIMIT, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+_TRANSFER_BYTES = 4_000_000
 
 
 def annotate(
@@ -57,9 +57,20 @@ def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) ->
     Both sides hold a transferred batch several times over, outside the heap. So this lowers the
     session's limit on its size, unless the user has set one.
     """
-    if rows.sparkSession.conf.get(_TRANSFER_LIMIT, None) is None:
-        rows.sparkSession.conf.set(_TRANSFER_LIMIT, _TRANSFER_BYTES)
-    return rows.mapInArrow(function, schema)
+    set_default(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _TRANSFER_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker lives on for the next task, which may need the memory for something else.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
+def set_default(spark: SparkSession, option: str, value: int) -> None:
+    """Set an option that a lazy result needs when it runs, unless the user has set it."""
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, value)
 
 
 def filter_by_text(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:

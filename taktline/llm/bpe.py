@@ -21,14 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from taktline.llm.arrays import offsets_of
-from taktline.llm.batches import BATCH_BYTES, byte_strings, lists, map_texts, records, text_batches
+from taktline.llm.batches import (
+    BATCH_BYTES,
+    byte_strings,
+    lists,
+    map_texts,
+    records,
+    set_default,
+    text_batches,
+)
 from taktline.llm.expressions import carried, constant, let, quoted, whole_text
 from taktline.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
 # Spark searches a map from its first key on, so the rank map is cut into many small ones.
-_BUCKET_BITS = 15
+_BUCKET_BITS = 14
 _FIRST_SYMBOL, _SYMBOL_BYTES = 0x10000, 4
 _STRETCHES_PER_STEP = 10_000
+_PLAN_TEXT_LIMIT = 200_000
 
 
 def encode(
@@ -42,6 +51,8 @@ def encode(
     A null or empty text has none, and repeated rows get equal ids. A word is merged once for
     every ``batch_bytes`` of text in which it occurs, so larger batches trade memory for time.
     """
+    # Spark keeps the text of every plan that it has run, which would spell out the rank map.
+    set_default(docs.sparkSession, "spark.sql.maxPlanStringLength", _PLAN_TEXT_LIMIT)
     kept = carried(docs, keep, ["token_ids"])
     fields = {f"kept_{place}": name for place, name in enumerate(kept)}
     sent = docs.select(

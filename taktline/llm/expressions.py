@@ -35,7 +35,7 @@ def carried(docs: DataFrame, keep: Sequence[str] | None, outputs: Iterable[str])
 
 def constant(value: object, kind: str) -> Column:
     """Nested lists and dictionaries as a single literal, parsed once when the plan is optimized."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

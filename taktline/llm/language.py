@@ -36,7 +36,6 @@ _MAX_FEATURES = 1 << 18
 _SMOOTHING = 0.05
 # The most that one word can count against a language of its script, and against any other.
 _WORD_EVIDENCE, _WRONG_SCRIPT = 8.0, 1000.0
-_BATCH_BYTES = 2 << 20
 _SCHEMA = """lang_pred string, lang_score double,
     lang_spans array<struct<start: long, end: long, lang: string>>"""
 
@@ -64,7 +63,7 @@ def fit_languages(labelled: DataFrame, max_weights: int = 1 << 23) -> LanguageMo
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), width), np.int64)
-        for batch in text_batches(batches, _BATCH_BYTES):
+        for batch in text_batches(batches):
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 words, row = _Words(texts, script_table), totals[languages.index(language.as_py())]
@@ -131,7 +130,7 @@ def identify_languages(
             lists(np.searchsorted(firsts, words.offsets), spans),
         )
 
-    return annotate(docs, describe, _SCHEMA, keep, batch_bytes=_BATCH_BYTES)
+    return annotate(docs, describe, _SCHEMA, keep)
 
 
 def remove_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
@@ -227,7 +226,8 @@ def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
 @cache
 def _script_table() -> np.ndarray:
     """The script number of every code point."""
-    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    every_character = code_points.tobytes().decode("utf-32-le", "surrogatepass")
     table = np.zeros(len(every_character), np.uint8)
     by_script = regex.compile("|".join([*(rf"(\p{{{name}}}+)" for name in SCRIPTS), "."]))
     for letters in regex.finditer(r"\p{L}+", every_character):
