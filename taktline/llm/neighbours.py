@@ -72,7 +72,7 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    search_width: int = 64,
+    search_width: int = 96,
     block_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest found for each usable query: ``query_id``, ``rank``, ``vec_id``, ``score``.
