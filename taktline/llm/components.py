@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.joins import lookup
 from taktline.sources.folders import materialize
 
 _SCHEMA = "node long, root long"
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return stars
         edges = (
-            stars.join(unsettled, "root", "left")
+            lookup(stars, unsettled, ["root"], row_id="node")
             .select("node", F.coalesce("better", "root").alias("root"))
             .repartition("node")
         )

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taktline.functions.joins import lookup
 from taktline.llm.arrays import distinct_per_group, mix, offsets_of
 from taktline.llm.batches import annotate, lists
 from taktline.llm.components import connected_components
@@ -72,26 +73,25 @@ def near_duplicate_classes(
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(_signatures(docs, similarity, forest))
-    takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    regions = materialize(_shared_regions(signed.filter(takes_part)))
+    linkable = signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    distinct = materialize(_distinct_sets(linkable))
+    regions = materialize(_shared_regions(distinct))
     candidates = materialize(_prefix_neighbours(regions, similarity, forest))
-    sets = materialize(_shingle_sets(_among(docs, regions, forest), similarity))
+    in_regions = _among(docs, materialize(regions.select("doc_id").distinct()), forest)
+    sets = materialize(_shingle_sets(in_regions, similarity))
 
-    def merged(classes: DataFrame | None, pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.distinct())
-        if classes is None:
-            return connected_components(_confirmed(pairs, sets, similarity, forest).union(copies))
-        if pairs.isEmpty():
+    def merged(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        if (pairs := materialize(pairs)).isEmpty():
             return classes
         links = materialize(_confirmed(pairs, sets, similarity, forest))
         return classes if links.isEmpty() else connected_components(links.union(classes))
 
-    copies = _equal_sets(signed.filter(takes_part))
-    classes = merged(None, _outermost(candidates))
+    first_links = _confirmed(materialize(_outermost(candidates)), sets, similarity, forest)
+    classes = connected_components(materialize(first_links.union(_copies(linkable, distinct))))
     classes = merged(classes, _between_classes(candidates, classes))
-    doubtful = materialize(_in_unsettled_regions(regions, classes, forest))
+    doubtful = materialize(sets.join(_in_unsettled_regions(regions, classes, forest), "doc_id"))
     if not doubtful.isEmpty():
-        classes = merged(classes, _rare_shingle_pairs(sets.join(doubtful, "doc_id"), similarity))
+        classes = merged(classes, _rare_shingle_pairs(doubtful, similarity))
     return _with_class(signed.select("doc_id", "n_shingles"), classes, "doc_id", "class").select(
         "doc_id",
         "n_shingles",
@@ -105,7 +105,8 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """The rows of the documents that :func:`near_duplicate_classes` keeps, with all columns."""
     dropped = near_duplicate_classes(docs, similarity, forest).filter(~F.col("kept"))
-    return _among(docs, dropped, forest, "left_anti").select(*map(quoted, docs.columns))
+    survivors = _among(docs, materialize(dropped), forest, "left_anti")
+    return survivors.select(*map(quoted, docs.columns))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,25 +161,29 @@ def _signatures(docs: DataFrame, similarity: Similarity, forest: Forest) -> Data
     )
 
 
-def _equal_sets(signed: DataFrame) -> DataFrame:
-    """A link from each document to the first one with the same set."""
-    groups = signed.groupBy("high", "low").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("last")
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """Each set once, under the first of its documents."""
+    return signed.groupBy("high", "low").agg(
+        F.min("doc_id").alias("doc_id"),
+        (F.count("*") > 1).alias("has_copies"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "regions", "tails")),
     )
-    copies = signed.select("high", "low", F.col("doc_id").alias("b"))
-    return copies.join(groups.filter(F.col("a") < F.col("last")), ["high", "low"]).select("a", "b")
 
 
-def _shared_regions(signed: DataFrame) -> DataFrame:
+def _copies(signed: DataFrame, distinct: DataFrame) -> DataFrame:
+    """A link from each document to the first one with the same set."""
+    firsts = materialize(distinct.filter("has_copies").select("high", "low", "doc_id"))
+    documents = signed.select("high", "low", F.col("doc_id").alias("b"))
+    linked = lookup(documents, firsts, ["high", "low"], row_id="b", how="inner")
+    return linked.select(F.col("doc_id").alias("a"), "b")
+
+
+def _shared_regions(distinct: DataFrame) -> DataFrame:
     """A row for each distinct set in each region that it shares, with the region's ``size``."""
-    alike = ("n_shingles", "regions", "tails")
-    distinct = signed.groupBy("high", "low").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in alike)
-    )
     labels = F.arrays_zip(F.col("regions").alias("region"), F.col("tails").alias("tail"))
     entries = distinct.select("doc_id", "n_shingles", F.inline(labels))
     sizes = entries.groupBy("region").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
-    return entries.join(sizes.hint("shuffle_hash"), "region")
+    return _with_totals(entries, sizes)
 
 
 def _prefix_neighbours(regions: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -198,7 +203,7 @@ def _prefix_neighbours(regions: DataFrame, similarity: Similarity, forest: Fores
     before = F.array(*(F.lag(own, gap + 1).over(in_order) for gap in range(forest.neighbours)))
     sizes = F.col("n_shingles"), F.col("other.n_shingles")
     return (
-        entries.join(cuts, "node", "left")
+        _with_totals(entries, cuts, "left")
         .select("doc_id", "n_shingles", before.alias("before"))
         .select("doc_id", "n_shingles", F.explode("before").alias("other"))
         .filter(F.col("doc_id") != F.col("other.doc_id"))
@@ -211,7 +216,7 @@ def _prefix_neighbours(regions: DataFrame, similarity: Similarity, forest: Fores
 def _outermost(pairs: DataFrame) -> DataFrame:
     """Each document's pairs with its smallest and with its largest partner."""
     smallest = pairs.groupBy("b").agg(F.min("a").alias("a"))
-    return pairs.groupBy("a").agg(F.max("b").alias("b")).unionByName(smallest)
+    return pairs.groupBy("a").agg(F.max("b").alias("b")).unionByName(smallest).distinct()
 
 
 def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -235,12 +240,11 @@ def _confirmed(
 
 
 def _in_unsettled_regions(regions: DataFrame, classes: DataFrame, forest: Forest) -> DataFrame:
-    """The documents, with their classes, of regions in which some pair of classes may not have met."""
+    """The documents, with their classes, of regions in which two classes may not have met."""
     crowded = regions.filter(F.col("size") > forest.neighbours + 1).select("region", "doc_id")
-    entries = _with_class(crowded, classes, "doc_id", "class")
+    entries = materialize(_with_class(crowded, classes, "doc_id", "class"))
     mixed = entries.groupBy("region").agg((F.min("class") < F.max("class")).alias("is_mixed"))
-    unsettled = entries.join(mixed.filter("is_mixed"), "region", "left_semi")
-    return unsettled.select("doc_id", "class").distinct()
+    return _with_totals(entries, mixed.filter("is_mixed")).select("doc_id", "class").distinct()
 
 
 def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -262,10 +266,11 @@ def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("frequency"), (F.min("class") < F.max("class")).alias("crosses")
     )
     # Shingles within a single class count as the rarest, and need not be listed.
-    commonest_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("frequency"), "shingle")
+    per_set = Window.partitionBy("doc_id", "variant")
+    commonest_first = per_set.orderBy(F.desc("frequency"), "shingle")
     remaining = F.dense_rank().over(commonest_first).cast("long")
     prefixes = materialize(
-        tokens.join(frequencies.filter("crosses"), "shingle")
+        _with_totals(tokens, frequencies.filter("crosses"))
         .withColumn("reach", F.floor(remaining * (100 + percent) / percent) - size)
         .filter(100 * reach >= percent * size)
         .select("shingle", "doc_id", "class", "size", "reach")
@@ -281,12 +286,13 @@ def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     fits = (F.col("small_size") <= F.least(size, reach)) & (size <= F.col("small_reach"))
     return (
-        prefixes.join(per_class, "shingle")
+        _with_totals(prefixes, per_class)
         .filter(fits & (F.col("class") != F.col("small_class")))
         .drop("small_size", "small_reach")
         .join(smaller, ["shingle", "small_class"])
         .filter(fits)
         .select(*_ordered("doc_id", "small_id"))
+        .distinct()
     )
 
 
@@ -294,12 +300,18 @@ def _ordered(one: str, other: str) -> tuple[Column, Column]:
     return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
 
+def _with_totals(rows: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate of themselves by its first column, splitting the large groups."""
+    return lookup(rows, materialize(totals), totals.columns[:1], row_id="doc_id", how=how)
+
+
 def _with_class(rows: DataFrame, classes: DataFrame, key: str, name: str) -> DataFrame:
     """Add the class of the document in ``key``; a document without links is its own."""
     return rows.join(classes.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
 
 
 def _among(rows: DataFrame, chosen: DataFrame, forest: Forest, how: str = "left_semi") -> DataFrame:
-    """Filter wide rows by the ``doc_id`` of others, without a shuffle if those are few enough."""
-    ids = materialize(chosen.select("doc_id").distinct())
-    return rows.join(F.broadcast(ids) if ids.count() <= forest.broadcast_ids else ids, "doc_id", how)
+    """Filter wide rows by the ``doc_id`` of stored ones, without a shuffle if those are few."""
+    ids = chosen.select("doc_id")
+    are_few = ids.count() <= forest.broadcast_ids
+    return rows.join(F.broadcast(ids) if are_few else ids, "doc_id", how)
