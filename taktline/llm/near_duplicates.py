@@ -201,10 +201,12 @@ def _prefix_neighbours(regions: DataFrame, similarity: Similarity, forest: Fores
 
     own = F.struct("doc_id", "n_shingles")
     before = F.array(*(F.lag(own, gap + 1).over(in_order) for gap in range(forest.neighbours)))
+    # A crowded region is finished by the exact filter, so its nearest neighbours are enough.
+    n_wanted = F.when(F.col("size") > forest.neighbours + 1, 1).otherwise(forest.neighbours)
     sizes = F.col("n_shingles"), F.col("other.n_shingles")
     return (
         _with_totals(entries, cuts, "left")
-        .select("doc_id", "n_shingles", before.alias("before"))
+        .select("doc_id", "n_shingles", F.slice(before, 1, n_wanted).alias("before"))
         .select("doc_id", "n_shingles", F.explode("before").alias("other"))
         .filter(F.col("doc_id") != F.col("other.doc_id"))
         .filter(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
@@ -228,7 +230,8 @@ def _confirmed(
     pairs: DataFrame, sets: DataFrame, similarity: Similarity, forest: Forest
 ) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    needed = _among(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), forest)
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    needed = _among(sets, ends, forest)
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     both = F.size("set_a").cast("long") + F.size("set_b")
     return (
@@ -311,7 +314,7 @@ def _with_class(rows: DataFrame, classes: DataFrame, key: str, name: str) -> Dat
 
 
 def _among(rows: DataFrame, chosen: DataFrame, forest: Forest, how: str = "left_semi") -> DataFrame:
-    """Filter wide rows by the ``doc_id`` of stored ones, without a shuffle if those are few."""
+    """Filter wide rows by the ``doc_id`` of others, without a shuffle if those are few."""
     ids = chosen.select("doc_id")
     are_few = ids.count() <= forest.broadcast_ids
     return rows.join(F.broadcast(ids) if are_few else ids, "doc_id", how)
