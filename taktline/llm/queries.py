@@ -49,7 +49,9 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Remove passages of 20 words or more that have occurred before, and digest what is left."""
-    kept_words = F.regexp_replace("text", r"[\x09-\x0D]", " ")
+    kept_words = F.col("text")
+    for blank in "\t\n\v\f\r":
+        kept_words = F.replace(kept_words, F.lit(blank), F.lit(" "))
     return substrings.remove_repeated_passages(read_documents(spark, source)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

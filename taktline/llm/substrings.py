@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktline.llm.arrays import HashIndex, mix, offsets_of, owners, run_starts
-from taktline.llm.batches import lists
+from taktline.llm.arrays import HashIndex, members, mix, offsets_of, run_starts
+from taktline.llm.batches import byte_strings
 from taktline.llm.expressions import whole_text
 from taktline.llm.words import Words, blank_separated, window_hashes
 
@@ -31,6 +31,11 @@ _BLOCKS_PER_SHARD = 4
 _SKETCH_DEPTH = 3
 # With 8 counters a row for each window, fewer than 2 in 1,000 unique windows look repeated.
 _COUNTERS_PER_WINDOW = 8
+# A block's sketch is sparse, so it travels as the sorted keys from which the counters follow.
+# The gaps between those go byte by byte, of which the high ones compress to almost nothing.
+_KEY_BITS = 29
+_GAP_BYTES = [f"gap_byte_{place}" for place in range(4)]
+_SKETCH_SCHEMA = ", ".join(["shard int", "block int", *(f"{name} binary" for name in _GAP_BYTES)])
 
 
 def remove_repeated_passages(
@@ -58,9 +63,9 @@ def remove_repeated_passages(
     suspects = (
         blocks()
         .groupBy("block")
-        .applyInArrow(lambda block: passes.sketch(block), "shard int, block int, keys array<int>")
+        .applyInArrow(lambda block: passes.sketch(block), _SKETCH_SCHEMA)
         .groupBy("shard")
-        .applyInArrow(estimate_repeats, "block int, keys array<int>")
+        .applyInArrow(estimate_repeats, "shard int, block int, marks binary")
     )
     firsts = (
         blocks()
@@ -86,9 +91,11 @@ def remove_repeated_passages(
 
 
 def estimate_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge one shard of the blocks' sketches, and return the keys estimated to occur twice."""
-    sent = sketches["keys"].combine_chunks()
-    keys, sender = sent.flatten().to_numpy(), owners(pc.list_value_length(sent).to_numpy())
+    """Merge one shard of the blocks' sketches, and mark, a bit each, the keys estimated twice."""
+    gaps = np.column_stack([_flat_bytes(sketches[name]) for name in _GAP_BYTES]).view("<u4").ravel()
+    counts = pc.binary_length(sketches[_GAP_BYTES[0]]).to_numpy()
+    (sender, place), totals = members(counts), offsets_of(gaps)
+    keys = totals[1:] - totals[offsets_of(counts)[sender]]
     width = 1 << (_COUNTERS_PER_WINDOW * len(keys) - 1).bit_length()
     repeated = np.ones(len(keys), bool)
     for row in range(_SKETCH_DEPTH):
@@ -99,16 +106,22 @@ def estimate_repeats(sketches: pa.Table) -> pa.Table:
         counters[ordered] = 1
         counters[ordered[1:][ordered[1:] == ordered[:-1]]] = 2
         repeated &= counters[cells] == 2
-    keys, sender = keys[repeated], sender[repeated]
-    starts = run_starts(sender)
-    replies = lists(np.append(starts, len(keys)), keys)
-    return pa.table({"block": sketches["block"].take(sender[starts]), "keys": replies})
+    bounds = offsets_of(-(-counts // 8))
+    bits = np.zeros(8 * bounds[-1], bool)
+    bits[8 * bounds[sender] + place] = repeated
+    marks = byte_strings(bounds, np.packbits(bits))
+    replies = sketches.select(["shard", "block"]).append_column("marks", marks)
+    return replies.take(np.unique(sender[repeated]))
+
+
+def _flat_bytes(values: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8)
 
 
 class _Block:
     """The documents of a block in a fixed order, with a hash of each of their windows."""
 
-    def __init__(self, docs: pa.Table, window: int):
+    def __init__(self, docs: pa.Table, window: int, n_shards: int):
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.words = blank_separated(self.docs["text"].combine_chunks())
         self.word_hashes = self.words.hashes()
@@ -116,11 +129,20 @@ class _Block:
         # Rows without an id are sorted last.
         self.starts = starts[starts < self.words.offsets[len(docs) - docs["doc_id"].null_count]]
         self.hashes = mix(window_hashes(self.word_hashes, window)[self.starts])
+        self._keys = (self.hashes >> 32) % n_shards << _KEY_BITS | self.hashes % (1 << _KEY_BITS)
+        # The keys, led by their shards, in order and each twice at most.
+        ordered = np.sort(self._keys)
+        self.sketch = np.concatenate([ordered[:2], ordered[2:][ordered[2:] != ordered[:-2]]])
 
     def suspected(self, replies: pa.Table) -> np.ndarray:
-        """The numbers of the windows whose keys the sketch has sent back."""
-        keys = np.sort(pc.list_flatten(replies["keys"]).to_numpy().view(np.uint32))
-        return HashIndex(keys[run_starts(keys)]).find(self.hashes.astype(np.uint32))[0]
+        """The numbers of the windows whose keys the shards have marked."""
+        replies = replies.select(["shard", "marks"]).drop_null()
+        bounds = 8 * offsets_of(pc.binary_length(replies["marks"]).to_numpy())
+        marked = np.flatnonzero(np.unpackbits(_flat_bytes(replies["marks"])))
+        reply = np.searchsorted(bounds, marked, "right") - 1
+        firsts = np.searchsorted(self.sketch >> _KEY_BITS, replies["shard"].to_numpy())
+        keys = np.sort(self.sketch[firsts[reply] + marked - bounds[reply]])
+        return HashIndex(keys[run_starts(keys)]).find(self._keys)[0]
 
     def number(self, times: int) -> pa.Array:
         return pa.repeat(self.docs["block"][0], times)
@@ -132,18 +154,22 @@ class _Passes:
     n_shards: int
 
     def sketch(self, docs: pa.Table) -> pa.Table:
-        """A block's sketch in sparse form: 32-bit keys that name the counters, each twice at most."""
-        block = _Block(docs, self.window)
-        entries = np.sort((block.hashes >> 32) % self.n_shards << 32 | block.hashes & 0xFFFFFFFF)
-        entries = np.concatenate([entries[:2], entries[2:][entries[2:] != entries[:-2]]])
-        shards = (entries >> 32).astype(np.int32)
+        """A block's sketch, with one row for each shard."""
+        block = _Block(docs, self.window, self.n_shards)
+        shards, keys = np.divmod(block.sketch.view(np.int64), 1 << _KEY_BITS)
         starts = run_starts(shards)
-        keys = lists(np.append(starts, len(entries)), entries.astype(np.int32))
-        return pa.table({"shard": shards[starts], "block": block.number(len(starts)), "keys": keys})
+        gaps = np.diff(keys, prepend=0)
+        gaps[starts] = keys[starts]
+        bounds = np.append(starts, len(keys))
+        planes = gaps.astype("<u4").view(np.uint8).reshape(-1, 4).T
+        return pa.table(
+            {"shard": shards[starts].astype(np.int32), "block": block.number(len(starts))}
+            | {name: byte_strings(bounds, plane.copy()) for name, plane in zip(_GAP_BYTES, planes)}
+        )
 
     def fingerprint(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         """The block's first occurrence of each suspected window."""
-        block = _Block(docs, self.window)
+        block = _Block(docs, self.window, self.n_shards)
         suspected = block.suspected(replies)
         starts, high = block.starts[suspected], block.hashes[suspected]
         low = window_hashes(mix(block.word_hashes), self.window)[starts]
@@ -162,7 +188,7 @@ class _Passes:
 
     def cut(self, docs: pa.Table, findings: pa.Table) -> pa.Table:
         """The block's documents without the suspected windows that do not come first."""
-        block = _Block(docs, self.window)
+        block = _Block(docs, self.window, self.n_shards)
         repeats = np.zeros(len(block.word_hashes), bool)
         repeats[block.starts[block.suspected(findings)]] = True
         repeats[findings["start"].drop_null().to_numpy()] = False
