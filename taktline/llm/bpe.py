@@ -37,6 +37,7 @@ from taktline.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 _BUCKET_BITS = 14
 _FIRST_SYMBOL, _SYMBOL_BYTES = 0x10000, 4
 _STRETCHES_PER_STEP = 10_000
+_LONG_WORD_BYTES = 48
 _PLAN_TEXT_LIMIT = 200_000
 
 
@@ -60,7 +61,7 @@ def encode(
     )
     document = StructType(sent.schema.fields[:-1]).add("word_numbers", ArrayType(IntegerType()))
     schema = StructType.fromDDL("words array<binary>").add("documents", ArrayType(document))
-    packed = map_texts(sent, partial(_packed, batch_bytes), schema)
+    packed = map_texts(sent, partial(_packed, _joinable_bytes(vocabulary), batch_bytes), schema)
 
     def strung_together(encoded: Column) -> Column:
         def row(doc: Column) -> Column:
@@ -133,24 +134,35 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return constant(buckets, "array<map<string, string>>").cast("array<map<binary, string>>")
 
 
-def _packed(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joinable_bytes(vocabulary: Vocabulary) -> np.ndarray:
+    """For any two bytes, whether they follow each other in some token."""
+    joinable = np.zeros((256, 256), bool)
+    for pair in {pair for piece in vocabulary.pieces for pair in itertools.pairwise(piece)}:
+        joinable[pair] = True
+    return joinable
+
+
+def _packed(
+    joinable: np.ndarray, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row for about every ``limit`` bytes of documents."""
     gathered, size = [], 0
     for batch in text_batches(batches, min(limit, BATCH_BYTES)):
         gathered.append(batch)
         size += batch.nbytes
         if size >= limit:
-            yield _as_one_row(gathered)
+            yield _as_one_row(gathered, joinable)
             gathered, size = [], 0
     if gathered:
-        yield _as_one_row(gathered)
+        yield _as_one_row(gathered, joinable)
 
 
-def _as_one_row(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+def _as_one_row(batches: Sequence[pa.RecordBatch], joinable: np.ndarray) -> pa.RecordBatch:
     """The distinct words of the batches, and their documents as the numbers of those words."""
     stretches, stretches_of = _numbered(_stretches(batch["text"]) for batch in batches)
     steps = range(0, len(stretches) + 1, _STRETCHES_PER_STEP)
-    words, words_of = _numbered(_words(stretches.slice(at, _STRETCHES_PER_STEP)) for at in steps)
+    parts = (stretches.slice(at, _STRETCHES_PER_STEP) for at in steps)
+    words, words_of = _numbered(_with_long_words_cut(_words(part), joinable) for part in parts)
     words_of, documents = pa.concat_arrays(words_of), []
     for batch in batches:
         per_document = stretches_of.pop(0)
@@ -178,18 +190,39 @@ def _words(stretches: pa.Array) -> pa.ListArray:
     return pa.array(map(split, stretches.cast(pa.string()).to_numpy(False)), pa.list_(pa.binary()))
 
 
+def _with_long_words_cut(words: pa.ListArray, joinable: np.ndarray) -> pa.ListArray:
+    """Cut long words between bytes that no token joins, which leaves their ids as they are.
+
+    The fold reads a word once for each kind of merge in it, so text without blanks would
+    otherwise take quadratic time.
+    """
+    data, bounds = _flat_bytes(words.values)
+    lengths = np.diff(bounds)
+    is_in_long_word = np.repeat(lengths > _LONG_WORD_BYTES, lengths)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_in_long_word[1:] & ~joinable[data[:-1], data[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return lists(np.searchsorted(cuts, bounds[words.offsets]), byte_strings(cuts, data))
+
+
 def _stretches(texts: pa.Array) -> pa.ListArray:
     """Each text cut before every space beside a visible ASCII character, without copying it.
 
     The split pattern always starts a word there, so it need only run on the distinct stretches.
     """
-    texts = texts.cast(pa.large_binary())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    data, text_starts = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    data, text_starts = _flat_bytes(texts)
     is_visible = (data > ord(" ")) & (data <= ord("~"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     return lists(np.searchsorted(cuts, text_starts), byte_strings(cuts, data))
+
+
+def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, without copying them, and their offsets."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,20 @@ def test_small_batches_give_the_same_ids(docs_of, vocabulary, tricky_texts):
     assert [row["token_ids"] for row in rows] == [encode(text or "") for text in tricky_texts]
 
 
+def test_huge_words_of_varied_letters_get_the_librarys_ids(docs_of, vocabulary):
+    rng = random.Random(0)
+    alphabets = [string.ascii_lowercase, "etaoinsq", "治具の組立ライン工場", "абвгдеост"]
+    texts = ["".join(rng.choices(alphabet, k=40_000)) for alphabet in alphabets]
+    rows = by_id(bpe.encode(docs_of(texts), vocabulary))
+    encode = library_encoding(vocabulary).encode_ordinary
+    assert [row["token_ids"] for row in rows] == list(map(encode, texts))
+
+
+def test_batch_without_any_word_gets_no_ids(docs_of, vocabulary):
+    rows = by_id(bpe.encode(docs_of([None, ""]), vocabulary))
+    assert [row["token_ids"] for row in rows] == [[], []]
+
+
 def test_ranks_that_are_no_merges_are_refused(tmp_path):
     with pytest.raises(ValueError, match="no merge"):
         list(Vocabulary((b"a", b"b", b"aba")).merges())
