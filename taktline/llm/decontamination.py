@@ -8,7 +8,7 @@ hit is verified by laying the item over the document at that place.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taktline.functions.frames import union_all
+from taktline.functions.joins import lookup
 from taktline.llm.arrays import HashIndex, bounded_ranges, members, offsets_of, owners, run_starts
 from taktline.llm.batches import annotate, filter_by_text, lists, records
-from taktline.llm.expressions import carried
+from taktline.llm.expressions import carried, quoted
 from taktline.llm.words import Words, masked_hashes, normalized
 from taktline.sources.folders import materialize
 
 # A 1 is a word that is hashed. One of these always hits 13 words of which any two are replaced.
 SEED_MASKS = ("11111", "1110101", "11011001")
 _OVERLAPS = "benchmark_overlaps"
-_OVERLAPS_TYPE = """array<struct<
+_SCHEMA = f"""{_OVERLAPS} array<struct<
     item_id: long, first_word: long, n_words: long, n_matched: long, item_share: double>>"""
 _WORK_PER_STEP = 1 << 20
 
@@ -61,25 +63,19 @@ def find_benchmark_overlaps(
     are reported under their smallest id, which is null if none of them has one.
 
     An index holds about ``index_bytes`` of benchmark text, which bounds what is broadcast. A
-    larger benchmark is cut into several, and the documents are read once for each.
+    larger benchmark is cut into several. The texts are then read once for each, and only the
+    overlaps are stored in between.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_parts = math.ceil(size / index_bytes)
-
-    def searched(rows: DataFrame, part: int, column: str, kept: Sequence[str] | None) -> DataFrame:
-        own_items = items.filter(F.pmod(F.hash("text"), n_parts) == part)
-        index = _SeedIndex(own_items.toArrow(), matching)
-        return annotate(rows, index.overlaps, f"{column} {_OVERLAPS_TYPE}", kept)
-
-    wanted = carried(docs, keep, [_OVERLAPS])
-    spare = ["text"] if n_parts > 1 and "text" not in wanted else []
-    found = searched(docs, 0, _OVERLAPS, wanted + spare)
-    further = "further_" + "x" * max(map(len, found.columns))
-    for part in range(1, n_parts):
-        found = searched(materialize(found), part, further, None)
-        found = found.withColumn(_OVERLAPS, F.concat(_OVERLAPS, further)).drop(further)
-    return found.withColumn(_OVERLAPS, F.sort_array(_OVERLAPS)).drop(*spare)
+    parts = (items.filter(F.pmod(F.hash("text"), n_parts) == part) for part in range(n_parts))
+    indexes = (_SeedIndex(part.toArrow(), matching) for part in parts)
+    if n_parts == 1:
+        found = annotate(docs, next(indexes).overlaps, _SCHEMA, keep)
+    else:
+        found = _searched_in_turn(docs, indexes, carried(docs, keep, [_OVERLAPS]))
+    return found.withColumn(_OVERLAPS, F.sort_array(_OVERLAPS))
 
 
 def remove_contaminated(
@@ -92,6 +88,25 @@ def remove_contaminated(
     )
 
 
+def _searched_in_turn(
+    docs: DataFrame, indexes: Iterable[_SeedIndex], kept: Sequence[str]
+) -> DataFrame:
+    """Gather the overlaps with one index after the other, and attach them by the text's digest."""
+    digest = F.sha2("text", 256).alias("digest")
+
+    def hits(index: _SeedIndex) -> DataFrame:
+        found = annotate(docs.select(digest, "text"), index.overlaps, _SCHEMA, ["digest"])
+        return materialize(found.select("digest", F.explode(_OVERLAPS).alias("hit")).distinct())
+
+    per_text = union_all(map(hits, indexes)).groupBy("digest")
+    overlaps = materialize(per_text.agg(F.collect_list("hit").alias("hits")))
+    rows = docs.select(digest, F.struct(*map(quoted, kept), F.lit(0)).alias("kept"))
+    return lookup(rows, overlaps, ["digest"], row_id=F.spark_partition_id()).select(
+        *(F.col("kept")[name].alias(name) for name in kept),
+        F.coalesce("hits", F.array()).alias(_OVERLAPS),
+    )
+
+
 class _SeedIndex:
     """For each mask, where in the benchmark's words each seed occurs."""
 

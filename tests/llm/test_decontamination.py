@@ -56,6 +56,8 @@ def test_overlaps_are_located_whatever_the_size_of_the_index(docs_of, benchmark_
         "pad " * 200_000 + " ".join([*long[2:9], "x", *long[10:]]),
         "la " * 5000,
         "too short",
+        "la " * 5000,
+        None,
     ]
     benchmark = benchmark_of([*items, "too short", None, ""])
     options = {"keep": ["doc_id"], "index_bytes": index_bytes}
@@ -66,4 +68,6 @@ def test_overlaps_are_located_whatever_the_size_of_the_index(docs_of, benchmark_
         [(1, 200_000, 18, 17, 0.85)],
         [(3, 0, 30, 30, 1.0)],
         [],
+        [(3, 0, 30, 30, 1.0)],
+        [],
     ]
