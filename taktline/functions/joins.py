@@ -13,6 +13,7 @@ from taktline.session import shuffle_partitions
 
 # Spark estimates sizes from compressed files and cannot undo a hint, so a hint needs a margin.
 _BROADCAST_MARGIN = 8
+_SMALL_BYTES = 8 << 20
 _SAMPLES_PER_PARTITION = 200
 # A key is hot if it would fill half of an average shuffle partition by itself.
 _SAMPLES_PER_SLICE = _SAMPLES_PER_PARTITION // 2
@@ -23,6 +24,11 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could hold the rows, so that no plan for them is worth a further pass."""
+    return stored_bytes(rows) <= _SMALL_BYTES
+
+
 def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     """Whether so many times the rows are well within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktline.functions.dates import MONTH_ID, month_id
+from taktline.functions.layout import Layout
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources import normalized, schema
 from taktline.sources.csv_tables import read_csv_table, refusing_malformed
@@ -24,6 +25,7 @@ class _Input:
     # Beside the declared columns, these may have others that their source brings.
     rows: DataFrame
     has_copies: bool
+    layouts: dict[str, Layout] = field(default_factory=dict)
 
 
 def _distinct_rows_of(table: TableSpec) -> property:
@@ -68,11 +70,20 @@ class Plant:
         no further one. Where none follows, name the ``columns`` in use: rows are then compared
         in a hash table, while carrying text along beside a key would have them sorted.
         """
-        rows, has_copies = self.raw(table), self._input(table).has_copies
-        if columns:
-            rows = rows.select(table.key, *columns)
-            return rows.distinct() if has_copies else rows
-        return rows.dropDuplicates([table.key]) if has_copies else rows
+        rows = self.raw(table).select(table.key, *columns) if columns else self.raw(table)
+        if not self._input(table).has_copies:
+            return rows
+        compared = rows.columns if columns else [table.key]
+        return self.layout(table).aggregate(rows, lambda part: part.dropDuplicates(compared))
+
+    def layout(self, table: TableSpec, column: str | None = None) -> Layout:
+        """How a table is dealt to tasks of bounded size, by its key or by another column."""
+        opened, column = self._input(table), column or table.key
+        if opened.rows.isStreaming:
+            return Layout((column,))
+        if column not in opened.layouts:
+            opened.layouts[column] = Layout.of(opened.rows, column)
+        return opened.layouts[column]
 
     def by_month(self, table: TableSpec) -> DataFrame:
         """Distinct operations or defects with ``month_id``, by which a warehouse skips files."""
