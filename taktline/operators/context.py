@@ -37,7 +37,8 @@ def operations_in_context(
 def labeled_operations(plant: Plant) -> DataFrame:
     """Each operation once, with ``defect_occurred`` 1 if any defect names it, else 0."""
     defective = plant.raw(DEFECTS).select("operation_id").distinct()
-    flagged = defective.withColumn("defect_occurred", F.lit(1))
+    # Dealt alike, the defects meet the operations in the bounded tasks that those are in.
+    flagged = plant.layout(OPERATIONS).deal(defective).withColumn("defect_occurred", F.lit(1))
     return plant.operations.join(flagged, "operation_id", "left").fillna({"defect_occurred": 0})
 
 

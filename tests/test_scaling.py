@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from taktline import Plant
 from taktline.functions import joins, layout
+from taktline.operators.context import labeled_operations
 from taktline.plans.quality import rolled_throughput_yield
+from taktline.plans.risk import risk_stratified_split
 from taktline.sources import schema
 from tests.factory import row, values, write_plant
 
@@ -72,3 +75,10 @@ def test_tasks_grow_neither_with_the_rows_nor_with_a_hot_key(spark, size):
     tasks = counts.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert len(dealing.hot_values) == 1 and max(values(tasks, "count")) <= ROWS_PER_TASK
     assert values(counts, "key", "count") == values(rows.groupBy("key").count(), "key", "count")
+
+
+def test_split_labels_operations_in_bounded_tasks(spark, source, no_broadcast, explain):
+    plan = explain(labeled_operations(Plant(spark, source)))
+    assert sized_shuffles(plan) == [["operation_id"]] * 2
+    sizes = risk_stratified_split(spark, source).groupBy("defect_occurred", "is_test").count()
+    assert values(sizes, *sizes.columns) == [(0, False, 2400), (0, True, 600), (1, False, 1)]
