@@ -17,6 +17,8 @@ _SMALL_BYTES = 8 << 20
 _SAMPLES_PER_PARTITION = 200
 # A key is hot if it would fill half of an average shuffle partition by itself.
 _SAMPLES_PER_SLICE = _SAMPLES_PER_PARTITION // 2
+# However many keys there are, their sieve has at most this many words of 64 bits.
+_SIEVE_WORDS = 1 << 20
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -79,6 +81,27 @@ def lookup(
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may have one of the keys and those that don't.
+
+    This narrows an exact join with keys that are too many to broadcast. Each key sets three bits
+    of one word, and only the words are broadcast. Some rows pass by chance: about one in a
+    thousand at a million keys, and one in eight at fifteen million.
+    """
+    on = keys.columns
+    hash_alike = rows.select(*on).dtypes == keys.dtypes
+    if not hash_alike or is_small(rows) or fits_broadcast(keys):
+        return rows, rows.limit(0)
+    key_hash, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(key_hash, F.lit(_SIEVE_WORDS))
+    places = [(F.shiftrightunsigned(key_hash, shift) % 64).cast("int") for shift in (40, 48, 56)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
+
+
 def within_range_of(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The stored rows from the lowest to the highest key of ``rows``, to narrow a join with them.
 

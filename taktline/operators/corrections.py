@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import is_true
 from taktline.functions.frames import union_all
-from taktline.functions.joins import lookup
+from taktline.functions.joins import lookup, sift
 from taktline.operators.constraints import describe_broken, row_rules
 from taktline.sources.plant import Plant
 from taktline.sources.schema import OPERATIONS, STATIONS, UNITS, WORKERS, TableSpec
@@ -82,9 +82,11 @@ def stored_for(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The stored rows that have the key of one of ``rows``.
 
     An outer join from the few rows would shuffle the whole table. In this direction Spark can
-    broadcast the keys while they are few, and the table is only scanned.
+    broadcast the keys while they are few, and the table is only scanned. For more keys, it is
+    sifted first.
     """
-    return stored.join(rows.select(key).distinct(), key, "left_semi")
+    candidates, _ = sift(stored, rows.select(key))
+    return candidates.join(rows.select(key).distinct(), key, "left_semi")
 
 
 def with_rule_violations(lines: DataFrame, table: TableSpec) -> DataFrame:

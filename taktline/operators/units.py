@@ -20,7 +20,7 @@ from taktline.functions.exact import (
     wide,
 )
 from taktline.functions.frames import across_summary, aggregate_to_rows
-from taktline.functions.joins import fits_broadcast, lookup
+from taktline.functions.joins import fits_broadcast, lookup, sift
 from taktline.operators.orders import OPTIONS
 from taktline.operators.scope import with_day
 from taktline.sources.plant import Plant
@@ -128,8 +128,10 @@ def narrowed_to(plant: Plant, serials: DataFrame) -> Plant:
         if fits_broadcast(serials):
             plant = plant.narrowed(spec, select)
         else:
+            likely = plant.narrowed(spec, lambda rows: sift(rows, serials.select("unit_id"))[0])
             # Copies cannot be dealt into slices by their id, so they must go before a shuffle.
-            plant = plant.with_tables({spec: select(plant.distinct(spec))}, unique=True)
+            selected = select(likely.distinct(spec), sample_from=likely.raw(spec))
+            plant = plant.with_tables({spec: selected}, unique=True)
     return plant
 
 

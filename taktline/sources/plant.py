@@ -68,13 +68,15 @@ class Plant:
 
         Copies share their key, so the shuffle is by key alone, and a later join on the key needs
         no further one. Where none follows, name the ``columns`` in use: rows are then compared
-        in a hash table, while carrying text along beside a key would have them sorted.
+        in a hash table, while carrying text along beside a key would have them sorted. If the
+        car is among them, the shuffle is by car, which leaves little to shuffle for its totals.
         """
         rows = self.raw(table).select(table.key, *columns) if columns else self.raw(table)
         if not self._input(table).has_copies:
             return rows
         compared = rows.columns if columns else [table.key]
-        return self.layout(table).aggregate(rows, lambda part: part.dropDuplicates(compared))
+        layout = self.layout(table, schema.UNITS.key if schema.UNITS.key in columns else None)
+        return layout.aggregate(rows, lambda part: part.dropDuplicates(compared))
 
     def layout(self, table: TableSpec, column: str | None = None) -> Layout:
         """How a table is dealt to tasks of bounded size, by its key or by another column."""

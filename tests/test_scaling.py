@@ -9,10 +9,13 @@ import pytest
 from taktline import Plant
 from taktline.functions import joins, layout
 from taktline.operators.context import labeled_operations
+from taktline.operators.units import material_rollup
+from taktline.plans import deliveries
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
 from taktline.sources import schema
-from tests.factory import row, values, write_plant
+from taktline.sources.tables import Table
+from tests.factory import delivery, row, values, write_plant
 
 N_ROWS, ROWS_PER_TASK = 3000, 200
 
@@ -82,3 +85,44 @@ def test_split_labels_operations_in_bounded_tasks(spark, source, no_broadcast, e
     assert sized_shuffles(plan) == [["operation_id"]] * 2
     sizes = risk_stratified_split(spark, source).groupBy("defect_occurred", "is_test").count()
     assert values(sizes, *sizes.columns) == [(0, False, 2400), (0, True, 600), (1, False, 1)]
+
+
+@pytest.fixture
+def staged(monkeypatch, explain):
+    """Gives the plan of the rows that were last written to a table."""
+    written, stage = {}, Table.stage
+
+    def recording(table, rows, *options):
+        written[table.folder.name] = rows
+        return stage(table, rows, *options)
+
+    monkeypatch.setattr(Table, "stage", recording)
+    return lambda name: explain(written[name], "formatted")
+
+
+@pytest.fixture
+def corrected_source(tables, source_of) -> str:
+    changes = [row(schema.OPERATIONS, 7, unit_id="car-0008"), row(schema.OPERATIONS, N_ROWS + 1)]
+    return source_of(tables | {schema.DELIVERED_FILES: [delivery(1, schema.OPERATIONS, changes)]})
+
+
+def test_sifting_keeps_every_match_and_loses_no_row(spark, no_broadcast):
+    rows = spark.range(N_ROWS).selectExpr("nullif(id, 5) AS id")
+    wanted = list(range(0, N_ROWS, 10))
+    candidates, others = joins.sift(rows, spark.range(0, N_ROWS, 10))
+    assert values(candidates, "id") == wanted
+    assert values(candidates.union(others), "id") == values(rows, "id")
+    narrow_keys = spark.range(0, N_ROWS, 10).selectExpr("int(id) AS id")
+    assert set(wanted) <= set(values(joins.sift(rows, narrow_keys)[0], "id"))
+
+
+def test_refinalizing_sifts_the_facts(spark, corrected_source, output, no_broadcast, staged):
+    changes = deliveries.unit_refinalize(spark, corrected_source, output)
+    assert values(changes, "unit_id") == ["car-0007", "car-0008"]
+    assert "bit_or" in staged(schema.OPERATIONS.name)
+
+
+def test_rollups_remove_copies_car_by_car(spark, source, explain):
+    costs = material_rollup(Plant(spark, source))
+    assert sized_shuffles(explain(costs)) == [["unit_id"]]
+    assert values(costs, "total_material_cost") == [400.0] * (N_ROWS - 2) + [151 * 400.0]
