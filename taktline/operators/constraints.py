@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from taktline.functions.columns import fingerprint, or_zero
 from taktline.functions.frames import aggregate_to_rows, literal_frame, union_all
+from taktline.functions.layout import Layout
 from taktline.operators.dimensions import calendar_days
 from taktline.sources import schema
 from taktline.sources.plant import Plant
@@ -104,11 +105,15 @@ def repeated_keys(plant: Plant) -> DataFrame:
     """Key values that several stored rows hold; one distinct row among them means mere copies."""
 
     def repeats(table: TableSpec, key: tuple[str, ...]) -> DataFrame:
+        def counted(rows: DataFrame) -> DataFrame:
+            figures = F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows")
+            return rows.groupBy(*key, "content").count().groupBy(*key).agg(*figures)
+
         content = fingerprint(table.columns).alias("content")
-        versions = plant.raw(table).dropna(subset=key).groupBy(*key, content).count()
+        keyed = plant.raw(table).dropna(subset=key)
         return (
-            versions.groupBy(*key)
-            .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+            Layout.of(keyed, *key)
+            .aggregate(keyed.select(*key, content), counted)
             .filter(F.col("n_rows") > 1)
             .select(
                 F.lit(table.name).alias("table_name"),

@@ -10,7 +10,7 @@ from taktline import Plant
 from taktline.functions import joins, layout
 from taktline.operators.context import labeled_operations
 from taktline.operators.units import material_rollup
-from taktline.plans import deliveries
+from taktline.plans import deliveries, warehouse
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
 from taktline.sources import schema
@@ -126,3 +126,14 @@ def test_rollups_remove_copies_car_by_car(spark, source, explain):
     costs = material_rollup(Plant(spark, source))
     assert sized_shuffles(explain(costs)) == [["unit_id"]]
     assert values(costs, "total_material_cost") == [400.0] * (N_ROWS - 2) + [151 * 400.0]
+
+
+def test_repeated_keys_are_counted_in_bounded_tasks(spark, source, explain):
+    repeats = warehouse.check_unique_keys(spark, source)
+    shuffles = sized_shuffles(explain(repeats))
+    assert ["operation_id"] in shuffles and ["usage_id"] in shuffles
+    assert values(repeats, *repeats.columns[1:]) == [
+        ("operation_id", "1", 2, 1),
+        ("operation_id", "2", 501, 1),
+        ("usage_id", "1", 2, 1),
+    ]
