@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import fingerprint
 from taktline.functions.dates import calendar_day
-from taktline.functions.joins import fits_broadcast, lookup
+from taktline.functions.joins import fits_broadcast, is_small, lookup
+from taktline.functions.layout import Layout
 from taktline.operators.constraints import Rule, describe_broken, row_rules
 from taktline.settings import Calendar
+from taktline.sources.folders import materialize
 from taktline.sources.schema import DATES, ForeignKey, TableSpec, foreign_keys
 from taktline.sources.tables import N_COPIES, RAW_LINE, REASON
 
@@ -44,18 +46,26 @@ def screen(
     # Master data that could be broadcast needs no shuffle at all in a single partition.
     raw = raw.coalesce(1) if not table.is_fact and fits_broadcast(raw) else raw
     places = [F.min(PLACE).alias(PLACE)] if PLACE in raw.columns else []
-    rows = raw.groupBy(*table.columns, RAW_LINE, REASON).agg(F.count("*").alias(N_COPIES), *places)
-    columns = rows.columns
+    rows, content = raw, [*table.columns, RAW_LINE, REASON]
     rules = row_rules(table) + (calendar_rules(table, calendar) if calendar else [])
     for key, parent in parents.items():
-        flag = f"_has_{key.column}"
+        flag = f"_lists_{key.column}"
         known = parent.select(F.col(key.parent_column).alias(key.column))
         known = known if key.parent_column == key.parent.key else known.distinct()
-        known = known.withColumn(flag, F.lit(True))
-        rows = lookup(rows, known, [key.column], row_id=fingerprint(columns), sample_from=raw)
-        is_orphan = F.col(key.column).isNotNull() & F.col(flag).isNull()
+        if fits_broadcast(known) or is_small(raw):
+            listed, is_orphan = known, F.col(key.column).isNotNull() & F.col(flag).isNull()
+        else:
+            # Only the column meets a large parent. Whole rows meet the values that it lacks.
+            used = raw.select(key.column).dropna().distinct()
+            listed = materialize(used.join(known.hint("merge"), key.column, "left_anti"))
+            is_orphan = F.col(flag).isNotNull()
+        listed = listed.withColumn(flag, F.lit(True))
+        rows = lookup(rows, listed, [key.column], row_id=fingerprint(content), sample_from=raw)
         rules.append(Rule(key.column, "foreign_key", is_orphan))
-    return rows.withColumn(REASON, F.coalesce(REASON, describe_broken(rules))).select(*columns)
+    judged = rows.withColumn(REASON, F.coalesce(REASON, describe_broken(rules)))
+    return Layout.of(raw, table.key).aggregate(
+        judged, lambda part: part.groupBy(*content).agg(F.count("*").alias(N_COPIES), *places)
+    )
 
 
 def has_repeated_keys(accepted: DataFrame, table: TableSpec) -> bool:

@@ -6,15 +6,15 @@ import re
 
 import pytest
 
-from taktline import Plant
+from taktline import Plant, Workspace
 from taktline.functions import joins, layout
 from taktline.operators.context import labeled_operations
 from taktline.operators.units import material_rollup
-from taktline.plans import deliveries, warehouse
+from taktline.plans import dashboard, deliveries, warehouse
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
 from taktline.sources import schema
-from taktline.sources.tables import Table
+from taktline.sources.tables import REASON, Table
 from tests.factory import delivery, row, values, write_plant
 
 N_ROWS, ROWS_PER_TASK = 3000, 200
@@ -137,3 +137,24 @@ def test_repeated_keys_are_counted_in_bounded_tasks(spark, source, explain):
         ("operation_id", "2", 501, 1),
         ("usage_id", "1", 2, 1),
     ]
+
+
+def wide_shuffles(plan: str) -> set[str]:
+    """The first key of each shuffle in a formatted plan that carries whole operations."""
+    found = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: hashpartitioning\((\w+)", plan)
+    return {key for columns, key in found if "received_at" in columns}
+
+
+@pytest.fixture
+def many_cars(configure):
+    """Makes the cars too large to broadcast, unlike a short list of serials."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+
+
+def test_rebuild_shuffles_no_operations_to_their_cars(spark, source, output, many_cars, staged):
+    overview = dashboard.full_rebuild(spark, source, output)
+    assert values(overview, "n_units", "n_defects") == [(N_ROWS - 1, 2)]
+    plan = staged(schema.OPERATIONS.name)
+    assert wide_shuffles(plan) == {"operation_id"} and ["operation_id"] in sized_shuffles(plan)
+    rejected = Workspace(spark, output).plant_table(schema.OPERATIONS).quarantine()
+    assert values(rejected, "unit_id", REASON) == [("stranger", "unit_id: foreign_key")]
