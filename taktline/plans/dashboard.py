@@ -69,7 +69,7 @@ def export_datasets(workspace: Workspace, views: Mapping[str, DataFrame]) -> Dat
 
     def export(name: str, kind: str, rows: DataFrame) -> tuple:
         path = (workspace.export / name).path
-        write_csv(rows, path)
+        write_csv(rows, path, split=kind == "view")
         return name, kind, "exported", read_csv(spark, path, rows.schema).count()
 
     def copy_report(name: str) -> tuple:

@@ -21,13 +21,18 @@ _DIALECT = {
 # read a quoted empty field as null too, so the marker is set to a Unicode noncharacter.
 _UNUSED_NULL_MARKER = chr(0xFFFF)
 _MISSHAPEN = "_misshapen_line"
+_ROWS_PER_FILE = 250_000
 
 
-def write_csv(rows: DataFrame, path: str, *, overwrite: bool = True) -> None:
-    """Write a CSV dataset. Null is an empty field, and empty text a pair of quotes."""
+def write_csv(rows: DataFrame, path: str, *, overwrite: bool = True, split: bool = True) -> None:
+    """Write a CSV dataset. Null is an empty field, and empty text a pair of quotes.
+
+    Text may hold line breaks, so one task has to read a whole file. ``split`` keeps files short.
+    """
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     plain = rows.withColumns({name: _without_exponent(rows[f"`{name}`"]) for name in doubles})
-    plain.write.options(**_DIALECT).csv(path, mode="overwrite" if overwrite else "error")
+    writer = plain.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE if split else 0)
+    writer.csv(path, mode="overwrite" if overwrite else "error")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

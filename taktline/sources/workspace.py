@@ -81,5 +81,6 @@ class Workspace:
 
     def _save_report(self, report: Report) -> DataFrame:
         rows, path = report.rows.repartition(1), (self.reports / report.name).path
-        write_csv(rows.sortWithinPartitions(*report.order) if report.order else rows, path)
+        ordered = rows.sortWithinPartitions(*report.order) if report.order else rows
+        write_csv(ordered, path, split=False)
         return read_csv(self.spark, path, rows.schema)

@@ -13,8 +13,9 @@ from taktline.operators.units import material_rollup
 from taktline.plans import dashboard, deliveries, warehouse
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
-from taktline.sources import schema
+from taktline.sources import csv_tables, schema
 from taktline.sources.tables import REASON, Table
+from taktline.sources.workspace import Report
 from tests.factory import delivery, row, values, write_plant
 
 N_ROWS, ROWS_PER_TASK = 3000, 200
@@ -158,3 +159,13 @@ def test_rebuild_shuffles_no_operations_to_their_cars(spark, source, output, man
     assert wide_shuffles(plan) == {"operation_id"} and ["operation_id"] in sized_shuffles(plan)
     rejected = Workspace(spark, output).plant_table(schema.OPERATIONS).quarantine()
     assert values(rejected, "unit_id", REASON) == [("stranger", "unit_id: foreign_key")]
+
+
+def test_exported_tables_are_cut_into_short_files(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "_ROWS_PER_FILE", 1000)
+    exported = warehouse.csv_table_export(spark, source, str(tmp_path))
+    assert (schema.OPERATIONS.name, N_ROWS + 502, True) in exported.collect()
+    files = (tmp_path / "tables" / f"{schema.OPERATIONS.name}.csv").glob("*.csv")
+    assert sorted(file.read_text().count("\n") - 1 for file in files) == [502, 1000, 1000, 1000]
+    Workspace(spark, str(tmp_path)).save_reports(Report("long", spark.range(N_ROWS), ["id"]))
+    assert len(list((tmp_path / "reports" / "long").glob("*.csv"))) == 1
