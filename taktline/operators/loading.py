@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from taktline.functions.columns import or_zero
 from taktline.functions.frames import literal_frame
+from taktline.functions.joins import is_small
+from taktline.functions.layout import Layout
 from taktline.functions.parallel import run_together
 from taktline.operators import screening
 from taktline.settings import Calendar
@@ -98,6 +100,14 @@ def _count(table: TableSpec, version: Version, is_settled: bool) -> Row:
         F.sum(F.when(is_read, copies - 1)),
         F.count_if(is_read & ~is_loaded),
         F.count_if(is_loaded),
-        (F.count if is_settled else F.count_distinct)(F.when(is_loaded, F.col(table.key))),
     )
-    return version.written().agg(*map(or_zero, figures)).toDF(*_COUNTS, "n_keys").first()
+    written, loaded_key = version.written(), F.when(is_loaded, F.col(table.key))
+    if is_settled:
+        n_keys = F.count(loaded_key)
+    elif is_small(written):
+        n_keys = F.count_distinct(loaded_key)
+    else:
+        keys = written.select(loaded_key.alias(table.key)).dropna()
+        distinct = Layout.of(written, table.key).aggregate(keys, lambda part: part.distinct())
+        n_keys = F.lit(distinct.count())
+    return written.agg(*map(or_zero, (*figures, n_keys))).toDF(*_COUNTS, "n_keys").first()

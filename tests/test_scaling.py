@@ -9,6 +9,7 @@ import pytest
 from taktline import Plant, Workspace
 from taktline.functions import joins, layout
 from taktline.operators.context import labeled_operations
+from taktline.operators.loading import StagedLoad
 from taktline.operators.units import material_rollup
 from taktline.plans import dashboard, deliveries, warehouse
 from taktline.plans.quality import rolled_throughput_yield
@@ -169,3 +170,18 @@ def test_exported_tables_are_cut_into_short_files(spark, source, tmp_path, monke
     assert sorted(file.read_text().count("\n") - 1 for file in files) == [502, 1000, 1000, 1000]
     Workspace(spark, str(tmp_path)).save_reports(Report("long", spark.range(N_ROWS), ["id"]))
     assert len(list((tmp_path / "reports" / "long").glob("*.csv"))) == 1
+
+
+def test_load_finds_conflicts_in_bounded_tasks(spark, tables, source_of, output, monkeypatch):
+    dealt, deal = [], layout.Layout.deal
+
+    def recording(self, rows):
+        dealt.append(rows.columns)
+        return deal(self, rows)
+
+    monkeypatch.setattr(layout.Layout, "deal", recording)
+    spec = schema.OPERATIONS
+    raw = Plant(spark, source_of({spec: [*tables[spec], row(spec, 9, actual=99)]})).raw(spec)
+    load = StagedLoad.write(Workspace(spark, output), {spec: []}, {spec: raw})
+    assert load.summary(strict=False).collect() == [(spec.name, 3503, 0, 501, 1, 3001)]
+    assert [spec.key] in dealt
