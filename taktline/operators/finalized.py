@@ -71,8 +71,11 @@ def has_untracked_changes(table: Table, warehouse: Plant) -> bool:
     )
 
 
-def change_facts(workspace: Workspace, table: Table, rows: DataFrame, mode: Mode) -> None:
-    """Append or upsert operations or defects, after noting the cars that they name or named."""
+def change_facts(workspace: Workspace, table: Table, rows: DataFrame, mode: Mode) -> DataFrame:
+    """Append or upsert operations or defects, after noting the cars that they name or named.
+
+    Returns the rows as read back.
+    """
     version = table.stage(rows, mode, _TRACKED)
     changed = version.written()
     if not changed.isEmpty():
@@ -82,6 +85,7 @@ def change_facts(workspace: Workspace, table: Table, rows: DataFrame, mode: Mode
             workspace.table(PENDING_UNITS).append(touched.dropna().distinct())
         version.publish()
         table.compact_if_due()
+    return changed
 
 
 def _recorded_basis(table: Table) -> dict[str, str]:

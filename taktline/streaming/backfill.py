@@ -15,10 +15,10 @@ from taktline.operators.finalized import change_facts
 from taktline.operators.screening import screen
 from taktline.settings import DEFAULTS, Settings
 from taktline.sources import normalized
-from taktline.sources.folders import Location, materialize
+from taktline.sources.folders import Location
 from taktline.sources.plant import Plant
 from taktline.sources.schema import DATES, OPERATIONS, foreign_keys
-from taktline.sources.tables import REASON, Mode, Table
+from taktline.sources.tables import N_COPIES, REASON, Mode, Table
 from taktline.sources.workspace import Workspace
 from taktline.streaming import monitors
 from taktline.streaming.feeds import Feed
@@ -95,11 +95,15 @@ def live_operation_merge(
         fresh = not_yet_stored(fresh, target.read(), OPERATIONS.key)
     keys = [key for key in foreign_keys(OPERATIONS) if key.parent != DATES]
     parents = {key: known.distinct(key.parent) for key in keys}
-    judged = materialize(screen(fresh, OPERATIONS, parents, settings.calendar))
-    sound = judged.filter(F.col(REASON).isNull()).select(*OPERATIONS.columns)
-    change_facts(workspace, target, sound, Mode.APPEND)
-    outcome = F.coalesce(REASON, F.lit("merged")).alias("outcome")
-    return judged.groupBy(outcome).agg(F.count("*").alias("n_operations"))
+    judged = screen(fresh, OPERATIONS, parents, settings.calendar)
+    # A filter on the reason alone runs before the shuffle and evaluates the rules again. That pays
+    # for the few waiting rows, but not for the sound ones.
+    n_sound = F.when(F.col(REASON).isNull(), F.col(N_COPIES))
+    sound = judged.withColumn(N_COPIES, n_sound).dropna(subset=N_COPIES).select(*OPERATIONS.columns)
+    waiting = judged.filter(F.col(REASON).isNotNull()).select(F.col(REASON).alias("outcome"))
+    merged = change_facts(workspace, target, sound, Mode.APPEND)
+    outcomes = waiting.union(merged.select(F.lit("merged")))
+    return outcomes.groupBy("outcome").agg(F.count("*").alias("n_operations"))
 
 
 def replay(monitor: Monitor, plant: Plant, workspace: Workspace) -> Table:

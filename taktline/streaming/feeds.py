@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktline.functions.joins import within_range_of
+from taktline.functions.layout import Layout
 from taktline.operators.corrections import not_yet_stored
 from taktline.sources.folders import Location, literal_pattern
 from taktline.sources.schema import TableSpec
@@ -59,7 +60,8 @@ class Journal(Feed):
 
     def add(self, table: TableSpec, rows: DataFrame) -> None:
         """Add the rows that are new. Doing so again, also after a stop midway, adds none twice."""
-        fresh, inbox = rows.distinct(), self.inbox(table)
+        fresh = Layout.of(rows, table.key).aggregate(rows, lambda part: part.distinct())
+        inbox = self.inbox(table)
         if inbox.numbered_children():
             known = within_range_of(rows, self.history(table), table.key)
             fresh = not_yet_stored(fresh, known, table.key)

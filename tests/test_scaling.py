@@ -17,6 +17,7 @@ from taktline.plans.risk import risk_stratified_split
 from taktline.sources import csv_tables, schema
 from taktline.sources.tables import REASON, Table
 from taktline.sources.workspace import Report
+from taktline.streaming.backfill import live_operation_merge
 from tests.factory import delivery, row, values, write_plant
 
 N_ROWS, ROWS_PER_TASK = 3000, 200
@@ -185,3 +186,10 @@ def test_load_finds_conflicts_in_bounded_tasks(spark, tables, source_of, output,
     load = StagedLoad.write(Workspace(spark, output), {spec: []}, {spec: raw})
     assert load.summary(strict=False).collect() == [(spec.name, 3503, 0, 501, 1, 3001)]
     assert [spec.key] in dealt
+
+
+def test_streamed_operations_go_straight_to_their_table(spark, source, output, many_cars, staged):
+    outcomes = live_operation_merge(spark, source, output)
+    assert values(outcomes, *outcomes.columns) == [("merged", N_ROWS), ("unit_id: foreign_key", 1)]
+    plan = staged(schema.OPERATIONS.name)
+    assert wide_shuffles(plan) == {"operation_id"} and sized_shuffles(plan) == [["operation_id"]]
