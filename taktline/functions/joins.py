@@ -54,20 +54,29 @@ def lookup(
     row_id: Column | str,
     sample_from: DataFrame | None = None,
     how: str = "left",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, to a table with few rows per key.
 
     A table that is small enough is broadcast. Otherwise the rows of each hot key, null
     included, are dealt into slices by ``row_id``, and only that key's table rows are repeated
     for every slice. ``sample_from`` is a cheaper frame with the same keys as ``rows``, such as
-    the raw table behind them. ``how`` is left, inner, left_semi or left_anti.
+    the raw table behind them. ``how`` is left, inner, left_semi or left_anti. ``partitions``
+    fixes the number of tasks that join a table too large to broadcast.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    hot_keys = _hot_keys(rows if sample_from is None else sample_from, on)
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if partitions:
+            left = left.repartition(partitions, *keys)
+            right = right.repartition(partitions, *keys).hint("merge")
+        return left.join(right, keys, how)
+
+    hot_keys = _hot_keys(rows if sample_from is None else sample_from, on, partitions)
     if not hot_keys:
-        return rows.join(table, on, how)
+        return joined(rows, table, on)
 
     slices = F.broadcast(literal_frame(rows.sparkSession, hot_keys, "_hash long, _slices long"))
     n_slices = F.coalesce("_slices", F.lit(1))
@@ -78,7 +87,7 @@ def lookup(
 
     dealt = with_slice(rows, F.pmod(F.xxhash64(row_id), n_slices))
     repeated = with_slice(table, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
+    return joined(dealt, repeated, [*on, "_slice"]).drop("_slice")
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,9 +122,11 @@ def within_range_of(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return stored.filter(F.col(key).between(low, high))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+def _hot_keys(
+    rows: DataFrame, on: Sequence[str], partitions: int | None = None
+) -> list[tuple[int, int]]:
     """The hash of each hot key with the slices it needs: at most about two keys per partition."""
-    size = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    size = _SAMPLES_PER_PARTITION * max(partitions or 0, shuffle_partitions(rows.sparkSession))
     counts = layout_sample(rows.select(*on), size).groupBy(F.xxhash64(*on)).count()
     hot = counts.filter(F.col("count") > _SAMPLES_PER_SLICE).collect()
     return [(key_hash, math.ceil(count / _SAMPLES_PER_SLICE)) for key_hash, count in hot]

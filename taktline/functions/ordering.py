@@ -86,9 +86,14 @@ def with_previous(
     name: str,
     *,
     sample_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add a struct with some columns of the row just before; null for the very first row."""
-    ranged = _with_key_ranges(rows, order, sample_from)
+    """Add a struct with some columns of the row just before; null for the very first row.
+
+    ``partitions`` fixes the number of tasks that sort the ranges.
+    """
+    ranged = _with_key_ranges(rows, order, sample_from, partitions)
+    dealt = ranged.repartition(partitions, _RANGE) if partitions else ranged
     values = F.struct(*columns)
     summary = (
         ranged.groupBy(_RANGE)
@@ -96,7 +101,7 @@ def with_previous(
         .select(_RANGE, F.lag("_last").over(across_summary(_RANGE)).alias("_carried"))
     )
     return (
-        ranged.withColumn(name, F.lag(values).over(Window.partitionBy(_RANGE).orderBy(*order)))
+        dealt.withColumn(name, F.lag(values).over(Window.partitionBy(_RANGE).orderBy(*order)))
         .join(F.broadcast(summary), _RANGE, "left")
         .withColumn(name, F.coalesce(name, "_carried"))
         .drop(_RANGE, "_carried")
@@ -143,13 +148,15 @@ def _sort_key(order: Order) -> Column:
     return F.struct(*[as_column(key).alias(f"k{place}") for place, key in enumerate(order)])
 
 
-def _with_key_ranges(rows: DataFrame, order: Order, sample_from: DataFrame | None) -> DataFrame:
+def _with_key_ranges(
+    rows: DataFrame, order: Order, sample_from: DataFrame | None, partitions: int | None = None
+) -> DataFrame:
     """Add the number of each row's key range. There are at most about ``_MAX_RANGES``.
 
     The number is found by binary search, one bit per projection, which stays in generated code.
     """
     keys = (rows if sample_from is None else sample_from).select(_sort_key(order).alias("_key"))
-    cuts, cuts_type = _cuts(keys), ArrayType(keys.schema["_key"].dataType)
+    cuts, cuts_type = _cuts(keys, partitions), ArrayType(keys.schema["_key"].dataType)
     ranged = rows.withColumns({"_key": _sort_key(order), _RANGE: F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         # As JSON, the cuts that decide a bit enter the plan as one constant instead of thousands.
@@ -160,9 +167,10 @@ def _with_key_ranges(rows: DataFrame, order: Order, sample_from: DataFrame | Non
     return ranged.drop("_key")
 
 
-def _cuts(keys: DataFrame) -> list[str]:
+def _cuts(keys: DataFrame, partitions: int | None = None) -> list[str]:
     """Ascending keys, as JSON, that divide all keys into ranges of about equal size."""
-    n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_RANGES)
+    partitions = max(partitions or 0, shuffle_partitions(keys.sparkSession))
+    n_ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
     sample = layout_sample(keys, n_ranges * _SAMPLES_PER_RANGE)
     picked = F.filter(
         F.sort_array(F.collect_list("_key")), lambda _, place: place % _SAMPLES_PER_RANGE == 0

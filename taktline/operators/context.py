@@ -42,10 +42,24 @@ def labeled_operations(plant: Plant) -> DataFrame:
     return plant.operations.join(flagged, "operation_id", "left").fillna({"defect_occurred": 0})
 
 
-def with_car(operations: DataFrame, plant: Plant, *columns: str, how: str = "left") -> DataFrame:
+def with_car(
+    operations: DataFrame,
+    plant: Plant,
+    *columns: str,
+    how: str = "left",
+    partitions: int | None = None,
+) -> DataFrame:
     """Add columns of each operation's car. A test body may hold a large share of the operations."""
     cars, raw = plant.units.select("unit_id", *columns), plant.raw(OPERATIONS)
-    return lookup(operations, cars, ["unit_id"], row_id="operation_id", sample_from=raw, how=how)
+    return lookup(
+        operations,
+        cars,
+        ["unit_id"],
+        row_id="operation_id",
+        sample_from=raw,
+        how=how,
+        partitions=partitions,
+    )
 
 
 def with_workplace(operations: DataFrame, plant: Plant) -> DataFrame:

@@ -32,12 +32,15 @@ def color_sequence(plant: Plant, order_by: str = "unit_id") -> DataFrame:
     between days or shifts. A window per station would put all of a station's operations into
     one task, so the sequence is cut into key ranges instead.
     """
+    visits = plant.operations.dropna(subset="station_id")
+    partitions = plant.layout(OPERATIONS).partitions
     sequence = with_previous(
-        with_car(plant.operations.dropna(subset="station_id"), plant, "color_name", how="inner"),
+        with_car(visits, plant, "color_name", how="inner", partitions=partitions),
         ["station_id", order_by, "operation_id"],
         ["station_id", "color_name"],
         "before",
         sample_from=plant.raw(OPERATIONS),
+        partitions=partitions,
     )
     same_station = F.col("before.station_id") == F.col("station_id")
     return (

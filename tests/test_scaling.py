@@ -12,6 +12,7 @@ from taktline.operators.context import labeled_operations
 from taktline.operators.loading import StagedLoad
 from taktline.operators.units import material_rollup
 from taktline.plans import dashboard, deliveries, warehouse
+from taktline.plans.line import color_changeover
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
 from taktline.sources import csv_tables, schema
@@ -193,3 +194,11 @@ def test_streamed_operations_go_straight_to_their_table(spark, source, output, m
     assert values(outcomes, *outcomes.columns) == [("merged", N_ROWS), ("unit_id: foreign_key", 1)]
     plan = staged(schema.OPERATIONS.name)
     assert wide_shuffles(plan) == {"operation_id"} and sized_shuffles(plan) == [["operation_id"]]
+
+
+def test_colors_are_joined_and_sorted_in_bounded_tasks(spark, source, no_broadcast, explain):
+    sequence = color_changeover(spark, source)
+    shuffles = sized_shuffles(explain(sequence))
+    assert ["unit_id", "_slice"] in shuffles and ["_range"] in shuffles
+    expected = [(n, n > 0 and n % 3 != 1) for n in range(N_ROWS)]
+    assert values(sequence, "operation_id", "color_changed") == expected
