@@ -18,6 +18,7 @@ from taktline.functions.exact import (
 )
 from taktline.functions.frames import across_summary, literal_frame, spread, union_all
 from taktline.functions.joins import broadcast_if_small
+from taktline.functions.layout import Layout
 from taktline.functions.ordering import running_totals
 from taktline.operators.dimensions import is_electric
 from taktline.sources.plant import Plant
@@ -174,7 +175,8 @@ def usage_differences(plant: Plant) -> DataFrame:
     """Each known car and part for which the booked quantity is not the planned one.
 
     Plan and bookings are stacked and added up together, which replaces a full outer join.
-    Only the few differences are then checked against the list of cars.
+    Only the few differences are then checked against the list of cars, in a merge join, so that
+    no task holds all of that list.
     """
     cars = spread(plant.units, "unit_id")
     planned = cars.join(plant.bom, TRIM_KEY).select("unit_id", "part_id", "quantity_required")
@@ -186,15 +188,19 @@ def usage_differences(plant: Plant) -> DataFrame:
         .when(booking < plan, "short")
         .otherwise("excess")
     )
-    return (
-        union_all([planned, booked.dropna(subset=["unit_id", "part_id"])])
-        .groupBy("unit_id", "part_id")
-        .agg(
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("unit_id", "part_id").agg(
             or_zero(F.sum("quantity_required")).alias("planned_quantity"),
             or_zero(F.sum("quantity_used")).alias("booked_quantity"),
             or_zero(exact_sum("total_cost")).alias("booked_cost"),
         )
+
+    raw_lines = (plant.raw(UNITS).join(plant.bom, TRIM_KEY), plant.raw(USAGE))
+    return (
+        Layout.of(union_all(rows.select("unit_id") for rows in raw_lines), "unit_id")
+        .aggregate(union_all([planned, booked.dropna(subset=["unit_id", "part_id"])]), totals)
         .filter(plan != booking)
-        .join(plant.units, "unit_id", "left_semi")
+        .join(plant.units.hint("merge"), "unit_id", "left_semi")
         .withColumn("finding", finding)
     )

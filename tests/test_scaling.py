@@ -13,6 +13,7 @@ from taktline.operators.loading import StagedLoad
 from taktline.operators.units import material_rollup
 from taktline.plans import dashboard, deliveries, warehouse
 from taktline.plans.line import color_changeover
+from taktline.plans.planning import material_reconciliation
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
 from taktline.sources import csv_tables, schema
@@ -202,3 +203,14 @@ def test_colors_are_joined_and_sorted_in_bounded_tasks(spark, source, no_broadca
     assert ["unit_id", "_slice"] in shuffles and ["_range"] in shuffles
     expected = [(n, n > 0 and n % 3 != 1) for n in range(N_ROWS)]
     assert values(sequence, "operation_id", "color_changed") == expected
+
+
+def test_material_is_reconciled_in_bounded_tasks(spark, source, explain):
+    differences = material_reconciliation(spark, source)
+    lines = N_ROWS + Plant(spark, source).raw(schema.USAGE).count()
+    sizes = re.findall(r"\(unit_id#\d+, (\d+)\), REPARTITION_BY_NUM", explain(differences))
+    assert max(map(int, sizes)) * ROWS_PER_TASK >= lines
+    assert values(differences, *differences.columns) == [
+        ("car-0000", 1, 1, 0, 0.0, "missing"),
+        ("car-0002", 1, 1, 151, 151 * 400.0, "excess"),
+    ]
