@@ -155,11 +155,12 @@ def orphan_counts(plant: Plant) -> DataFrame:
     value = ["target", "id", "serial"]
     children = union_all(pointers(table) for table in PLANT_TABLES if foreign_keys(table))
     parents = union_all(parent_keys(number, *target) for number, target in enumerate(targets))
+    known = Layout.of(parents, *value).aggregate(parents, lambda part: part.distinct())
     is_orphan = F.col("has_parent").isNull()
     counts = (
         children.groupBy("relation", *value)
         .count()
-        .join(parents.distinct().withColumn("has_parent", F.lit(True)), value, "left")
+        .join(known.withColumn("has_parent", F.lit(True)), value, "left")
         .groupBy("relation")
         .agg(
             F.sum("count").alias("n_checked"),

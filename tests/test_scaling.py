@@ -214,3 +214,10 @@ def test_material_is_reconciled_in_bounded_tasks(spark, source, explain):
         ("car-0000", 1, 1, 0, 0.0, "missing"),
         ("car-0002", 1, 1, 151, 151 * 400.0, "excess"),
     ]
+
+
+def test_parent_keys_are_gathered_in_bounded_tasks(spark, source, explain):
+    counts = warehouse.check_foreign_keys(spark, source)
+    assert ["target", "id", "serial"] in sized_shuffles(explain(counts))
+    orphans = [found for found in counts.collect() if found.n_orphan_rows]
+    assert orphans == [(schema.OPERATIONS.name, "unit_id", N_ROWS + 502, 1, 1)]
