@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from taktline.functions.dates import MONTH_ID, month_id
 from taktline.functions.frames import union_all
+from taktline.functions.joins import sift
 from taktline.sources.folders import Location
 from taktline.sources.schema import PARTITION_DATES
 
@@ -123,8 +124,9 @@ class Table:
         rows = self._section(base, "accepted", schema)
         if upserts:
             changed_keys = self._section(upserts, "accepted", schema).select(*self.key)
-            kept = rows.join(changed_keys, list(self.key), "left_anti")
-            rows = self._latest(upserts, schema).unionByName(kept)
+            candidates, untouched = sift(rows, changed_keys)
+            kept = candidates.join(changed_keys, list(self.key), "left_anti")
+            rows = self._latest(upserts, schema).unionByName(kept).unionByName(untouched)
         return rows.drop(REASON, RAW_LINE, N_COPIES)
 
     def quarantine(self) -> DataFrame:

@@ -221,3 +221,10 @@ def test_parent_keys_are_gathered_in_bounded_tasks(spark, source, explain):
     assert ["target", "id", "serial"] in sized_shuffles(explain(counts))
     orphans = [found for found in counts.collect() if found.n_orphan_rows]
     assert orphans == [(schema.OPERATIONS.name, "unit_id", N_ROWS + 502, 1, 1)]
+
+
+def test_untouched_rows_pass_an_upsert_by(spark, corrected_source, output, no_broadcast, explain):
+    merged = deliveries.operation_corrections_merge(spark, corrected_source, output)
+    assert re.search(r"BroadcastHashJoin .*_word.* LeftAnti", explain(merged))
+    actions = values(merged.groupBy("merge_action").count(), "merge_action", "count")
+    assert actions == [("inserted", 1), ("unchanged", N_ROWS), ("updated", 1)]
