unit_refinalize: join only the cars to the touched serials

Symptom: With many corrected cars, operations, defects and usage were read again and again just to pick out those cars' rows.
Evidence: Each fact was counted, sampled for hot keys and shuffled for an exact join, although its totals meet the touched cars afterwards anyway.
Fix: The facts are only sifted before they are totalled; the join to the cars drops the few totals that pass by chance.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2137 -> 1780 s, shuffle 6.01 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 5.87 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9820 -> 8259 s, shuffle 42.56 -> 39.27 GB, spill 0.00 -> 0.00 GB, read 55.11 -> 36.81 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2033 -> 1838 s, shuffle 5.97 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 6.06 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -122,7 +122,11 @@ def finalize(plant: Plant) -> DataFrame:
 
 
 def narrowed_to(plant: Plant, serials: DataFrame) -> Plant:
-    """The plant with only the cars, operations, defects and usage of some distinct serials."""
+    """The plant with only the cars of some distinct serials, and the facts to finalize them from.
+
+    Where the serials are too many to broadcast, operations, defects and usage are merely sifted, so
+    some of other cars remain. :func:`finalize` drops those when it joins their totals to the cars.
+    """
     for spec in (UNITS, OPERATIONS, DEFECTS, USAGE):
         select = partial(lookup, table=serials, on=["unit_id"], row_id=spec.key, how="left_semi")
         if fits_broadcast(serials):
@@ -130,7 +134,9 @@ def narrowed_to(plant: Plant, serials: DataFrame) -> Plant:
         else:
             likely = plant.narrowed(spec, lambda rows: sift(rows, serials.select("unit_id"))[0])
             # Copies cannot be dealt into slices by their id, so they must go before a shuffle.
-            selected = select(likely.distinct(spec), sample_from=likely.raw(spec))
+            selected = likely.distinct(spec)
+            if spec == UNITS:
+                selected = select(selected, sample_from=likely.raw(spec))
             plant = plant.with_tables({spec: selected}, unique=True)
     return plant
 

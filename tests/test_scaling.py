@@ -8,9 +8,10 @@ import pytest
 
 from taktline import Plant, Workspace
 from taktline.functions import joins, layout
+from taktline.functions.frames import literal_frame
 from taktline.operators.context import labeled_operations
 from taktline.operators.loading import StagedLoad
-from taktline.operators.units import material_rollup
+from taktline.operators.units import finalize, material_rollup, narrowed_to
 from taktline.plans import dashboard, deliveries, warehouse
 from taktline.plans.line import color_changeover
 from taktline.plans.planning import material_reconciliation
@@ -20,6 +21,7 @@ from taktline.sources import csv_tables, schema
 from taktline.sources.tables import REASON, Table
 from taktline.sources.workspace import Report
 from taktline.streaming.backfill import live_operation_merge
+from tests.comparison import assert_same
 from tests.factory import delivery, row, values, write_plant
 
 N_ROWS, ROWS_PER_TASK = 3000, 200
@@ -127,6 +129,29 @@ def test_refinalizing_sifts_the_facts(spark, corrected_source, output, no_broadc
     assert "bit_or" in staged(schema.OPERATIONS.name)
 
 
+def test_only_cars_are_shuffled_to_the_touched_serials(spark, source, no_broadcast, explain):
+    serials = literal_frame(spark, [("car-0001",), ("car-0002",)], "unit_id string")
+    cars = finalize(narrowed_to(Plant(spark, source), serials))
+    assert len(re.findall(r"SortMergeJoin .*LeftSemi", explain(cars))) == 1
+    assert values(cars, "unit_id", "total_actual_cycle_time_minutes", "total_material_cost") == [
+        ("car-0001", 20.0, 400.0),
+        ("car-0002", 20.0, 151 * 400.0),
+    ]
+
+
+@pytest.mark.parametrize("share", [slice(0), slice(None, None, 2)], ids=["none", "half"])
+def test_facts_that_pass_a_full_sieve_change_no_car(
+    spark, messy_source, no_broadcast, monkeypatch, share
+):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    plant = Plant(spark, messy_source)
+    touched = values(plant.units, "unit_id")[share]
+    strangers = [None, *(f"stranger-{n}" for n in range(200))][share]
+    serials = literal_frame(spark, zip([*touched, *strangers]), "unit_id string")
+    cars = finalize(plant)
+    assert_same(finalize(narrowed_to(plant, serials)), cars.filter(cars.unit_id.isin(touched)))
+
+
 def test_rollups_remove_copies_car_by_car(spark, source, explain):
     costs = material_rollup(Plant(spark, source))
     assert sized_shuffles(explain(costs)) == [["unit_id"]]
