stream_risk_alerts: read each batch once and score only a shortlist

Symptom: Every batch was read five times with all its columns, and all its operations were shuffled to their cars, though few raise an alert.
Evidence: At 5.6 million operations, those passes were 27.6 million of the 39.6 million rows read, for 48,037 alerts.
Fix: One pass sets aside the operations that could reach the threshold with their station's riskiest part. Only those are joined and scored, and their scratch table goes when the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1366 -> 820 s, shuffle 4.55 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 11.35 -> 3.17 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6409 -> 3338 s, shuffle 31.28 -> 16.22 GB, spill 0.00 -> 0.00 GB, read 74.04 -> 23.74 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 1361 -> 751 s, shuffle 4.51 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 3.10 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taktline.functions.columns import clip, mapped
 from taktline.functions.exact import scaled, unscaled
 from taktline.functions.frames import across_summary
+from taktline.functions.joins import broadcast_if_small
 from taktline.operators.context import operations_in_context
 from taktline.operators.repairs import relative_complexity
 from taktline.settings import RiskRule
@@ -22,15 +23,7 @@ def multiplier(rule: RiskRule) -> Column:
 
     The two part factors apply together, and only where the supplier's reliability is known.
     """
-    unreliability = 1 + rule.reliability_scale * (100 - F.col("reliability_score")) / 100
-    complexity = 1 + rule.complexity_scale * relative_complexity("part_complexity_score")
-    return (
-        mapped("skill_level", rule.skill_factors)
-        * mapped("shift_name", rule.shift_factors)
-        * F.when(F.col(DOWNTIME) > 0, rule.downtime_factor).otherwise(1.0)
-        * F.when(F.col("station_type") == "Quality Check", rule.quality_check_factor).otherwise(1.0)
-        * F.coalesce(unreliability * complexity, F.lit(1.0))
-    )
+    return _work_factor(rule) * _station_factor(rule) * _part_factor(rule)
 
 
 def scored_operations(plant: Plant, *, labeled: bool = False) -> DataFrame:
@@ -40,9 +33,27 @@ def scored_operations(plant: Plant, *, labeled: bool = False) -> DataFrame:
     return operations_in_context(plant, labeled=labeled).withColumn("risk_score", score)
 
 
-def comparable_score() -> Column:
-    """``risk_score`` without floating-point noise, so that equal products compare as equal."""
-    return unscaled(scaled("risk_score", _COMPARABLE_PLACES), _COMPARABLE_PLACES)
+def comparable_score(score: Column | str = "risk_score") -> Column:
+    """A score without floating-point noise, so that equal products compare as equal."""
+    return unscaled(scaled(score, _COMPARABLE_PLACES), _COMPARABLE_PLACES)
+
+
+def operations_that_may_reach(plant: Plant, threshold: float) -> DataFrame:
+    """The operations that would score at least ``threshold`` with their station's riskiest part.
+
+    A car decides only which part is fitted, so master data alone rules out all the others.
+    """
+    rule, operations = plant.settings.risk_rule, plant.operations
+    workers = plant.workers.select(F.col("worker_id").alias("known_worker_id"), "skill_level")
+    station, part = (F.coalesce(name, F.lit(1.0)) for name in ("station_factor", "part_factor"))
+    # Multiplied in the same order as the score, so that rounding cannot put it below that.
+    ceiling = F.abs(rule.base_rate * (_work_factor(rule) * station * part))
+    may_reach = comparable_score(clip(ceiling, 0.0, rule.max_probability)) >= threshold
+    return (
+        operations.join(_highest_factors(plant), "station_id", "left")
+        .join(workers, (F.col("worker_id") == F.col("known_worker_id")) & may_reach, "left_semi")
+        .select(*operations.columns)
+    )
 
 
 def worker_excess(plant: Plant) -> DataFrame:
@@ -70,3 +81,39 @@ def worker_excess(plant: Plant) -> DataFrame:
         .withColumn("excess_ratio", F.try_divide("n_defective", "expected_defective"))
         .drop("score")
     )
+
+
+def _work_factor(rule: RiskRule) -> Column:
+    return (
+        mapped("skill_level", rule.skill_factors)
+        * mapped("shift_name", rule.shift_factors)
+        * F.when(F.col(DOWNTIME) > 0, rule.downtime_factor).otherwise(1.0)
+    )
+
+
+def _station_factor(rule: RiskRule) -> Column:
+    is_check = F.col("station_type") == "Quality Check"
+    return F.when(is_check, rule.quality_check_factor).otherwise(1.0)
+
+
+def _part_factor(rule: RiskRule) -> Column:
+    unreliability = 1 + rule.reliability_scale * (100 - F.col("reliability_score")) / 100
+    complexity = 1 + rule.complexity_scale * relative_complexity("part_complexity_score")
+    return F.coalesce(unreliability * complexity, F.lit(1.0))
+
+
+def _highest_factors(plant: Plant) -> DataFrame:
+    """Per station, the size of its own factor, and of the highest for any of its parts or none."""
+    rule, categories = plant.settings.risk_rule, plant.settings.line.part_categories
+    parts = plant.parts.withColumnRenamed("complexity_score", "part_complexity_score")
+    highest = (
+        plant.stations.withColumn("part_category", mapped("station_type", categories))
+        .join(parts, "part_category", "left")
+        .join(plant.suppliers, F.col("primary_supplier_id") == F.col("supplier_id"), "left")
+        .groupBy("station_id")
+        .agg(
+            F.max(F.abs(_station_factor(rule))).alias("station_factor"),
+            F.greatest(F.max(F.abs(_part_factor(rule))), F.lit(1.0)).alias("part_factor"),
+        )
+    )
+    return broadcast_if_small(highest, bounded_by=plant.stations)

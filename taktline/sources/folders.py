@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -126,6 +128,18 @@ def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize` for the length of a block, so that a stream piles up no tables."""
+    folder = new_shared_folder(rows.sparkSession, "scratch")
+    try:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+
+
 @cache
 def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="taktline-")

@@ -15,7 +15,11 @@ from taktline.functions.joins import lookup, within_range_of
 from taktline.operators import oee, tallies
 from taktline.operators.constraints import describe_broken, row_rules
 from taktline.operators.corrections import stored_for
-from taktline.operators.risk.rule import comparable_score, scored_operations
+from taktline.operators.risk.rule import (
+    comparable_score,
+    operations_that_may_reach,
+    scored_operations,
+)
 from taktline.operators.scope import on_the_line
 from taktline.operators.screening import calendar_rules
 from taktline.sources.plant import Plant
@@ -92,6 +96,11 @@ def _sliding_periods(plant: Plant) -> DataFrame:
     )
 
 
+def _alert_candidates(operations: DataFrame, plant: Plant) -> DataFrame:
+    batch = plant.with_tables({OPERATIONS: operations}, unique=True)
+    return operations_that_may_reach(batch, plant.settings.monitoring.alert_threshold)
+
+
 def _alert_rows(operations: DataFrame, plant: Plant) -> DataFrame:
     """Score one batch. Only its own cars are read and joined, never the whole car table."""
     batch = plant.with_tables({OPERATIONS: operations}, unique=True).narrowed(
@@ -155,7 +164,13 @@ UNIT_PROGRESS = Monitor(
 DOWNTIME_PERIODS = Monitor(
     "live_downtime_period", (OPERATIONS,), _sliding_periods, key=("station_id", "period_start")
 )
-RISK_ALERTS = Monitor("live_risk_alert", (OPERATIONS,), lambda plant: plant.operations, _alert_rows)
+RISK_ALERTS = Monitor(
+    "live_risk_alert",
+    (OPERATIONS,),
+    lambda plant: plant.operations,
+    _alert_rows,
+    shortlist=_alert_candidates,
+)
 DEFECT_MATCH = Monitor(
     "live_defect_match", (OPERATIONS, DEFECTS), _arrivals, _match_rows, key=("defect_id",)
 )

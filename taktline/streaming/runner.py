@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from taktline.functions.parallel import run_together
 from taktline.session import default_options, shuffle_partitions
-from taktline.sources.folders import Location
+from taktline.sources.folders import Location, materialized
 from taktline.sources.plant import Plant
 from taktline.sources.schema import TableSpec
 from taktline.sources.tables import Table
@@ -39,6 +40,9 @@ class Monitor:
     ``track`` gets a plant in which the ``feeds`` are streams without copies. ``finish`` turns each
     batch of its result into table rows, given a plant with the whole journal and with the other
     tables as they are at that time. With a ``key``, those rows are upserted; else appended.
+
+    Spark reads a batch anew, with all its columns, each time that it is used. ``shortlist`` picks
+    the rows of a batch that ``finish`` needs, and they are set aside for it in a single pass.
     """
 
     name: str
@@ -46,6 +50,7 @@ class Monitor:
     track: Callable[[Plant], DataFrame]
     finish: Callable[[DataFrame, Plant], DataFrame] = lambda batch, _: batch
     key: tuple[str, ...] = ()
+    shortlist: Callable[[DataFrame, Plant], DataFrame] | None = None
 
     def table(self, workspace: Workspace) -> Table:
         return workspace.table(self.name, *self.key)
@@ -65,8 +70,10 @@ class Monitor:
                 if self.key:
                     # State is committed only when a batch is read in full, also on a retry.
                     batch.persist().count()
-                rows = self.finish(batch, plant.reopened().with_tables(recorded, unique=True))
-                (table.upsert if self.key else table.append)(rows, f"batch{batch_id}")
+                current = plant.reopened().with_tables(recorded, unique=True)
+                with self._needed_rows(batch, current) as needed:
+                    rows = self.finish(needed, current)
+                    (table.upsert if self.key else table.append)(rows, f"batch{batch_id}")
             finally:
                 batch.unpersist()
 
@@ -80,6 +87,9 @@ class Monitor:
         with default_options(plant.spark, _STATE_STORE | partitions):
             return _start(writer.outputMode("update").foreachBatch(write_batch), checkpoint, every)
 
+    def _needed_rows(self, batch: DataFrame, plant: Plant) -> AbstractContextManager[DataFrame]:
+        return materialized(self.shortlist(batch, plant)) if self.shortlist else nullcontext(batch)
+
 
 def journal_of(workspace: Workspace) -> Journal:
     return Journal(workspace.root / "journal")

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from taktline import Plant, Workspace
 from taktline.operators.controls import arrival_summary
+from taktline.operators.risk import rule
 from taktline.plans.line import vw_oee_daily
 from taktline.plans.warehouse import csv_table_export, warehouse_load, warehouse_sql_query
 from taktline.settings import DEFAULTS
+from taktline.sources import folders
 from taktline.sources.folders import Location
-from taktline.sources.schema import DEFECTS, OPERATIONS, PARTS, UNITS
+from taktline.sources.schema import DEFECTS, OPERATIONS, PARTS, STATIONS, SUPPLIERS, UNITS, WORKERS
 from taktline.streaming import backfill, monitors
 from taktline.streaming.feeds import Feed
 from taktline.streaming.runner import catch_up, journal_of, watch
@@ -130,6 +133,48 @@ def test_live_alerts_see_cars_that_are_released_later(spark, source_of, feed, de
     assert values(alerts, "operation_id", "risk_score") == [(1, 0.0054)]
 
 
+def test_alerts_read_each_batch_once_and_leave_no_scratch(
+    spark, messy_source, output, tmp_path, no_broadcast, monkeypatch
+):
+    monkeypatch.setattr(folders, "_single_machine_root", lambda: str(tmp_path))
+    plant, workspace = Plant(spark, messy_source), Workspace(spark, output)
+    journal_of(workspace).add(OPERATIONS, plant.raw(OPERATIONS))
+    query = monitors.RISK_ALERTS.follow(plant, workspace)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == plant.operations.count()
+    assert not list(tmp_path.glob("*scratch*"))
+    alerts = monitors.RISK_ALERTS.table(workspace).read()
+    assert_same(alerts, stated(connect(messy_source), "stream_risk_alerts"))
+
+
+@pytest.mark.parametrize("reliability", [60.0, None, 150.0, 900.0, float("nan")])
+def test_shortlist_loses_and_doubles_no_alert_of_odd_rows(spark, source_of, reliability):
+    names = ("unit_id", "station_id", "worker_id", "shift_name", "downtime")
+    cases = product(["car-1", None], [1, 2, None], [1, 2, None], ["Night", None], [0, 5, None])
+    tables = {
+        SUPPLIERS: [row(SUPPLIERS, reliability_score=reliability)],
+        STATIONS: [row(STATIONS), row(STATIONS, station_type="Quality Check")],
+        WORKERS: [row(WORKERS, skill_level=skill) for skill in ("Junior", "Mid", None)],
+        UNITS: [row(UNITS)] * 2,
+        OPERATIONS: [row(OPERATIONS, n, **dict(zip(names, case))) for n, case in enumerate(cases)],
+    }
+    plant, threshold = Plant(spark, source_of(tables)), 0.0075
+    shortlist = rule.operations_that_may_reach(plant, threshold)
+    found, expected = (
+        rule.scored_operations(scope)
+        .filter(rule.comparable_score() >= threshold)
+        .select("operation_id", "risk_score")
+        for scope in (plant.with_tables({OPERATIONS: shortlist}, unique=True), plant)
+    )
+    assert 0 < shortlist.count() < len(tables[OPERATIONS])
+    assert_same(found, expected)
+
+
+def test_batch_without_risky_operations_starts_an_empty_alert_table(spark, source_of, output):
+    source = source_of({OPERATIONS: [row(OPERATIONS)]})
+    assert backfill.stream_risk_alerts(spark, source, output).isEmpty()
+
+
 def test_table_without_its_checkpoint_is_not_written_to(spark, source_of, output):
     workspace = Workspace(spark, output)
     monitors.RISK_ALERTS.table(workspace).append(spark.range(1), "batch0")
