@@ -37,6 +37,11 @@ def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
     return stored_bytes(rows) * times * _BROADCAST_MARGIN <= threshold
 
 
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark broadcasts the rows in a join without being given a hint."""
+    return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame, times: int = 1) -> DataFrame:
     """Mark ``rows`` for broadcast if ``times`` a table bound their size, and that is small.
 

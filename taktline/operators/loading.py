@@ -53,10 +53,12 @@ class StagedLoad:
         contested = {t for t in tables if not t.is_fact or screening.PLACE in inputs[t].columns}
         versions: dict[TableSpec, Version] = {}
         accepted: dict[TableSpec, DataFrame] = {}
+        samples = [partial(screening.key_layout, inputs[spec], spec) for spec in tables]
+        layouts = dict(zip(tables, run_together(workspace.spark, samples), strict=True))
 
         def stage(spec: TableSpec) -> None:
             parents = {key: accepted[key.parent] for key in tables[spec] if key.parent in tables}
-            rows = screening.screen(inputs[spec], spec, parents, calendar)
+            rows = screening.screen(inputs[spec], spec, parents, calendar, layouts[spec])
             if spec in contested:
                 rows = screening.settle_conflicts(rows, spec)
             versions[spec] = workspace.plant_table(spec).stage(rows, Mode.REPLACE)
@@ -69,7 +71,7 @@ class StagedLoad:
             while ready := order.get_ready():
                 run_together(workspace.spark, [partial(stage, spec) for spec in ready])
                 order.done(*ready)
-            tallies = [partial(_count, spec, versions[spec], spec in contested) for spec in tables]
+            tallies = [partial(_count, t, versions[t], layouts[t], t in contested) for t in tables]
             counts = dict(zip(tables, run_together(workspace.spark, tallies), strict=True))
             conflicts = {spec for spec, count in counts.items() if count.n_keys < count.n_loaded}
             if not conflicts:
@@ -91,8 +93,11 @@ class StagedLoad:
         self.workspace.reset([*self.versions.values(), *further])
 
 
-def _count(table: TableSpec, version: Version, is_settled: bool) -> Row:
-    """The rows of each kind, and the loaded keys, as read back from the written files."""
+def _count(table: TableSpec, version: Version, layout: Layout, is_settled: bool) -> Row:
+    """The rows of each kind, and the loaded keys, as read back from the written files.
+
+    No key has more rows there than in the input, so the input's ``layout`` bounds the tasks.
+    """
     copies, is_read, is_loaded = F.col(N_COPIES), F.col(RAW_LINE).isNull(), F.col(REASON).isNull()
     figures = (
         F.sum(copies),
@@ -108,6 +113,6 @@ def _count(table: TableSpec, version: Version, is_settled: bool) -> Row:
         n_keys = F.count_distinct(loaded_key)
     else:
         keys = written.select(loaded_key.alias(table.key)).dropna()
-        distinct = Layout.of(written, table.key).aggregate(keys, lambda part: part.distinct())
+        distinct = layout.aggregate(keys, lambda part: part.distinct())
         n_keys = F.lit(distinct.count())
     return written.agg(*map(or_zero, (*figures, n_keys))).toDF(*_COUNTS, "n_keys").first()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktline.functions.columns import fingerprint
 from taktline.functions.dates import calendar_day
-from taktline.functions.joins import fits_broadcast, is_small, lookup
+from taktline.functions.frames import union_all
+from taktline.functions.joins import fits_broadcast, is_broadcast_anyway, is_small, lookup, sift
 from taktline.functions.layout import Layout
 from taktline.operators.constraints import Rule, describe_broken, row_rules
 from taktline.settings import Calendar
@@ -30,19 +31,25 @@ def calendar_rules(table: TableSpec, calendar: Calendar) -> list[Rule]:
     ]
 
 
+def key_layout(raw: DataFrame, table: TableSpec) -> Layout:
+    """How :func:`screen` deals the rows of a table to tasks."""
+    return Layout.of(_with_reason(raw), table.key)
+
+
 def screen(
     raw: DataFrame,
     table: TableSpec,
     parents: Mapping[ForeignKey, DataFrame],
     calendar: Calendar | None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """The distinct rows of a table with their copies counted, and a reason on the bad ones.
 
     ``parents`` are the rows already accepted into other tables, so a rejection passes down to
     the children. Lines that could not be read keep the text and the reason that they came with.
+    ``layout`` spares a pass to callers that already have the :func:`key_layout`.
     """
-    if REASON not in raw.columns:
-        raw = raw.withColumns(dict.fromkeys([RAW_LINE, REASON], F.lit(None).cast("string")))
+    raw = _with_reason(raw)
     # Master data that could be broadcast needs no shuffle at all in a single partition.
     raw = raw.coalesce(1) if not table.is_fact and fits_broadcast(raw) else raw
     places = [F.min(PLACE).alias(PLACE)] if PLACE in raw.columns else []
@@ -53,17 +60,19 @@ def screen(
         known = parent.select(F.col(key.parent_column).alias(key.column))
         known = known if key.parent_column == key.parent.key else known.distinct()
         if fits_broadcast(known) or is_small(raw):
-            listed, is_orphan = known, F.col(key.column).isNotNull() & F.col(flag).isNull()
+            listed = known.withColumn(flag, F.lit(True))
+            rows = lookup(rows, listed, [key.column], row_id=fingerprint(content), sample_from=raw)
+            is_orphan = F.col(key.column).isNotNull() & F.col(flag).isNull()
         else:
             # Only the column meets a large parent. Whole rows meet the values that it lacks.
             used = raw.select(key.column).dropna().distinct()
-            listed = materialize(used.join(known.hint("merge"), key.column, "left_anti"))
+            missing = materialize(used.join(known.hint("merge"), key.column, "left_anti"))
+            listed = missing.withColumn(flag, F.lit(True))
+            rows = _join_missing(rows, listed, key.column, row_id=fingerprint(content))
             is_orphan = F.col(flag).isNotNull()
-        listed = listed.withColumn(flag, F.lit(True))
-        rows = lookup(rows, listed, [key.column], row_id=fingerprint(content), sample_from=raw)
         rules.append(Rule(key.column, "foreign_key", is_orphan))
     judged = rows.withColumn(REASON, F.coalesce(REASON, describe_broken(rules)))
-    return Layout.of(raw, table.key).aggregate(
+    return (layout or key_layout(raw, table)).aggregate(
         judged, lambda part: part.groupBy(*content).agg(F.count("*").alias(N_COPIES), *places)
     )
 
@@ -89,3 +98,18 @@ def settle_conflicts(rows: DataFrame, table: TableSpec) -> DataFrame:
             rules.append(Rule(",".join(key), "unique", rank > 1))
         rows = rows.withColumn(REASON, F.coalesce(REASON, describe_broken(rules)))
     return rows.drop(PLACE)
+
+
+def _with_reason(raw: DataFrame) -> DataFrame:
+    if REASON in raw.columns:
+        return raw
+    return raw.withColumns(dict.fromkeys([RAW_LINE, REASON], F.lit(None).cast("string")))
+
+
+def _join_missing(rows: DataFrame, missing: DataFrame, column: str, row_id: Column) -> DataFrame:
+    """Left join rows to the values that their parent lacks, shuffling only the likely orphans."""
+    if is_broadcast_anyway(missing):
+        return rows.join(missing, column, "left")
+    suspects, sound = sift(rows, missing.select(column))
+    # Set aside, the suspects can be searched for hot keys without further passes over the table.
+    return union_all([lookup(materialize(suspects), missing, [column], row_id=row_id), sound])

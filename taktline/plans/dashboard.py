@@ -58,7 +58,7 @@ def bi_export(
     plant, workspace = Plant(spark, source, settings), Workspace(spark, output)
     finalized, totals = materialize_together(finalized_units(plant), tallies.summary(plant))
     views = reporting_views(plant, finalized, totals)
-    reports = _all_reports(plant, views, finalized, totals)
+    reports = _all_reports(plant, views, finalized, totals, *_defects_by_part(plant, views))
     workspace.save_reports(*[report for report in reports if report.name in DASHBOARD_REPORTS])
     return export_datasets(workspace, views)
 
@@ -157,17 +157,28 @@ def _register_views(workspace: Workspace) -> dict[str, DataFrame]:
 def _write_reports(plant: Plant, workspace: Workspace) -> None:
     finalized = workspace.table(FINALIZED_UNITS).read()
     totals = workspace.table(_OPERATION_TOTALS).read()
-    workspace.save_reports(*_all_reports(plant, _register_views(workspace), finalized, totals))
+    views = _register_views(workspace)
+    by_part = materialize_together(*_defects_by_part(plant, views))
+    workspace.save_reports(*_all_reports(plant, views, finalized, totals, *by_part))
+
+
+def _defects_by_part(plant: Plant, views: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The parts' Pareto ranking and their defect rates, on each of which several reports build."""
+    return defects.pareto(views["vw_defect_pareto"]), suppliers.part_defect_rates(plant)
 
 
 def _all_reports(
-    plant: Plant, views: Mapping[str, DataFrame], finalized: DataFrame, totals: DataFrame
+    plant: Plant,
+    views: Mapping[str, DataFrame],
+    finalized: DataFrame,
+    totals: DataFrame,
+    parts: DataFrame,
+    rates: DataFrame,
 ) -> list[Report]:
-    parts, trend = defects.pareto(views["vw_defect_pareto"]), defects.monthly_trend(plant, totals)
     return [
         *labor_reports(plant, totals),
         *cost_reports(views["vw_cost_breakdown"], finalized),
-        *defect_reports(parts, trend, suppliers.part_defect_rates(plant)),
+        *defect_reports(parts, defects.monthly_trend(plant, totals), rates),
         *oee_reports(views["vw_oee_daily"]),
     ]
 

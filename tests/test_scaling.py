@@ -11,6 +11,7 @@ from taktline.functions import joins, layout
 from taktline.functions.frames import literal_frame
 from taktline.operators.context import labeled_operations
 from taktline.operators.loading import StagedLoad
+from taktline.operators.screening import screen
 from taktline.operators.units import finalize, material_rollup, narrowed_to
 from taktline.plans import dashboard, deliveries, warehouse
 from taktline.plans.line import color_changeover
@@ -18,7 +19,7 @@ from taktline.plans.planning import material_reconciliation
 from taktline.plans.quality import rolled_throughput_yield
 from taktline.plans.risk import risk_stratified_split
 from taktline.sources import csv_tables, schema
-from taktline.sources.tables import REASON, Table
+from taktline.sources.tables import N_COPIES, REASON, Table
 from taktline.sources.workspace import Report
 from taktline.streaming.backfill import live_operation_merge
 from tests.comparison import assert_same
@@ -190,6 +191,42 @@ def test_rebuild_shuffles_no_operations_to_their_cars(spark, source, output, man
     assert values(rejected, "unit_id", REASON) == [("stranger", "unit_id: foreign_key")]
 
 
+@pytest.mark.parametrize("limit", ["2k", "-1"], ids=["few_missing", "many_missing"])
+def test_sound_rows_are_not_shuffled_to_missing_cars(spark, source_of, configure, explain, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    spec, serials = schema.OPERATIONS, ["car-1", "stranger", None, ""] * 150
+    operations = [row(spec, n, unit_id=car) for n, car in enumerate(serials)]
+    plant = Plant(spark, source_of({schema.UNITS: [row(schema.UNITS)], spec: operations * 2}))
+    parents = {schema.foreign_keys(spec)[0]: plant.raw(schema.UNITS)}
+    judged = screen(plant.raw(spec), spec, parents, None)
+    if limit == "-1":
+        assert re.search(r"BroadcastHashJoin .*_word.* LeftAnti", explain(judged))
+    else:
+        assert wide_shuffles(explain(judged, "formatted")) == {"operation_id"}
+    reasons = {"car-1": None, None: "unit_id: not_null"}
+    assert values(judged, spec.key, N_COPIES, REASON) == [
+        (n, 2, reasons.get(car, "unit_id: foreign_key")) for n, car in enumerate(serials)
+    ]
+
+
+def test_rebuild_samples_tables_and_counts_parts_once(spark, three_car_source, output, monkeypatch):
+    sampled, inputs, sample, save = [], [], layout.Layout.of, Workspace.save_reports
+
+    def sampling(rows, *columns):
+        sampled.extend(columns)
+        return sample(rows, *columns)
+
+    def saving(workspace, *reports):
+        inputs.extend(path for report in reports for path in report.rows.inputFiles())
+        return save(workspace, *reports)
+
+    monkeypatch.setattr(layout.Layout, "of", sampling)
+    monkeypatch.setattr(Workspace, "save_reports", saving)
+    assert values(dashboard.full_rebuild(spark, three_car_source, output), "n_units") == [3]
+    assert sorted(sampled) == sorted(spec.key for spec in schema.PLANT_TABLES)
+    assert not [path for path in inputs if schema.USAGE.name in path or "vw_defect_pareto" in path]
+
+
 def test_exported_tables_are_cut_into_short_files(spark, source, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_tables, "_ROWS_PER_FILE", 1000)
     exported = warehouse.csv_table_export(spark, source, str(tmp_path))
